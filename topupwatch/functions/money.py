@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
 AMOUNT_TYPE = "decimal(38,6)"
 
+_EVERYDAY_NUMBER = r"^-?[0-9]{1,9}(\.[0-9]{1,6})?\z"
 _DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_PRINTED_DOUBLE = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
 
 
-def fee_amount(text: str) -> Column:
-    """Column ``text`` rounded half up to six decimals; null unless it is a number below 10^12.
+def fee_sql(text: str, line: str, field: str) -> str:
+    """SQL for a fee rounded half up to six decimals; null unless it is a number below 10^12.
 
-    Values that vanish are settled as doubles, because rescaling ``1e-999999999`` exactly would
-    stall the task. The wide cast admits the numbers just below the limit that are rounded up to it.
+    Column ``text`` holds the JSON ``field`` of column ``line``. Nearly all fees take the first
+    branch. Of the rest, vanishing ones are settled as doubles, since rescaling ``1e-999999999``
+    exactly would stall the task. The parser passes an unquoted fraction through a double, so what
+    looks like one is read again as a decimal. The wide type admits the numbers just below the limit
+    that are rounded up to it.
     """
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN
-                CASE WHEN abs(double({text})) < 1e-7 THEN 0
-                     ELSE coalesce(try_cast({text} AS decimal(18,6)),
-                                   cast(try_cast({text} AS decimal(38,26)) AS decimal(19,6)))
-                END
-            END"""
-    )
+    wide = "decimal(38,26)"
+    return f"""
+        CASE WHEN {text} RLIKE r'{_EVERYDAY_NUMBER}' THEN cast({text} AS decimal(19,6))
+             WHEN {text} IS NULL OR NOT {text} RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
+             WHEN abs(double({text})) < 1e-7 THEN 0
+             WHEN abs(double({text})) > 1e12 THEN NULL
+             WHEN {text} RLIKE r'{_PRINTED_DOUBLE}'
+                  THEN cast(from_json({line}, '{field} {wide}').{field} AS decimal(19,6))
+             ELSE cast(try_cast({text} AS {wide}) AS decimal(19,6))
+        END"""
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """The last step of a report: hand exact sums to the reader as doubles."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    decimals = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
+    return rows.selectExpr(
+        *(f"double(`{name}`) AS `{name}`" if name in decimals else f"`{name}`" for name in rows.columns)
+    )

@@ -1,66 +1,61 @@
 """Strict reading of a log line as one JSON object.
 
-``from_json`` stops at the end of the first value, so it would accept a line with anything after
-the object. Each line is therefore parsed as the first element of an array whose second element is
-a fixed marker. The marker turns up in second place only if the line is exactly one value.
+These functions compose SQL text from a column name. Every query starts with them, and one
+expression is much quicker to hand to Spark than the dozens of column calls it stands for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _MARKER = "__end_of_log_line__"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', '_corrupt')"
+)
+
 
+def decode_sql(line: str, names: Iterable[str]) -> str:
+    """A struct of the named top-level fields as text. Pass it through ``intact_sql`` before use."""
+    schema = ", ".join(f"`{name}` string" for name in (*names, "_corrupt"))
+    return f"if({_is_single_value(line)}, from_json({line}, '{schema}', {_STANDARD_JSON}), NULL)"
 
-def _decode(line: Column | str, object_type: str) -> Column:
-    framed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_MARKER}":""}}]}}'))
-    return F.from_json(framed, f"items array<{object_type}>, corrupt string", _STANDARD_JSON)
 
+def intact_sql(decoded: str) -> str:
+    """Column ``decoded``, or null if it holds only what could be read of a broken line."""
+    return f"if({decoded}._corrupt IS NULL, {decoded}, NULL)"
 
-def decode_fields(line: Column | str, names: Iterable[str]) -> Column:
-    """Parse the named top-level fields as text. Unpack the result with ``decoded_object``."""
-    fields = ", ".join(f"`{name}`: string" for name in (*names, _MARKER))
-    return _decode(line, f"struct<{fields}>")
 
+def _is_single_value(line: str) -> str:
+    """Whether nothing follows the line's first value; ``from_json`` would ignore it.
 
-def decode_all_fields(line: Column | str) -> Column:
-    """Like ``decode_fields``, into a map of every field in written order, repeats included."""
-    return _decode(line, "map<string, string>")
+    That is plain to see in a line whose only closing brace is its last character. Any other line is
+    parsed as the first element of an array, to see whether a marker put after it comes second.
+    """
+    framed = f"""concat('[', {line}, ',{{"{_MARKER}":""}}]')"""
+    return f"""(
+        endswith({line}, '}}')
+            AND octet_length(substring_index({line}, '}}', 1)) = octet_length({line}) - 1
+        OR slice(from_json({framed}, 'array<struct<{_MARKER} string>>').{_MARKER}, 2, 2) = array('')
+    )"""
 
 
-def decoded_object(decoded: str) -> Column:
-    """The object in column ``decoded``; null unless the line was one standard JSON object."""
-    return F.expr(
-        f"""CASE WHEN {decoded}.corrupt IS NULL AND size({decoded}.items) = 2
-                  AND get({decoded}.items, 1)['{_MARKER}'] IS NOT NULL
-                 THEN get({decoded}.items, 0) END"""
-    )
+def field_names_sql(line: str) -> str:
+    """The top-level field names of an object, in written order, repeats included."""
+    return f"map_keys(from_json({line}, 'map<string, string>'))"
 
 
-def value_types(line: Column | str) -> Column:
-    """The JSON type of each top-level value of an object, in written order.
+def field_types_sql(line: str) -> str:
+    """The JSON types of the values that belong to ``field_names_sql``.
 
     Read as text, ``"1"`` and ``1`` look alike. A space after every quote leaves the JSON valid and
     makes strings, and nothing else, begin with a space.
     """
-    spaced = F.replace(line, F.lit('"'), F.lit('" '))
-
-    def type_of(value: Column) -> Column:
-        return (
-            F.when(value.isNull(), "null")
-            .when(value.startswith(" "), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-
-    return F.transform(F.map_values(F.from_json(spaced, "map<string, string>")), type_of)
+    return f"""transform(
+        map_values(from_json(replace({line}, '"', '" '), 'map<string, string>')),
+        value -> CASE WHEN startswith(value, ' ') THEN 'string'
+                      WHEN value IS NULL THEN 'null'
+                      WHEN startswith(value, '{{') THEN 'object'
+                      WHEN startswith(value, '[') THEN 'array'
+                      WHEN value IN ('true', 'false') THEN 'boolean'
+                      ELSE 'number' END)"""

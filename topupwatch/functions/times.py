@@ -68,17 +68,20 @@ def two_digits(number: Column) -> Column:
     return F.lpad(number.cast("int").cast("string"), 2, "0")
 
 
-def leading_stamp(text: str) -> Column:
-    """The instant named by the stamp that begins column ``text``; null unless it is a real time.
-
-    Nothing rolls over. The pattern rules out the two cases that Spark would let pass: the year
-    0000 and a sixtieth second.
-    """
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE '^(?!0000)[0-9]{{12}}[0-5][0-9]{{4}}' THEN timestamp_millis(
-                unix_millis(try_make_timestamp_ltz(
-                    int(substr({text}, 1, 4)), int(substr({text}, 5, 2)), int(substr({text}, 7, 2)),
-                    int(substr({text}, 9, 2)), int(substr({text}, 11, 2)), 0, 'Z'))
-                + int(substr({text}, 13, 5)))
-            END"""
-    )
+def stamp_digits_sql(text: str) -> str:
+    """SQL for the 17 digits that begin column ``text`` as a number; null if there are fewer."""
+    return f"if({text} RLIKE '^[0-9]{{{STAMP_LENGTH}}}', bigint(left({text}, {STAMP_LENGTH})), NULL)"
+
+
+def stamp_time_sql(digits: str) -> str:
+    """SQL for the instant that column ``digits`` names; null unless it is a real time."""
+    year, millis = f"int({digits} div {10**13})", f"{digits} % 100000"
+    month, day, hour, minute = (f"int({digits} div {10**place} % 100)" for place in (11, 9, 7, 5))
+    first_of_month = f"make_date({year}, {month}, 1)"
+    days = f"bigint(unix_date({first_of_month})) + {day} - 1"
+    return f"""
+        CASE WHEN {year} = 0 OR {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
+             WHEN {day} > 28 AND {day} > dayofmonth(last_day({first_of_month})) THEN NULL
+             WHEN {hour} < 24 AND {minute} < 60 AND {millis} < 60000
+                  THEN timestamp_millis(((({days}) * 24 + {hour}) * 60 + {minute}) * 60000 + {millis})
+        END"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.operators import kpis
 from topupwatch.operators.counters import COUNTER
-from topupwatch.operators.records import bad_records, rate_records, without_good_payloads
+from topupwatch.operators.records import bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
 from topupwatch.sources.tables import read_facts, read_log, read_provinces
 from topupwatch.storage.schemas import COUNTER_SCHEMA, MEASURES_SCHEMA, QUARANTINE_SCHEMA
@@ -30,22 +30,25 @@ def rebuild_kpi_tables(log: DataFrame, provinces: DataFrame, output_dir: str) ->
     spark = log.sparkSession
     quarantine = Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
     detail = Table(spark, f"{output_dir}/detail", DETAIL_SCHEMA, partition_by="day")
-
-    with cached(without_good_payloads(rate_records(log))) as rated:
-
-        def check_accounted(written: DataFrame) -> None:
-            balance = (
-                log.selectExpr("count(*) AS records")
-                .union(written.selectExpr("-sum(total)"))
-                .union(rated.selectExpr("-count_if(status = 'SKIP')"))
-                .union(quarantine.read().selectExpr("-count(*)"))
-            )
-            if difference := balance.agg(F.sum("records")).first()[0]:
-                raise UnaccountedRecords(f"the log differs by {difference} records")
-
-        quarantine.replace(bad_records(rated))
-        sums = kpis.sum_facts(rated.where("status = 'OK'"), *kpis.DETAIL_GRAIN)
-        detail.replace(sums, check=check_accounted)
+    sums = (
+        kpis.count_only_facts(rate_records(log))
+        .groupBy("status", "bad", *kpis.DETAIL_GRAIN)
+        .agg(F.count("*").alias("records"), *(F.sum(name).alias(name) for name in kpis.MEASURES))
+    )
+
+    def check_accounted(written: DataFrame) -> None:
+        balance = (
+            log.selectExpr("1L AS records")
+            .union(written.selectExpr("-total"))
+            .union(sums.where("status = 'SKIP'").selectExpr("-records"))
+            .union(quarantine.read().selectExpr("-1L"))
+        )
+        if difference := balance.agg(F.sum("records")).first()[0]:
+            raise UnaccountedRecords(f"the log differs by {difference} records")
+
+    with cached(sums):
+        quarantine.replace(bad_records(sums))
+        detail.replace(sums.where("status = 'OK'"), check=check_accounted)
 
     stored = detail.read()
     tables = {"quarantine": quarantine, "detail": detail}

@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.operators.joins import lookup
-from topupwatch.operators.records import POSITION, bad_records, is_bad, rate_records
-from topupwatch.session import cached, materialize, new_work_folder
+from topupwatch.operators.records import POSITION, bad_records, parse_records, rate_records
+from topupwatch.session import materialize, new_work_folder
 from topupwatch.sources.tables import read_log
 from topupwatch.storage.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Table
 
 
-def recover_provinces(parsed: DataFrame, quarantine: Table, facts: Table) -> DataFrame:
+def recover_provinces(log: DataFrame, quarantine: Table, facts: Table) -> DataFrame:
     """Move notifications that lack only a province from ``quarantine`` to ``facts``.
 
-    The code is taken from the other ``parsed`` lines of the same order, if they all agree. Facts
+    The code is taken from the same order's other lines in ``log``, if they all agree. Facts
     are stored before the quarantine shrinks, and never at a position already there, so the job can
     be interrupted or rerun. Returns the notifications examined, with ``codes_found``.
     """
     orphans = rate_records(quarantine.read().where("reason = 'NO_PROVINCE'"))
     orphans = materialize(orphans.select(*facts.schema.names).drop("province_code"), "orphans")
     wanted = orphans.select("request_id").distinct()
-    donors = parsed.where("province_code IS NOT NULL").select("request_id", "province_code")
+    donors = parse_records(log).select("request_id", "province_code").dropna()
     codes = (
         lookup(donors, wanted, ["request_id"], "left_semi")
         .distinct()
@@ -54,15 +54,10 @@ def quarantine_recovery(
     output_dir = output_dir or new_work_folder(spark, "recovery")
     quarantine = Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
     facts = Table(spark, f"{output_dir}/facts", FACT_SCHEMA)
-    lines = rate_records(read_log(spark, data_dir)).select(
-        *POSITION,
-        *("arrived_at", "status", "request_id", "province_code"),
-        F.when(is_bad(), F.col("payload")).alias("payload"),
-    )
-    with cached(lines) as rated:
-        if not quarantine.version():
-            quarantine.append(bad_records(rated))
-        examined = recover_provinces(rated, quarantine, facts)
+    log = read_log(spark, data_dir)
+    if not quarantine.version():
+        quarantine.append(bad_records(rate_records(log)))
+    examined = recover_provinces(log, quarantine, facts)
     return decimals_as_doubles(
         examined.select(*POSITION, "codes_found", "province_code", "day", "success", "money")
     )

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A table is broadcast only if its rows, written out as JSON, take no more than this.
-BROADCAST_BYTES = 32 << 20
+# A table this small is broadcast even in a session that has automatic broadcasts turned off.
+TINY_BYTES = 256 << 10
 # Once this many most frequent keys are set aside, no other key holds over 1/1000 of the rows.
 HOT_KEYS = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` in one pass and say whether every executor can hold a copy."""
+    """Measure ``table``, written out as JSON, against the session's broadcast threshold."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    threshold = int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return (size or 0) <= max(threshold, TINY_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

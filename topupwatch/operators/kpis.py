@@ -33,6 +33,16 @@ def as_sums(facts: DataFrame) -> DataFrame:
     return facts.withColumn("total", F.expr("1L"))
 
 
+def count_only_facts(rated: DataFrame) -> DataFrame:
+    """Rated records as sums, in which those that aren't facts have no grain and add nothing."""
+    values = {**dict.fromkeys(DETAIL_GRAIN, "NULL"), **dict.fromkeys(MEASURES[1:], "0")}
+    return rated.selectExpr(
+        f"* EXCEPT ({', '.join(values)})",
+        "if(status = 'OK', 1L, 0L) AS total",
+        *(f"if(status = 'OK', {name}, {other}) AS {name}" for name, other in values.items()),
+    )
+
+
 def roll_up(sums: DataFrame, *grain: Column | str) -> DataFrame:
     """Add up all measures per ``grain``."""
     return sums.groupBy(*grain).agg(*(F.expr(f"sum({name}) AS {name}") for name in MEASURES))

@@ -15,6 +15,8 @@ from topupwatch.settings import Subscription
 GROUP_PARTITION = ["group_id", *PARTITION]
 # Kafka's code for "the earliest offset there is".
 EARLIEST = -2
+# Lag is summed in blocks of 128 offsets.
+_CUT_BITS = 7
 
 
 def is_subscribed(subscription: Subscription) -> Column:
@@ -99,19 +101,19 @@ def lag_behind(offsets: DataFrame, log: DataFrame) -> DataFrame:
     offsets are placed among the records, and each partition is summed once, from its end. Records
     in a block that no offset points into are summed before they are shuffled.
     """
-    cuts = offsets.select(*PARTITION, integer_block("next_offset").alias("block")).distinct()
-    records = log.withColumn("block", integer_block("record_offset"))
+    cuts = offsets.select(*PARTITION, F.shiftright("next_offset", _CUT_BITS).alias("block"))
+    records = log.withColumn("block", F.shiftright("record_offset", _CUT_BITS))
     stretches = (
-        lookup(records, cuts.withColumn("is_cut", F.lit(True)), [*PARTITION, "block"])
+        lookup(records, cuts.distinct().withColumn("is_cut", F.lit(True)), [*PARTITION, "block"])
         .groupBy(*PARTITION, "block", F.expr("if(is_cut, record_offset, NULL) AS single"))
         .agg(
             F.max("record_offset").alias("place"),
             F.count("*").alias("records"),
             F.min("arrived_at").alias("oldest"),
         )
-        .selectExpr(*PARTITION, "place", "records", "oldest", "place + 1 AS until")
+        .drop("block", "single")
     )
-    ends = stretches.groupBy(*PARTITION).agg(F.max("until").alias("end_offset"))
+    ends = log.groupBy(*PARTITION).agg(F.expr("max(record_offset) + 1 AS end_offset"))
     probes = offsets.withColumn("place", F.col("next_offset"))
     from_the_end = with_running(
         stretches.unionByName(probes, allowMissingColumns=True),

@@ -11,9 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.functions.money import fee_amount
-from topupwatch.functions.payload import decode_fields, decoded_object
-from topupwatch.functions.times import STAMP_LENGTH, leading_stamp
+from topupwatch.functions.money import fee_sql
+from topupwatch.functions.payload import decode_sql, intact_sql
+from topupwatch.functions.times import STAMP_LENGTH, stamp_digits_sql, stamp_time_sql
 
 PARTITION = ["topic_name", "partition_id"]
 POSITION = [*PARTITION, "record_offset"]
@@ -31,7 +31,7 @@ PAYLOAD_FIELDS = {
     "province_code": "provinceCode",
 }
 
-_STATUS = rf"""
+_STATUS = f"""
     CASE WHEN is_blank THEN 'EMPTY'
          WHEN NOT is_object THEN 'BAD_JSON'
          WHEN service_name IS NULL THEN 'NO_SERVICE'
@@ -44,32 +44,12 @@ _STATUS = rf"""
          WHEN province_code IS NULL THEN 'NO_PROVINCE'
          ELSE 'OK'
     END"""
-
-# The parser passes an unquoted fraction through a double. The rare fee that is long enough for
-# this to reach its sixth decimal is read a second time, as a decimal.
-_EXACT_FEE_TEXT = rf"""
-    coalesce(
-        CASE WHEN length(fee_text) > 5
-              AND fee_text RLIKE r'^-?[0-9]+\.([0-9]{{7,17}}|[0-9]+E-?[0-9]{{1,2}})\z'
-             THEN string(from_json(payload, '{PAYLOAD_FIELDS["fee_text"]} decimal(38,26)')
-                         .{PAYLOAD_FIELDS["fee_text"]})
-        END,
-        fee_text)"""
-
-
-def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
-
-    Catalyst copies a projected expression into every filter that uses it. It does not look
-    through a generator, so the columns are produced by one that yields a single row.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+_FEE = fee_sql("fee_text", "payload", PAYLOAD_FIELDS["fee_text"])
 
 
 def is_service(service: str) -> Column:
     """Whether a parsed record belongs to ``service``, ignoring case."""
-    return F.expr(f"lower(service_name) <=> '{service.lower()}'")
+    return F.expr(_is_service(service))
 
 
 def may_be_service(service: str) -> Column:
@@ -88,25 +68,19 @@ def without_other_services(log: DataFrame) -> DataFrame:
     return log.withColumn("payload", F.when(may_be_service(NOTIFICATION_SERVICE), F.col("payload")))
 
 
-def is_bad() -> Column:
-    """Whether a rated record is malformed, rather than a fact or another service's line."""
-    return F.expr("status NOT IN ('OK', 'SKIP')")
-
-
 def parse_records(log: DataFrame, fields: Mapping[str, str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add ``is_object`` and, as text, the payload ``fields`` (column name to JSON name)."""
-    decoded = with_evaluated(log, decoded=decode_fields("payload", fields.values()))
-    return decoded.withColumn("line", decoded_object("decoded")).selectExpr(
-        *(f"`{name}`" for name in log.columns),
-        "line IS NOT NULL AS is_object",
-        *(f"line.`{json_name}` AS {name}" for name, json_name in fields.items()),
+    line = intact_sql("decoded")
+    return _with_evaluated(log, decoded=decode_sql("payload", fields.values())).selectExpr(
+        "* EXCEPT (decoded)",
+        f"{line} IS NOT NULL AS is_object",
+        *(f"{line}.`{json_name}` AS {name}" for name, json_name in fields.items()),
     )
 
 
 def with_fee(parsed: DataFrame) -> DataFrame:
     """Add ``fee``, the numeric value of a parsed record's fee text."""
-    exact = parsed.withColumn("fee_text", F.expr(_EXACT_FEE_TEXT))
-    return exact.withColumn("fee", fee_amount("fee_text"))
+    return parsed.selectExpr("*", f"{_FEE} AS fee")
 
 
 def rate_records(log: DataFrame, **extra_fields: str) -> DataFrame:
@@ -115,26 +89,31 @@ def rate_records(log: DataFrame, **extra_fields: str) -> DataFrame:
     Notifications also get their typed ``started_at``, ``notified_at`` and ``fee``, the ``day``,
     ``hour`` and ``minute`` of the order, and its measures ``success``, ``money`` and ``cost_ms``.
     Measures are 0 for a failure. Only under status OK are all of these sure to be usable.
+
+    ``bad`` is a malformed record's quarantine row, and null on all others. Grouping by it lets one
+    pass sum the good records and still keep each bad one, so the raw input needn't be cached.
     """
-    parsed = parse_records(log, {**PAYLOAD_FIELDS, **extra_fields}).withColumns(
-        {
-            "fee_text": F.expr(_EXACT_FEE_TEXT),
-            "is_notification": is_service(NOTIFICATION_SERVICE),
-            "is_blank": F.expr(r"NOT is_object AND btrim(coalesce(payload, ''), ' \t\r\n') = ''"),
-        }
+    parsed = parse_records(log, {**PAYLOAD_FIELDS, **extra_fields}).selectExpr(
+        "*",
+        f"{_is_service(NOTIFICATION_SERVICE)} AS is_notification",
+        r"NOT is_object AND btrim(coalesce(payload, ''), ' \t\r\n') = '' AS is_blank",
+        f"if(is_notification, {_FEE}, NULL) AS fee_value",
+        f"if(is_notification, {stamp_digits_sql('request_id')}, NULL) AS start_digits",
+        f"""if(is_notification AND octet_length(receive_time) = {STAMP_LENGTH},
+               {stamp_digits_sql("receive_time")}, NULL) AS end_digits""",
     )
-    notification = F.col("is_notification")
-    whole_stamp = F.expr(f"is_notification AND length(receive_time) = {STAMP_LENGTH}")
-    typed = with_evaluated(
+    typed = _with_evaluated(
         parsed,
-        started_at=F.when(notification, leading_stamp("request_id")),
-        notified_at=F.when(whole_stamp, leading_stamp("receive_time")),
-        fee=F.when(notification, fee_amount("fee_text")),
+        started_at=stamp_time_sql("start_digits"),
+        notified_at=stamp_time_sql("end_digits"),
+        fee="fee_value",
     )
+    quarantine_row = ", ".join([*POSITION, "arrived_at", "status AS reason", "payload"])
     succeeded = f"result_code = '{SUCCESS_CODE}'"
     return typed.selectExpr(
-        "* EXCEPT (is_blank, fee_text)",
+        "* EXCEPT (is_blank, fee_text, fee_value, start_digits, end_digits)",
         f"{_STATUS} AS status",
+        f"if(status IN ('OK', 'SKIP'), NULL, struct({quarantine_row})) AS bad",
         "substr(request_id, 1, 8) AS day",
         "substr(request_id, 9, 2) AS hour",
         "substr(request_id, 11, 2) AS minute",
@@ -156,15 +135,19 @@ def extract_facts(log: DataFrame, **extra_fields: str) -> DataFrame:
 
 
 def bad_records(rated: DataFrame) -> DataFrame:
-    """The malformed records, untouched, with their status as the ``reason``."""
-    return rated.where(is_bad()).selectExpr(*POSITION, "arrived_at", "status AS reason", "payload")
+    """The quarantine rows in the ``bad`` column of rated records, or of sums grouped by it."""
+    return rated.where("bad IS NOT NULL").select("bad.*")
 
 
-def without_good_payloads(rated: DataFrame, *keep: str) -> DataFrame:
-    """Rated records, slim enough to cache: payloads are kept only where a quarantine needs them."""
-    return rated.withColumn("payload", F.when(is_bad(), F.col("payload"))).selectExpr(
-        *POSITION,
-        *("arrived_at", "status", "payload", "day", "hour", "minute", "province_code"),
-        *("success", "money", "cost_ms"),
-        *keep,
-    )
+def _is_service(service: str) -> str:
+    return f"lower(service_name) <=> '{service.lower()}'"
+
+
+def _with_evaluated(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Catalyst copies a projected expression into every filter that uses it. It does not look
+    through a generator, so the columns are produced by one that yields a single row.
+    """
+    values = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({values})))")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
-from topupwatch.functions.payload import decode_all_fields, decoded_object, value_types
+from topupwatch.functions.payload import field_names_sql, field_types_sql
 from topupwatch.functions.times import DAY, floor_to, utc_day
 from topupwatch.operators import records
 from topupwatch.operators.ordering import integer_block, with_previous
@@ -14,6 +14,8 @@ from topupwatch.operators.records import NOTIFICATION_SERVICE, PARTITION, PAYLOA
 from topupwatch.settings import Subscription
 from topupwatch.sources.tables import read_facts, read_log, read_table
 
+_SERVICE_ONLY = {"service_name": PAYLOAD_FIELDS["service_name"]}
+
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six business fields of every record; all null where the line is no JSON object."""
@@ -56,17 +58,11 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records are first counted by their whole shape, so only the few distinct shapes are exploded.
     """
-    log = read_log(spark, data_dir)
-    objects = (
-        records.with_evaluated(log, decoded=decode_all_fields("payload"))
-        .withColumn("line", decoded_object("decoded"))
-        .where("line IS NOT NULL")
-    )
-    services = f"filter(map_entries(line), entry -> entry.key = '{PAYLOAD_FIELDS['service_name']}')"
-    shapes = objects.select(
-        F.expr(f"coalesce(lower(try_element_at({services}, -1).value), '') AS service"),
-        F.map_keys("line").alias("names"),
-        value_types("payload").alias("types"),
+    objects = records.parse_records(read_log(spark, data_dir), _SERVICE_ONLY).where("is_object")
+    shapes = objects.selectExpr(
+        "coalesce(lower(service_name), '') AS service",
+        f"{field_names_sql('payload')} AS names",
+        f"{field_types_sql('payload')} AS types",
         "arrived_at",
     )
     counted = shapes.groupBy("service", "names", "types").agg(
@@ -91,7 +87,7 @@ def batch_notification_counts(
 ) -> DataFrame:
     """Records, notifications and the busiest partition's load in each batch interval."""
     log = records.without_other_services(read_log(spark, data_dir))
-    parsed = records.parse_records(log, {"service_name": PAYLOAD_FIELDS["service_name"]})
+    parsed = records.parse_records(log, _SERVICE_ONLY)
     batch_start = floor_to("arrived_at", subscription.batch_length).alias("batch_start")
     return (
         parsed.groupBy(batch_start, *PARTITION)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from topupwatch.session import new_work_folder
 from topupwatch.sources.streams import FileSource
-from topupwatch.sources.tables import MEGABYTE, SCHEMAS, table_path
+from topupwatch.sources.tables import MEGABYTE, SCHEMAS, spread_if_small, table_path
 from topupwatch.storage.files import Location
 
 # The stored input that one core takes per micro-batch, which bounds what a batch has to cache.
 _BATCH_BYTES_PER_CORE = 256 * MEGABYTE
+# Small files let a batch spread over all cores.
+_RECORDS_PER_FILE = 100_000
 
 
 class Period(NamedTuple):
@@ -65,10 +67,21 @@ def deliveries(
     """
     path = table_path(data_dir, table)
     rows = FileSource(path, SCHEMAS[table]).read(spark)
-    if len(rows.inputFiles()) > 1:
+    slices = [] if len(rows.inputFiles()) > 1 else _write_slices(rows, path, time, batches)
+    if not slices:
         yield stored_source(spark, data_dir, table, batches)
-        return
-    inbox = FileSource(new_work_folder(spark, "inbox"), SCHEMAS[table])
-    for period in equal_periods(rows, time, batches):
-        rows.where(period.holds(time)).write.parquet(inbox.path, mode="append")
-        yield inbox
+    inbox = new_work_folder(spark, "inbox")
+    for piece in slices:
+        piece.move_into(Location(spark, inbox))
+        yield FileSource(inbox, SCHEMAS[table], options={"recursiveFileLookup": "true"})
+
+
+def _write_slices(rows: DataFrame, path: str, time: str, count: int) -> list[Location]:
+    """Copy the rows of one file into a folder per period, and return those in order of time."""
+    spark = rows.sparkSession
+    periods = enumerate(equal_periods(rows, time, count))
+    name = F.coalesce(*(F.when(period.holds(time), f"{index:06d}") for index, period in periods))
+    folder = new_work_folder(spark, "slices")
+    sliced = spread_if_small(rows, Location(spark, path).size(), time).withColumn("slice", name)
+    sliced.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(folder, partitionBy="slice")
+    return [Location(spark, f"{folder}/{sub}") for sub in Location(spark, folder).subfolders()]

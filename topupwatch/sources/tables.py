@@ -41,17 +41,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log, for work that parses payloads.
+def spread_if_small(rows: DataFrame, stored_bytes: int, *by: str) -> DataFrame:
+    """Deal out rows from files too small to give half the cores a scan task.
 
-    A log too small to give half the cores a scan task is dealt out over them first. Any larger log
-    is parsed where it is read, without a shuffle.
+    Anything larger is processed where it is read, without a shuffle.
     """
-    log = read_table(spark, data_dir, "recharge_log")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _SMALLEST_PARSE_TASK_BYTES)
+    scan_tasks = stored_bytes // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks, *by) if tasks > 2 * scan_tasks else rows
+
+
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log, for work that parses payloads."""
     size = Location(spark, table_path(data_dir, "recharge_log")).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_PARSE_TASK_BYTES)
-    scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
-    return log.repartition(tasks, "record_offset") if tasks > 2 * scan_tasks else log
+    return spread_if_small(read_table(spark, data_dir, "recharge_log"), size, "record_offset")
 
 
 def read_facts(spark: SparkSession, data_dir: str, **extra_fields: str) -> DataFrame:

@@ -31,6 +31,12 @@ class Location:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def move_into(self, folder: Location) -> None:
+        """Move this file or folder, under its own name, into ``folder``."""
+        self._files.mkdirs(folder._path)
+        if not self._files.rename(self._path, folder._path.suffix(f"/{self._path.getName()}")):
+            raise OSError(f"could not move {self.path} into {folder.path}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -219,7 +219,7 @@ class MergeTable(Table):
         self.keys = [name for name in self.schema.names if name not in merge]
 
     def upsert(self, rows: DataFrame, change: Change | None = None) -> None:
-        """Merge ``rows``, which may repeat a key, into the table."""
+        """Merge in ``rows`` that may repeat a key. Where they don't, ``append`` saves a shuffle."""
         self.append(self._combine(rows), change)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

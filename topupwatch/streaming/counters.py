@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.operators.counters import COUNTER, PLAIN_PREFIX
 from topupwatch.operators.kpis import is_loosely_countable
-from topupwatch.operators.records import bad_records, rate_records, without_good_payloads
+from topupwatch.operators.records import bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
 from topupwatch.settings import Subscription
 from topupwatch.storage.schemas import COUNTER_SCHEMA, QUARANTINE_SCHEMA
@@ -29,16 +29,18 @@ class DailySuccessCounter(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rated = rate_records(stream).withColumn("counts", is_loosely_countable())
-        return without_good_payloads(rated, "counts")
+        counts = is_loosely_countable()
+        return rate_records(stream).select(
+            F.when(counts, F.concat(F.lit(PLAIN_PREFIX), "day")).alias("counter_key"),
+            F.when(~counts, F.col("bad")).alias("bad"),
+            "success",
+        )
 
     def store(self, batch: DataFrame, change: Change) -> None:
-        with cached(batch):
-            self.quarantine.append(bad_records(batch.where("NOT counts")), change)
-            increments = batch.where("counts").selectExpr(
-                f"'{PLAIN_PREFIX}' || day AS counter_key", "success AS amount"
-            )
-            self.counters.upsert(increments, change)
+        sums = batch.groupBy("counter_key", "bad").agg(F.sum("success").alias("amount"))
+        with cached(sums):
+            self.quarantine.append(bad_records(sums), change)
+            self.counters.append(sums.where("counter_key IS NOT NULL"), change)
 
 
 class CounterAccumulator(StreamJob):

@@ -36,10 +36,10 @@ class CrashingMonitor(RechargeMonitor):
 
     crash_in = 1
 
-    def save_offsets(self, batch: DataFrame, change: Change) -> None:
+    def save_offsets(self, positions: DataFrame, change: Change) -> None:
         if change.number == self.crash_in:
             raise DrillCrash(f"batch {change.number} is stored, but its progress is not")
-        super().save_offsets(batch, change)
+        super().save_offsets(positions, change)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.functions.times import utc_day
-from topupwatch.operators.records import PARTITION, bad_records, rate_records, without_good_payloads
+from topupwatch.operators.records import PARTITION, bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
 from topupwatch.settings import Subscription
 from topupwatch.sources.replay import deliveries
@@ -29,12 +29,12 @@ class QuarantineSplitter(StreamJob):
         self.facts = Table(spark, f"{folder}/facts", FACT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_good_payloads(rate_records(stream).where("status != 'SKIP'"), "request_id")
+        return rate_records(stream).where("status != 'SKIP'").select(*self.facts.schema.names, "bad")
 
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
             self.quarantine.append(bad_records(batch), change)
-            self.facts.append(batch.where("status = 'OK'"), change)
+            self.facts.append(batch.where("bad IS NULL"), change)
 
 
 class LogArchive:
@@ -46,6 +46,7 @@ class LogArchive:
 
     # The default format would cut times to milliseconds.
     JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
     def __init__(
         self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
@@ -65,7 +66,7 @@ class LogArchive:
             .withColumns(folders)
             .writeStream.format("json")
             .partitionBy(*folders)
-            .options(path=self.source.path, **self.JSON_OPTIONS)
+            .options(path=self.source.path, **self.JSON_OPTIONS, **self.COMPRESSION)
         )
         return start_query(self.spark, writer, self.checkpoint, self.subscription, available_now)
 

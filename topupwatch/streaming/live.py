@@ -49,18 +49,18 @@ class LiveMonitor(RechargeMonitor):
         # On a stream this is the batch's logged time, which a repeat of the batch doesn't move.
         return super().prepare(stream).withColumn("written_at", F.current_timestamp())
 
-    def store_sums(self, batch: DataFrame, change: Change) -> None:
-        super().store_sums(batch, change)
+    def store_counters(self, detail: DataFrame, change: Change) -> None:
+        super().store_counters(detail, change)
         if self.counter_store:
-            days = batch.where("status = 'OK'").select("day").distinct().collect()
+            days = detail.select("day").distinct().collect()
             keys = {f"{family}-{row.day}" for row in days for family, _, _ in COUNTER_LAYOUT}
             changed = self.ledger.read(lambda rows: rows.where(F.col("counter_key").isin(keys)))
             self.counter_store.publish(live_counters(changed, self.now()))
 
-    def save_offsets(self, batch: DataFrame, change: Change) -> None:
+    def save_offsets(self, positions: DataFrame, change: Change) -> None:
         if self.offset_database:
-            self.offset_database.upsert(self.next_offsets(batch), GROUP_PARTITION)
-        super().save_offsets(batch, change)
+            self.offset_database.upsert(positions, GROUP_PARTITION)
+        super().save_offsets(positions, change)
 
     def now(self) -> Column:
         return F.current_timestamp()

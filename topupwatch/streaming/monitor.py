@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
 from topupwatch.functions.times import DAY, floor_to, utc_day
 from topupwatch.operators import counters, kpis
+from topupwatch.operators.kpis import DETAIL_GRAIN, MEASURES
 from topupwatch.operators.offsets import group_offsets
-from topupwatch.operators.records import PARTITION, bad_records, rate_records, without_good_payloads
+from topupwatch.operators.records import PARTITION, POSITION, bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
 from topupwatch.settings import MONITOR_TOPICS, Subscription
 from topupwatch.sources.tables import SCHEMAS, read_provinces, read_table
@@ -81,40 +82,29 @@ class RechargeMonitor(StreamJob):
         return group_offsets(pinned.read(), self.subscription.group)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_good_payloads(rate_records(stream), "arrived_at AS written_at")
-
-    def store(self, batch: DataFrame, change: Change) -> None:
-        with cached(batch):
-            self.quarantine.append(bad_records(batch), change)
-            self.store_sums(batch, change)
-            self.save_offsets(batch, change)
-
-    def store_sums(self, batch: DataFrame, change: Change) -> None:
-        """Add the batch's facts to the counters, and the batch to this deployment's tally."""
-        self.ledger.upsert(self._increments(batch.where("status = 'OK'")), change)
-        tally = batch.withColumn("deployment", F.lit(self.deployment)).selectExpr(
-            "deployment",
-            *PARTITION,
-            "record_offset AS first_offset",
-            "record_offset + 1 AS next_offset",
-            "arrived_at AS last_arrived_at",
-            "1 AS records",
-            "if(status = 'OK', 1, 0) AS total",
-            "if(status = 'OK', success, 0) AS success",
-            "if(status = 'OK', money, 0) AS money",
+        return kpis.count_only_facts(rate_records(stream)).selectExpr(
+            *POSITION, "arrived_at", "arrived_at AS written_at", "bad", *DETAIL_GRAIN, *MEASURES
         )
-        self.consumed.upsert(tally, change)
 
-    def save_offsets(self, batch: DataFrame, change: Change) -> None:
-        """Record the batch as consumed. This comes last, so progress never runs ahead of sums."""
-        self.offsets.upsert(self.next_offsets(batch), change)
+    def store(self, batch: DataFrame, change: Change) -> None:
+        with cached(_digest(batch)) as digest:
+            partitions = digest.where("topic_name IS NOT NULL")
+            self.quarantine.append(bad_records(digest), change)
+            self.store_counters(digest.where("day IS NOT NULL"), change)
+            self.consumed.append(partitions.withColumn("deployment", F.lit(self.deployment)), change)
+            group = F.lit(self.subscription.group).alias("group_id")
+            self.save_offsets(partitions.select(group, *PARTITION, "next_offset"), change)
+
+    def store_counters(self, detail: DataFrame, change: Change) -> None:
+        """Add a batch's sums per minute and province to all four counter families."""
+        dated = detail.withColumn("write_day", utc_day("first_written_at"))
+        when = ["write_day", "first_written_at", "last_written_at"]
+        increments = kpis.counter_increments(dated, self.provinces, "total AS writes", *when)
+        self.ledger.upsert(increments, change)
 
-    def next_offsets(self, batch: DataFrame) -> DataFrame:
-        """Where the group stands after ``batch``, in the partitions that the batch read."""
-        return batch.groupBy(*PARTITION).agg(
-            F.expr("max(record_offset) + 1 AS next_offset"),
-            F.lit(self.subscription.group).alias("group_id"),
-        )
+    def save_offsets(self, positions: DataFrame, change: Change) -> None:
+        """Record a batch as consumed. This comes last, so progress never runs ahead of sums."""
+        self.offsets.append(positions, change)
 
     def now(self) -> Column:
         """The time that deadlines are held against: the last arrival of any record read."""
@@ -124,19 +114,26 @@ class RechargeMonitor(StreamJob):
         """The fields of all keys that have not expired, with their amounts and deadlines."""
         return counters.live_counters(self.ledger.read(), self.now())
 
-    def _increments(self, facts: DataFrame) -> DataFrame:
-        detail = (
-            kpis.as_sums(facts)
-            .groupBy(*kpis.DETAIL_GRAIN, floor_to("written_at", DAY).alias("write_day"))
-            .agg(
-                *(F.expr(f"sum({name}) AS {name}") for name in kpis.MEASURES),
-                F.expr("min(written_at) AS first_written_at"),
-                F.expr("max(written_at) AS last_written_at"),
-            )
-            .withColumn("write_day", utc_day("write_day"))
+
+def _digest(batch: DataFrame) -> DataFrame:
+    """All that the monitor stores of a batch, from a single pass over it.
+
+    There is a row per partition, one per bad record, and one per minute, province and day of writing.
+    """
+    by_content = ["bad", *DETAIL_GRAIN, "write_day"]
+    return (
+        batch.withColumn("write_day", floor_to("written_at", DAY))
+        .groupingSets([PARTITION, by_content], *PARTITION, *by_content)
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("min(record_offset) AS first_offset"),
+            F.expr("max(record_offset) + 1 AS next_offset"),
+            F.expr("max(arrived_at) AS last_arrived_at"),
+            F.expr("min(written_at) AS first_written_at"),
+            F.expr("max(written_at) AS last_written_at"),
+            *(F.expr(f"sum({name}) AS {name}") for name in MEASURES),
         )
-        when = ["write_day", "first_written_at", "last_written_at"]
-        return kpis.counter_increments(detail, self.provinces, "total AS writes", *when)
+    )
 
 
 def recharge_monitor_stream(

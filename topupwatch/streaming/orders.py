@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
-from topupwatch.functions.times import floor_to, leading_stamp, micros, micros_between
+from topupwatch.functions.times import floor_to, micros, micros_between
 from topupwatch.operators.records import (
     POSITION,
     REQUEST_SERVICE,
@@ -27,6 +27,9 @@ from topupwatch.storage.schemas import POSITION_SCHEMA
 from topupwatch.storage.tables import Change, KeyedTable, MergeTable
 from topupwatch.streaming.job import CATCH_UP, ArrivalClock, StreamJob
 
+# Any text may serve as a request's id. Those that don't begin like a day share the day ''.
+_DAY_LIKE = "^20[0-9]{2}[01][0-9][0-3][0-9]"
+
 
 def _same_orders(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Narrows stored rows to those whose ``keys`` occur in the cached ``batch``."""
@@ -114,30 +117,32 @@ class RequestTimeouts(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_request = is_service(REQUEST_SERVICE) & F.col("request_id").isNotNull()
-        has_day = leading_stamp("request_id").isNotNull()
-        return rate_records(stream).select(
-            F.when(has_day, F.col("day")).otherwise("").alias("day"),
-            "request_id",
+        is_request = is_service(REQUEST_SERVICE)
+        is_answer = F.expr("status = 'OK'")
+        # Other records are summed under a null id; they only tell how far the log has come.
+        seen = rate_records(stream).select(
+            F.when(is_request | is_answer, F.col("request_id")).alias("request_id"),
+            F.when(is_request, F.col("arrived_at")).alias("requested_at"),
+            F.when(is_answer, F.col("arrived_at")).alias("answered_at"),
+            floor_to("arrived_at", self.patience).alias("slot"),
             "arrived_at",
-            is_request.alias("is_request"),
-            F.expr("status = 'OK' AS is_answer"),
         )
+        return seen.withColumn("day", F.regexp_extract("request_id", _DAY_LIKE, 0))
 
     def store(self, batch: DataFrame, change: Change) -> None:
-        with cached(batch):
-            seen = batch.where("is_request OR is_answer").select(
-                *self.ORDER,
-                floor_to("arrived_at", self.patience).alias("slot"),
-                F.expr("if(is_request, arrived_at, NULL) AS requested_at"),
-                F.expr("if(is_answer, arrived_at, NULL) AS first_answer"),
-                F.expr("if(is_answer, arrived_at, NULL) AS last_answer"),
-            )
-            self.sightings.upsert(seen, change)
+        slots = batch.groupBy(*self.sightings.keys).agg(
+            F.expr("min(requested_at) AS requested_at"),
+            F.expr("min(answered_at) AS first_answer"),
+            F.expr("max(answered_at) AS last_answer"),
+            F.expr("max(arrived_at) AS arrived_at"),
+        )
+        with cached(slots):
+            seen = slots.where("request_id IS NOT NULL").drop("arrived_at")
             touched = _same_orders(seen, self.ORDER)
-            still_open = self._without_answer(self.sightings.read(touched))
+            still_open = self._without_answer(self.sightings.read(touched).unionByName(seen))
             self.unanswered.upsert(still_open, change, delete=self.unanswered.read(touched))
-            self.clock.advance(batch, change)
+            self.sightings.append(seen, change)
+            self.clock.advance(slots, change)
 
     def alerts(self) -> DataFrame:
         """Unanswered requests: 'timed_out' once the log has moved past their time, else 'pending'."""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.functions.times import floor_to
+from topupwatch.functions.times import floor_to, micros
 from topupwatch.operators.records import PARTITION, POSITION, bad_records
-from topupwatch.session import cached, new_work_folder
+from topupwatch.session import new_work_folder
 from topupwatch.sources.tables import read_log, read_provinces, read_table
-from topupwatch.storage.tables import Change
+from topupwatch.storage.schemas import QUARANTINE_SCHEMA
+from topupwatch.storage.tables import Change, Table
 from topupwatch.streaming.job import CATCH_UP
 from topupwatch.streaming.monitor import RechargeMonitor
 
@@ -19,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 
 class MalformedBatch(RuntimeError):
-    """A batch holds bad records. They are all in the monitor's quarantine table."""
+    """A batch holds bad records. They are all in the monitor's ``rejected`` table."""
 
 
 class StrictMonitor(RechargeMonitor):
@@ -28,22 +30,26 @@ class StrictMonitor(RechargeMonitor):
     One call of ``store`` may span many intervals, but calls must come in order of arrival.
     """
 
+    @cached_property
+    def rejected(self) -> Table:
+        """The bad records of the interval that stopped the monitor, with position and reason."""
+        return Table(self.spark, f"{self.folder}/rejected", QUARANTINE_SCHEMA)
+
     def store(self, batch: DataFrame, change: Change) -> None:
-        with cached(batch):
-            bad = bad_records(batch).withColumn("interval", F.unix_micros(self._interval()))
-            first = bad.select("interval", *POSITION, "reason").orderBy("interval", *POSITION).first()
-            if first:
-                self.quarantine.append(bad.where(F.col("interval") == first.interval), change)
-                batch = batch.where(F.unix_micros("arrived_at") < first.interval)
-            self.store_sums(batch, change)
-            self.save_offsets(batch, change)
-        if first:
-            position = "/".join(str(first[name]) for name in POSITION)
-            raise MalformedBatch(f"{first.reason} at {position}; see {self.quarantine.path}")
+        bad = bad_records(batch).withColumn("start", F.unix_micros(self._interval()))
+        first = bad.select("start", *POSITION, "reason").orderBy("start", *POSITION).first()
+        if first is None:
+            super().store(batch, change)
+            return
+        start, *position, reason = first
+        end = start + micros(self.subscription.batch_length)
+        self.rejected.append(bad_records(batch.where(f"arrived_at < timestamp_micros({end})")), change)
+        super().store(batch.where(f"arrived_at < timestamp_micros({start})"), change)
+        raise MalformedBatch(f"{reason} at {tuple(position)}; all are listed in {self.rejected.path}")
 
     def halted_at(self) -> Column:
         """The start of the interval that last stopped the monitor; null if none has."""
-        return self.quarantine.read().agg(F.max(self._interval())).scalar()
+        return self.rejected.read().agg(F.max(self._interval())).scalar()
 
     def _interval(self) -> Column:
         return floor_to("arrived_at", self.subscription.batch_length)

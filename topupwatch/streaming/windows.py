@@ -44,18 +44,23 @@ class OnTimeMinutes(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         closes_at = shifted(floor_to("started_at", MINUTE), MINUTE + self.grace)
-        is_late = (F.col("arrived_at") >= closes_at).alias("is_late")
-        return extract_facts(stream).select(*self.late_facts.schema.names, is_late)
+        late_fact = F.when(F.col("arrived_at") >= closes_at, F.struct(*self.late_facts.schema.names))
+        facts = extract_facts(stream)
+        return facts.select(*self.minutes.keys, "success", "money", late_fact.alias("late"))
 
     def store(self, batch: DataFrame, change: Change) -> None:
-        with cached(batch):
-            self.late_facts.append(batch.where("is_late"), change)
-            figures = batch.selectExpr(
+        # Facts that are on time collapse into their minute; each late one keeps a row of its own.
+        sums = batch.groupBy(*self.minutes.keys, "late").agg(
+            F.sum("success").alias("success"), F.sum("money").alias("money")
+        )
+        with cached(sums):
+            self.late_facts.append(sums.where("late IS NOT NULL").select("late.*"), change)
+            figures = sums.selectExpr(
                 *self.minutes.keys,
-                "if(is_late, 0, success) AS success",
-                "if(is_late, 0, money) AS money",
-                "int(is_late) AS late_total",
-                "if(is_late, money, 0) AS late_money",
+                "if(late IS NULL, success, 0) AS success",
+                "if(late IS NULL, money, 0) AS money",
+                "if(late IS NULL, 0, 1) AS late_total",
+                "if(late IS NULL, 0, money) AS late_money",
             )
             self.minutes.upsert(figures, change)
 
