@@ -20,6 +20,7 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
             module = importlib.import_module(info.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == info.name and not name.startswith("_")
-                if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
+                leading = list(inspect.signature(function).parameters)[:2]
+                if is_own and leading == ["spark", "data_dir"]:
                     found[name] = function
     return found

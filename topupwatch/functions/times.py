@@ -47,10 +47,14 @@ def ceil_to(time: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(instant + F.pmod(-instant, F.lit(micros(step))))
 
 
+def slot_number(time: Column | str, step: timedelta) -> Column:
+    """The number of the period of length ``step`` that holds ``time``, counted from the epoch."""
+    return F.call_function("div", F.unix_micros(floor_to(time, step)), F.lit(micros(step)))
+
+
 def utc_day(time: Column | str) -> Column:
     """The UTC date of an instant as yyyyMMdd."""
-    days = (F.unix_seconds(floor_to(time, DAY)) / DAY.total_seconds()).cast("int")
-    return date_as_day(F.date_from_unix_date(days))
+    return date_as_day(F.date_from_unix_date(slot_number(time, DAY).cast("int")))
 
 
 def date_as_day(date: Column) -> Column:
@@ -70,7 +74,8 @@ def two_digits(number: Column) -> Column:
 
 def stamp_digits_sql(text: str) -> str:
     """SQL for the 17 digits that begin column ``text`` as a number; null if there are fewer."""
-    return f"if({text} RLIKE '^[0-9]{{{STAMP_LENGTH}}}', bigint(left({text}, {STAMP_LENGTH})), NULL)"
+    has_digits = f"{text} RLIKE '^[0-9]{{{STAMP_LENGTH}}}'"
+    return f"if({has_digits}, bigint(left({text}, {STAMP_LENGTH})), NULL)"
 
 
 def stamp_time_sql(digits: str) -> str:
@@ -79,9 +84,10 @@ def stamp_time_sql(digits: str) -> str:
     month, day, hour, minute = (f"int({digits} div {10**place} % 100)" for place in (11, 9, 7, 5))
     first_of_month = f"make_date({year}, {month}, 1)"
     days = f"bigint(unix_date({first_of_month})) + {day} - 1"
+    minutes = f"(({days}) * 24 + {hour}) * 60 + {minute}"
     return f"""
         CASE WHEN {year} = 0 OR {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
              WHEN {day} > 28 AND {day} > dayofmonth(last_day({first_of_month})) THEN NULL
              WHEN {hour} < 24 AND {minute} < 60 AND {millis} < 60000
-                  THEN timestamp_millis(((({days}) * 24 + {hour}) * 60 + {minute}) * 60000 + {millis})
+                  THEN timestamp_millis(({minutes}) * 60000 + {millis})
         END"""

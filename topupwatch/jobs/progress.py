@@ -8,7 +8,7 @@ from topupwatch.operators import offsets
 from topupwatch.operators.offsets import GROUP_PARTITION
 from topupwatch.operators.records import POSITION
 from topupwatch.session import new_work_folder
-from topupwatch.settings import MONITOR_TOPICS, Subscription
+from topupwatch.settings import MONITOR, Subscription
 from topupwatch.sources.tables import SCHEMAS, read_table
 from topupwatch.storage.files import Location
 from topupwatch.storage.tables import Change, Table
@@ -45,7 +45,7 @@ def offset_resume_positions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    subscription: Subscription = Subscription(MONITOR_TOPICS),
+    subscription: Subscription = MONITOR,
 ) -> DataFrame:
     """Where the subscription's group resumes in each partition, flagging offsets outside the log.
 

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
-from topupwatch.operators.joins import lookup
-from topupwatch.operators.records import POSITION, bad_records, parse_records, rate_records
+from topupwatch.operators.joins import broadcast_if_small, lookup
+from topupwatch.operators.records import (
+    PAYLOAD_FIELDS,
+    POSITION,
+    bad_records,
+    parse_records,
+    rate_records,
+)
 from topupwatch.session import materialize, new_work_folder
 from topupwatch.sources.tables import read_log
 from topupwatch.storage.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Table
 
+_DONOR_FIELDS = {name: PAYLOAD_FIELDS[name] for name in ("request_id", "province_code")}
+
 
 def recover_provinces(log: DataFrame, quarantine: Table, facts: Table) -> DataFrame:
     """Move notifications that lack only a province from ``quarantine`` to ``facts``.
@@ -23,11 +31,14 @@ def recover_provinces(log: DataFrame, quarantine: Table, facts: Table) -> DataFr
     """
     orphans = rate_records(quarantine.read().where("reason = 'NO_PROVINCE'"))
     orphans = materialize(orphans.select(*facts.schema.names).drop("province_code"), "orphans")
-    wanted = orphans.select("request_id").distinct()
-    donors = parse_records(log).select("request_id", "province_code").dropna()
+    wanted = broadcast_if_small(orphans.select("request_id").distinct())
+    # Spark applies a broadcast before the distinct. Without one, the distinct evens out the join.
     codes = (
-        lookup(donors, wanted, ["request_id"], "left_semi")
+        parse_records(log, _DONOR_FIELDS)
+        .select(*_DONOR_FIELDS)
+        .dropna()
         .distinct()
+        .join(wanted, "request_id", "left_semi")
         .groupBy("request_id")
         .agg(
             F.expr("count(*) AS codes_found"),

@@ -57,7 +57,8 @@ def fit_risk_model(facts: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("term"), _value(term), F.col(name).alias("effect"))
         for name, term in TERMS.items()
     )
-    effects = cells.select(F.inline(F.array(*learned))).groupBy("term", "value").agg(F.max("effect"))
+    effects = cells.select(F.inline(F.array(*learned)))
+    effects = effects.groupBy("term", "value").agg(F.max("effect"))
     base_row = facts.sparkSession.range(1).select(F.lit("base"), F.lit(""), F.lit(base))
     parts = (base_row, effects, _hour_effects(cells))
     return reduce(DataFrame.union, parts).toDF("term", "value", "effect")
@@ -109,7 +110,7 @@ def _effect(term: Term, over: str = "") -> Column:
 
 
 def _hour_effects(cells: DataFrame) -> DataFrame:
-    """Each hour against its day's typical hour, as a median over days, which one outage can't move."""
+    """Each hour against its day's typical one, as a median over days that no outage can move."""
     return (
         cells.groupBy("day", "hour")
         .agg(_effect(HOUR_TERM).alias("effect"))

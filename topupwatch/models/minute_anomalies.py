@@ -76,7 +76,8 @@ def learn_norms(minutes: DataFrame) -> DataFrame:
         F.unix_micros(ceil_to(F.min("first_arrival"), HOUR)).alias("first"),
         F.unix_micros(F.max("last_arrival")).alias("last"),
     ).where("first <= last")
-    grid = covered.selectExpr(f"explode(sequence(first, last, {micros(HOUR)})) AS start").selectExpr(
+    starts = covered.selectExpr(f"explode(sequence(first, last, {micros(HOUR)})) AS start")
+    grid = starts.selectExpr(
         "timestamp_micros(start) AS hour_start", f"pmod(start div {micros(HOUR)}, 24) AS hour"
     )
     hours = minutes.groupBy(floor_to("minute_start", HOUR).alias("hour_start")).agg(
@@ -99,7 +100,7 @@ def learn_norms(minutes: DataFrame) -> DataFrame:
 
 
 def find_anomalies(minutes: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
-    """One row per settled minute, empty ones too, and measure that is ``threshold`` from its norm."""
+    """The measures of settled minutes, empty ones too, that lie ``threshold`` from their norm."""
     settled_until = minutes.agg(shifted(F.max("last_arrival"), -SETTLING_TIME)).scalar()
     checks = ", ".join(
         f"'{measure}', double({observed}), double({expected}), double({score})"

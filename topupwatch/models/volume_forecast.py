@@ -38,7 +38,8 @@ def usual_volume(hourly: DataFrame, codes: DataFrame, history: list[str]) -> Dat
         .withColumn("seen", F.expr("sort_array(coalesce(seen, array()), false)"))
         .withColumn("median", F.expr(f"coalesce(get(seen, {(days - 1) // 2}), 0)"))
         .withColumn("ceiling", F.expr("2 * median + 3 * sqrt(median + 1)"))
-        .withColumn("mean", F.expr(f"aggregate(seen, 0D, (s, n) -> s + least(n, ceiling)) / {days}"))
+        .withColumn("orders", F.expr("aggregate(seen, 0D, (sum, n) -> sum + least(n, ceiling))"))
+        .withColumn("mean", F.col("orders") / days)
     )
     in_order = Window.partitionBy("province_code").orderBy("hour_no")
     whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

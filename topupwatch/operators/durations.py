@@ -7,7 +7,7 @@ Both operators take a *histogram*: one row per group and distinct ``cost_ms``, w
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from topupwatch.session import materialize
 # Spark applies the limit in every task before the shuffle.
 TAIL_VALUES = 1000
 
+_CLIPPED = "low long, high long, done boolean, kept long, mean_ms double, deviation_ms double"
+
 
 def duration_histogram(successes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count equal processing times per group, into a stored table."""
@@ -66,9 +68,9 @@ def exact_percentiles(
 def clip_outliers(histogram: DataFrame, key: str, deviations: int = 3) -> DataFrame:
     """Drop values more than ``deviations`` from their group's mean, over and over, until none is.
 
-    Returns ``kept``, ``dropped``, ``mean_ms`` and ``deviation_ms`` per group. What is kept is always
-    an interval. A pass reduces each unfinished group to its moments and its two tails, from which
-    many clipping steps can be taken; a further pass is needed only if a limit moves past a tail.
+    Returns ``kept``, ``dropped``, ``mean_ms`` and ``deviation_ms`` per group. What is kept is
+    always an interval. A pass reduces each unfinished group to its moments and its two tails, from
+    which many clipping steps can be taken; another pass is needed only if a limit passes a tail.
     """
     finished = None
     remaining = histogram.withColumn("size", F.lit(None).cast("long"))
@@ -106,10 +108,10 @@ def _clipping_pass(histogram: DataFrame, key: str, deviations: int) -> DataFrame
     )
 
 
-def _tail_clipper(deviations: int):
+def _tail_clipper(deviations: int) -> Callable[..., Column]:
     """Clipping steps on one group's summary, in whole numbers so that ties at a limit are exact."""
 
-    @F.udf("low long, high long, done boolean, kept long, mean_ms double, deviation_ms double")
+    @F.udf(returnType=_CLIPPED, useArrow=True)
     def clip(count, total, squares, lowest, highest):
         total, squares = int(total), int(squares)
         known = dict(lowest + highest)

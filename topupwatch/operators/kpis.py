@@ -26,6 +26,7 @@ COUNTER_LAYOUT = [
     ("D", "'C:' || hour || minute", "success"),
     ("D", "'M:' || hour || minute", "money"),
 ]
+FAMILIES = sorted({family for family, _, _ in COUNTER_LAYOUT})
 
 
 def as_sums(facts: DataFrame) -> DataFrame:

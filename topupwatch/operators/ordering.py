@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topupwatch.functions.times import micros, micros_between
@@ -50,6 +50,7 @@ def with_running(
         blocked.groupBy(*keys, "_block")
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: total.over(earlier) for name, total in totals.items()})
+        .dropna(how="all", subset=list(totals))
     )
     so_far = _within_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: total.over(so_far) for name, total in totals.items()}
@@ -91,7 +92,7 @@ def with_span_numbers(
     return opens.withColumn("span_no", F.sum("span_no").over(in_order))
 
 
-def _within_block(keys: Sequence[str], order: Sequence[Column | str]):
+def _within_block(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys, "_block").orderBy(F.desc_nulls_last("_carried"), *order)
 
 

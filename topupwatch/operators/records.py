@@ -21,6 +21,7 @@ POSITION = [*PARTITION, "record_offset"]
 # Values and field names of the business log, spelled as its producers write them.
 NOTIFICATION_SERVICE = "reChargeNotifyReq"
 REQUEST_SERVICE = "sendRechargeReq"
+PAYMENT_SERVICE = "payNotifyReq"
 SUCCESS_CODE = "0000"
 PAYLOAD_FIELDS = {
     "service_name": "serviceName",
@@ -52,20 +53,22 @@ def is_service(service: str) -> Column:
     return F.expr(_is_service(service))
 
 
-def may_be_service(service: str) -> Column:
+def may_be_service(*services: str) -> Column:
     """A text search that rules out most lines of other services before they are parsed.
 
-    A line can only name the service in plain letters or with ``\\u`` escapes, so none is missed.
+    A line can only name a service in plain letters or with ``\\u`` escapes, so none is missed.
     """
-    return F.expr(
-        rf"""contains(payload, '{service}') OR contains(lower(payload), '{service.lower()}')
-             OR contains(payload, r'\u')"""
-    )
+    searches = [
+        *(f"contains(payload, '{service}')" for service in services),
+        *(f"contains(lower(payload), '{service.lower()}')" for service in services),
+        r"contains(payload, r'\u')",
+    ]
+    return F.expr(" OR ".join(searches))
 
 
-def without_other_services(log: DataFrame) -> DataFrame:
-    """Keep every record, but null the payloads that can't be notifications to save parsing them."""
-    return log.withColumn("payload", F.when(may_be_service(NOTIFICATION_SERVICE), F.col("payload")))
+def only_payloads_of(log: DataFrame, *services: str) -> DataFrame:
+    """Keep every record, but null the payloads that can't be of ``services``, to save parsing."""
+    return log.withColumn("payload", F.when(may_be_service(*services), F.col("payload")))
 
 
 def parse_records(log: DataFrame, fields: Mapping[str, str] = PAYLOAD_FIELDS) -> DataFrame:
@@ -78,9 +81,9 @@ def parse_records(log: DataFrame, fields: Mapping[str, str] = PAYLOAD_FIELDS) ->
     )
 
 
-def with_fee(parsed: DataFrame) -> DataFrame:
-    """Add ``fee``, the numeric value of a parsed record's fee text."""
-    return parsed.selectExpr("*", f"{_FEE} AS fee")
+def numeric_fee() -> Column:
+    """The value of a parsed record's fee text; null unless it is a usable number."""
+    return F.expr(_FEE)
 
 
 def rate_records(log: DataFrame, **extra_fields: str) -> DataFrame:
@@ -111,7 +114,7 @@ def rate_records(log: DataFrame, **extra_fields: str) -> DataFrame:
     quarantine_row = ", ".join([*POSITION, "arrived_at", "status AS reason", "payload"])
     succeeded = f"result_code = '{SUCCESS_CODE}'"
     return typed.selectExpr(
-        "* EXCEPT (is_blank, fee_text, fee_value, start_digits, end_digits)",
+        "* EXCEPT (is_blank, fee_value, start_digits, end_digits)",
         f"{_STATUS} AS status",
         f"if(status IN ('OK', 'SKIP'), NULL, struct({quarantine_row})) AS bad",
         "substr(request_id, 1, 8) AS day",

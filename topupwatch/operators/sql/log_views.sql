@@ -1,4 +1,4 @@
--- Views of the log: its parsed fields, each record's status, and the facts.
+-- Views of the log: its parsed fields, each record's status, the facts, and each order's trail.
 WITH documents AS (
     -- DuckDB also accepts trailing commas, NaN and Infinity, which standard JSON does not.
     SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^[ \t\r\n]*\{')
@@ -63,4 +63,19 @@ named_facts AS (
 ),
 loosely_counted AS (
     SELECT * FROM rated WHERE is_notification AND result_code IS NOT NULL AND length(request_id) >= 8
+),
+order_steps AS (
+    SELECT request_id, day, channel_code, status = 'OK' AS notified,
+           coalesce(lower(service_name) = 'sendrechargereq', false) AS requested,
+           CASE WHEN lower(service_name) = 'paynotifyreq' AND success = 1 THEN fee END AS paid,
+           CASE WHEN status = 'OK' AND success = 1 THEN fee END AS credited
+    FROM rated
+    WHERE request_id IS NOT NULL
+),
+order_trails AS (
+    SELECT request_id, day, min(channel_code) AS channel_code, bool_or(s.requested) AS requested,
+           max(s.paid) AS paid, bool_or(s.notified) AS notified, max(credited) AS credited
+    FROM order_steps s
+    WHERE s.requested OR s.notified OR s.paid IS NOT NULL
+    GROUP BY ALL
 )

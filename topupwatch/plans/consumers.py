@@ -49,9 +49,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_commit_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that don't begin where the one before ended, and so replayed or skipped offsets."""
     commits = read_table(spark, data_dir, "offset_commits").distinct()
-    order = ["committed_at", "commit_id"]
+    order, block = ["committed_at", "commit_id"], floor_to("committed_at", HOUR)
     return (
-        with_previous(commits, GROUP_PARTITION, floor_to("committed_at", HOUR), order, "until_offset")
+        with_previous(commits, GROUP_PARTITION, block, order, "until_offset")
         .where("from_offset != previous.until_offset")
         .selectExpr(
             "commit_id",

@@ -18,12 +18,12 @@ from topupwatch.sources.tables import read_facts, read_provinces
 def province_failure_ranking(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The provinces with the most failed orders each day. Ties share a rank and are all kept."""
     sums = as_sums(read_facts(spark, data_dir))
-    worst_first = Window.partitionBy("day").orderBy(F.desc("failures"))
+    rank = F.rank().over(Window.partitionBy("day").orderBy(F.desc("failures")))
     return (
         roll_up_by_province(sums, read_provinces(spark, data_dir), "day")
         .withColumn("failures", F.expr("total - success"))
         .where("failures > 0")
-        .select("day", "province", F.rank().over(worst_first).alias("failure_rank"), "failures", "total")
+        .select("day", "province", rank.alias("failure_rank"), "failures", "total")
         .where(F.col("failure_rank") <= top)
         .withColumn("failure_rate", F.expr("failures / total"))
     )
@@ -76,7 +76,8 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         read_facts(spark, data_dir, retry_of="retryOf").select("request_id", "retry_of", "success"),
         "attempts",
     )
-    links = attempts.where("retry_of != ''").selectExpr("request_id AS source", "retry_of AS target")
+    retries = attempts.where("retry_of != ''")
+    links = retries.selectExpr("request_id AS source", "retry_of AS target")
     members = connected_components(links.distinct()).withColumnRenamed("node", "request_id")
     outcomes = lookup(attempts.drop("retry_of"), members, ["request_id"], "inner")
     return (

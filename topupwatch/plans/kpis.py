@@ -69,7 +69,7 @@ def minute_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.row_number().over(in_order) == 1, 0).otherwise(F.col("busy_minute")),
         F.lead("busy_minute", default=MINUTES_PER_DAY).over(in_order) - 1,
     )
-    # Each minute with orders also stands for the quiet ones after it, and the first for those before.
+    # A minute with orders also stands for the quiet ones after it, and the first for those before.
     minutes = (
         kpis.minute_takings(_sums(spark, data_dir))
         .withColumn("busy_minute", F.expr("int(hour) * 60 + int(minute)"))

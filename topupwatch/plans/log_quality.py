@@ -19,9 +19,10 @@ _SERVICE_ONLY = {"service_name": PAYLOAD_FIELDS["service_name"]}
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six business fields of every record; all null where the line is no JSON object."""
-    parsed = records.with_fee(records.parse_records(read_log(spark, data_dir)))
+    parsed = records.parse_records(read_log(spark, data_dir))
     texts = ["service_name", "result_code", "request_id", "receive_time", "province_code"]
-    return decimals_as_doubles(parsed.select(*POSITION, "is_object", *texts, "fee"))
+    fee = records.numeric_fee().alias("fee")
+    return decimals_as_doubles(parsed.select(*POSITION, "is_object", *texts, fee))
 
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +71,10 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),
     )
-    last_of_name = "int(array_position(reverse(names), field_name))"
+    last_type = "element_at(types, -int(array_position(reverse(names), field_name)))"
     return (
         counted.withColumn("field_name", F.explode(F.array_distinct("names")))
-        .groupBy("service", "field_name", F.expr(f"element_at(types, -{last_of_name}) AS json_type"))
+        .groupBy("service", "field_name", F.expr(last_type).alias("json_type"))
         .agg(
             F.sum("records").alias("records"),
             F.min("first_seen").alias("first_seen"),
@@ -86,7 +87,7 @@ def batch_notification_counts(
     spark: SparkSession, data_dir: str, subscription: Subscription = Subscription()
 ) -> DataFrame:
     """Records, notifications and the busiest partition's load in each batch interval."""
-    log = records.without_other_services(read_log(spark, data_dir))
+    log = records.only_payloads_of(read_log(spark, data_dir), NOTIFICATION_SERVICE)
     parsed = records.parse_records(log, _SERVICE_ONLY)
     batch_start = floor_to("arrived_at", subscription.batch_length).alias("batch_start")
     return (

@@ -15,12 +15,14 @@ from topupwatch.functions.times import (
     floor_to,
     micros,
     micros_between,
+    slot_number,
     two_digits,
     utc_day,
 )
 from topupwatch.operators.counters import RETENTION
 from topupwatch.operators.durations import clip_outliers, duration_histogram, exact_percentiles
 from topupwatch.operators.kpis import sum_facts, with_province
+from topupwatch.operators.ordering import with_span_numbers
 from topupwatch.sources.tables import read_facts, read_provinces
 
 SERVICE_LEVELS = (50, 95, 99)
@@ -80,11 +82,41 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(bands.select("day", "band", "total", "money", share.alias("share")))
 
 
+def expiry_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose counters expired and were restarted by a late order, and what the dashboard lost.
+
+    From ``restarted_at`` on, such a day shows only its stragglers and needs a backfill.
+    """
+    arrivals = (
+        read_facts(spark, data_dir)
+        .groupBy("day", floor_to("arrived_at", DAY))
+        .agg(
+            F.expr("min(arrived_at) AS first"),
+            F.expr("max(arrived_at) AS last"),
+            F.expr("count(*) AS total"),
+            F.expr("sum(money) AS money"),
+        )
+    )
+    return decimals_as_doubles(
+        with_span_numbers(arrivals, ["day"], "first", "last", RETENTION)
+        .withColumn("lives", F.max("span_no").over(Window.partitionBy("day")))
+        .where("lives > 1")
+        .groupBy("day", F.expr("lives - 1 AS restarts"))
+        .agg(
+            F.expr("min(first) FILTER (WHERE span_no = lives) AS restarted_at"),
+            F.expr("sum(total) AS total"),
+            F.expr("sum(money) AS money"),
+            F.expr("sum(total) FILTER (WHERE span_no < lives) AS lost_total"),
+            F.expr("sum(money) FILTER (WHERE span_no < lives) AS lost_money"),
+        )
+    )
+
+
 def orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most orders being processed at once in each hour, for capacity planning.
 
-    Starts and ends become steps of +1 and -1, summed per millisecond. Each hour finds its own peak
-    in parallel; the orders still open from earlier hours only lift that peak by a constant.
+    Starts and ends become steps of +1 and -1, summed per millisecond. Each minute finds its own
+    peak in parallel; the orders still open from earlier minutes only lift that peak by a constant.
     """
     orders = (
         read_facts(spark, data_dir)
@@ -96,29 +128,32 @@ def orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
         orders.selectExpr("stack(2, opened, 1, closed, -1) AS (instant, step)")
         .groupBy("instant")
         .agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS starts"))
-        .withColumn("hour_start", floor_to("instant", HOUR))
+        .withColumn("minute", floor_to("instant", MINUTE))
     )
-    hour = Window.partitionBy("hour_start")
-    hours = (
-        steps.withColumn("load", F.sum("step").over(hour.orderBy("instant")))
-        .withColumn("peak", F.max(F.expr("if(starts > 0, load, NULL)")).over(hour))
-        .groupBy("hour_start", "peak")
+    minute = Window.partitionBy("minute")
+    minutes = (
+        steps.withColumn("load", F.sum("step").over(minute.orderBy("instant")))
+        .withColumn("peak", F.max(F.expr("if(starts > 0, load, NULL)")).over(minute))
+        .groupBy("minute", "peak")
         .agg(
             F.expr("sum(starts) AS orders"),
             F.expr("sum(step) AS net"),
             F.expr("min(instant) FILTER (WHERE starts > 0 AND load = peak) AS peak_at"),
         )
     )
-    # This window holds one row per hour of history, whatever the number of orders.
-    carried = F.sum("net").over(Window.orderBy("hour_start")) - F.col("net")
-    hour_of_day = micros_between(floor_to("hour_start", DAY), "hour_start") / micros(HOUR)
-    return hours.select(
-        utc_day("hour_start").alias("day"),
-        two_digits(hour_of_day).alias("hour"),
-        "orders",
-        (F.col("peak") + carried).alias("peak_in_flight"),
-        "peak_at",
-    ).where("orders > 0")
+    # This window holds one row per minute of history, whatever the number of orders.
+    carried = F.sum("net").over(Window.orderBy("minute")) - F.col("net")
+    hour = two_digits(F.pmod(slot_number("minute", HOUR), F.lit(24)))
+    return (
+        minutes.withColumn("peak", F.col("peak") + carried)
+        .where("orders > 0")
+        .groupBy(utc_day("minute").alias("day"), hour.alias("hour"))
+        .agg(
+            F.expr("sum(orders) AS orders"),
+            F.expr("max(peak) AS peak_in_flight"),
+            F.expr("min_by(peak_at, struct(-peak, peak_at)) AS peak_at"),
+        )
+    )
 
 
 def _successes(spark: SparkSession, data_dir: str) -> DataFrame:

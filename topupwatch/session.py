@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Lets Spark merge the partitions of a small cached result, and so the tasks and files made from it.
+SMALL_CACHES = ("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
 
 
 def build_session(
@@ -18,9 +20,9 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session that shows times in UTC. Without ``master``, spark-submit chooses the cluster."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName(app_name).config(*SMALL_CACHES)
+    builder = builder.config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

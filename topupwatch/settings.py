@@ -46,3 +46,9 @@ class Subscription:
     def records_per_batch(self) -> int | None:
         """The most records that one batch may take from one partition."""
         return self.rate_cap and max(1, int(self.rate_cap * self.batch_interval))
+
+
+MONITOR = Subscription(MONITOR_TOPICS)
+# Stored history is worked off as fast as the cluster can: the monitor's topics, or all of them.
+MONITOR_CATCH_UP = Subscription(MONITOR_TOPICS, rate_cap=None)
+CATCH_UP = Subscription(rate_cap=None)

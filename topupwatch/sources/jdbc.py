@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class JdbcTable:
     columns: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, split_by: str | None = None, splits: int = 8) -> DataFrame:
-        """The rows, with filters pushed down; in ``splits`` ranges of an integer column if given."""
+        """The rows, with filters pushed down; in ``splits`` ranges of integer ``split_by``."""
         rows = self._load()
         if split_by:
             column = self.columns.get(split_by, split_by)
@@ -52,7 +53,7 @@ class JdbcTable:
         target = {name: stored[self.columns.get(name, name).lower()] for name in rows.columns}
         staged = rows.select(*(F.col(n).cast(c.dataType).alias(c.name) for n, c in target.items()))
         # Spark would create text columns as large objects, which some databases can't compare.
-        text_keys = [target[key].name for key in keys if target[key].dataType.typeName() == "string"]
+        text_keys = [target[key].name for key in keys if target[key].dataType == StringType()]
         key_types = ", ".join(f"`{name}` VARCHAR(255)" for name in text_keys)
         writer = staged.write.option("createTableColumnTypes", key_types or None)
 

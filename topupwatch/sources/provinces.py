@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topupwatch.operators.joins import broadcast_if_small
+from topupwatch.sources.tables import SCHEMAS
+
 # The telecom province codes of mainland China and the provinces' names.
 PROVINCE_NAMES = {
     "100": "北京",
@@ -43,8 +46,18 @@ PROVINCE_NAMES = {
 }
 
 
-def configured_provinces(spark: SparkSession, names: Mapping[str, str] = PROVINCE_NAMES) -> DataFrame:
+def configured_provinces(
+    spark: SparkSession, names: Mapping[str, str] = PROVINCE_NAMES
+) -> DataFrame:
     """A mapping from code to name as a table of ``province_code`` and ``province_name``."""
     entries = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
     exploded = F.explode(entries.cast("map<string, string>"))
     return spark.range(1, numPartitions=1).select(exploded.alias("province_code", "province_name"))
+
+
+def provinces_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same table from lines of ``code,name``. Codes are text, so leading zeros are kept."""
+    rows = spark.read.csv(path, SCHEMAS["province_codes"], mode="FAILFAST", escape='"')
+    if repeated := rows.groupBy("province_code").count().where("count > 1").first():
+        raise ValueError(f"{path} names province {repeated.province_code!r} more than once")
+    return broadcast_if_small(rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topupwatch.session import new_work_folder
 from topupwatch.sources.streams import FileSource
-from topupwatch.sources.tables import MEGABYTE, SCHEMAS, spread_if_small, table_path
+from topupwatch.sources.tables import MEGABYTE, SCHEMAS, parse_tasks, read_log, table_path
 from topupwatch.storage.files import Location
 
 # The stored input that one core takes per micro-batch, which bounds what a batch has to cache.
@@ -42,46 +43,43 @@ def equal_periods(rows: DataFrame, time: str, count: int) -> list[Period]:
     return [Period(*pair) for pair in pairwise(edges)]
 
 
-def stored_source(
-    spark: SparkSession, data_dir: str, table: str = "recharge_log", batches: int = 1
-) -> FileSource:
-    """Stream a table's files where they lie, in ``batches`` or in as many more as its size needs."""
-    path = table_path(data_dir, table)
-    files = len(FileSource(path, SCHEMAS[table]).read(spark).inputFiles())
+def stored_table(spark: SparkSession, data_dir: str, table: str) -> FileSource:
+    """A table's files, streamed where they lie in batches that grow with the cluster."""
     capacity = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batches = max(batches, math.ceil(Location(spark, path).size() / capacity))
-    return FileSource(path, SCHEMAS[table], files_per_batch=math.ceil(files / batches))
+    return FileSource(table_path(data_dir, table), SCHEMAS[table], bytes_per_batch=capacity)
 
 
-def deliveries(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "recharge_log",
-    time: str = "arrived_at",
-    batches: int = 2,
-) -> Iterator[FileSource]:
-    """Yield a source whenever more of the table is ready in it; run the job after each.
+def stored_log(spark: SparkSession, data_dir: str) -> FileSource:
+    """The stored log as a stream, for jobs that parse payloads."""
+    log = stored_table(spark, data_dir, "recharge_log")
+    return replace(log, spread_over=parse_tasks(spark, log.path))
 
-    A table of many files, as any large one is, is streamed in place. A single file would make a
-    single batch, so it is handed over through an inbox folder, one period of ``time`` after another.
+
+def deliveries(spark: SparkSession, data_dir: str, batches: int) -> Iterator[FileSource]:
+    """The log in at least ``batches`` micro-batches. Run the job on each source that is yielded.
+
+    A log of enough files, as any large one is, is streamed in place. Otherwise it is handed over
+    through an inbox folder, one period of arrivals after another.
     """
-    path = table_path(data_dir, table)
-    rows = FileSource(path, SCHEMAS[table]).read(spark)
-    slices = [] if len(rows.inputFiles()) > 1 else _write_slices(rows, path, time, batches)
+    log = stored_table(spark, data_dir, "recharge_log")
+    files = len(log.read(spark).inputFiles())
+    slices = [] if files >= batches else _write_slices(spark, data_dir, batches)
     if not slices:
-        yield stored_source(spark, data_dir, table, batches)
+        needed = math.ceil(Location(spark, log.path).size() / log.bytes_per_batch)
+        per_batch = max(1, files // max(batches, needed))
+        yield replace(log, bytes_per_batch=None, files_per_batch=per_batch)
     inbox = new_work_folder(spark, "inbox")
     for piece in slices:
         piece.move_into(Location(spark, inbox))
-        yield FileSource(inbox, SCHEMAS[table], options={"recursiveFileLookup": "true"})
+        yield FileSource(inbox, options={"recursiveFileLookup": "true"})
 
 
-def _write_slices(rows: DataFrame, path: str, time: str, count: int) -> list[Location]:
-    """Copy the rows of one file into a folder per period, and return those in order of time."""
-    spark = rows.sparkSession
-    periods = enumerate(equal_periods(rows, time, count))
-    name = F.coalesce(*(F.when(period.holds(time), f"{index:06d}") for index, period in periods))
+def _write_slices(spark: SparkSession, data_dir: str, count: int) -> list[Location]:
+    """Copy the log into a folder per period, and return those in order of time."""
+    arrivals = stored_table(spark, data_dir, "recharge_log").read(spark)
+    periods = enumerate(equal_periods(arrivals, "arrived_at", count))
+    name = F.coalesce(*(F.when(period.holds("arrived_at"), f"{n:06d}") for n, period in periods))
     folder = new_work_folder(spark, "slices")
-    sliced = spread_if_small(rows, Location(spark, path).size(), time).withColumn("slice", name)
-    sliced.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(folder, partitionBy="slice")
+    writer = read_log(spark, data_dir).withColumn("slice", name).write
+    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(folder, partitionBy="slice")
     return [Location(spark, f"{folder}/{sub}") for sub in Location(spark, folder).subfolders()]

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topupwatch.operators.offsets import EARLIEST, is_subscribed, unread_records
 from topupwatch.operators.records import PARTITION
@@ -15,6 +16,8 @@ from topupwatch.settings import Subscription
 from topupwatch.sources.tables import SCHEMAS
 from topupwatch.storage.files import Location
 
+_ANY_FILE_AGE = "36500d"
+
 
 class Source(Protocol):
     def stream(
@@ -27,8 +30,9 @@ class Source(Protocol):
 class FileSource:
     """The files in ``path``, and those that are added to it later.
 
-    A batch takes whole files. Under a rate cap it takes as many as the cap allows for files of the
-    present average size, but at least one.
+    A batch takes whole files, up to ``files_per_batch`` or else ``bytes_per_batch``, but at least
+    one. Under a rate cap it takes as many as the cap allows for files of the present average size.
+    ``spread_over`` deals each batch of the log out to that many tasks.
     """
 
     path: str
@@ -36,6 +40,8 @@ class FileSource:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+    spread_over: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What the files hold now, as a batch."""
@@ -44,15 +50,21 @@ class FileSource:
     def stream(
         self, spark: SparkSession, subscription: Subscription, start_offsets: DataFrame | None
     ) -> DataFrame:
-        reader = spark.readStream.format(self.format).schema(self.schema).options(**self.options)
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        options = {"maxFileAge": _ANY_FILE_AGE, **self.options}
+        reader = spark.readStream.format(self.format).schema(self.schema).options(**options)
         limits = [n for n in (self.files_per_batch, self._capped_files(spark, subscription)) if n]
         if limits:
             reader = reader.option("maxFilesPerTrigger", min(limits))
+        elif self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         # Spark streams a single file only if it is named by a pattern.
         is_file = Location(spark, self.path).is_file()
         rows = reader.load(f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path)
         rows = rows.where(is_subscribed(subscription))
-        return rows if start_offsets is None else unread_records(rows, start_offsets)
+        if start_offsets is not None:
+            rows = unread_records(rows, start_offsets)
+        return rows.repartition(self.spread_over, "record_offset") if self.spread_over else rows
 
     def _capped_files(self, spark: SparkSession, subscription: Subscription) -> int | None:
         if subscription.rate_cap is None:
@@ -89,8 +101,9 @@ class KafkaSource:
         topics = subscription.topic_names or list(self.partitions)
         starts = {name: dict.fromkeys(range(self.partitions[name]), EARLIEST) for name in topics}
         if start_offsets is not None:
-            for topic, partition, offset in start_offsets.select(*PARTITION, "next_offset").collect():
-                if partition in starts.get(topic, ()):
+            stored = start_offsets.where(F.col("topic_name").isin(topics))
+            for topic, partition, offset in stored.select(*PARTITION, "next_offset").collect():
+                if partition in starts[topic]:
                     starts[topic][partition] = offset
         options = {
             "kafka.bootstrap.servers": self.brokers,

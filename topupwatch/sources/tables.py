@@ -41,21 +41,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int, *by: str) -> DataFrame:
-    """Deal out rows from files too small to give half the cores a scan task.
+def parse_tasks(spark: SparkSession, path: str) -> int | None:
+    """The tasks to deal a log out to, if its files are too small to keep half the cores busy.
 
-    Anything larger is processed where it is read, without a shuffle.
+    Anything larger gives ``None``, and is parsed where it is read, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = Location(spark, path).size()
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _SMALLEST_PARSE_TASK_BYTES)
     scan_tasks = stored_bytes // _SMALLEST_SPLIT_BYTES + 1
-    return rows.repartition(tasks, *by) if tasks > 2 * scan_tasks else rows
+    return tasks if tasks > 2 * scan_tasks else None
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log, for work that parses payloads."""
-    size = Location(spark, table_path(data_dir, "recharge_log")).size()
-    return spread_if_small(read_table(spark, data_dir, "recharge_log"), size, "record_offset")
+    log = read_table(spark, data_dir, "recharge_log")
+    tasks = parse_tasks(spark, table_path(data_dir, "recharge_log"))
+    return log.repartition(tasks, "record_offset") if tasks else log
 
 
 def read_facts(spark: SparkSession, data_dir: str, **extra_fields: str) -> DataFrame:

@@ -11,12 +11,19 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, Row
 
-_FIELDS_PER_TRANSACTION = 1000
+from topupwatch.functions.money import AMOUNT_TYPE
+
+_COUNTERS_PER_TRANSACTION = 1000
+# Whole amounts are written without a fraction, so that readers can take them as integers.
+_AMOUNT_TEXT = rf"regexp_replace(string(cast(amount AS {AMOUNT_TYPE})), r'\.?0*$', '')"
 
 
 @dataclass(frozen=True)
 class KeyValueStore:
-    """``connect`` is called on the executors, once per task, and returns a Redis client."""
+    """``connect`` is called on the executors, once per task, and returns a Redis client.
+
+    Values are set rather than added, so a repeated task or batch does no harm.
+    """
 
     connect: Callable[[], Any]
 
@@ -32,21 +39,33 @@ class KeyValueStore:
     def publish(self, counters: DataFrame) -> None:
         """Set each field to its ``amount`` and its key's deadline to ``expires_at``.
 
-        Values are set rather than added, so a repeated task or batch does no harm. A field and its
-        deadline travel in one transaction, so no key is ever left without a deadline.
+        A field and its deadline travel in one transaction, so no key is left without a deadline.
         """
-        connect, chunk_size = self.connect, _FIELDS_PER_TRANSACTION
 
-        def send(rows: Iterator[Row]) -> None:
+        def set_fields(commands: Any, chunk: tuple[Row, ...]) -> None:
+            for key, field, amount, _ in chunk:
+                commands.hset(key, field, amount)
+            for key, deadline in {row[0]: row[3] for row in chunk}.items():
+                commands.pexpireat(key, deadline)
+
+        columns = ["counter_key", "field_name", _AMOUNT_TEXT, "unix_millis(expires_at)"]
+        self._send(counters.selectExpr(*columns), set_fields)
+
+    def publish_plain(self, counters: DataFrame) -> None:
+        """Set keys that have no fields and no deadline to their ``amount``."""
+        self._send(
+            counters.selectExpr("counter_key", _AMOUNT_TEXT),
+            lambda commands, chunk: commands.mset(dict(chunk)),
+        )
+
+    def _send(self, rows: DataFrame, queue: Callable[[Any, tuple[Row, ...]], None]) -> None:
+        connect, chunk_size = self.connect, _COUNTERS_PER_TRANSACTION
+
+        def send(partition: Iterator[Row]) -> None:
             with closing(connect()) as client:
-                for chunk in batched(rows, chunk_size):
+                for chunk in batched(partition, chunk_size):
                     commands = client.pipeline(transaction=True)
-                    for key, field, amount, _ in chunk:
-                        commands.hset(key, field, format(amount, "f").rstrip("0").rstrip("."))
-                    for key, deadline in {row[0]: row[3] for row in chunk}.items():
-                        commands.pexpireat(key, deadline)
+                    queue(commands, chunk)
                     commands.execute()
 
-        counters.selectExpr(
-            "counter_key", "field_name", "cast(amount AS decimal(38,6))", "unix_millis(expires_at)"
-        ).foreachPartition(send)
+        rows.foreachPartition(send)

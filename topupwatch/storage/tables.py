@@ -27,6 +27,9 @@ from topupwatch.storage.files import Location
 # has O(log n) parts, and each row is rewritten O(log n) times.
 PARTS_PER_TIER = 10
 
+# Picks the stored rows that a reader needs. It isn't called for a table that was never written.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Change(NamedTuple):
     """The identity of a change. Each writer applies its changes in rising order of ``number``."""
@@ -84,16 +87,18 @@ class Table:
         return self._current().number
 
     def changes(self) -> dict[str, int]:
-        """The number of the last change that each writer applied."""
+        """The number of the last change that each writer applied, the oldest writer first."""
         return dict(self._current().changes)
 
     def holds(self, change: Change | None) -> bool:
         """Whether ``change`` has already been applied."""
         return change is not None and self.changes().get(change.writer, -1) >= change.number
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The table as it is now. Later changes don't affect the returned DataFrame."""
-        return self._scan(self._current().parts)
+        parts = self._current().parts
+        rows = narrow(self._scan(parts)) if narrow and parts else self._scan(parts)
+        return self._combine(rows) if len(parts) > 1 else rows
 
     def append(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add ``rows``, all of them or none."""
@@ -203,7 +208,8 @@ class MergeTable(Table):
 
     ``merge`` gives each other column's aggregate, such as ``F.sum`` or ``F.max``. Since these are
     associative, an upsert only writes its own rows, whatever the size of the table. Rows of a key
-    are combined on reading, and for good whenever parts are compacted.
+    are combined on reading, and for good whenever parts are compacted. A reader's ``narrow`` comes
+    before that, and must go by key columns only.
     """
 
     def __init__(
@@ -222,14 +228,9 @@ class MergeTable(Table):
         """Merge in ``rows`` that may repeat a key. Where they don't, ``append`` saves a shuffle."""
         self.append(self._combine(rows), change)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks rows by key columns before they are combined."""
-        rows = super().read()
-        return self._combine(narrow(rows) if narrow else rows)
-
     def _combine(self, rows: DataFrame) -> DataFrame:
         merged = (aggregate(name).alias(name) for name, aggregate in self.merge.items())
-        return rows.groupBy(*self.keys).agg(*merged)
+        return rows.groupBy(*self.keys).agg(*merged).select(*self.schema.names)
 
 
 class KeyedTable:
@@ -259,12 +260,12 @@ class KeyedTable:
         # Even revisions are deletions. The odd one after it lets a row outrank its own deletion.
         deleted = 2 * self.revisions.version()
         rows = rows.withColumn("_revision", F.lit(deleted + 1))
-        if delete is not None:
+        if delete is not None and self.revisions.version():
             markers = delete.select(*self.keys, F.lit(deleted).alias("_revision"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self.revisions.append(rows, change)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by key columns before they are combined."""
         return self.revisions.read(narrow).where("_revision & 1 = 1").drop("_revision")
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topupwatch.models import minute_anomalies as model
-from topupwatch.operators.records import rate_records, without_other_services
+from topupwatch.operators.records import NOTIFICATION_SERVICE, only_payloads_of, rate_records
 from topupwatch.session import new_work_folder
-from topupwatch.settings import Subscription
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
 from topupwatch.storage.tables import Change, MergeTable, Table
-from topupwatch.streaming.job import CATCH_UP, StreamJob
+from topupwatch.streaming.job import StreamJob
 
 
 class MinuteAnomalies(StreamJob):
@@ -39,20 +40,25 @@ class MinuteAnomalies(StreamJob):
         self.alerts = Table(
             spark,
             f"{folder}/alerts",
-            "minute_start timestamp, measure string, observed double, expected double, score double",
+            "minute_start timestamp, measure string, "
+            "observed double, expected double, score double",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return model.minute_contributions(rate_records(without_other_services(stream)))
+        log = only_payloads_of(stream, NOTIFICATION_SERVICE)
+        return model.minute_contributions(rate_records(log))
 
     def store(self, batch: DataFrame, change: Change) -> None:
         self.minutes.upsert(batch, change)
         minutes = self.minutes.read()
         self.norms.replace(model.learn_norms(minutes), change)
-        self.alerts.replace(model.find_anomalies(minutes, self.norms.read(), self.threshold), change)
+        anomalies = model.find_anomalies(minutes, self.norms.read(), self.threshold)
+        self.alerts.replace(anomalies, change)
 
 
-def minute_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored log; report minutes with unusual volume, success rate or processing time."""
-    job = MinuteAnomalies(spark, new_work_folder(spark, "anomalies"), CATCH_UP)
-    return job.replay(data_dir).alerts.read()
+def minute_anomaly_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the stored log; report minutes of unusual volume, success rate or processing time."""
+    job = MinuteAnomalies(spark, output_dir or new_work_folder(spark, "anomalies"), CATCH_UP)
+    return job.run(stored_log(spark, data_dir)).alerts.read()

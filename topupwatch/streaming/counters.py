@@ -6,23 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
+from topupwatch.functions.times import MINUTE, slot_number
 from topupwatch.operators.counters import COUNTER, PLAIN_PREFIX
 from topupwatch.operators.kpis import is_loosely_countable
 from topupwatch.operators.records import bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
-from topupwatch.settings import Subscription
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log, stored_table
+from topupwatch.storage.key_value import KeyValueStore
+from topupwatch.storage.pruning import near_slots
 from topupwatch.storage.schemas import COUNTER_SCHEMA, QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Change, MergeTable, Table
-from topupwatch.streaming.job import CATCH_UP, StreamJob
+from topupwatch.streaming.job import StreamJob
 
 
 class DailySuccessCounter(StreamJob):
-    """The simple monitor: one success counter per day, needing only a result and a day per record."""
+    """The simple monitor: one success counter per day, from each record's result and day alone.
+
+    Where a ``counter_store`` is given, each batch also publishes the counters that it changed.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
+        self,
+        spark: SparkSession,
+        folder: str,
+        subscription: Subscription = Subscription(),
+        counter_store: KeyValueStore | None = None,
     ) -> None:
         super().__init__(spark, folder, subscription)
+        self.counter_store = counter_store
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.counters = MergeTable(
             spark, f"{folder}/counters", "counter_key string, amount long", {"amount": F.sum}
@@ -39,27 +51,31 @@ class DailySuccessCounter(StreamJob):
     def store(self, batch: DataFrame, change: Change) -> None:
         sums = batch.groupBy("counter_key", "bad").agg(F.sum("success").alias("amount"))
         with cached(sums):
+            added = sums.where("counter_key IS NOT NULL")
             self.quarantine.append(bad_records(sums), change)
-            self.counters.append(sums.where("counter_key IS NOT NULL"), change)
+            self.counters.append(added, change)
+            if self.counter_store:
+                changed = self.counters.read().join(added, "counter_key", "left_semi")
+                self.counter_store.publish_plain(changed)
 
 
 class CounterAccumulator(StreamJob):
     """Adds increments that are sent at least once to their counters exactly once.
 
-    A retry may come at any later time, so seen write ids stay in the state store. Where retries are
-    known to end, ``retry_horizon`` (such as ``"7 days"``) lets Spark forget older ids; increments
-    that are later than that are then discarded.
+    A retry may come at any later time, so the ids of all applied writes are kept. It repeats the
+    whole row, time included, so a batch is only compared with the ids of its own minutes. Unlike a
+    stream's ``dropDuplicates``, this merges copies before they are shuffled.
     """
 
+    WRITE = ["minute", "write_id"]
+
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        subscription: Subscription = Subscription(),
-        retry_horizon: str | None = None,
+        self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
     ) -> None:
         super().__init__(spark, folder, subscription)
-        self.retry_horizon = retry_horizon
+        self.applied = Table(
+            spark, f"{folder}/applied", "minute long, write_id long", sort_by="minute"
+        )
         self.counters = MergeTable(
             spark,
             f"{folder}/counters",
@@ -68,30 +84,35 @@ class CounterAccumulator(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        writes = stream.select("write_id", "written_at", *COUNTER, "amount")
-        if self.retry_horizon:
-            writes = writes.withWatermark("written_at", self.retry_horizon)
-        return writes.dropDuplicates(["write_id", "written_at"])
+        minute = slot_number("written_at", MINUTE).alias("minute")
+        return stream.select(minute, "write_id", "written_at", *COUNTER, "amount")
 
     def store(self, batch: DataFrame, change: Change) -> None:
-        if self.counters.holds(change):
-            # The state store learns a repeated batch's ids only if the batch is computed again.
-            batch.write.format("noop").mode("append").save()
-            return
-        increments = batch.selectExpr("*", "1 AS writes", "written_at AS last_written_at")
-        self.counters.upsert(increments, change)
+        with cached(batch.distinct()) as writes:
+            applied = self.applied.read(lambda rows: rows.where(near_slots(writes, "minute")))
+            new = writes.join(applied, self.WRITE, "left_anti")
+            # The counters come first: until the ids are stored, a repeat finds the same ones new.
+            increments = new.selectExpr("*", "1 AS writes", "written_at AS last_written_at")
+            self.counters.upsert(increments, change)
+            self.applied.append(new, change)
 
 
 def daily_success_stream(
-    spark: SparkSession, data_dir: str, subscription: Subscription = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: Subscription = CATCH_UP,
 ) -> DataFrame:
     """Stream the stored log from its start into one success counter per day."""
-    job = DailySuccessCounter(spark, new_work_folder(spark, "daily-success"), subscription)
-    return job.replay(data_dir).counters.read()
+    folder = output_dir or new_work_folder(spark, "daily-success")
+    job = DailySuccessCounter(spark, folder, subscription)
+    return job.run(stored_log(spark, data_dir)).counters.read()
 
 
-def counter_accumulate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_accumulate_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored increments into keyed counters, each increment exactly once."""
-    job = CounterAccumulator(spark, new_work_folder(spark, "accumulator"), CATCH_UP)
-    job.replay(data_dir, table="counter_writes", time="written_at")
+    job = CounterAccumulator(spark, output_dir or new_work_folder(spark, "accumulator"), CATCH_UP)
+    job.run(stored_table(spark, data_dir, "counter_writes"))
     return decimals_as_doubles(job.counters.read())

@@ -14,16 +14,16 @@ from topupwatch.operators.joins import broadcast_if_small
 from topupwatch.operators.kpis import overview_from_counters
 from topupwatch.operators.records import PARTITION
 from topupwatch.session import materialize, new_work_folder
-from topupwatch.settings import Subscription
-from topupwatch.sources.replay import deliveries, stored_source
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import deliveries, stored_log
 from topupwatch.sources.streams import Source
 from topupwatch.sources.tables import read_provinces
 from topupwatch.storage.tables import Change
-from topupwatch.streaming.job import CATCH_UP
 from topupwatch.streaming.monitor import RechargeMonitor
 
 logger = logging.getLogger(__name__)
 
+DRILL_BATCHES = 3
 HANDOVER_AT = datetime(2024, 2, 29, tzinfo=UTC)
 
 
@@ -36,15 +36,15 @@ class CrashingMonitor(RechargeMonitor):
 
     crash_in = 1
 
-    def save_offsets(self, positions: DataFrame, change: Change) -> None:
+    def save_progress(self, partitions: DataFrame, change: Change) -> None:
         if change.number == self.crash_in:
             raise DrillCrash(f"batch {change.number} is stored, but its progress is not")
-        super().save_offsets(positions, change)
+        super().save_progress(partitions, change)
 
 
 @dataclass(frozen=True)
 class BoundedSource:
-    """Another source up to each partition's ``last_offset``; partitions without one are left out."""
+    """Another source up to each partition's ``last_offset``, and not at all where it has none."""
 
     source: Source
     ends: DataFrame
@@ -59,16 +59,16 @@ class BoundedSource:
 
 def recharge_monitor_restart(spark: SparkSession, data_dir: str, crash_in: int = 1) -> DataFrame:
     """Crash the monitor in mid-batch, restart it, and return the daily overview that it stored."""
-    setup = (spark, new_work_folder(spark, "crash-drill"), read_provinces(spark, data_dir), CATCH_UP)
-    monitor = CrashingMonitor(*setup)
+    folder, provinces = new_work_folder(spark, "crash-drill"), read_provinces(spark, data_dir)
+    monitor = CrashingMonitor(spark, folder, provinces, CATCH_UP)
     monitor.crash_in = crash_in
-    for source in deliveries(spark, data_dir, batches=3):
+    for source in deliveries(spark, data_dir, DRILL_BATCHES):
         try:
             monitor.run(source)
         except DrillCrash as crash:
             logger.info("restarting after the crash: %s", crash)
-            monitor = RechargeMonitor(*setup).run(source)
-    idle = RechargeMonitor(*setup).run(source)
+            monitor = RechargeMonitor(spark, folder, provinces, CATCH_UP).run(source)
+    idle = RechargeMonitor(spark, folder, provinces, CATCH_UP).run(source)
     return decimals_as_doubles(overview_from_counters(idle.ledger.read()))
 
 
@@ -76,20 +76,18 @@ def recharge_monitor_handover(
     spark: SparkSession, data_dir: str, handover_at: datetime = HANDOVER_AT
 ) -> DataFrame:
     """Hand over to a deployment that knows only the saved offsets; return what each consumed."""
-    setup = (spark, new_work_folder(spark, "handover"), read_provinces(spark, data_dir), CATCH_UP)
-    log = stored_source(spark, data_dir)
+    folder, provinces = new_work_folder(spark, "handover"), read_provinces(spark, data_dir)
+    log = stored_log(spark, data_dir)
     ends = (
         log.read(spark)
         .where(F.col("arrived_at") < F.lit(handover_at))
         .groupBy(*PARTITION)
         .agg(F.max("record_offset").alias("last_offset"))
     )
-    RechargeMonitor(*setup, deployment="1").run(BoundedSource(log, materialize(ends, "ends")))
-    successor = RechargeMonitor(*setup, deployment="2").run(log)
+    predecessor = RechargeMonitor(spark, folder, provinces, CATCH_UP, deployment="1")
+    predecessor.run(BoundedSource(log, materialize(ends, "ends")))
+    successor = RechargeMonitor(spark, folder, provinces, CATCH_UP, deployment="2").run(log)
+    consumed = ["first_offset", "next_offset", "records", "total", "money"]
     return decimals_as_doubles(
-        successor.consumed.read().selectExpr(
-            "int(deployment) AS run_no",
-            *PARTITION,
-            *("first_offset", "next_offset", "records", "total", "money"),
-        )
+        successor.progress.read().selectExpr("int(deployment) AS run_no", *PARTITION, *consumed)
     )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from topupwatch.functions.times import utc_day
 from topupwatch.operators.records import PARTITION, bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
-from topupwatch.settings import Subscription
-from topupwatch.sources.replay import deliveries
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log, stored_table
 from topupwatch.sources.streams import FileSource, Source
 from topupwatch.sources.tables import SCHEMAS
 from topupwatch.storage.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Change, Table
-from topupwatch.streaming.job import CATCH_UP, StreamJob, start_query
+from topupwatch.streaming.job import Stream, StreamJob
 
 
 class QuarantineSplitter(StreamJob):
@@ -29,7 +29,8 @@ class QuarantineSplitter(StreamJob):
         self.facts = Table(spark, f"{folder}/facts", FACT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rate_records(stream).where("status != 'SKIP'").select(*self.facts.schema.names, "bad")
+        kept = rate_records(stream).where("status != 'SKIP'")
+        return kept.select(*self.facts.schema.names, "bad")
 
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
@@ -37,7 +38,7 @@ class QuarantineSplitter(StreamJob):
             self.facts.append(batch.where("bad IS NULL"), change)
 
 
-class LogArchive:
+class LogArchive(Stream):
     """A lossless copy of the log as JSON lines, in folders by arrival day and topic.
 
     Spark's file sink records the files of each finished batch and its readers see only those, so a
@@ -51,24 +52,20 @@ class LogArchive:
     def __init__(
         self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
     ) -> None:
-        self.spark = spark
-        self.subscription = subscription
-        self.checkpoint = f"{folder}/checkpoints/main"
+        super().__init__(spark, folder, subscription)
         schema = f"{SCHEMAS['recharge_log']}, arrival_day string, topic string"
         self.source = FileSource(f"{folder}/lines", schema, "json", self.JSON_OPTIONS)
 
-    def start(self, log: Source, available_now: bool = False) -> StreamingQuery:
-        """Start archiving from the checkpoint."""
+    def writer(self, source: Source) -> DataStreamWriter:
         # Folder names can't hold every string, so each line keeps its own topic_name as well.
         folders = {"arrival_day": utc_day("arrived_at"), "topic": F.col("topic_name")}
-        writer = (
-            log.stream(self.spark, self.subscription, None)
+        return (
+            source.stream(self.spark, self.subscription, None)
             .withColumns(folders)
             .writeStream.format("json")
             .partitionBy(*folders)
             .options(path=self.source.path, **self.JSON_OPTIONS, **self.COMPRESSION)
         )
-        return start_query(self.spark, writer, self.checkpoint, self.subscription, available_now)
 
     def manifest(self) -> DataFrame:
         """Records, offsets and bytes per arrival day and partition, as read back from the files."""
@@ -85,15 +82,17 @@ class LogArchive:
         )
 
 
-def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log into fact and quarantine tables, and return the quarantine."""
-    job = QuarantineSplitter(spark, new_work_folder(spark, "quarantine"), CATCH_UP)
-    return job.replay(data_dir).quarantine.read()
+    job = QuarantineSplitter(spark, output_dir or new_work_folder(spark, "quarantine"), CATCH_UP)
+    return job.run(stored_log(spark, data_dir)).quarantine.read()
 
 
-def log_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_archive_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log into an archive of line files, and return the archive's manifest."""
-    archive = LogArchive(spark, new_work_folder(spark, "archive"), CATCH_UP)
-    for source in deliveries(spark, data_dir):
-        archive.start(source, available_now=True).awaitTermination()
-    return archive.manifest()
+    archive = LogArchive(spark, output_dir or new_work_folder(spark, "archive"), CATCH_UP)
+    return archive.run(stored_table(spark, data_dir, "recharge_log")).manifest()

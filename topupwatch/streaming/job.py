@@ -1,4 +1,9 @@
-"""What all streaming jobs share: checkpoints, exactly-once storing, and stopping cleanly."""
+"""What all streaming jobs share: checkpoints, exactly-once storing, and stopping cleanly.
+
+No job uses a watermark. Orders arrive days late and must still count, and one wrong clock in the
+far future would move a watermark past all the others. What a job has to remember is therefore kept
+in its tables rather than in a state store that nothing could ever be evicted from.
+"""
 
 from __future__ import annotations
 
@@ -8,36 +13,22 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topupwatch.session import SMALL_CACHES
 from topupwatch.settings import Subscription
-from topupwatch.sources.replay import deliveries
 from topupwatch.sources.streams import Source
 from topupwatch.storage.files import Location
-from topupwatch.storage.tables import Change, MergeTable
-
-# For working off stored history: every topic, as fast as the cluster can.
-CATCH_UP = Subscription(rate_cap=None)
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from topupwatch.storage.tables import Change
 
 
 class _Stopping(Exception):
     """Turns away a batch that begins after a stop was asked for; the next start takes it up."""
 
 
-class StreamJob(ABC):
-    """A stream into tables under ``folder``.
-
-    Spark repeats a batch that was cut short, with the same number and the same records. Every
-    table write carries that number, so it is skipped wherever it has already been applied. Numbers
-    start again with each new checkpoint, so they are qualified by an identity kept inside it.
-    """
-
-    output_mode = "append"
+class Stream(ABC):
+    """A streaming query that keeps its output and its checkpoint under ``folder``."""
 
     def __init__(
         self,
@@ -52,6 +43,51 @@ class StreamJob(ABC):
         self.deployment = deployment
         self.checkpoint = f"{folder}/checkpoints/{deployment}"
         self.query: StreamingQuery | None = None
+
+    @abstractmethod
+    def writer(self, source: Source) -> DataStreamWriter:
+        """The query from ``source`` to the job's output."""
+
+    def start(self, source: Source, available_now: bool = False) -> Self:
+        """Start from the checkpoint. With ``available_now``, end once the source is drained."""
+        interval = f"{int(self.subscription.batch_interval * 1000)} milliseconds"
+        trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+        writer = self.writer(source).option("checkpointLocation", self.checkpoint)
+        self.query = writer.trigger(**trigger).start()
+        return self
+
+    def wait(self, seconds: float | None = None) -> bool:
+        """Wait until the job ends, and say whether it has."""
+        self.query.awaitTermination(seconds)
+        return not self.query.isActive
+
+    def stop(self) -> None:
+        """End the job. The next start goes on from the last batch that was finished."""
+        self.query.stop()
+        self.wait()
+
+    def run(self, source: Source) -> Self:
+        """Process what the source holds now, then end."""
+        self.start(source, available_now=True).wait()
+        return self
+
+
+class StreamJob(Stream):
+    """A stream into tables, each of which takes every batch exactly once.
+
+    Spark repeats a batch that was cut short, with the same number and the same records. Every
+    table write carries that number, so it is skipped wherever it has already been applied. Numbers
+    start again with each new checkpoint, so they are qualified by an identity kept inside it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        subscription: Subscription = Subscription(),
+        deployment: str = "main",
+    ) -> None:
+        super().__init__(spark, folder, subscription, deployment)
         self._storing = threading.Lock()
         self._stop_asked = False
         self._failure: Exception | None = None
@@ -62,98 +98,54 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformation whose output is handed to ``store``."""
+        """The row-by-row transformation whose output is handed to ``store``."""
 
     @abstractmethod
     def store(self, batch: DataFrame, change: Change) -> None:
         """Apply one batch to the job's tables, passing ``change`` to every write."""
 
-    def start(self, source: Source, available_now: bool = False) -> Self:
-        """Start from the checkpoint. With ``available_now``, end once the source is drained."""
+    def identity(self) -> str:
+        """The name under which this checkpoint's batches are recorded in the tables."""
+        marker = Location(self.spark, f"{self.checkpoint}/identity")
+        if not marker.exists():
+            marker.create_text(f"{self.deployment}-{uuid.uuid4().hex}")
+        return marker.read_text()
+
+    def writer(self, source: Source) -> DataStreamWriter:
         self._stop_asked, self._failure = False, None
-        identity = self._identity()
+        identity = self.identity()
         stream = self.prepare(source.stream(self.spark, self.subscription, self.start_offsets()))
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(
+        return stream.writeStream.foreachBatch(
             lambda batch, number: self._store_guarded(batch, Change(identity, number))
         )
-        self.query = start_query(self.spark, writer, self.checkpoint, self.subscription, available_now)
-        return self
 
     def wait(self, seconds: float | None = None) -> bool:
-        """Wait until the job ends, and say whether it has. A batch's own error is raised as it is."""
+        """Wait until the job ends, and say whether it has. A batch's error is raised as it is."""
         try:
-            self.query.awaitTermination(seconds)
+            return super().wait(seconds)
         except StreamingQueryException:
             if self._failure is None:
                 raise
-            if not isinstance(self._failure, _Stopping):
-                raise self._failure from None
-        return not self.query.isActive
+            if isinstance(self._failure, _Stopping):
+                return True
+            raise self._failure from None
 
     def stop(self) -> None:
         """Let the batch in progress be stored in full, then end."""
         self._stop_asked = True
-        with self._storing:
-            query = self.query
-        query.stop()
-        self.wait()
-
-    def run(self, source: Source) -> Self:
-        """Process what the source holds now, then end."""
-        self.start(source, available_now=True).wait()
-        return self
-
-    def replay(self, data_dir: str, **delivery: str | int) -> Self:
-        """Process a stored table, restarting from the checkpoint for each of its deliveries."""
-        for source in deliveries(self.spark, data_dir, **delivery):
-            self.run(source)
-        return self
-
-    def _identity(self) -> str:
-        marker = Location(self.spark, f"{self.checkpoint}/identity")
-        if not marker.exists():
-            marker.create_text(f"{self.deployment}-{uuid.uuid4().hex}")
-        return marker.read_text()
+        # Batches that begin from now on are turned away, so this waits for the last one.
+        self._storing.acquire()
+        self._storing.release()
+        super().stop()
 
     def _store_guarded(self, batch: DataFrame, change: Change) -> None:
         with self._storing:
             try:
                 if self._stop_asked:
                     raise _Stopping
+                # The batch belongs to the stream's own copy of the session.
+                batch.sparkSession.conf.set(*SMALL_CACHES)
                 self.store(batch, change)
             except Exception as failure:
                 self._failure = failure
                 raise
-
-
-def start_query(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    subscription: Subscription,
-    available_now: bool,
-) -> StreamingQuery:
-    """Start a query. Any streaming state is kept on disk, unless the session chose a store."""
-    interval = f"{int(subscription.batch_interval * 1000)} milliseconds"
-    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
-class ArrivalClock:
-    """The log's own notion of now: the greatest ``arrived_at`` read so far."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = MergeTable(spark, path, "arrived_at timestamp", {"arrived_at": F.max})
-
-    def advance(self, batch: DataFrame, change: Change) -> None:
-        self.table.upsert(batch, change)
-
-    def now(self) -> Column:
-        return self.table.read().scalar()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.operators.counters import live_counters
-from topupwatch.operators.kpis import COUNTER_LAYOUT
+from topupwatch.operators.kpis import FAMILIES
 from topupwatch.operators.offsets import GROUP_PARTITION
 from topupwatch.session import new_work_folder
-from topupwatch.settings import MONITOR_TOPICS, Subscription
+from topupwatch.settings import MONITOR, MONITOR_CATCH_UP, Subscription
 from topupwatch.sources.jdbc import JdbcTable
-from topupwatch.sources.replay import stored_source
+from topupwatch.sources.replay import stored_log
 from topupwatch.sources.tables import read_provinces, read_table
 from topupwatch.storage.key_value import KeyValueStore
 from topupwatch.storage.tables import Change
@@ -31,7 +31,7 @@ class LiveMonitor(RechargeMonitor):
         spark: SparkSession,
         folder: str,
         provinces: DataFrame,
-        subscription: Subscription = Subscription(MONITOR_TOPICS),
+        subscription: Subscription = MONITOR,
         deployment: str = "main",
         counter_store: KeyValueStore | None = None,
         offset_database: JdbcTable | None = None,
@@ -40,7 +40,7 @@ class LiveMonitor(RechargeMonitor):
         self.counter_store = counter_store
         self.offset_database = offset_database
 
-    def start_offsets(self) -> DataFrame:
+    def start_offsets(self) -> DataFrame | None:
         if self.offset_database:
             self.import_offsets(self.offset_database.read())
         return super().start_offsets()
@@ -52,15 +52,16 @@ class LiveMonitor(RechargeMonitor):
     def store_counters(self, detail: DataFrame, change: Change) -> None:
         super().store_counters(detail, change)
         if self.counter_store:
-            days = detail.select("day").distinct().collect()
-            keys = {f"{family}-{row.day}" for row in days for family, _, _ in COUNTER_LAYOUT}
-            changed = self.ledger.read(lambda rows: rows.where(F.col("counter_key").isin(keys)))
+            keys = F.array(*(F.concat(F.lit(f"{family}-"), "day") for family in FAMILIES))
+            touched = detail.select(F.explode(keys).alias("counter_key")).distinct()
+            changed = self.ledger.read(lambda rows: rows.join(touched, "counter_key", "left_semi"))
             self.counter_store.publish(live_counters(changed, self.now()))
 
-    def save_offsets(self, positions: DataFrame, change: Change) -> None:
+    def save_progress(self, partitions: DataFrame, change: Change) -> None:
         if self.offset_database:
-            self.offset_database.upsert(positions, GROUP_PARTITION)
-        super().save_offsets(positions, change)
+            offsets = partitions.select(*GROUP_PARTITION, "next_offset")
+            self.offset_database.upsert(offsets, GROUP_PARTITION)
+        super().save_progress(partitions, change)
 
     def now(self) -> Column:
         return F.current_timestamp()
@@ -69,16 +70,17 @@ class LiveMonitor(RechargeMonitor):
 def recharge_monitor_live(
     spark: SparkSession,
     data_dir: str,
-    subscription: Subscription = Subscription(MONITOR_TOPICS, rate_cap=None),
+    output_dir: str | None = None,
+    subscription: Subscription = MONITOR_CATCH_UP,
 ) -> DataFrame:
     """Run the service on its timer over the stored log, and stop it cleanly once it has caught up.
 
     Returns the counters that the dashboard would show at that moment.
     """
-    folder = new_work_folder(spark, "live-monitor")
+    folder = output_dir or new_work_folder(spark, "live-monitor")
     monitor = LiveMonitor(spark, folder, read_provinces(spark, data_dir), subscription)
     monitor.import_offsets(read_table(spark, data_dir, "streaming_offset"))
-    monitor.start(stored_source(spark, data_dir))
+    monitor.start(stored_log(spark, data_dir))
     try:
         monitor.query.processAllAvailable()
     finally:

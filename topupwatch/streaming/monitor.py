@@ -9,20 +9,22 @@ from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
 from topupwatch.functions.times import DAY, floor_to, utc_day
 from topupwatch.operators import counters, kpis
 from topupwatch.operators.kpis import DETAIL_GRAIN, MEASURES
-from topupwatch.operators.offsets import group_offsets
+from topupwatch.operators.offsets import GROUP_PARTITION, group_offsets
 from topupwatch.operators.records import PARTITION, POSITION, bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
-from topupwatch.settings import MONITOR_TOPICS, Subscription
+from topupwatch.settings import MONITOR, MONITOR_CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
 from topupwatch.sources.tables import SCHEMAS, read_provinces, read_table
 from topupwatch.storage.schemas import QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Change, MergeTable, Table
 from topupwatch.streaming.job import StreamJob
 
-CONSUMED_SCHEMA = (
-    "deployment string, topic_name string, partition_id long, first_offset long, next_offset long, "
-    f"last_arrived_at timestamp, records long, total long, success long, money {AMOUNT_TYPE}"
+PROGRESS_SCHEMA = (
+    "group_id string, topic_name string, partition_id long, deployment string, "
+    "first_offset long, next_offset long, last_arrived_at timestamp, "
+    f"records long, total long, success long, money {AMOUNT_TYPE}"
 )
-CONSUMED_MERGE = {
+PROGRESS_MERGE = {
     "first_offset": F.min,
     "next_offset": F.max,
     "last_arrived_at": F.max,
@@ -30,8 +32,8 @@ CONSUMED_MERGE = {
 }
 
 
-class UnfinishedBatch(RuntimeError):
-    """Another deployment stored part of a batch, so the saved offsets don't match the counters."""
+class UnsafeStart(RuntimeError):
+    """Starting this deployment would count some records twice."""
 
 
 class RechargeMonitor(StreamJob):
@@ -41,11 +43,10 @@ class RechargeMonitor(StreamJob):
 
     * ``quarantine``: bad records with their reason;
     * ``ledger``: the counters' increments; one write covers all four families;
-    * ``consumed``: what each deployment took from each partition;
-    * ``offsets``: the next offset per group and partition.
+    * ``progress``: the next offset in each partition, and what each deployment took from it.
 
-    A restart continues from the checkpoint. A new ``deployment`` has none, and continues from
-    ``offsets`` instead.
+    A restart continues from the checkpoint. A new ``deployment`` has none, and continues from the
+    saved offsets instead.
     """
 
     def __init__(
@@ -53,7 +54,7 @@ class RechargeMonitor(StreamJob):
         spark: SparkSession,
         folder: str,
         provinces: DataFrame,
-        subscription: Subscription = Subscription(MONITOR_TOPICS),
+        subscription: Subscription = MONITOR,
         deployment: str = "main",
     ) -> None:
         super().__init__(spark, folder, subscription, deployment)
@@ -62,23 +63,31 @@ class RechargeMonitor(StreamJob):
         self.ledger = MergeTable(
             spark, f"{folder}/ledger", counters.LEDGER_SCHEMA, counters.LEDGER_MERGE
         )
-        self.consumed = MergeTable(spark, f"{folder}/consumed", CONSUMED_SCHEMA, CONSUMED_MERGE)
-        self.offsets = MergeTable(
-            spark, f"{folder}/offsets", SCHEMAS["streaming_offset"], {"next_offset": F.max}
-        )
+        self.progress = MergeTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, PROGRESS_MERGE)
 
     def import_offsets(self, stored: DataFrame) -> None:
-        """Adopt progress that was saved elsewhere. Only the first import has any effect."""
+        """Adopt the group's progress as saved elsewhere. Only the first import has any effect."""
         own = stored.where(F.col("group_id") == self.subscription.group)
-        self.offsets.upsert(own, Change(f"import-{self.subscription.group}"))
+        unknown = set(self.progress.schema.names) - {*GROUP_PARTITION, "next_offset"}
+        self.progress.append(own.withColumns(dict.fromkeys(unknown, F.lit(None))), Change("import"))
+
+    def offsets(self) -> DataFrame:
+        """The saved ``next_offset`` per group and partition."""
+        saved = self.progress.read().groupBy(*GROUP_PARTITION)
+        return saved.agg(F.max("next_offset").alias("next_offset"))
 
-    def start_offsets(self) -> DataFrame:
+    def start_offsets(self) -> DataFrame | None:
         """The group's offsets as they stood when this deployment first started."""
+        identity, saved = self.identity(), self.progress.changes()
+        if identity in list(saved)[:-1]:
+            raise UnsafeStart(f"deployment {self.deployment!r} has been succeeded by another")
+        begun = self.quarantine.changes().items() - saved.items()
+        if any(writer != identity for writer, _ in begun):
+            raise UnsafeStart("the previous deployment must first finish its last batch")
+        if not saved.keys() - {identity}:
+            return None
         pinned = Table(self.spark, f"{self.checkpoint}/start_offsets", SCHEMAS["streaming_offset"])
-        if not pinned.version():
-            if self.quarantine.changes().items() - self.offsets.changes().items():
-                raise UnfinishedBatch("restart the previous deployment and let it finish first")
-            pinned.replace(self.offsets.read())
+        pinned.replace(self.offsets(), Change("start", len(saved.keys() - {identity})))
         return group_offsets(pinned.read(), self.subscription.group)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,12 +97,14 @@ class RechargeMonitor(StreamJob):
 
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(_digest(batch)) as digest:
-            partitions = digest.where("topic_name IS NOT NULL")
             self.quarantine.append(bad_records(digest), change)
             self.store_counters(digest.where("day IS NOT NULL"), change)
-            self.consumed.append(partitions.withColumn("deployment", F.lit(self.deployment)), change)
-            group = F.lit(self.subscription.group).alias("group_id")
-            self.save_offsets(partitions.select(group, *PARTITION, "next_offset"), change)
+            consumer = {"group_id": self.subscription.group, "deployment": self.deployment}
+            partitions = digest.where("topic_name IS NOT NULL")
+            self.save_progress(
+                partitions.withColumns({name: F.lit(text) for name, text in consumer.items()}),
+                change,
+            )
 
     def store_counters(self, detail: DataFrame, change: Change) -> None:
         """Add a batch's sums per minute and province to all four counter families."""
@@ -102,13 +113,13 @@ class RechargeMonitor(StreamJob):
         increments = kpis.counter_increments(dated, self.provinces, "total AS writes", *when)
         self.ledger.upsert(increments, change)
 
-    def save_offsets(self, positions: DataFrame, change: Change) -> None:
+    def save_progress(self, partitions: DataFrame, change: Change) -> None:
         """Record a batch as consumed. This comes last, so progress never runs ahead of sums."""
-        self.offsets.append(positions, change)
+        self.progress.append(partitions, change)
 
     def now(self) -> Column:
         """The time that deadlines are held against: the last arrival of any record read."""
-        return self.consumed.read().agg(F.max("last_arrived_at")).scalar()
+        return self.progress.read().agg(F.max("last_arrived_at")).scalar()
 
     def counters(self) -> DataFrame:
         """The fields of all keys that have not expired, with their amounts and deadlines."""
@@ -118,7 +129,7 @@ class RechargeMonitor(StreamJob):
 def _digest(batch: DataFrame) -> DataFrame:
     """All that the monitor stores of a batch, from a single pass over it.
 
-    There is a row per partition, one per bad record, and one per minute, province and day of writing.
+    It has a row per partition, per bad record, and per minute, province and day of writing.
     """
     by_content = ["bad", *DETAIL_GRAIN, "write_day"]
     return (
@@ -139,10 +150,14 @@ def _digest(batch: DataFrame) -> DataFrame:
 def recharge_monitor_stream(
     spark: SparkSession,
     data_dir: str,
-    subscription: Subscription = Subscription(MONITOR_TOPICS, rate_cap=None),
+    output_dir: str | None = None,
+    subscription: Subscription = MONITOR_CATCH_UP,
 ) -> DataFrame:
-    """Run the monitor over the stored log from the group's saved offsets; return live counters."""
-    folder = new_work_folder(spark, "monitor")
+    """Run the monitor over the stored log from the group's saved offsets; return live counters.
+
+    Another run with the same ``output_dir`` is a restart, and reads only files added since.
+    """
+    folder = output_dir or new_work_folder(spark, "monitor")
     monitor = RechargeMonitor(spark, folder, read_provinces(spark, data_dir), subscription)
     monitor.import_offsets(read_table(spark, data_dir, "streaming_offset"))
-    return decimals_as_doubles(monitor.replay(data_dir).counters())
+    return decimals_as_doubles(monitor.run(stored_log(spark, data_dir)).counters())

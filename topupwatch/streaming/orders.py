@@ -1,12 +1,12 @@
 """Streams that follow single orders across batches: resent notifications and missing ones.
 
-Stored orders are sorted by the day that their id begins with. A batch looks them up under its own
-days only, so Parquet statistics spare it the rest of the history.
+Stored orders are sorted by the hour that their id begins with. A batch looks them up under its own
+hours only, so Parquet statistics spare it the rest of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,32 +14,35 @@ from pyspark.sql import functions as F
 
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
 from topupwatch.functions.times import floor_to, micros, micros_between
-from topupwatch.operators.records import (
-    POSITION,
-    REQUEST_SERVICE,
-    extract_facts,
-    is_service,
-    rate_records,
-)
+from topupwatch.operators import records
+from topupwatch.operators.records import NOTIFICATION_SERVICE, POSITION, REQUEST_SERVICE
 from topupwatch.session import cached, new_work_folder
-from topupwatch.settings import Subscription
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
+from topupwatch.storage.pruning import near_slots
 from topupwatch.storage.schemas import POSITION_SCHEMA
-from topupwatch.storage.tables import Change, KeyedTable, MergeTable
-from topupwatch.streaming.job import CATCH_UP, ArrivalClock, StreamJob
+from topupwatch.storage.tables import Change, KeyedTable, MergeTable, Narrowing
+from topupwatch.streaming.job import StreamJob
 
-# Any text may serve as a request's id. Those that don't begin like a day share the day ''.
-_DAY_LIKE = "^20[0-9]{2}[01][0-9][0-3][0-9]"
+# Any text may serve as a request's id. Those that don't begin with ten digits share the hour 0.
+_ID_HOUR = "coalesce(try_cast(regexp_extract(request_id, '^[0-9]{10}', 0) AS long), 0) AS id_hour"
 
 
-def _same_orders(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _same_orders(batch: DataFrame, keys: Sequence[str]) -> Narrowing:
     """Narrows stored rows to those whose ``keys`` occur in the cached ``batch``."""
-    days = [row.day for row in batch.select("day").distinct().collect()]
-    return lambda stored: stored.where(F.col("day").isin(days)).join(batch, list(keys), "left_semi")
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        wanted = batch.select(*keys).distinct()
+        return stored.where(near_slots(batch, "id_hour")).join(wanted, list(keys), "left_semi")
+
+    return narrow
 
 
 class NotificationDeduplicator(StreamJob):
     """Hourly KPIs that count each notification once, as the copy of it that arrived first."""
 
+    NOTIFICATION = ["id_hour", "request_id", "receive_time", "result_code", "success"]
+
     def __init__(
         self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
     ) -> None:
@@ -47,10 +50,11 @@ class NotificationDeduplicator(StreamJob):
         self.notifications = MergeTable(
             spark,
             f"{folder}/notifications",
-            "day string, hour string, request_id string, receive_time string, result_code string, "
-            f"success long, kept struct<arrived_at timestamp, {POSITION_SCHEMA}, money {AMOUNT_TYPE}>",
+            "id_hour long, request_id string, receive_time string, result_code string, "
+            f"success long, kept struct<arrived_at timestamp, {POSITION_SCHEMA}, "
+            f"money {AMOUNT_TYPE}>",
             {"kept": F.min},
-            sort_by="day",
+            sort_by="id_hour",
         )
         self.hours = MergeTable(
             spark,
@@ -60,29 +64,30 @@ class NotificationDeduplicator(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        money = F.col("money").cast(AMOUNT_TYPE).alias("money")
-        copy = F.struct("arrived_at", *POSITION, money).alias("copy")
-        return extract_facts(stream).select(*self.notifications.keys, copy)
+        copy = f"arrived_at, {', '.join(POSITION)}, cast(money AS {AMOUNT_TYPE}) AS money"
+        return records.extract_facts(stream).selectExpr(
+            _ID_HOUR, *self.NOTIFICATION[1:], f"struct({copy}) AS copy"
+        )
 
     def store(self, batch: DataFrame, change: Change) -> None:
-        keys = self.notifications.keys
+        keys = self.NOTIFICATION
         firsts = batch.groupBy(*keys).agg(F.min("copy").alias("copy"), F.count("*").alias("copies"))
-        with cached(firsts):
-            stored = self.notifications.read(_same_orders(firsts, keys))
-            with cached(firsts.join(stored, keys, "left")) as compared:
-                # The hours come first: until the notifications are stored, a repeat of this
-                # batch compares with the same ones.
-                wins = "kept IS NULL OR copy < kept"
-                differences = compared.selectExpr(
-                    *self.hours.keys,
-                    "if(kept IS NULL, 1, 0) AS total",
-                    "if(kept IS NULL, success, 0) AS success",
-                    f"if({wins}, copy.money - coalesce(kept.money, 0), 0) AS money",
-                    "if(kept IS NULL, copies - 1, copies) AS dropped",
-                )
-                self.hours.upsert(differences, change)
-                winners = compared.where(wins).selectExpr(*keys, "copy AS kept")
-                self.notifications.append(winners, change)
+        with cached(firsts), cached(self.notifications.read(_same_orders(firsts, keys))) as stored:
+            compared = firsts.join(stored, keys, "left")
+            wins = "kept IS NULL OR copy < kept"
+            differences = compared.selectExpr(
+                "substr(request_id, 1, 8) AS day",
+                "substr(request_id, 9, 2) AS hour",
+                "if(kept IS NULL, 1, 0) AS total",
+                "if(kept IS NULL, success, 0) AS success",
+                f"if({wins}, copy.money - coalesce(kept.money, 0), 0) AS money",
+                "if(kept IS NULL, copies - 1, copies) AS dropped",
+            )
+            # The hours come first: until the notifications are stored, a repeat of this batch
+            # compares with the same ones.
+            self.hours.upsert(differences, change)
+            winners = compared.where(wins).selectExpr(*keys, "copy AS kept")
+            self.notifications.append(winners, change)
 
 
 class RequestTimeouts(StreamJob):
@@ -93,41 +98,44 @@ class RequestTimeouts(StreamJob):
     """
 
     patience = timedelta(minutes=30)
-    ORDER = ["day", "request_id"]
+    ORDER = ["id_hour", "request_id"]
 
     def __init__(
         self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
     ) -> None:
         super().__init__(spark, folder, subscription)
-        self.clock = ArrivalClock(spark, f"{folder}/clock")
+        self.clock = MergeTable(
+            spark, f"{folder}/clock", "arrived_at timestamp", {"arrived_at": F.max}
+        )
         self.sightings = MergeTable(
             spark,
             f"{folder}/sightings",
-            "day string, request_id string, slot timestamp, "
+            "id_hour long, request_id string, slot timestamp, "
             "requested_at timestamp, first_answer timestamp, last_answer timestamp",
             {"requested_at": F.min, "first_answer": F.min, "last_answer": F.max},
-            sort_by="day",
+            sort_by="id_hour",
         )
         self.unanswered = KeyedTable(
             spark,
             f"{folder}/unanswered",
-            "day string, request_id string, requested_at timestamp",
+            "id_hour long, request_id string, requested_at timestamp",
             self.ORDER,
-            sort_by="day",
+            sort_by="id_hour",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_request = is_service(REQUEST_SERVICE)
+        is_request = records.is_service(REQUEST_SERVICE)
         is_answer = F.expr("status = 'OK'")
+        log = records.only_payloads_of(stream, REQUEST_SERVICE, NOTIFICATION_SERVICE)
         # Other records are summed under a null id; they only tell how far the log has come.
-        seen = rate_records(stream).select(
+        seen = records.rate_records(log).select(
             F.when(is_request | is_answer, F.col("request_id")).alias("request_id"),
             F.when(is_request, F.col("arrived_at")).alias("requested_at"),
             F.when(is_answer, F.col("arrived_at")).alias("answered_at"),
             floor_to("arrived_at", self.patience).alias("slot"),
             "arrived_at",
         )
-        return seen.withColumn("day", F.regexp_extract("request_id", _DAY_LIKE, 0))
+        return seen.selectExpr("*", _ID_HOUR)
 
     def store(self, batch: DataFrame, change: Change) -> None:
         slots = batch.groupBy(*self.sightings.keys).agg(
@@ -142,34 +150,39 @@ class RequestTimeouts(StreamJob):
             still_open = self._without_answer(self.sightings.read(touched).unionByName(seen))
             self.unanswered.upsert(still_open, change, delete=self.unanswered.read(touched))
             self.sightings.append(seen, change)
-            self.clock.advance(slots, change)
+            self.clock.upsert(slots, change)
 
     def alerts(self) -> DataFrame:
-        """Unanswered requests: 'timed_out' once the log has moved past their time, else 'pending'."""
-        is_overdue = micros_between("requested_at", self.clock.now()) > micros(self.patience)
-        state = F.when(is_overdue, "timed_out").otherwise("pending")
+        """Unanswered requests: 'timed_out' once the log is past their time, else 'pending'."""
+        waited = micros_between("requested_at", self.clock.read().scalar())
+        state = F.when(waited > micros(self.patience), "timed_out").otherwise("pending")
         return self.unanswered.read().select("request_id", "requested_at", state.alias("state"))
 
     def _without_answer(self, sightings: DataFrame) -> DataFrame:
-        distances = (F.abs(micros_between("requested_at", a)) for a in ("first_answer", "last_answer"))
+        answers = ("first_answer", "last_answer")
+        nearest = F.least(*(F.abs(micros_between("requested_at", answer)) for answer in answers))
         first_request = F.min("requested_at").over(Window.partitionBy(*self.ORDER))
         return (
             sightings.withColumn("requested_at", first_request)
             .where("requested_at IS NOT NULL")
             .groupBy(*self.ORDER, "requested_at")
-            .agg(F.count_if(F.least(*distances) <= micros(self.patience)).alias("answers"))
+            .agg(F.count_if(nearest <= micros(self.patience)).alias("answers"))
             .where("answers = 0")
             .drop("answers")
         )
 
 
-def stream_dedup_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_notifications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log into hourly KPIs without resent notifications, counting those apart."""
-    job = NotificationDeduplicator(spark, new_work_folder(spark, "dedup"), CATCH_UP)
-    return decimals_as_doubles(job.replay(data_dir).hours.read())
+    job = NotificationDeduplicator(spark, output_dir or new_work_folder(spark, "dedup"), CATCH_UP)
+    return decimals_as_doubles(job.run(stored_log(spark, data_dir)).hours.read())
 
 
-def stream_request_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_timeouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log and report the requests that no notification answered in time."""
-    job = RequestTimeouts(spark, new_work_folder(spark, "timeouts"), CATCH_UP)
-    return job.replay(data_dir).alerts()
+    job = RequestTimeouts(spark, output_dir or new_work_folder(spark, "timeouts"), CATCH_UP)
+    return job.run(stored_log(spark, data_dir)).alerts()

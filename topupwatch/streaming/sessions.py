@@ -8,24 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
-from topupwatch.functions.times import floor_to, micros
+from topupwatch.functions.times import slot_number
 from topupwatch.operators.ordering import with_span_numbers
 from topupwatch.operators.records import extract_facts
 from topupwatch.session import cached, new_work_folder
-from topupwatch.settings import Subscription
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
+from topupwatch.storage.pruning import near_slots
 from topupwatch.storage.tables import Change, KeyedTable
-from topupwatch.streaming.job import CATCH_UP, StreamJob
+from topupwatch.streaming.job import StreamJob
 
-SUMS = ["total", "success", "money"]
+_SUMMARY = [
+    "min(first_start) AS first_start",
+    "max(last_start) AS last_start",
+    "sum(total) AS total",
+    "sum(success) AS success",
+    "sum(money) AS money",
+]
 
 
 class AccountSessions(StreamJob):
     """Sessions end after a pause longer than ``gap``. A late order may extend or join them.
 
-    Spark's session windows need a watermark, which would discard late orders. Here a batch is
-    summed per account and slot, which keeps even a reseller's rows few, and merged with that
-    account's stored sessions. A session is keyed by its end, so that those which ended well before
-    the batch's first order are skipped by the scan.
+    A batch is summed per account and time slot of that length, which keeps even a reseller's rows
+    few. It is then merged with those of the account's stored sessions that reach a neighbouring
+    slot. No two sessions of an account share a slot, so their slots serve as their key.
     """
 
     gap = timedelta(minutes=30)
@@ -37,53 +44,48 @@ class AccountSessions(StreamJob):
         self.table = KeyedTable(
             spark,
             f"{folder}/sessions",
-            "account_key string, end_micros long, first_start timestamp, last_start timestamp, "
-            f"total long, success long, money {AMOUNT_TYPE}",
-            ["account_key", "end_micros"],
-            sort_by="end_micros",
+            "account_key string, first_slot long, last_slot long, first_start timestamp, "
+            f"last_start timestamp, total long, success long, money {AMOUNT_TYPE}",
+            ["account_key", "first_slot", "last_slot"],
+            sort_by="last_slot",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            extract_facts(stream.where("account_key IS NOT NULL"))
-            .withColumn("slot", floor_to("started_at", self.gap))
-            .selectExpr(
-                *("account_key", "slot", "started_at AS first_start", "started_at AS last_start"),
-                *("1L AS total", "success", "money"),
-            )
+        return extract_facts(stream.where("account_key IS NOT NULL")).select(
+            "account_key",
+            slot_number("started_at", self.gap).alias("slot"),
+            F.col("started_at").alias("first_start"),
+            F.col("started_at").alias("last_start"),
+            F.lit(1).alias("total"),
+            "success",
+            "money",
         )
 
     def store(self, batch: DataFrame, change: Change) -> None:
-        summary = [
-            F.expr("min(first_start) AS first_start"),
-            F.expr("max(last_start) AS last_start"),
-            *(F.expr(f"sum({name}) AS {name}") for name in SUMS),
-        ]
-        with cached(batch.groupBy("account_key", "slot").agg(*summary)) as slots:
-            earliest = slots.selectExpr("coalesce(unix_micros(min(first_start)), 0)").first()[0]
-            in_reach = F.col("end_micros") >= earliest - micros(self.gap)
-            stored = self.table.read(
-                lambda rows: rows.where(in_reach).join(slots, "account_key", "left_semi")
-            )
+        with cached(batch.groupBy("account_key", "slot").agg(*map(F.expr, _SUMMARY))) as slots:
+
+            def in_reach(stored: DataFrame) -> DataFrame:
+                near = stored.where(near_slots(slots, "slot", "first_slot", "last_slot", reach=1))
+                return near.join(slots.select("account_key").distinct(), "account_key", "left_semi")
+
+            stored = self.table.read(in_reach)
             pieces = slots.unionByName(stored, allowMissingColumns=True)
-            changed = (
+            merged = (
                 with_span_numbers(pieces, ["account_key"], "first_start", "last_start", self.gap)
                 .groupBy("account_key", "span_no")
-                .agg(*summary, F.count("slot").alias("new"), F.collect_list("end_micros").alias("old"))
-                .where("new > 0")
+                .agg(*map(F.expr, _SUMMARY))
+                .withColumn("first_slot", slot_number("first_start", self.gap))
+                .withColumn("last_slot", slot_number("last_start", self.gap))
             )
-            with cached(changed):
-                self.table.upsert(
-                    changed.withColumn("end_micros", F.unix_micros("last_start")),
-                    change,
-                    delete=changed.selectExpr("account_key", "explode(old) AS end_micros"),
-                )
+            self.table.upsert(merged, change, delete=stored)
 
     def sessions(self) -> DataFrame:
-        return self.table.read().drop("end_micros")
+        return self.table.read().drop("first_slot", "last_slot")
 
 
-def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log into a table of each account's sessions."""
-    job = AccountSessions(spark, new_work_folder(spark, "sessions"), CATCH_UP)
-    return decimals_as_doubles(job.replay(data_dir).sessions())
+    job = AccountSessions(spark, output_dir or new_work_folder(spark, "sessions"), CATCH_UP)
+    return decimals_as_doubles(job.run(stored_log(spark, data_dir)).sessions())

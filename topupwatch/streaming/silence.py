@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.times import floor_to, micros, micros_between
-from topupwatch.operators.records import rate_records, without_other_services
+from topupwatch.operators.records import NOTIFICATION_SERVICE, only_payloads_of, rate_records
 from topupwatch.session import new_work_folder
-from topupwatch.settings import Subscription
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
 from topupwatch.sources.tables import read_provinces
 from topupwatch.storage.tables import Change, MergeTable, Table
-from topupwatch.streaming.job import CATCH_UP, StreamJob
+from topupwatch.streaming.job import StreamJob
 
 
 class ProvinceSilence(StreamJob):
-    """Opens an alert once a province has been quiet for over ``tolerance``; closes it on its return.
+    """Opens an alert once a province is quiet for over ``tolerance``, and closes it on its return.
 
     Only fresh notifications are a sign of life, not a backlog being flushed. ``activity`` keeps
     their first and last arrival per province and slot of that length. All other records are kept
@@ -49,10 +50,11 @@ class ProvinceSilence(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rated = rate_records(without_other_services(stream))
+        rated = rate_records(only_payloads_of(stream, NOTIFICATION_SERVICE))
         is_fresh = micros_between("started_at", "arrived_at").between(0, micros(self.freshness))
+        is_alive = F.expr("status = 'OK'") & is_fresh
         return rated.select(
-            F.when(F.expr("status = 'OK'") & is_fresh, F.col("province_code")).alias("province_code"),
+            F.when(is_alive, F.col("province_code")).alias("province_code"),
             floor_to("arrived_at", self.tolerance).alias("slot"),
             F.col("arrived_at").alias("first_at"),
             F.col("arrived_at").alias("last_at"),
@@ -70,8 +72,10 @@ class ProvinceSilence(StreamJob):
         self.alerts.replace(pauses.where(length > micros(self.tolerance)), change)
 
 
-def stream_province_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_province_silence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log and report each known province's silences, ended or still going on."""
-    folder = new_work_folder(spark, "silence")
+    folder = output_dir or new_work_folder(spark, "silence")
     job = ProvinceSilence(spark, folder, read_provinces(spark, data_dir), CATCH_UP)
-    return job.replay(data_dir).alerts.read()
+    return job.run(stored_log(spark, data_dir)).alerts.read()

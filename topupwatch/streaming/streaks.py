@@ -10,14 +10,18 @@ from topupwatch.operators.joins import lookup
 from topupwatch.operators.ordering import with_running
 from topupwatch.operators.records import POSITION, extract_facts
 from topupwatch.session import cached, new_work_folder
-from topupwatch.settings import Subscription
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
 from topupwatch.storage.schemas import POSITION_SCHEMA
 from topupwatch.storage.tables import Change, KeyedTable, Table
-from topupwatch.streaming.job import CATCH_UP, StreamJob
+from topupwatch.streaming.job import StreamJob
 
 ACCOUNT = ["account_key"]
 # An account's order of events. Times are microseconds here, which Parquet statistics cover.
 PLACE = ["arrival", *POSITION]
+# The closing time of a run that no success has ended yet.
+STILL_OPEN = 2**63 - 1
+
 _PLACE_SCHEMA = f"account_key string, arrival long, {POSITION_SCHEMA}"
 _ARRIVAL_MINUTE = f"arrival div {micros(MINUTE)}"
 
@@ -26,18 +30,18 @@ def failure_runs(events: DataFrame) -> DataFrame:
     """Each account's maximal runs of failures, at the place of their first one.
 
     An event stands for ``failures`` consecutive failures up to ``last_arrival``, or for a success
-    if that number is 0. ``closed`` is the arrival of the success that ends a run, if any.
+    if that number is 0. ``closed`` is the arrival of the success that ends a run.
     """
-    counted = with_running(
-        events, ACCOUNT, F.expr(_ARRIVAL_MINUTE), PLACE, successes=(F.sum, F.expr("int(failures = 0)"))
-    )
+    is_success = F.expr("int(failures = 0)")
+    block = F.expr(_ARRIVAL_MINUTE)
     return (
-        counted.groupBy(*ACCOUNT, F.expr("successes - int(failures = 0) AS successes_before"))
+        with_running(events, ACCOUNT, block, PLACE, successes=(F.sum, is_success))
+        .groupBy(*ACCOUNT, (F.col("successes") - is_success).alias("successes_before"))
         .agg(
             F.min(F.struct(*PLACE)).alias("first"),
             F.expr("sum(failures) AS failures"),
             F.expr("max(last_arrival) FILTER (WHERE failures > 0) AS last_arrival"),
-            F.expr("max(arrival) FILTER (WHERE failures = 0) AS closed"),
+            F.expr(f"min(if(failures = 0, arrival, {STILL_OPEN})) AS closed"),
         )
         .where("failures > 0")
         .select(*ACCOUNT, "first.*", "failures", "last_arrival", "closed")
@@ -59,35 +63,39 @@ class FailureStreaks(StreamJob):
     ) -> None:
         super().__init__(spark, folder, subscription)
         self.outcomes = Table(
-            spark, f"{folder}/outcomes", f"{_PLACE_SCHEMA}, failures long", sort_by="arrival"
+            spark,
+            f"{folder}/outcomes",
+            f"{_PLACE_SCHEMA}, failures long, last_arrival long",
+            sort_by="arrival",
         )
-        self.streaks = KeyedTable(
+        self.runs = KeyedTable(
             spark,
-            f"{folder}/streaks",
-            f"{_PLACE_SCHEMA}, failures long, last_arrival long, closed long",
-            [*ACCOUNT, *PLACE],
+            f"{folder}/runs",
+            f"{_PLACE_SCHEMA}, closed long, failures long, last_arrival long",
+            [*ACCOUNT, *PLACE, "closed"],
+            sort_by="closed",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extract_facts(stream.where("account_key IS NOT NULL")).selectExpr(
-            *ACCOUNT, "unix_micros(arrived_at) AS arrival", *POSITION, "1 - success AS failures"
+            *ACCOUNT,
+            "unix_micros(arrived_at) AS arrival",
+            *POSITION,
+            "1 - success AS failures",
+            "arrival AS last_arrival",
         )
 
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
+            if not self.outcomes.version():
+                self.runs.upsert(failure_runs(batch), change)
+            elif not self.runs.holds(change):
+                self._rework_runs(batch, change)
             self.outcomes.append(batch, change)
-            since = batch.agg(F.min("arrival")).first()[0]
-            if since is None or self.streaks.holds(change):
-                return
-            accounts = batch.select(*ACCOUNT).distinct()
-            runs = self.streaks.read(lambda rows: lookup(rows, accounts, ACCOUNT, "left_semi"))
-            with cached(runs.where(f"closed IS NULL OR closed >= {since}")) as reopened:
-                events = self._events_since(since, accounts, reopened)
-                self.streaks.upsert(failure_runs(events), change, delete=reopened)
 
     def alerts(self) -> DataFrame:
         """The long streaks, numbered per account, and whether a success has followed."""
-        long = self.streaks.read().where(F.col("failures") >= self.least_failures)
+        long = self.runs.read().where(F.col("failures") >= self.least_failures)
         block = F.expr(_ARRIVAL_MINUTE)
         return with_running(long, ACCOUNT, block, PLACE, streak_no=(F.sum, F.lit(1))).selectExpr(
             *ACCOUNT,
@@ -95,26 +103,41 @@ class FailureStreaks(StreamJob):
             "failures",
             "timestamp_micros(arrival) AS first_arrived_at",
             "timestamp_micros(last_arrival) AS last_arrived_at",
-            "closed IS NOT NULL AS recovered",
+            f"closed != {STILL_OPEN} AS recovered",
         )
 
-    def _events_since(self, since: int, accounts: DataFrame, reopened: DataFrame) -> DataFrame:
-        """The accounts' outcomes from ``since`` on, and the unbroken failures that lead up to it."""
-        outcomes = self.outcomes.read().withColumn("last_arrival", F.col("arrival"))
-        events = lookup(outcomes.where(f"arrival >= {since}"), accounts, ACCOUNT, "left_semi")
-        events = events.unionByName(reopened.where(f"last_arrival < {since}").drop("closed"))
-
-        straddling = reopened.where(f"arrival < {since} AND last_arrival >= {since}")
-        oldest = straddling.agg(F.min("arrival")).first()[0]
+    def _rework_runs(self, batch: DataFrame, change: Change) -> None:
+        """Replace the runs of the batch's accounts that were still open at its first arrival."""
+        since = batch.agg(F.min("arrival")).first()[0]
+        if since is None:
+            return
+        accounts = batch.select(*ACCOUNT).distinct()
+
+        def of_accounts(rows: DataFrame, time: str) -> DataFrame:
+            return lookup(rows.where(F.col(time) >= since), accounts, ACCOUNT, "left_semi")
+
+        with cached(self.runs.read(lambda rows: of_accounts(rows, "closed"))) as reopened:
+            overlap = of_accounts(self.outcomes.read(), "arrival")
+            events = batch.unionByName(overlap).unionByName(self._failures_before(since, reopened))
+            with cached(events):
+                self.runs.upsert(failure_runs(events), change, delete=reopened)
+
+    def _failures_before(self, since: int, runs: DataFrame) -> DataFrame:
+        """The part of ``runs`` before ``since``, as events. Only runs across it are taken apart."""
+        whole = runs.where(f"last_arrival < {since}").drop("closed")
+        across = runs.where(f"arrival < {since} AND last_arrival >= {since}")
+        oldest = across.agg(F.min("arrival")).first()[0]
         if oldest is None:
-            return events
-        starts = straddling.select(*ACCOUNT, F.struct(*PLACE).alias("start"))
-        earlier = outcomes.where(f"arrival >= {oldest} AND arrival < {since}")
-        leading = lookup(earlier, starts, ACCOUNT, "inner").where(F.struct(*PLACE) >= F.col("start"))
-        return events.unionByName(leading.drop("start"))
+            return whole
+        starts = across.select(*ACCOUNT, F.struct(*PLACE).alias("start"))
+        earlier = self.outcomes.read().where(f"arrival >= {oldest} AND arrival < {since}")
+        parts = lookup(earlier, starts, ACCOUNT, "inner").where(F.struct(*PLACE) >= F.col("start"))
+        return whole.unionByName(parts.drop("start"))
 
 
-def stream_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_streaks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log and report every run of three or more failures of one account."""
-    job = FailureStreaks(spark, new_work_folder(spark, "streaks"), CATCH_UP)
-    return job.replay(data_dir).alerts()
+    job = FailureStreaks(spark, output_dir or new_work_folder(spark, "streaks"), CATCH_UP)
+    return job.run(stored_log(spark, data_dir)).alerts()

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from topupwatch.functions.times import floor_to, micros
 from topupwatch.operators.records import PARTITION, POSITION, bad_records
 from topupwatch.session import new_work_folder
+from topupwatch.settings import CATCH_UP
+from topupwatch.sources.replay import Period
 from topupwatch.sources.tables import read_log, read_provinces, read_table
 from topupwatch.storage.schemas import QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Change, Table
-from topupwatch.streaming.job import CATCH_UP
 from topupwatch.streaming.monitor import RechargeMonitor
 
 logger = logging.getLogger(__name__)
@@ -43,9 +44,10 @@ class StrictMonitor(RechargeMonitor):
             return
         start, *position, reason = first
         end = start + micros(self.subscription.batch_length)
-        self.rejected.append(bad_records(batch.where(f"arrived_at < timestamp_micros({end})")), change)
-        super().store(batch.where(f"arrived_at < timestamp_micros({start})"), change)
-        raise MalformedBatch(f"{reason} at {tuple(position)}; all are listed in {self.rejected.path}")
+        halting = batch.where(Period(start, end).holds("arrived_at"))
+        self.rejected.append(bad_records(halting), change)
+        super().store(batch.where(f"arrived_at < timestamp_micros({start}L)"), change)
+        raise MalformedBatch(f"{reason} at {tuple(position)}; see {self.rejected.path} for all")
 
     def halted_at(self) -> Column:
         """The start of the interval that last stopped the monitor; null if none has."""
@@ -55,16 +57,18 @@ class StrictMonitor(RechargeMonitor):
         return floor_to("arrived_at", self.subscription.batch_length)
 
 
-def recharge_monitor_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def recharge_monitor_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the fail-fast monitor over the stored log, and report where each partition stands."""
-    folder = new_work_folder(spark, "strict-monitor")
+    folder = output_dir or new_work_folder(spark, "strict-monitor")
     monitor = StrictMonitor(spark, folder, read_provinces(spark, data_dir), CATCH_UP)
     try:
         monitor.store(monitor.prepare(read_log(spark, data_dir)), Change("stored-log"))
     except MalformedBatch as halt:
         logger.warning("monitor halted: %s", halt)
     sizes = read_table(spark, data_dir, "recharge_log").groupBy(*PARTITION).count()
-    return sizes.join(monitor.consumed.read(), PARTITION, "left").select(
+    return sizes.join(monitor.progress.read(), PARTITION, "left").select(
         *PARTITION,
         monitor.halted_at().alias("halted_at"),
         "next_offset",

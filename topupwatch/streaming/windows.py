@@ -1,9 +1,4 @@
-"""Live figures per minute and per sliding window.
-
-Neither job uses a watermark: it would discard orders that are days late, and one wrong clock in the
-far future would move it past all the others. Windows are summed per batch and upserted instead, so
-there is no streaming state to bound.
-"""
+"""Live figures per minute and per sliding window, summed per batch and upserted."""
 
 from __future__ import annotations
 
@@ -17,11 +12,12 @@ from topupwatch.functions.times import MINUTE, floor_to, shifted
 from topupwatch.operators.kpis import as_sums, with_province
 from topupwatch.operators.records import extract_facts
 from topupwatch.session import cached, new_work_folder
-from topupwatch.settings import Subscription
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
 from topupwatch.sources.tables import read_provinces
 from topupwatch.storage.schemas import FACT_SCHEMA
 from topupwatch.storage.tables import Change, MergeTable, Table
-from topupwatch.streaming.job import CATCH_UP, StreamJob
+from topupwatch.streaming.job import StreamJob
 
 
 class OnTimeMinutes(StreamJob):
@@ -44,9 +40,9 @@ class OnTimeMinutes(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         closes_at = shifted(floor_to("started_at", MINUTE), MINUTE + self.grace)
-        late_fact = F.when(F.col("arrived_at") >= closes_at, F.struct(*self.late_facts.schema.names))
-        facts = extract_facts(stream)
-        return facts.select(*self.minutes.keys, "success", "money", late_fact.alias("late"))
+        fact = F.struct(*self.late_facts.schema.names)
+        late = F.when(F.col("arrived_at") >= closes_at, fact).alias("late")
+        return extract_facts(stream).select(*self.minutes.keys, "success", "money", late)
 
     def store(self, batch: DataFrame, change: Change) -> None:
         # Facts that are on time collapse into their minute; each late one keeps a row of its own.
@@ -104,14 +100,18 @@ class SlidingSuccess(StreamJob):
         return self.windows.read().withColumn("success_rate", F.expr("success / total"))
 
 
-def stream_minute_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_on_time(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log into per-minute figures, with what came too late counted apart."""
-    job = OnTimeMinutes(spark, new_work_folder(spark, "on-time"), CATCH_UP)
-    return decimals_as_doubles(job.replay(data_dir).minutes.read())
+    job = OnTimeMinutes(spark, output_dir or new_work_folder(spark, "on-time"), CATCH_UP)
+    return decimals_as_doubles(job.run(stored_log(spark, data_dir)).minutes.read())
 
 
-def stream_sliding_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_success(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored log into each province's success rate over 15 minutes, every 5 minutes."""
-    folder = new_work_folder(spark, "sliding")
+    folder = output_dir or new_work_folder(spark, "sliding")
     job = SlidingSuccess(spark, folder, read_provinces(spark, data_dir), CATCH_UP)
-    return job.replay(data_dir).success_rates()
+    return job.run(stored_log(spark, data_dir)).success_rates()
