@@ -33,12 +33,13 @@ def approx_heavy_accounts(
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch", "sum(total) AS all_total"
+    # Grouped by a constant, an empty log gives no row; there would be no sketch to estimate from.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch"),
+        F.expr("sum(total) AS all_total"),
     )
     return (
-        merged.where("all_total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_accounts}))", "all_total")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_accounts}))", "all_total")
         .toDF("account_key", "estimated_total", "all_total")
         .where(F.col("estimated_total") >= least_share * F.col("all_total"))
     )

@@ -51,27 +51,20 @@ class JdbcTable:
         """Insert all ``rows`` or none, replacing the stored rows that have the same ``keys``."""
         stored = {column.name.lower(): column for column in self._load().schema}
         target = {name: stored[self.columns.get(name, name).lower()] for name in rows.columns}
-        staged = rows.select(*(F.col(n).cast(c.dataType).alias(c.name) for n, c in target.items()))
-        # Spark would create text columns as large objects, which some databases can't compare.
+        typed = rows.select(*(F.col(n).cast(c.dataType).alias(c.name) for n, c in target.items()))
         text_keys = [target[key].name for key in keys if target[key].dataType == StringType()]
-        key_types = ", ".join(f"`{name}` VARCHAR(255)" for name in text_keys)
-        writer = staged.write.option("createTableColumnTypes", key_types or None)
-
-        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        writer.jdbc(self.url, staging, properties=dict(self.options))
-        try:
-            with self._transaction() as connection:
-                quoted = {name: self._quote(connection, c.name) for name, c in target.items()}
-                if keys:
-                    same = " AND ".join(f"s.{quoted[k]} = {self.table}.{quoted[k]}" for k in keys)
-                    matched = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
-                    self._execute(connection, f"DELETE FROM {self.table} WHERE {matched}")
-                names = ", ".join(quoted.values())
-                insert = f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging}"
-                self._execute(connection, insert)
-        finally:
-            with self._transaction() as connection:
-                self._execute(connection, f"DROP TABLE {staging}")
+        expected = typed.count()
+        with self._staged(typed, text_keys) as staging, self._transaction() as connection:
+            quoted = {name: self._quote(connection, column.name) for name, column in target.items()}
+            if keys:
+                same = " AND ".join(f"s.{quoted[key]} = {self.table}.{quoted[key]}" for key in keys)
+                matched = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
+                self._execute(connection, f"DELETE FROM {self.table} WHERE {matched}")
+            names = ", ".join(quoted.values())
+            insert = f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging}"
+            # A task that is lost just after its commit runs again, and stages its rows twice.
+            if self._execute(connection, insert) != expected:
+                raise RuntimeError(f"staged rows were repeated or lost; {self.table} is unchanged")
 
     def delete_equal(self, column: str, value: str | int) -> int:
         """Delete the rows whose ``column`` equals ``value``, and return their number."""
@@ -84,6 +77,22 @@ class JdbcTable:
         reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table)
         return reader.options(**self.options, **options).load()
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, text_keys: Sequence[str]) -> Iterator[str]:
+        """The name of a new table that holds ``rows`` for the length of a block."""
+        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
+        writer = rows.write
+        if text_keys:
+            # Spark would create text columns as large objects, which some databases can't compare.
+            types = ", ".join(f"`{name}` VARCHAR(255)" for name in text_keys)
+            writer = writer.option("createTableColumnTypes", types)
+        writer.jdbc(self.url, staging, properties=dict(self.options))
+        try:
+            yield staging
+        finally:
+            with self._transaction() as connection:
+                self._execute(connection, f"DROP TABLE {staging}")
+
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
         java = self.spark._jvm.java

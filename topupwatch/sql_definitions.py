@@ -11,12 +11,16 @@ from importlib.resources import files
 _QUERY_PACKAGES = ("plans", "jobs", "streaming")
 
 
+def with_log_views(select: str) -> str:
+    """A complete statement from one that may use the views of the log."""
+    views = files("topupwatch") / "operators" / "sql" / "log_views.sql"
+    return f"{views.read_text('utf-8')}SELECT * FROM (\n{select})"
+
+
 def sql_definitions() -> dict[str, str]:
     """A complete statement for each query that has one, by the query's name."""
-    root = files("topupwatch")
-    views = (root / "operators" / "sql" / "log_views.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): with_log_views(file.read_text("utf-8"))
         for package in _QUERY_PACKAGES
-        for file in sorted((root / package / "sql").iterdir(), key=str)
+        for file in sorted((files("topupwatch") / package / "sql").iterdir(), key=str)
     }
