@@ -4,10 +4,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.support.awkward import awkward_tables
 from tests.support.compare import ask, assert_matches_sql, rows_of
-from tests.support.tables import MISSING, at, line, records
+from tests.support.tables import MISSING, add_file, at, line, records
+from topupwatch.catalog import queries
 from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.jobs import backfill, counter_store, word_table
 from topupwatch.jobs.batch_ledger import BatchLedger
@@ -16,6 +19,7 @@ from topupwatch.jobs.progress import offset_resume_positions, offset_upsert
 from topupwatch.jobs.recovery import quarantine_recovery
 from topupwatch.jobs.restatement import DailyProvinceTable
 from topupwatch.operators import counters
+from topupwatch.operators.kpis import as_sums
 from topupwatch.settings import Subscription
 from topupwatch.sources.tables import SCHEMAS, read_facts, read_log, read_provinces, read_table
 from topupwatch.storage.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
@@ -69,12 +73,12 @@ def test_recovery_moves_a_record_once(spark, data_with, output_dir):
 
 def test_a_restatement_rewrites_only_its_days_and_only_once(spark, data_with, output_dir):
     log = records(line(at()), line(at(days=1)), line(at(days=1)), line(at(days=2)))
-    facts = read_facts(spark, data_with(recharge_log=log))
+    sums = as_sums(read_facts(spark, data_with(recharge_log=log)))
     published = DailyProvinceTable(spark, output_dir)
-    published.merge(facts.where("record_offset < 2"), Change("arrivals", 0))
+    published.merge(sums.where("record_offset < 2"), through=0)
     first_day = {path for path in published.read().inputFiles() if "20240224" in path}
     for _ in range(2):
-        published.merge(facts.where("record_offset >= 2"), Change("arrivals", 1))
+        published.merge(sums.where("record_offset >= 2"), through=1)
     assert rows_of(published.read().select("day", "total", "added_total", "change_kind")) == [
         ("20240224", 1, 0, "unchanged"),
         ("20240225", 2, 1, "updated"),
@@ -87,7 +91,7 @@ def test_orders_can_be_loaded_newest_first_and_twice(spark, awkward_dir, output_
     facts, orders = read_facts(spark, awkward_dir), OrderTable(spark, output_dir)
     is_recent = F.expr("arrived_at >= timestamp'2024-02-25 01:00:00Z'")
     for name, part in [("b", is_recent), ("a", ~is_recent), ("b", is_recent)]:
-        orders.load(facts.where(part), name)
+        orders.load(facts.where(part), Change(name))
     assert_matches_sql(decimals_as_doubles(orders.read()), "order_state_upsert", awkward_dir)
 
 
@@ -109,6 +113,66 @@ def test_the_same_increments_are_merged_once(spark, awkward_dir, output_dir):
     assert_matches_sql(again, "counter_store_merge", awkward_dir)
 
 
+@pytest.fixture
+def run_as_table_grows(spark, data_with, output_dir):
+    """Runs a job on the rows of an awkward table that ``come_first``, and again on all of them."""
+
+    def run(name, table, come_first):
+        tables = awkward_tables()
+        data_dir = data_with(**{**tables, table: list(filter(come_first, tables[table]))})
+        queries()[name](spark, data_dir, output_dir)
+        add_file(data_dir, table, [row for row in tables[table] if not come_first(row)])
+        return queries()[name](spark, data_dir, output_dir)
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "come_first"),
+    [
+        ("order_state_upsert", "recharge_log", lambda record: record.record_offset % 2),
+        ("counter_store_merge", "counter_writes", lambda write: write[2] < at(hours=150)),
+    ],
+    ids=["orders", "counters"],
+)
+def test_a_rerun_takes_only_what_is_new(run_as_table_grows, awkward_dir, name, table, come_first):
+    assert_matches_sql(run_as_table_grows(name, table, come_first), name, awkward_dir)
+
+
+def test_a_rerun_restates_what_has_arrived_since(run_as_table_grows, awkward_dir):
+    table = run_as_table_grows(
+        "late_day_restatement", "recharge_log", lambda record: record.arrived_at < at(days=9)
+    )
+    assert rows_of(table.select("day", "province_code", "total", "added_total")) == ask(
+        awkward_dir,
+        """SELECT day, province_code, count(*), count(*) FILTER (arrived_at >= '2024-03-04')
+           FROM facts GROUP BY ALL""",
+    )
+
+
+def test_a_rerun_applies_only_the_later_transactions(spark, data_with, output_dir):
+    data_dir = data_with(wordcount_changes=[(2, 1, "insert", "a", "1"), (3, 2, "insert", "b", "x")])
+    word_table.wordcount_apply_changes(spark, data_dir, output_dir)
+    later = [(1, 3, "insert", "c", "3"), (4, 3, "insert", "d", "4"), (5, 4, "drop", "a", None)]
+    add_file(data_dir, "wordcount_changes", later)
+    result = word_table.wordcount_apply_changes(spark, data_dir, output_dir)
+    rejects = Table(spark, f"{output_dir}/rejects", SCHEMAS["wordcount_changes"])
+    assert rows_of(result) == [("a", 1), ("c", 3), ("d", 4)]
+    assert rows_of(rejects.read().select("change_id")) == [(3,), (5,)]
+
+
+def test_an_interrupted_merge_loses_no_increment(spark, awkward_dir, output_dir, monkeypatch):
+    merge = counters.merge_into_store
+    with monkeypatch.context() as patch:
+        failing = {"amount": F.raise_error("interrupted")}
+        patch.setattr(counters, "merge_into_store", lambda *both: merge(*both).withColumns(failing))
+        with pytest.raises(PySparkException, match="interrupted"):
+            counter_store.counter_store_merge(spark, awkward_dir, output_dir)
+    assert not counter_store.CounterStore(spark, output_dir).applied.read().isEmpty()
+    merged = counter_store.counter_store_merge(spark, awkward_dir, output_dir)
+    assert_matches_sql(merged, "counter_store_merge", awkward_dir)
+
+
 def test_a_faulty_compaction_keeps_the_old_ledger(spark, awkward_dir, output_dir, monkeypatch):
     writes = read_table(spark, awkward_dir, "counter_writes")
     ledger = Table(spark, output_dir, counters.LEDGER_SCHEMA, partition_by="write_day")

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import rows_of
 from tests.support.tables import as_arrow, at
 from topupwatch.operators import components, durations, joins
+from topupwatch.operators.batches import batch_ranges, with_batch_numbers
 from topupwatch.operators.ordering import integer_block, with_previous, with_running
 from topupwatch.operators.ranges import cut_ranges, join_covering
 from topupwatch.session import materialize
@@ -94,6 +95,22 @@ def test_records_meet_exactly_the_ranges_that_cover_them(spark):
     ]
 
 
+@pytest.mark.parametrize("size", [1, 7, None])
+def test_batches_take_the_next_records_whatever_the_holes(spark, size):
+    chance = random.Random(3)
+    offsets = {base + chance.randrange(200) for base in (-100, 2**20, 2**40) for _ in range(150)}
+    offsets = sorted({*offsets, *range(640, 768)})
+    log = spark.createDataFrame(as_arrow("recharge_log", [("t", 0, o, at()) for o in offsets]))
+    batches = list(enumerate(batched(offsets, size or len(offsets))))
+    assert rows_of(batch_ranges(log, size)) == [
+        ("t", 0, number, batch[0], batch[-1] + 1, len(batch)) for number, batch in batches
+    ]
+    numbered = with_batch_numbers(log.where("record_offset % 3 = 0"), log, size)
+    assert rows_of(numbered.select("record_offset", "batch_no")) == [
+        (offset, number) for number, batch in batches for offset in batch if offset % 3 == 0
+    ]
+
+
 def components_by_flooding(links):
     groups = []
     for link in (set(link) for link in links if link[0] != link[1]):

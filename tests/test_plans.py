@@ -6,9 +6,11 @@ import re
 import pytest
 
 from topupwatch.catalog import queries
-from topupwatch.operators.records import extract_facts
+from topupwatch.operators.records import extract_facts, rate_records
 from topupwatch.sources.tables import read_table
 
+# The JVM only interprets methods of more bytes than this, which is several times slower.
+LONGEST_COMPILED_METHOD = 8000
 REPORTS = {
     name: query
     for name, query in queries().items()
@@ -69,3 +71,9 @@ def test_a_line_is_decoded_once_however_many_filters_follow(spark, awkward_dir,
     facts = extract_facts(read_table(spark, awkward_dir, "recharge_log"))
     facts.where("success = 1 AND day > '2024' AND money > 0").explain("formatted")
     assert capsys.readouterr().out.count("from_json(StructField(serviceName") == 1
+
+
+def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys):
+    rate_records(read_table(spark, awkward_dir, "recharge_log")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

@@ -201,9 +201,7 @@ def batches_of(texts):
     return st.lists(texts, min_size=80, max_size=80)
 
 
-@few_runs
-@given(batches_of(st.from_regex(STAMP_LIKE, fullmatch=True)))
-def test_stamps_agree_with_the_calendar(spark, stamps):
+def assert_stamps_agree_with_the_calendar(spark, stamps):
     payloads = [line(receiveNotifyTime=text) for text in stamps]
     epoch, millisecond = datetime(1970, 1, 1), timedelta(milliseconds=1)
     rated = rate_records(as_log(spark, payloads))
@@ -213,6 +211,18 @@ def test_stamps_agree_with_the_calendar(spark, stamps):
     ]
 
 
+@few_runs
+@given(batches_of(st.from_regex(STAMP_LIKE, fullmatch=True)))
+def test_stamps_agree_with_the_calendar(spark, stamps):
+    assert_stamps_agree_with_the_calendar(spark, stamps)
+
+
+def test_every_leap_day_and_month_end_agrees_with_the_calendar(spark):
+    days = [f"{year:04d}0229" for year in range(10_000)]
+    days += [f"{year}{number:04d}" for year in (1582, 2024, 9999) for number in range(1400)]
+    assert_stamps_agree_with_the_calendar(spark, [f"{day}235959999" for day in days])
+
+
 @few_runs
 @given(
     batches_of(

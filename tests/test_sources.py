@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from tests.support.compare import rows_of
 from tests.support.stores import embedded_database
 from tests.support.tables import add_file, at, line, records
+from topupwatch.jobs.word_table import maintain_words
 from topupwatch.session import shared_folder
 from topupwatch.settings import Subscription
 from topupwatch.sources.jdbc import JdbcTable
@@ -133,6 +134,11 @@ def test_rows_are_appended_and_then_deleted_by_equality(spark, words):
     assert rows_of(words.read()) == [("none", None), ("php", 10), ("spark", 50), (None, 99)]
 
 
+def test_the_maintenance_routine_runs_on_a_database_table(words):
+    maintain_words(words)
+    assert rows_of(words.read()) == [("none", None), ("php", 10), ("spark", 50), (None, 99)]
+
+
 def test_an_upsert_that_the_database_refuses_changes_nothing(spark, words):
     before = rows_of(words.read())
     with pytest.raises(Py4JJavaError):

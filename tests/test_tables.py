@@ -102,9 +102,10 @@ def test_keys_can_be_replaced_deleted_and_stored_again(spark, output_dir, frame,
     assert rows_of(table.read()) == [("a", 2), ("c", 3)]
 
 
-def test_a_change_can_be_named_after_its_rows(frame):
-    same = Change.of(frame(("a", 1), ("b", 2)))
-    assert Change.of(frame(("b", 2), ("a", 1))) == same != Change.of(frame(("a", 1), ("b", 3)))
+def test_changes_may_be_numbered_from_below_zero(table, frame):
+    for number in (-5, -5, -9, -2):
+        table.append(frame(("a", number)), Change("job", number))
+    assert rows_of(table.read()) == [("a", -5), ("a", -2)]
 
 
 def test_a_control_file_is_never_overwritten(spark, output_dir):

@@ -6,7 +6,7 @@ epoch instead, so results are the same in any session.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +16,6 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 DAY_FORMAT = "yyyyMMdd"
-# A stamp is a time written as the digits yyyyMMddHHmmssSSS.
-STAMP_LENGTH = 17
 
 
 def micros(duration: timedelta) -> int:
@@ -25,6 +23,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def epoch_micros(time: datetime) -> int:
+    """A time that carries its zone, as microseconds since the epoch."""
+    return micros(time - datetime.fromtimestamp(0, UTC))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The signed microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)
@@ -70,24 +73,3 @@ def day_as_date(day: Column | str) -> Column:
 def two_digits(number: Column) -> Column:
     """An hour or a minute as text with a leading zero."""
     return F.lpad(number.cast("int").cast("string"), 2, "0")
-
-
-def stamp_digits_sql(text: str) -> str:
-    """SQL for the 17 digits that begin column ``text`` as a number; null if there are fewer."""
-    has_digits = f"{text} RLIKE '^[0-9]{{{STAMP_LENGTH}}}'"
-    return f"if({has_digits}, bigint(left({text}, {STAMP_LENGTH})), NULL)"
-
-
-def stamp_time_sql(digits: str) -> str:
-    """SQL for the instant that column ``digits`` names; null unless it is a real time."""
-    year, millis = f"int({digits} div {10**13})", f"{digits} % 100000"
-    month, day, hour, minute = (f"int({digits} div {10**place} % 100)" for place in (11, 9, 7, 5))
-    first_of_month = f"make_date({year}, {month}, 1)"
-    days = f"bigint(unix_date({first_of_month})) + {day} - 1"
-    minutes = f"(({days}) * 24 + {hour}) * 60 + {minute}"
-    return f"""
-        CASE WHEN {year} = 0 OR {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
-             WHEN {day} > 28 AND {day} > dayofmonth(last_day({first_of_month})) THEN NULL
-             WHEN {hour} < 24 AND {minute} < 60 AND {millis} < 60000
-                  THEN timestamp_millis(({minutes}) * 60000 + {millis})
-        END"""

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
+from topupwatch.operators.batches import with_batch_numbers
 from topupwatch.operators.kpis import MEASURES, sum_facts
-from topupwatch.operators.offsets import with_batch_numbers
 from topupwatch.operators.ordering import integer_block, with_running
-from topupwatch.operators.records import POSITION
 from topupwatch.session import new_work_folder
 from topupwatch.settings import Subscription
 from topupwatch.sources.tables import read_facts, read_table
@@ -51,8 +50,7 @@ def kpi_batch_ledger(
 ) -> DataFrame:
     """Treat the whole log as a backlog and record what each batch adds to each day."""
     output_dir = output_dir or new_work_folder(spark, "batch-ledger")
-    positions = read_table(spark, data_dir, "recharge_log").select(*POSITION)
-    batches = with_batch_numbers(positions, subscription.records_per_batch)
+    backlog, facts = read_table(spark, data_dir, "recharge_log"), read_facts(spark, data_dir)
     ledger = BatchLedger(spark, f"{output_dir}/batch_ledger")
-    ledger.store(read_facts(spark, data_dir).join(batches, POSITION))
+    ledger.store(with_batch_numbers(facts, backlog, subscription.records_per_batch))
     return decimals_as_doubles(ledger.read())

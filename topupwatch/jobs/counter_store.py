@@ -20,13 +20,29 @@ class LedgerMismatch(RuntimeError):
     """A compacted ledger doesn't add up to the increments that it replaces."""
 
 
-def apply_increments(store: Table, writes: DataFrame) -> None:
-    """Add ``writes`` to the store, renew deadlines and delete expired keys, all in one change.
+class CounterStore:
+    """Counters with their deadlines, and the ids of the increments that have been added to them.
 
-    The change is named after a digest of the increments, so the same ones are never applied twice.
+    A merge stores its ids first, under its own name. They count only once the counters hold a
+    change of that name, so an interrupted merge neither loses nor repeats an increment.
     """
-    ledger = materialize(counters.daily_ledger(writes), "increments")
-    store.replace(counters.merge_into_store(store.read(), ledger), Change.of(ledger))
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.counters = Table(spark, f"{folder}/counter_store", STORE_SCHEMA)
+        self.applied = Table(spark, f"{folder}/applied", "write_id long, merge_name string")
+
+    def merge(self, writes: DataFrame) -> None:
+        """Add the ``writes`` not yet applied, renew deadlines and delete expired keys, at once."""
+        name = f"merge-{self.applied.version()}"
+        applied = self.applied.read().where(F.col("merge_name").isin(list(self.counters.changes())))
+
+        def new_writes(*columns: str) -> DataFrame:
+            return counters.distinct_writes(writes, *columns).join(applied, "write_id", "left_anti")
+
+        ledger = counters.daily_ledger(new_writes(*COUNTER, "amount", "written_at"))
+        merged = counters.merge_into_store(self.counters.read(), materialize(ledger, "increments"))
+        self.applied.append(new_writes().withColumn("merge_name", F.lit(name)))
+        self.counters.replace(merged, Change(name))
 
 
 def compact_ledger(writes: DataFrame, ledger: Table) -> None:
@@ -51,11 +67,10 @@ def counter_store_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the counter store, merge the pending increments into it, and return it."""
-    output_dir = output_dir or new_work_folder(spark, "counter-store")
-    store = Table(spark, f"{output_dir}/counter_store", STORE_SCHEMA)
-    store.replace(read_table(spark, data_dir, "counter_store"), Change("load"))
-    apply_increments(store, read_table(spark, data_dir, "counter_writes"))
-    return decimals_as_doubles(store.read())
+    store = CounterStore(spark, output_dir or new_work_folder(spark, "counter-store"))
+    store.counters.replace(read_table(spark, data_dir, "counter_store"), Change("load"))
+    store.merge(read_table(spark, data_dir, "counter_writes"))
+    return decimals_as_doubles(store.counters.read())
 
 
 def counter_ledger_compaction(

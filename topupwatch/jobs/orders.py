@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
-from topupwatch.operators.records import POSITION
-from topupwatch.session import new_work_folder
-from topupwatch.sources.replay import equal_periods
-from topupwatch.sources.tables import read_facts, read_table
+from topupwatch.operators.records import POSITION, extract_facts
+from topupwatch.session import cached, new_work_folder
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import equal_periods, stored_log
 from topupwatch.storage.schemas import POSITION_SCHEMA
 from topupwatch.storage.tables import Change, MergeTable
+from topupwatch.streaming.job import StreamJob
 
 # The greatest outcome is the latest: by its own time, then by arrival, then by log position.
 OUTCOME = ["notified_at", "arrived_at", *POSITION, "result_code", "province_code", "money"]
+CATCH_UP_INCREMENTS = 3
 
 
 class OrderTable:
@@ -31,17 +33,18 @@ class OrderTable:
         merge = {"outcome": F.max, "notifications": F.sum, "successes": F.sum}
         self.table = MergeTable(spark, path, self.SCHEMA, merge)
 
-    def load(self, facts: DataFrame, increment: str) -> None:
-        """Upsert the facts of the named ``increment``, unless it has been loaded before."""
+    def load(self, facts: DataFrame, increment: Change) -> None:
+        """Upsert the facts of an ``increment``, unless it has been loaded before."""
         rows = facts.selectExpr(
             "request_id",
             f"struct({', '.join(OUTCOME)}) AS outcome",
             "1L AS notifications",
             "success AS successes",
         )
-        self.table.upsert(rows, Change(increment))
+        self.table.upsert(rows, increment)
 
     def read(self) -> DataFrame:
+        """Each order's latest outcome, and whether its notifications contradict each other."""
         return self.table.read().selectExpr(
             "request_id",
             "outcome.notified_at",
@@ -53,14 +56,41 @@ class OrderTable:
         )
 
 
+class OrderLoader(StreamJob):
+    """Loads what is new in the log into the order table, reading and parsing it only once.
+
+    A batch that catches up may span days. It is upserted in up to ``increments`` periods of
+    arrival, so that readers see the earlier orders without waiting for the rest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        subscription: Subscription = Subscription(),
+        increments: int = 1,
+    ) -> None:
+        super().__init__(spark, folder, subscription)
+        self.increments = increments
+        self.orders = OrderTable(spark, f"{folder}/orders")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return extract_facts(stream).select("request_id", "success", *OUTCOME)
+
+    def store(self, batch: DataFrame, change: Change) -> None:
+        with cached(batch):
+            for index, period in enumerate(equal_periods(batch, "arrived_at", self.increments)):
+                increment = Change(f"{change.writer}/{index}", change.number)
+                self.orders.load(batch.where(period.holds("arrived_at")), increment)
+
+
 def order_state_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the log into the order table, one period of arrivals at a time, and return the table."""
-    output_dir = output_dir or new_work_folder(spark, "orders")
-    orders = OrderTable(spark, f"{output_dir}/orders")
-    facts = read_facts(spark, data_dir)
-    log = read_table(spark, data_dir, "recharge_log")
-    for period in equal_periods(log, "arrived_at", increments):
-        orders.load(facts.where(period.holds("arrived_at")), str(period))
-    return decimals_as_doubles(orders.read())
+    """Load the log into the order table, one period of arrivals at a time, and return the table.
+
+    Another run with the same ``output_dir`` loads only the files added since.
+    """
+    folder = output_dir or new_work_folder(spark, "orders")
+    loader = OrderLoader(spark, folder, CATCH_UP, CATCH_UP_INCREMENTS)
+    return decimals_as_doubles(loader.run(stored_log(spark, data_dir)).orders.read())

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
-from topupwatch.operators.kpis import sum_facts
+from topupwatch.functions.times import epoch_micros
+from topupwatch.operators.kpis import as_sums
+from topupwatch.operators.records import extract_facts
 from topupwatch.session import cached, new_work_folder
-from topupwatch.sources.tables import read_facts
+from topupwatch.sources.tables import read_log
 from topupwatch.storage.tables import Change, Table
 
 GRAIN = ["day", "province_code"]
 SUMS = ["total", "success", "money"]
 PUBLISHED_UNTIL = datetime(2024, 3, 3, tzinfo=UTC)
 
+_WRITER = "arrivals"
+
 
 class DailyProvinceTable:
     """Sums per day and province code. A merge rewrites only the days that it has facts for."""
@@ -29,21 +33,28 @@ class DailyProvinceTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA, partition_by="day")
 
-    def merge(self, facts: DataFrame, change: Change) -> None:
-        """Add ``facts`` to the stored sums. Repeating a ``change`` does nothing."""
+    def merged_through(self) -> int | None:
+        """The arrival time, in microseconds, up to which facts are in the sums; None at first."""
+        return self.table.changes().get(_WRITER)
+
+    def merge(self, sums: DataFrame, through: int) -> None:
+        """Add the ``sums`` of the facts that arrived since the last merge, ``through`` that time.
+
+        Repeating a merge does nothing. ``sums`` are read twice, and should be cached or cheap.
+        """
+        change = Change(_WRITER, through)
         if self.table.holds(change):
             return
-        with cached(sum_facts(facts, *GRAIN).select(*GRAIN, *SUMS)) as added:
-            days = [row.day for row in added.select("day").distinct().collect()]
-            stored = self.table.read().where(F.col("day").isin(days))
-            restated = (
-                stored.selectExpr(*GRAIN, *SUMS, "0L AS added_total")
-                .unionByName(added.selectExpr("*", "total AS added_total"))
-                .groupBy(*GRAIN)
-                .agg(*(F.sum(name).alias(name) for name in (*SUMS, "added_total")))
-                .withColumn("merged_in", F.lit(self.table.version() + 1))
-            )
-            self.table.replace_partitions(restated, change)
+        days = [row.day for row in sums.select("day").distinct().collect()]
+        stored = self.table.read().where(F.col("day").isin(days))
+        restated = (
+            stored.selectExpr(*GRAIN, *SUMS, "0L AS added_total")
+            .unionByName(sums.selectExpr(*GRAIN, *SUMS, "total AS added_total"))
+            .groupBy(*GRAIN)
+            .agg(*(F.sum(name).alias(name) for name in (*SUMS, "added_total")))
+            .withColumn("merged_in", F.lit(self.table.version() + 1))
+        )
+        self.table.replace_partitions(restated, change)
 
     def read(self) -> DataFrame:
         """The sums, with what the latest merge added to each row and the kind of that change."""
@@ -65,11 +76,23 @@ def late_day_restatement(
     output_dir: str | None = None,
     published_until: datetime = PUBLISHED_UNTIL,
 ) -> DataFrame:
-    """Publish what had arrived by ``published_until``, then merge in the rest and mark changes."""
+    """Publish what had arrived by ``published_until``, then merge in the rest and mark changes.
+
+    Another run with the same ``output_dir`` merges what has arrived after the last fact of this one.
+    """
     output_dir = output_dir or new_work_folder(spark, "restatement")
     table = DailyProvinceTable(spark, f"{output_dir}/daily_province")
-    facts = read_facts(spark, data_dir)
-    is_early = F.col("arrived_at") < F.lit(published_until)
-    table.merge(facts.where(is_early), Change("arrivals", 0))
-    table.merge(facts.where(~is_early), Change("arrivals", 1))
+    log = read_log(spark, data_dir).withColumn("arrival", F.unix_micros("arrived_at"))
+    if (merged := table.merged_through()) is not None:
+        log = log.where(F.col("arrival") > merged)
+    cutoff = epoch_micros(published_until)
+    sums = (
+        as_sums(extract_facts(log))
+        .groupBy(*GRAIN, (F.col("arrival") < cutoff).alias("is_early"))
+        .agg(*(F.sum(name).alias(name) for name in SUMS), F.max("arrival").alias("arrival"))
+    )
+    with cached(sums):
+        later = sums.where("NOT is_early")
+        table.merge(sums.where("is_early"), through=cutoff - 1)
+        table.merge(later, through=later.agg(F.max("arrival")).first()[0] or cutoff)
     return decimals_as_doubles(table.read())

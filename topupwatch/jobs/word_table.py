@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.operators.joins import lookup
 from topupwatch.session import materialize, new_work_folder
+from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.tables import SCHEMAS, read_table
 from topupwatch.storage.tables import Change, Table
 
@@ -16,6 +17,7 @@ from topupwatch.storage.tables import Change, Table
 ROUTINE_ROWS = (("hadoop", "10"), ("php", "10"))
 ROUTINE_DELETE = "hadoop"
 
+_BACKLOG = "backlog"
 _IS_VALID = r"""
     CASE change_kind
         WHEN 'delete' THEN true
@@ -25,35 +27,39 @@ _IS_VALID = r"""
     END"""
 
 
-def append_words(
-    table: Table, rows: Sequence[tuple[str, str]], change: Change | None = None
-) -> None:
+def append_words(table: Table | JdbcTable, rows: Sequence[tuple[str, str]]) -> None:
     """Append ``(words, count as text)`` rows in one transaction; a bad count appends none."""
     values = (F.struct(F.lit(words), F.lit(int(count))) for words, count in rows)
     added = table.spark.range(1, numPartitions=1).select(F.inline(F.array(*values)))
-    table.append(added.toDF("words", "word_count"), change)
+    table.append(added.toDF("words", "word_count"))
 
 
-def delete_words(table: Table, words: str, change: Change | None = None) -> None:
-    """Delete the rows with exactly these ``words``. As in SQL, rows with null words stay."""
-    table.replace(table.read().where(~F.col("words").eqNullSafe(words)), change)
+def maintain_words(table: Table | JdbcTable) -> None:
+    """Append the routine rows, then delete the routine words, in stored files or a database."""
+    append_words(table, ROUTINE_ROWS)
+    table.delete_equal("words", ROUTINE_DELETE)
 
 
-def apply_changes(
-    table: Table, statements: DataFrame, rejects: Table, change: Change | None = None
-) -> None:
+def apply_changes(table: Table, statements: DataFrame, rejects: Table) -> None:
     """Apply a backlog of transactions as if one by one, rolling back invalid ones to ``rejects``.
 
     A transaction takes effect at its last statement. A row survives unless its words are deleted
-    after it was inserted, so the last delete per words is all that the order decides.
+    after it was inserted, so the last delete per words is all that the order decides. Both tables
+    remember their last transaction, so a backlog that has grown can be applied again.
     """
     transactions = statements.groupBy("txn_id").agg(
         F.max("change_id").alias("committed_as"), F.expr(f"bool_and({_IS_VALID}) AS is_valid")
     )
-    judged = lookup(statements, materialize(transactions, "transactions"), ["txn_id"], "inner")
-    rejects.append(judged.where("NOT is_valid"), change)
-
-    applied = judged.where("is_valid").withColumn("turn", F.struct("committed_as", "change_id"))
+    transactions = materialize(transactions, "transactions")
+    last = transactions.agg(F.max("committed_as")).first()[0]
+    if last is None:
+        return
+    change = Change(_BACKLOG, last)
+    judged = lookup(statements, transactions, ["txn_id"], "inner")
+    rejects.append(judged.where(_is_new_to(rejects)).where("NOT is_valid"), change)
+
+    applied = judged.where(_is_new_to(table)).where("is_valid")
+    applied = applied.withColumn("turn", F.struct("committed_as", "change_id"))
     last_deletes = (
         applied.where("change_kind = 'delete' AND words IS NOT NULL")
         .groupBy("words")
@@ -70,10 +76,12 @@ def apply_changes(
 def wordcount_maintenance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the word table, append the routine rows, delete the routine words, and return it."""
+    """Load the word table, append the routine rows, delete the routine words, and return it.
+
+    Another run with the same ``output_dir`` performs the routine again on the stored table.
+    """
     table = _load(spark, data_dir, output_dir or new_work_folder(spark, "words"))
-    append_words(table, ROUTINE_ROWS)
-    delete_words(table, ROUTINE_DELETE)
+    maintain_words(table)
     return table.read()
 
 
@@ -84,8 +92,7 @@ def wordcount_apply_changes(
     output_dir = output_dir or new_work_folder(spark, "words")
     table = _load(spark, data_dir, output_dir)
     rejects = Table(spark, f"{output_dir}/rejects", SCHEMAS["wordcount_changes"])
-    statements = read_table(spark, data_dir, "wordcount_changes")
-    apply_changes(table, statements, rejects, Change.of(statements))
+    apply_changes(table, read_table(spark, data_dir, "wordcount_changes"), rejects)
     return table.read()
 
 
@@ -93,3 +100,8 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
     table = Table(spark, f"{output_dir}/wordcount", SCHEMAS["wordcount"])
     table.replace(read_table(spark, data_dir, "wordcount"), Change("load"))
     return table
+
+
+def _is_new_to(table: Table) -> Column:
+    applied_through = table.changes().get(_BACKLOG)
+    return F.lit(True) if applied_through is None else F.col("committed_as") > applied_through

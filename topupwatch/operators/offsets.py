@@ -42,15 +42,6 @@ def unread_records(log: DataFrame, start_offsets: DataFrame) -> DataFrame:
     return joined.where("next_offset IS NULL OR record_offset >= next_offset").drop("next_offset")
 
 
-def with_batch_numbers(log: DataFrame, records_per_batch: int | None) -> DataFrame:
-    """Add ``batch_no``, when each batch takes the next ``records_per_batch`` of every partition."""
-    if records_per_batch is None:
-        return log.selectExpr("*", "0L AS batch_no")
-    block = integer_block("record_offset")
-    ranked = with_running(log, PARTITION, block, ["record_offset"], place=(F.sum, F.lit(1)))
-    return ranked.selectExpr("* EXCEPT (place)", f"(place - 1) div {records_per_batch} AS batch_no")
-
-
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Where the last commit left each group in each partition, even if it moved backwards."""
     latest = F.max_by("until_offset", F.struct("committed_at", "commit_id"))

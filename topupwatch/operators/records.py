@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topupwatch.functions.money import fee_sql
 from topupwatch.functions.payload import decode_sql, intact_sql
-from topupwatch.functions.times import STAMP_LENGTH, stamp_digits_sql, stamp_time_sql
+from topupwatch.functions.stamps import leading_stamp_sql, stamp_time_sql, whole_stamp_sql
 
 PARTITION = ["topic_name", "partition_id"]
 POSITION = [*PARTITION, "record_offset"]
@@ -38,8 +38,8 @@ _STATUS = f"""
          WHEN service_name IS NULL THEN 'NO_SERVICE'
          WHEN NOT is_notification THEN 'SKIP'
          WHEN result_code IS NULL THEN 'NO_RESULT'
-         WHEN started_at IS NULL THEN 'BAD_REQUEST_ID'
-         WHEN notified_at IS NULL THEN 'BAD_RECEIVE_TIME'
+         WHEN start_stamp IS NULL THEN 'BAD_REQUEST_ID'
+         WHEN end_stamp IS NULL THEN 'BAD_RECEIVE_TIME'
          WHEN fee IS NULL AND (fee_text IS NOT NULL OR result_code = '{SUCCESS_CODE}')
               THEN 'BAD_FEE'
          WHEN province_code IS NULL THEN 'NO_PROVINCE'
@@ -73,8 +73,9 @@ def only_payloads_of(log: DataFrame, *services: str) -> DataFrame:
 
 def parse_records(log: DataFrame, fields: Mapping[str, str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add ``is_object`` and, as text, the payload ``fields`` (column name to JSON name)."""
+    decoded = log.selectExpr("*", f"{decode_sql('payload', fields.values())} AS decoded")
     line = intact_sql("decoded")
-    return _with_evaluated(log, decoded=decode_sql("payload", fields.values())).selectExpr(
+    return _evaluate_once(decoded, "decoded").selectExpr(
         "* EXCEPT (decoded)",
         f"{line} IS NOT NULL AS is_object",
         *(f"{line}.`{json_name}` AS {name}" for name, json_name in fields.items()),
@@ -96,25 +97,21 @@ def rate_records(log: DataFrame, **extra_fields: str) -> DataFrame:
     ``bad`` is a malformed record's quarantine row, and null on all others. Grouping by it lets one
     pass sum the good records and still keep each bad one, so the raw input needn't be cached.
     """
-    parsed = parse_records(log, {**PAYLOAD_FIELDS, **extra_fields}).selectExpr(
+    parsed = parse_records(log, {**PAYLOAD_FIELDS, **extra_fields})
+    checked = parsed.selectExpr(
         "*",
         f"{_is_service(NOTIFICATION_SERVICE)} AS is_notification",
         r"NOT is_object AND btrim(coalesce(payload, ''), ' \t\r\n') = '' AS is_blank",
-        f"if(is_notification, {_FEE}, NULL) AS fee_value",
-        f"if(is_notification, {stamp_digits_sql('request_id')}, NULL) AS start_digits",
-        f"""if(is_notification AND octet_length(receive_time) = {STAMP_LENGTH},
-               {stamp_digits_sql("receive_time")}, NULL) AS end_digits""",
-    )
-    typed = _with_evaluated(
-        parsed,
-        started_at=stamp_time_sql("start_digits"),
-        notified_at=stamp_time_sql("end_digits"),
-        fee="fee_value",
+        f"if(is_notification, {_FEE}, NULL) AS fee",
+        f"if(is_notification, {leading_stamp_sql('request_id')}, NULL) AS start_stamp",
+        f"if(is_notification, {whole_stamp_sql('receive_time')}, NULL) AS end_stamp",
     )
     quarantine_row = ", ".join([*POSITION, "arrived_at", "status AS reason", "payload"])
     succeeded = f"result_code = '{SUCCESS_CODE}'"
-    return typed.selectExpr(
-        "* EXCEPT (is_blank, fee_value, start_digits, end_digits)",
+    return _evaluate_once(checked, "fee", "start_stamp", "end_stamp").selectExpr(
+        "* EXCEPT (is_blank, start_stamp, end_stamp)",
+        f"{stamp_time_sql('start_stamp')} AS started_at",
+        f"{stamp_time_sql('end_stamp')} AS notified_at",
         f"{_STATUS} AS status",
         f"if(status IN ('OK', 'SKIP'), NULL, struct({quarantine_row})) AS bad",
         "substr(request_id, 1, 8) AS day",
@@ -146,11 +143,11 @@ def _is_service(service: str) -> str:
     return f"lower(service_name) <=> '{service.lower()}'"
 
 
-def _with_evaluated(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+def _evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with costly ``columns`` computed once however many filters use them.
 
     Catalyst copies a projected expression into every filter that uses it. It does not look
-    through a generator, so the columns are produced by one that yields a single row.
+    through a generator, so the columns are passed through one that yields a single row.
     """
-    values = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({values})))")
+    names = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.functions.times import HOUR, floor_to, micros_between
 from topupwatch.operators import offsets
+from topupwatch.operators.batches import batch_ranges
 from topupwatch.operators.offsets import GROUP_PARTITION
 from topupwatch.operators.ordering import with_previous
 from topupwatch.operators.ranges import BLOCK, cut_ranges, join_covering
@@ -29,15 +30,7 @@ def rate_capped_batches(
         log.where(offsets.is_subscribed(subscription)),
         offsets.group_offsets(stored, subscription.group),
     )
-    return (
-        offsets.with_batch_numbers(backlog, subscription.records_per_batch)
-        .groupBy(*PARTITION, "batch_no")
-        .agg(
-            F.expr("min(record_offset) AS from_offset"),
-            F.expr("max(record_offset) + 1 AS until_offset"),
-            F.expr("count(*) AS records"),
-        )
-    )
+    return batch_ranges(backlog, subscription.records_per_batch)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

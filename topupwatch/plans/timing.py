@@ -22,7 +22,8 @@ from topupwatch.functions.times import (
 from topupwatch.operators.counters import RETENTION
 from topupwatch.operators.durations import clip_outliers, duration_histogram, exact_percentiles
 from topupwatch.operators.kpis import sum_facts, with_province
-from topupwatch.operators.ordering import with_span_numbers
+from topupwatch.operators.ordering import with_running, with_span_numbers
+from topupwatch.session import materialize
 from topupwatch.sources.tables import read_facts, read_provinces
 
 SERVICE_LEVELS = (50, 95, 99)
@@ -141,11 +142,12 @@ def orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(instant) FILTER (WHERE starts > 0 AND load = peak) AS peak_at"),
         )
     )
-    # This window holds one row per minute of history, whatever the number of orders.
-    carried = F.sum("net").over(Window.orderBy("minute")) - F.col("net")
+    minutes = materialize(minutes, "minutes")
+    day = floor_to("minute", DAY)
     hour = two_digits(F.pmod(slot_number("minute", HOUR), F.lit(24)))
     return (
-        minutes.withColumn("peak", F.col("peak") + carried)
+        with_running(minutes, [], day, ["minute"], open_after=(F.sum, "net"))
+        .withColumn("peak", F.expr("peak + open_after - net"))
         .where("orders > 0")
         .groupBy(utc_day("minute").alias("day"), hour.alias("hour"))
         .agg(

@@ -36,11 +36,12 @@ class Period(NamedTuple):
 
 
 def equal_periods(rows: DataFrame, time: str, count: int) -> list[Period]:
-    """``count`` consecutive periods of equal length that together hold all ``rows``."""
+    """Up to ``count`` consecutive periods of equal length that together hold all ``rows``."""
     first, last = rows.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
-    start, end = (0, 0) if first is None else (first, last + 1)
-    edges = (start + (end - start) * index // count for index in range(count + 1))
-    return [Period(*pair) for pair in pairwise(edges)]
+    if first is None:
+        return []
+    edges = {first + (last + 1 - first) * index // count for index in range(count + 1)}
+    return [Period(*pair) for pair in pairwise(sorted(edges))]
 
 
 def stored_table(spark: SparkSession, data_dir: str, table: str) -> FileSource:
@@ -77,7 +78,9 @@ def deliveries(spark: SparkSession, data_dir: str, batches: int) -> Iterator[Fil
 def _write_slices(spark: SparkSession, data_dir: str, count: int) -> list[Location]:
     """Copy the log into a folder per period, and return those in order of time."""
     arrivals = stored_table(spark, data_dir, "recharge_log").read(spark)
-    periods = enumerate(equal_periods(arrivals, "arrived_at", count))
+    periods = list(enumerate(equal_periods(arrivals, "arrived_at", count)))
+    if not periods:
+        return []
     name = F.coalesce(*(F.when(period.holds("arrived_at"), f"{n:06d}") for n, period in periods))
     folder = new_work_folder(spark, "slices")
     writer = read_log(spark, data_dir).withColumn("slice", name).write

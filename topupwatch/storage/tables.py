@@ -37,12 +37,6 @@ class Change(NamedTuple):
     writer: str
     number: int = 0
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> Change:
-        """An identity for input that brings none: a digest of its rows, in whatever order."""
-        digest = "concat_ws(':', 'rows', count(*), sum(cast(xxhash64(*) AS decimal(38,0))))"
-        return cls(rows.selectExpr(digest).first()[0])
-
 
 class _Part(NamedTuple):
     folders: list[str]
@@ -92,7 +86,8 @@ class Table:
 
     def holds(self, change: Change | None) -> bool:
         """Whether ``change`` has already been applied."""
-        return change is not None and self.changes().get(change.writer, -1) >= change.number
+        applied = self.changes().get(change.writer) if change else None
+        return applied is not None and applied >= change.number
 
     def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The table as it is now. Later changes don't affect the returned DataFrame."""
@@ -138,6 +133,10 @@ class Table:
         kept = [f for f in _folders(base.parts) if posixpath.basename(f) not in replaced]
         self._publish(base, [_Part(kept + written)], change)
 
+    def delete_equal(self, column: str, value: str | int) -> None:
+        """Delete the rows whose ``column`` equals ``value``. As in SQL, rows with a null stay."""
+        self.replace(self.read().where(~F.col(column).eqNullSafe(value)))
+
     def unused_folders(self) -> list[str]:
         """Data folders left by replaced versions and failed writes. Ask while no write runs."""
         data = Location(self.spark, self._data_path)

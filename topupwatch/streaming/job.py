@@ -7,7 +7,9 @@ in its tables rather than in a state store that nothing could ever be evicted fr
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
 from typing import Self
@@ -22,6 +24,8 @@ from topupwatch.sources.streams import Source
 from topupwatch.storage.files import Location
 from topupwatch.storage.tables import Change
 
+logger = logging.getLogger(__name__)
+
 
 class _Stopping(Exception):
     """Turns away a batch that begins after a stop was asked for; the next start takes it up."""
@@ -139,6 +143,7 @@ class StreamJob(Stream):
         super().stop()
 
     def _store_guarded(self, batch: DataFrame, change: Change) -> None:
+        began = time.monotonic()
         with self._storing:
             try:
                 if self._stop_asked:
@@ -149,3 +154,5 @@ class StreamJob(Stream):
             except Exception as failure:
                 self._failure = failure
                 raise
+        seconds = time.monotonic() - began
+        logger.info("%s stored batch %d in %.2f s", type(self).__name__, change.number, seconds)
