@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         # Half an hour off UTC, with daylight saving: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        # Each query runs on several data sets, and may as well reuse its compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
         f"-Dderby.stream.error.file={folder / 'derby.log'}",

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import line, records
+from tests.support.stores import embedded_database
+from tests.support.tables import at, line, records
 from topupwatch import cli
 from topupwatch.catalog import queries
 from topupwatch.settings import CATCH_UP
@@ -33,10 +34,31 @@ def test_run_saves_the_result(spark, awkward_dir, output_dir):
     assert_matches_sql(spark.read.parquet(output_dir), "kpi_hourly", awkward_dir)
 
 
+def test_run_passes_on_typed_parameters(spark, data_with, output_dir):
+    data_dir = data_with(recharge_log=records((at(hours=1), line()), (at(hours=2), line())))
+    places = ["--data", data_dir, "--save", output_dir]
+    cli.main(["run", "late_day_restatement", *places, "--set", "published_until=2024-02-24T02:00"])
+    assert rows_of(spark.read.parquet(output_dir).select("total", "added_total")) == [(2, 1)]
+
+
+@pytest.mark.parametrize(("rate_cap", "sizes"), [("1", [(1,), (2,)]), ("0", [(3,)])])
+def test_run_passes_on_the_consumer_options(spark, data_with, output_dir, rate_cap, sizes):
+    places = ["--data", data_with(recharge_log=records(*[line()] * 3)), "--save", output_dir]
+    cli.main(["run", "rate_capped_batches", *places, "--rate-cap", rate_cap])
+    assert rows_of(spark.read.parquet(output_dir).select("records")) == sizes
+
+
+def test_the_word_table_of_a_database_is_maintained(spark):
+    url = embedded_database(spark, 'CREATE TABLE wordcount (words VARCHAR(64), "count" INT)')
+    cli.main(["maintain-words", "--url", url])
+    assert rows_of(spark.read.jdbc(url, "wordcount")) == [("php", 10)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         ("run kpi_hourly --data x --output-dir y", "no use for: output_dir"),
+        ("run kpi_hourly --data x --group y --set top=1", "no use for: group, top"),
         ("serve archive --folder x --inbox y --deployment z", "no use for: deployment"),
         ("serve monitor --folder x --brokers y", "needs --partitions"),
     ],

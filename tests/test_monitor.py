@@ -2,6 +2,8 @@
 
 import threading
 import time
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -13,6 +15,7 @@ from topupwatch.settings import CATCH_UP, Subscription
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.provinces import configured_provinces
 from topupwatch.sources.replay import stored_log
+from topupwatch.sources.tables import read_table
 from topupwatch.streaming.counters import DailySuccessCounter
 from topupwatch.streaming.drills import CrashingMonitor, DrillCrash, recharge_monitor_restart
 from topupwatch.streaming.live import LiveMonitor, recharge_monitor_live
@@ -160,6 +163,28 @@ def test_the_live_monitor_publishes_counters_and_then_offsets(spark, data_with,
     ]
 
 
+def test_the_live_monitor_goes_on_from_opening_counters(spark, data_with, monitor, tmp_path):
+    soon = datetime.now(UTC).replace(tzinfo=None) + timedelta(hours=1)
+    store = [
+        ("A-20240224", "total", Decimal(40), soon),
+        ("A-20240224", "success", Decimal(30), None),
+        ("B-20240224", "total00", Decimal(20), at()),
+        ("C-20240224", "北京", Decimal(10), None),
+        ("S-20240224", "", Decimal(5), None),
+    ]
+    data_dir = data_with(recharge_log=records(line()), counter_store=store)
+    settings = {
+        "opening_counters": read_table(spark, data_dir, "counter_store"),
+        "counter_store": recording_store(tmp_path / "store"),
+    }
+    monitor(LiveMonitor, **settings).run(stored_log(spark, data_dir))
+    restarted = monitor(LiveMonitor, **settings).run(stored_log(spark, data_dir))
+
+    values = amounts(restarted)
+    assert [values.get(f"{key} {field}") for key, field, *_ in store] == [41, 31, 1, 11, None]
+    assert recorded_values(tmp_path / "store")["A-20240224 total"] == "41"
+
+
 def test_by_the_wall_clock_no_stored_order_has_expired_yet(spark, awkward_dir):
     without_offsets = Subscription(group="newcomer", rate_cap=None)
     counters = recharge_monitor_live(spark, awkward_dir, subscription=without_offsets)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import rows_of
 from tests.support.tables import as_arrow, at
 from topupwatch.operators import components, durations, joins
-from topupwatch.operators.batches import batch_ranges, with_batch_numbers
+from topupwatch.operators.batches import batch_ranges, with_batch_numbers, with_waiting
 from topupwatch.operators.ordering import integer_block, with_previous, with_running
 from topupwatch.operators.ranges import cut_ranges, join_covering
 from topupwatch.session import materialize
@@ -111,6 +111,20 @@ def test_batches_take_the_next_records_whatever_the_holes(spark, size):
     ]
 
 
+def test_a_queue_is_as_long_as_when_it_is_served_batch_by_batch(spark):
+    chance = random.Random(11)
+    slots = [base + chance.randrange(-40, 40) for base in (0, 2**14, 2**15) for _ in range(50)]
+    arrivals = {slot: chance.choice([1, 2, 3, 25]) for slot in sorted(slots)}
+    rows = [("t", 0, slot, count) for slot, count in arrivals.items()]
+    intervals = stored(spark, rows, "topic_name string, partition_id long, slot long, records long")
+    waiting, expected = 0, []
+    for slot in range(min(arrivals), max(arrivals) + 1):
+        waiting = max(0, waiting - 3) + arrivals.get(slot, 0)
+        if slot in arrivals:
+            expected.append((slot, waiting))
+    assert rows_of(with_waiting(intervals, 3).select("slot", "waiting")) == expected
+
+
 def components_by_flooding(links):
     groups = []
     for link in (set(link) for link in links if link[0] != link[1]):

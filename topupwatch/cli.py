@@ -6,63 +6,39 @@ Options can also be kept in a file, one per line, and passed as ``@path``.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import os
-import signal
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topupwatch.catalog import queries
+from topupwatch.jobs.word_table import maintain_words
 from topupwatch.session import build_session
-from topupwatch.settings import MONITOR_GROUP, MONITOR_TOPICS, Subscription
+from topupwatch.settings import Subscription
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.provinces import configured_provinces, provinces_from_csv
-from topupwatch.sources.streams import FileSource, KafkaSource, Source
+from topupwatch.sources.streams import FileSource, KafkaSource
+from topupwatch.sources.tables import SCHEMAS
 from topupwatch.storage.key_value import KeyValueStore
-from topupwatch.streaming.anomalies import MinuteAnomalies
-from topupwatch.streaming.counters import DailySuccessCounter
-from topupwatch.streaming.intake import LogArchive, QuarantineSplitter
-from topupwatch.streaming.job import Stream
-from topupwatch.streaming.live import LiveMonitor
-from topupwatch.streaming.monitor import RechargeMonitor
-from topupwatch.streaming.orders import NotificationDeduplicator, RequestTimeouts
-from topupwatch.streaming.sessions import AccountSessions
-from topupwatch.streaming.silence import ProvinceSilence
-from topupwatch.streaming.streaks import FailureStreaks
-from topupwatch.streaming.strict import StrictMonitor
-from topupwatch.streaming.windows import OnTimeMinutes, SlidingSuccess
-
-SERVICES: dict[str, type[Stream]] = {
-    "monitor": LiveMonitor,
-    "replay-monitor": RechargeMonitor,
-    "strict-monitor": StrictMonitor,
-    "daily-success": DailySuccessCounter,
-    "quarantine": QuarantineSplitter,
-    "archive": LogArchive,
-    "on-time-minutes": OnTimeMinutes,
-    "sliding-success": SlidingSuccess,
-    "deduplicate": NotificationDeduplicator,
-    "timeouts": RequestTimeouts,
-    "sessions": AccountSessions,
-    "streaks": FailureStreaks,
-    "silence": ProvinceSilence,
-    "anomalies": MinuteAnomalies,
-}
+from topupwatch.streaming.services import SERVICES, serve_until_signalled
 
-# The column names of the offset table in the relational database.
+# The column names of the tables in the relational database, where they differ from the library's.
 OFFSET_COLUMNS = {
     "topic_name": "topicName",
     "partition_id": "partitionId",
     "next_offset": "offset",
     "group_id": "groupId",
 }
+WORD_COLUMNS = {"word_count": "count"}
 PASSWORD_VARIABLE = "TOPUPWATCH_DB_PASSWORD"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, or else the one that the process was started with."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("topupwatch").setLevel(logging.INFO)
     options = build_parser().parse_args(arguments)
@@ -70,62 +46,63 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each names its function in ``command``."""
     parser = argparse.ArgumentParser("topupwatch", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name and describe the queries").set_defaults(command=_list)
+    _declare_run(commands.add_parser("run", help="run a query on stored tables"))
+    _declare_serve(commands.add_parser("serve", help="run a streaming job until it is stopped"))
+    _declare_maintain(commands.add_parser("maintain-words", help="change a database's word table"))
+    return parser
 
-    run = commands.add_parser("run", help="run a query on stored tables")
+
+def _declare_run(run: argparse.ArgumentParser) -> None:
     run.set_defaults(command=_run)
     run.add_argument("query", choices=sorted(queries()), metavar="QUERY")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output-dir", help="where a job keeps its tables from one run to the next")
     run.add_argument("--save", help="write the result to this new Parquet folder, or else show it")
+    run.add_argument(
+        "--set", type=_pairs, default={}, help="other query parameters: name=value,name=value"
+    )
+    _declare_subscription(run)
 
-    serve = commands.add_parser("serve", help="run a streaming job until it is told to stop")
+
+def _declare_serve(serve: argparse.ArgumentParser) -> None:
     serve.set_defaults(command=_serve)
     serve.add_argument("service", choices=SERVICES)
     serve.add_argument("--folder", required=True, help="where the job keeps tables and checkpoint")
     origin = serve.add_mutually_exclusive_group(required=True)
     origin.add_argument("--brokers", help="Kafka brokers, as host:port,host:port")
     origin.add_argument("--inbox", help="a folder to which Parquet files of the log are added")
-    serve.add_argument(
-        "--partitions", type=_partition_counts, help="with --brokers: topic=count,topic=count"
-    )
-    serve.add_argument("--topics", default=MONITOR_TOPICS, help="default: %(default)s")
-    serve.add_argument("--group", default=MONITOR_GROUP, help="default: %(default)s")
-    serve.add_argument(
-        "--batch-interval", type=float, default=Subscription.batch_interval, help="in seconds"
-    )
-    serve.add_argument(
-        "--rate-cap",
-        type=int,
-        default=Subscription.rate_cap,
-        help="records per second and partition, 0 for no cap (default: %(default)s)",
-    )
+    serve.add_argument("--partitions", type=_pairs, help="with --brokers: topic=count,topic=count")
     serve.add_argument("--deployment", help="a new name starts from the saved offsets")
     serve.add_argument("--provinces", help="a CSV file of code,name in place of the built-in names")
     serve.add_argument("--redis", help="publish the counters to this redis:// address")
+    serve.add_argument("--key-prefix", help="what precedes the day in a daily success key")
+    serve.add_argument("--import-counters", help="a Parquet export of counters to go on from")
     serve.add_argument("--offsets-url", help="also keep offsets in this JDBC database")
     serve.add_argument("--offsets-table", default="streaming_offset", help="default: %(default)s")
     serve.add_argument("--offsets-user", help=f"its password is read from {PASSWORD_VARIABLE}")
     serve.add_argument("--once", action="store_true", help="end when the source is drained")
-    return parser
+    _declare_subscription(serve)
+
 
+def _declare_maintain(maintain: argparse.ArgumentParser) -> None:
+    maintain.set_defaults(command=_maintain)
+    maintain.add_argument("--url", required=True, help="the JDBC address of the database")
+    maintain.add_argument("--table", default="wordcount", help="default: %(default)s")
+    maintain.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
 
-def serve_until_signalled(job: Stream, source: Source) -> None:
-    """Run ``job`` until it fails, or until SIGTERM or SIGINT asks it to stop after its batch."""
-    asked = threading.Event()
-    stop_signals = (signal.SIGTERM, signal.SIGINT)
-    before = {number: signal.signal(number, lambda *_: asked.set()) for number in stop_signals}
-    try:
-        job.start(source)
-        while not asked.is_set():
-            if job.wait(seconds=1):
-                return
-        job.stop()
-    finally:
-        for number, handler in before.items():
-            signal.signal(number, handler)
+
+def _declare_subscription(parser: argparse.ArgumentParser) -> None:
+    consumer = parser.add_argument_group("consumer", "what is left out keeps the job's own default")
+    consumer.add_argument("--topics", help="comma-separated topic names")
+    consumer.add_argument("--group", help="the consumer group")
+    consumer.add_argument("--batch-interval", type=float, help="seconds from one batch to the next")
+    consumer.add_argument(
+        "--rate-cap", type=int, help="records per second and partition; 0 lifts the cap"
+    )
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -135,7 +112,10 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     query = queries()[options.query]
-    result = _call(query, build_session(), options.data, output_dir=options.output_dir)
+    defaults = _defaults(query)
+    settings = {name: _read_like(defaults.get(name), text) for name, text in options.set.items()}
+    settings |= {"output_dir": options.output_dir, **_consumer_settings(query, options)}
+    result = _call(query, build_session(), options.data, **settings)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -147,21 +127,23 @@ def _serve(options: argparse.Namespace) -> None:
         raise SystemExit("--brokers needs --partitions")
     spark = build_session()
     service = SERVICES[options.service]
-    names_provinces = options.provinces or "provinces" in inspect.signature(service).parameters
+    names_provinces = options.provinces or "provinces" in _defaults(service)
+    offsets_at = (options.offsets_url, options.offsets_table, options.offsets_user)
     job = _call(
         service,
         spark,
         options.folder,
-        subscription=Subscription(
-            options.topics, options.group, options.batch_interval, options.rate_cap or None
-        ),
+        **_consumer_settings(service, options),
         provinces=_provinces(spark, options.provinces) if names_provinces else None,
         deployment=options.deployment,
+        key_prefix=options.key_prefix,
         counter_store=KeyValueStore.from_url(options.redis) if options.redis else None,
-        offset_database=_offset_database(spark, options) if options.offsets_url else None,
+        offset_database=_database(spark, *offsets_at, OFFSET_COLUMNS) if offsets_at[0] else None,
+        opening_counters=_counters(spark, options.import_counters),
     )
     if options.brokers:
-        source = KafkaSource(options.brokers, options.partitions)
+        partitions = {topic: int(count) for topic, count in options.partitions.items()}
+        source = KafkaSource(options.brokers, partitions)
     else:
         source = FileSource(options.inbox)
     if options.once:
@@ -170,24 +152,66 @@ def _serve(options: argparse.Namespace) -> None:
         serve_until_signalled(job, source)
 
 
+def _maintain(options: argparse.Namespace) -> None:
+    table = _database(build_session(), options.url, options.table, options.user, WORD_COLUMNS)
+    maintain_words(table)
+    table.read().show(truncate=False)
+
+
 def _call[T](function: Callable[..., T], *arguments: object, **settings: object) -> T:
     """Call with the settings that were given, refusing those that ``function`` doesn't take."""
     given = {name: value for name, value in settings.items() if value is not None}
-    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+    if unknown := given.keys() - _defaults(function).keys():
         raise SystemExit(f"{function.__name__} has no use for: {', '.join(sorted(unknown))}")
     return function(*arguments, **given)
 
 
+def _defaults(function: Callable) -> dict[str, object]:
+    return {name: known.default for name, known in inspect.signature(function).parameters.items()}
+
+
+def _consumer_settings(job: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """The consumer options that were given, as the job's ``subscription`` if it takes one."""
+    names = (field.name for field in dataclasses.fields(Subscription))
+    given = {name: value for name in names if (value := getattr(options, name)) is not None}
+    default = _defaults(job).get("subscription")
+    if default is None:
+        return given
+    if given.get("rate_cap") == 0:
+        given["rate_cap"] = None
+    return {"subscription": dataclasses.replace(default, **given)}
+
+
+def _read_like(default: object, text: str) -> object:
+    """``text`` as a value of the same type as ``default``. A time without a zone means UTC."""
+    match default:
+        case datetime():
+            time = datetime.fromisoformat(text)
+            return time if time.tzinfo else time.replace(tzinfo=UTC)
+        case date():
+            return date.fromisoformat(text)
+        case int() | float():
+            return type(default)(text)
+        case _:
+            return text
+
+
+def _pairs(text: str) -> dict[str, str]:
+    pairs = (entry.split("=") for entry in text.split(","))
+    return {name.strip(): value for name, value in pairs}
+
+
 def _provinces(spark: SparkSession, path: str | None) -> DataFrame:
     return provinces_from_csv(spark, path) if path else configured_provinces(spark)
 
 
-def _offset_database(spark: SparkSession, options: argparse.Namespace) -> JdbcTable:
-    login = {"user": options.offsets_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    given = {name: value for name, value in login.items() if value}
-    return JdbcTable(spark, options.offsets_url, options.offsets_table, given, OFFSET_COLUMNS)
+def _counters(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.schema(SCHEMAS["counter_store"]).parquet(path) if path else None
 
 
-def _partition_counts(text: str) -> dict[str, int]:
-    pairs = (entry.split("=") for entry in text.split(","))
-    return {topic.strip(): int(count) for topic, count in pairs}
+def _database(
+    spark: SparkSession, url: str, table: str, user: str | None, columns: Mapping[str, str]
+) -> JdbcTable:
+    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    given = {name: value for name, value in login.items() if value}
+    return JdbcTable(spark, url, table, given, columns)

@@ -78,7 +78,7 @@ def late_day_restatement(
 ) -> DataFrame:
     """Publish what had arrived by ``published_until``, then merge in the rest and mark changes.
 
-    Another run with the same ``output_dir`` merges what has arrived after the last fact of this one.
+    Another run with the same ``output_dir`` merges what arrived after this run's last fact.
     """
     output_dir = output_dir or new_work_folder(spark, "restatement")
     table = DailyProvinceTable(spark, f"{output_dir}/daily_province")

@@ -40,6 +40,20 @@ def with_batch_numbers(
     return placed.select(*records.columns, _batch_number(records_per_batch))
 
 
+def with_waiting(intervals: DataFrame, records_per_batch: int) -> DataFrame:
+    """Add the records ``waiting`` when each batch interval ends, the interval's own included.
+
+    ``intervals`` is stored, and has the ``records`` that arrived per partition and numbered
+    ``slot``. A queue needs no stepping through: it is as long as the surplus of arrivals over
+    capacity has risen since its lowest point, which two running aggregates give.
+    """
+    along = (PARTITION, integer_block("slot"), ["slot"])
+    arrived = with_running(intervals, *along, arrived=(F.sum, "records"))
+    surplus = F.col("arrived") - F.col("slot") * records_per_batch
+    lowest = with_running(arrived, *along, lowest=(F.min, surplus - F.col("records")))
+    return lowest.select(*intervals.columns, (surplus - F.col("lowest")).alias("waiting"))
+
+
 def _bitmaps(backlog: DataFrame) -> DataFrame:
     """Per stretch, which offsets are ``present``, and how many records come ``before`` it."""
     bitmaps = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from topupwatch.functions.money import AMOUNT_TYPE
 from topupwatch.functions.times import HOUR, ceil_to, floor_to, micros, shifted, utc_day
+from topupwatch.operators.joins import lookup
 from topupwatch.operators.ordering import with_span_numbers
 
 COUNTER = ["counter_key", "field_name"]
@@ -68,6 +69,24 @@ def daily_ledger(writes: DataFrame) -> DataFrame:
     return summarise_writes(writes, utc_day("written_at").alias("write_day"))
 
 
+def opening_ledger(store: DataFrame, now: Column) -> DataFrame:
+    """A ledger that gives the expiring counters in ``store`` their values and deadlines.
+
+    A key that has lost its deadline is taken as written ``now``.
+    """
+    store = store.where(~is_plain())
+    written_at = F.coalesce(shifted(F.max("expires_at"), -RETENTION), now)
+    keys = store.groupBy("counter_key").agg(written_at.alias("written_at"))
+    return lookup(store, keys, ["counter_key"], "inner").select(
+        utc_day("written_at").alias("write_day"),
+        *COUNTER,
+        "amount",
+        F.lit(0).alias("writes"),
+        F.col("written_at").alias("first_written_at"),
+        F.col("written_at").alias("last_written_at"),
+    )
+
+
 def with_lives(ledger: DataFrame) -> DataFrame:
     """Add to each ledger row its ``life_no`` and that life's ``born_at`` and ``expires_at``."""
     ledger = ledger.withColumn("_shard", _field_shard())

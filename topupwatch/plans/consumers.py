@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
-from topupwatch.functions.times import HOUR, floor_to, micros_between
+from topupwatch.functions.times import HOUR, floor_to, micros, micros_between, slot_number, utc_day
 from topupwatch.operators import offsets
-from topupwatch.operators.batches import batch_ranges
+from topupwatch.operators.batches import batch_ranges, with_waiting
 from topupwatch.operators.offsets import GROUP_PARTITION
 from topupwatch.operators.ordering import with_previous
 from topupwatch.operators.ranges import BLOCK, cut_ranges, join_covering
@@ -33,6 +33,52 @@ def rate_capped_batches(
     return batch_ranges(backlog, subscription.records_per_batch)
 
 
+def rate_cap_backlog(
+    spark: SparkSession, data_dir: str, subscription: Subscription = Subscription()
+) -> DataFrame:
+    """Whether a rate cap keeps up: the queue and the waiting it causes per partition and day.
+
+    ``held_back`` counts the records that miss the batch of their own interval. A cap that allows
+    ``peak_arrivals`` per batch would hold back none.
+    """
+    size, length = subscription.records_per_batch, subscription.batch_length
+    if size is None:
+        raise ValueError("the subscription has no rate cap to try out")
+    intervals = (
+        read_table(spark, data_dir, "recharge_log")
+        .where(offsets.is_subscribed(subscription))
+        .groupBy(*PARTITION, slot_number("arrived_at", length).alias("slot"))
+        .agg(F.count("*").alias("records"))
+    )
+    start = F.timestamp_micros(F.col("slot") * micros(length))
+    return (
+        with_waiting(materialize(intervals, "intervals"), size)
+        .groupBy(*PARTITION, utc_day(start).alias("arrival_day"))
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("max(records) AS peak_arrivals"),
+            F.expr("max(waiting) AS peak_waiting"),
+            F.expr(f"sum(least(records, greatest(waiting - {size}, 0))) AS held_back"),
+        )
+        .withColumn(
+            "longest_wait_s", F.expr(f"(peak_waiting - 1) div {size}") * length.total_seconds()
+        )
+    )
+
+
+def day_replay_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets to read again in each partition to rebuild a day's counters, late orders too."""
+    return (
+        read_facts(spark, data_dir)
+        .groupBy("day", *PARTITION)
+        .agg(
+            F.expr("min(record_offset) AS from_offset"),
+            F.expr("max(record_offset) + 1 AS until_offset"),
+            F.expr("count(*) AS total"),
+        )
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every group is behind in every partition, in records and in time."""
     log = read_table(spark, data_dir, "recharge_log").select(*POSITION, "arrived_at")

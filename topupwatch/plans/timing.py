@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
@@ -74,15 +74,39 @@ def slow_order_limits(spark: SparkSession, data_dir: str, deviations: int = 3) -
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their outcome each day's notifications reached the topic."""
-    lateness = micros_between("notified_at", "arrived_at")
-    band = F.when(lateness < 0, "early")
-    for name, limit in LATENESS_BANDS.items():
-        band = band.when(lateness <= micros(limit), name)
-    bands = sum_facts(read_facts(spark, data_dir), "day", band.otherwise("later").alias("band"))
+    band = _band(micros_between("notified_at", "arrived_at"))
+    bands = sum_facts(read_facts(spark, data_dir), "day", band)
     share = F.col("total") / F.sum("total").over(Window.partitionBy("day"))
     return decimals_as_doubles(bands.select("day", "band", "total", "money", share.alias("share")))
 
 
+def resent_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What resent lines add to each day's KPIs, by how long after the first their last copy came.
+
+    The bands show how long a deduplication has to remember a line.
+    """
+    lines = (
+        read_facts(spark, data_dir)
+        .groupBy("day", F.unhex(F.sha2("payload", 256)))
+        .agg(
+            F.expr("count(*) - 1 AS copies"),
+            F.expr("sum(money) - min(money) AS extra_money"),
+            F.expr("min(topic_name) != max(topic_name) AS across_topics"),
+            _band(micros_between(F.min("arrived_at"), F.max("arrived_at"))),
+        )
+    )
+    return decimals_as_doubles(
+        lines.where("copies > 0")
+        .groupBy("day", "band")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("count_if(across_topics) AS across_topics"),
+            F.expr("sum(copies) AS extra_total"),
+            F.expr("sum(extra_money) AS extra_money"),
+        )
+    )
+
+
 def expiry_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose counters expired and were restarted by a late order, and what the dashboard lost.
 
@@ -160,3 +184,10 @@ def orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _successes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_facts(spark, data_dir).where("success = 1")
+
+
+def _band(delay_micros: Column) -> Column:
+    band = F.when(delay_micros < 0, "early")
+    for name, limit in LATENESS_BANDS.items():
+        band = band.when(delay_micros <= micros(limit), name)
+    return band.otherwise("later").alias("band")

@@ -32,9 +32,11 @@ class DailySuccessCounter(StreamJob):
         folder: str,
         subscription: Subscription = Subscription(),
         counter_store: KeyValueStore | None = None,
+        key_prefix: str = PLAIN_PREFIX,
     ) -> None:
         super().__init__(spark, folder, subscription)
         self.counter_store = counter_store
+        self.key_prefix = key_prefix
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.counters = MergeTable(
             spark, f"{folder}/counters", "counter_key string, amount long", {"amount": F.sum}
@@ -43,7 +45,7 @@ class DailySuccessCounter(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = is_loosely_countable()
         return rate_records(stream).select(
-            F.when(counts, F.concat(F.lit(PLAIN_PREFIX), "day")).alias("counter_key"),
+            F.when(counts, F.concat(F.lit(self.key_prefix), "day")).alias("counter_key"),
             F.when(~counts, F.col("bad")).alias("bad"),
             "success",
         )
@@ -103,7 +105,11 @@ def daily_success_stream(
     output_dir: str | None = None,
     subscription: Subscription = CATCH_UP,
 ) -> DataFrame:
-    """Stream the stored log from its start into one success counter per day."""
+    """Stream the stored log from its start into one success counter per day.
+
+    The service takes 100 records per second and partition. Stored history is worked off without
+    that cap, unless ``subscription`` sets one.
+    """
     folder = output_dir or new_work_folder(spark, "daily-success")
     job = DailySuccessCounter(spark, folder, subscription)
     return job.run(stored_log(spark, data_dir)).counters.read()

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
-from topupwatch.operators.counters import live_counters
+from topupwatch.operators.counters import live_counters, opening_ledger
 from topupwatch.operators.kpis import FAMILIES
 from topupwatch.operators.offsets import GROUP_PARTITION
 from topupwatch.session import new_work_folder
 from topupwatch.settings import MONITOR, MONITOR_CATCH_UP, Subscription
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.replay import stored_log
+from topupwatch.sources.streams import Source
 from topupwatch.sources.tables import read_provinces, read_table
 from topupwatch.storage.key_value import KeyValueStore
 from topupwatch.storage.tables import Change
@@ -24,6 +27,9 @@ class LiveMonitor(RechargeMonitor):
 
     The monitor's own tables remain the record. Each batch also publishes the keys that it changed
     to ``counter_store`` and then saves its progress in ``offset_database``, where these are given.
+
+    Publishing sets values. To take over from another program in the middle of a day, give its
+    counters as ``opening_counters``; they are added to the ledger once.
     """
 
     def __init__(
@@ -35,10 +41,17 @@ class LiveMonitor(RechargeMonitor):
         deployment: str = "main",
         counter_store: KeyValueStore | None = None,
         offset_database: JdbcTable | None = None,
+        opening_counters: DataFrame | None = None,
     ) -> None:
         super().__init__(spark, folder, provinces, subscription, deployment)
         self.counter_store = counter_store
         self.offset_database = offset_database
+        self.opening_counters = opening_counters
+
+    def start(self, source: Source, available_now: bool = False) -> Self:
+        if self.opening_counters is not None:
+            self.ledger.append(opening_ledger(self.opening_counters, self.now()), Change("import"))
+        return super().start(source, available_now)
 
     def start_offsets(self) -> DataFrame | None:
         if self.offset_database:

@@ -155,7 +155,9 @@ def recharge_monitor_stream(
 ) -> DataFrame:
     """Run the monitor over the stored log from the group's saved offsets; return live counters.
 
-    Another run with the same ``output_dir`` is a restart, and reads only files added since.
+    The service takes 100 records per second and partition. Stored history is worked off without
+    that cap, unless ``subscription`` sets one. Another run with the same ``output_dir`` is a
+    restart, and reads only files added since.
     """
     folder = output_dir or new_work_folder(spark, "monitor")
     monitor = RechargeMonitor(spark, folder, read_provinces(spark, data_dir), subscription)

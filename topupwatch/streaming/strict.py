@@ -8,11 +8,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.functions.times import floor_to, micros
+from topupwatch.functions.times import floor_to
 from topupwatch.operators.records import PARTITION, POSITION, bad_records
-from topupwatch.session import new_work_folder
+from topupwatch.session import cached, new_work_folder
 from topupwatch.settings import CATCH_UP
-from topupwatch.sources.replay import Period
 from topupwatch.sources.tables import read_log, read_provinces, read_table
 from topupwatch.storage.schemas import QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Change, Table
@@ -37,15 +36,14 @@ class StrictMonitor(RechargeMonitor):
         return Table(self.spark, f"{self.folder}/rejected", QUARANTINE_SCHEMA)
 
     def store(self, batch: DataFrame, change: Change) -> None:
-        bad = bad_records(batch).withColumn("start", F.unix_micros(self._interval()))
-        first = bad.select("start", *POSITION, "reason").orderBy("start", *POSITION).first()
+        with cached(bad_records(batch).withColumn("start", F.unix_micros(self._interval()))) as bad:
+            first = bad.select("start", *POSITION, "reason").orderBy("start", *POSITION).first()
+            if first is not None:
+                self.rejected.append(bad.where(F.col("start") == first.start), change)
         if first is None:
             super().store(batch, change)
             return
         start, *position, reason = first
-        end = start + micros(self.subscription.batch_length)
-        halting = batch.where(Period(start, end).holds("arrived_at"))
-        self.rejected.append(bad_records(halting), change)
         super().store(batch.where(f"arrived_at < timestamp_micros({start}L)"), change)
         raise MalformedBatch(f"{reason} at {tuple(position)}; see {self.rejected.path} for all")
 
