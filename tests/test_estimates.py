@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -95,20 +96,33 @@ def log_loss(outcomes):
     return -fmean(math.log(risk if failed else 1 - risk) for failed, risk in outcomes)
 
 
-def test_failure_risk_is_as_good_as_smoothed_past_rates(spark, sample_dir):
+def assert_risk_as_good_as_smoothed_past_rates(spark, data_dir):
     yardstick = ask(
-        sample_dir,
+        data_dir,
         """SELECT 1 - success,
                   (count(*) FILTER (day < '20240303' AND success = 0) OVER pair + 1)
                   / (count(*) FILTER (day < '20240303') OVER pair + 10)
            FROM facts WINDOW pair AS (PARTITION BY province_code, channel_code)
            QUALIFY day >= '20240303'""",
     )
-    scored = rows_of(failure_risk_model(spark, sample_dir).select("failed", "risk"))
+    scored = rows_of(failure_risk_model(spark, data_dir).select("failed", "risk"))
     assert len(scored) == len(yardstick) >= 1000
     assert log_loss(scored) <= 1.01 * log_loss(yardstick)
 
 
+def test_failure_risk_is_as_good_as_smoothed_past_rates(spark, sample_dir):
+    assert_risk_as_good_as_smoothed_past_rates(spark, sample_dir)
+
+
+def test_failure_risk_finds_channels_that_fail_only_in_some_provinces(spark, data_with):
+    chance, log = random.Random(12), []
+    for day, code, channel, _ in product(range(10), range(10), range(4), range(13)):
+        fails = chance.random() < (0.9 if (code + channel) % 4 == 0 else 0.01)
+        fields = {"provinceCode": code, "channelCode": channel}
+        log.append(line(at(days=day), bussinessRst="1" if fails else "0000", **fields))
+    assert_risk_as_good_as_smoothed_past_rates(spark, data_with(recharge_log=records(*log)))
+
+
 def test_failure_risk_ignores_scored_outcomes_and_covers_unseen_values(spark, data_with):
     learned = [line(bussinessRst="1", provinceCode="risky")] * 30 + [line(provinceCode="safe")] * 30
     scored = [
@@ -142,6 +156,14 @@ def test_the_forecast_is_as_good_as_the_hourly_mean(spark, sample_dir):
     assert error <= 1.1 * yardstick
 
 
+def test_the_forecast_keeps_a_daily_peak_but_not_a_burst(spark, data_with):
+    log = [line(at(days=day, hours=9)) for day in range(8)] * 50 + [line(at(hours=20))] * 400
+    data_dir = data_with(recharge_log=records(*log), province_codes=[("100", "North")])
+    forecast = dict(rows_of(hourly_volume_forecast(spark, data_dir).select("hour", "forecast")))
+    assert forecast.pop("09") == 50 and forecast.pop("20") < 1
+    assert set(forecast.values()) == {0}
+
+
 def test_every_profile_lies_nearest_to_its_own_centre(spark, data_dir):
     days = ask(
         data_dir,

@@ -1,43 +1,39 @@
 """Each order's expected chance of failure, as a yardstick for observed service quality.
 
 The model adds up effects on the log-odds of failure: a base rate, then one effect each for the
-channel, the province, the hour, and the pair of province and channel. Each explains what the
-earlier ones left, and is pulled towards zero where it rests on few orders. Values that were never
-seen have no effect. Training reads the facts once and from then on works on counts.
+channel, the province, the pair of both, and the hour. Each explains what the earlier ones left, and
+is pulled towards zero where it rests on few orders. For pairs, the data decide how hard. Values
+that were never seen have no effect. Training reads the facts once and then works on counts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topupwatch.operators.joins import fits_broadcast
+from topupwatch.operators.joins import lookup
 from topupwatch.operators.records import POSITION
 from topupwatch.session import materialize, new_work_folder
 from topupwatch.sources.tables import read_facts
 from topupwatch.storage.tables import Table
 
-
-class Term(NamedTuple):
-    """An effect per value of ``features``; ``penalty`` is 1 / the variance expected of effects."""
-
-    features: tuple[str, ...]
-    penalty: float
-
-
 FEATURES = ["province_code", "channel_code", "hour"]
 TERMS = {
-    "channel": Term(("channel_code",), 4),
-    "province": Term(("province_code",), 4),
-    "province_channel": Term(("province_code", "channel_code"), 20),
+    "channel": ["channel_code"],
+    "province": ["province_code"],
+    "pair": ["province_code", "channel_code"],
+    "hour": ["hour"],
 }
-HOUR_TERM = Term(("hour",), 50)
+# A term's penalty is 1 / the variance expected of its effects.
+MAIN_PENALTY = 4
+HOUR_PENALTY = 50
+LEAST_PAIR_PENALTY = 1
+MOST_PAIR_PENALTY = 50
 MODEL_SCHEMA = "term string, value string, effect double"
 FIRST_SCORED_DAY = "20240303"
 
+_RISK = "1 / (1 + exp(-log_odds))"
+
 
 def fit_risk_model(facts: DataFrame) -> DataFrame:
     """The model as rows of ``term``, the ``value`` of its features as JSON, and ``effect``."""
@@ -50,33 +46,36 @@ def fit_risk_model(facts: DataFrame) -> DataFrame:
     ).first()[0]
 
     cells = cells.withColumn("log_odds", F.lit(base))
-    for name, term in TERMS.items():
-        effect = _effect(term, f"OVER (PARTITION BY {', '.join(term.features)})")
-        cells = cells.withColumn(name, effect).withColumn("log_odds", F.expr(f"log_odds + {name}"))
+    cells = _with_term(_with_term(cells, "channel", MAIN_PENALTY), "province", MAIN_PENALTY)
+    cells = materialize(cells, "risk-cells")
+    cells = _with_term(cells, "pair", _pair_penalty(cells))
     learned = (
-        F.struct(F.lit(name).alias("term"), _value(term), F.col(name).alias("effect"))
-        for name, term in TERMS.items()
+        F.struct(F.lit(term).alias("term"), _value(term), F.col(term).alias("effect"))
+        for term in ("channel", "province", "pair")
     )
     effects = cells.select(F.inline(F.array(*learned)))
     effects = effects.groupBy("term", "value").agg(F.max("effect"))
     base_row = facts.sparkSession.range(1).select(F.lit("base"), F.lit(""), F.lit(base))
-    parts = (base_row, effects, _hour_effects(cells))
-    return reduce(DataFrame.union, parts).toDF("term", "value", "effect")
+    return base_row.union(effects).union(_hour_effects(cells)).toDF("term", "value", "effect")
 
 
 def with_risk(orders: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``risk`` to rows that have the ``FEATURES``, using a stored ``model``."""
-    is_small = fits_broadcast(model)
-    orders = orders.withColumn("log_odds", model.where("term = 'base'").select("effect").scalar())
-    for name, term in {**TERMS, "hour": HOUR_TERM}.items():
-        effects = model.where(F.col("term") == name).select("value", "effect")
-        orders = (
-            orders.select("*", _value(term))
-            .join(F.broadcast(effects) if is_small else effects, "value", "left")
-            .withColumn("log_odds", F.expr("log_odds + coalesce(effect, 0)"))
-            .drop("value", "effect")
-        )
-    return orders.withColumn("risk", F.expr("1 / (1 + exp(-log_odds))")).drop("log_odds")
+    """Add ``risk`` to stored rows that have the ``FEATURES``, using a stored ``model``.
+
+    Only the distinct combinations of features meet the model, so no join is on a crowded value.
+    """
+    combination = F.to_json(F.array(*FEATURES)).alias("combination")
+    applying = [F.struct(F.lit("base").alias("term"), F.lit("").alias("value"))]
+    applying += [F.struct(F.lit(term).alias("term"), _value(term)) for term in TERMS]
+    terms = orders.select(*FEATURES).distinct().select(combination, F.inline(F.array(*applying)))
+    risks = (
+        lookup(terms, model, ["term", "value"], "inner")
+        .groupBy("combination")
+        .agg(F.sum("effect").alias("log_odds"))
+        .selectExpr("combination", f"{_RISK} AS risk")
+    )
+    scored = lookup(orders.select("*", combination), materialize(risks, "risks"), ["combination"])
+    return scored.drop("combination")
 
 
 def failure_risk_model(
@@ -95,26 +94,43 @@ def failure_risk_model(
     return scored.selectExpr(*POSITION, "int(1 - success) AS failed", "risk")
 
 
-def _value(term: Term) -> Column:
-    return F.to_json(F.array(*term.features)).alias("value")
+def _value(term: str) -> Column:
+    return F.to_json(F.array(*TERMS[term])).alias("value")
 
 
-def _effect(term: Term, over: str = "") -> Column:
+def _effect(penalty: float, over: str = "") -> Column:
     """The step in log-odds from a group's expected rate to its observed one, shrunk by a prior."""
     orders, failures = f"sum(orders) {over}", f"sum(failures) {over}"
-    expected = f"(sum(orders / (1 + exp(-log_odds))) {over} / {orders})"
+    expected = f"(sum(orders * {_RISK}) {over} / {orders})"
     return F.expr(
-        f"""ln(({failures} * (1 - {expected}) + {term.penalty})
-               / (({orders} - {failures}) * {expected} + {term.penalty}))"""
+        f"""ln(({failures} * (1 - {expected}) + {penalty})
+               / (({orders} - {failures}) * {expected} + {penalty}))"""
+    )
+
+
+def _with_term(cells: DataFrame, term: str, penalty: float) -> DataFrame:
+    """Add the term's effect, both as a column of its own and to the ``log_odds``."""
+    effect = _effect(penalty, f"OVER (PARTITION BY {', '.join(TERMS[term])})")
+    return cells.withColumn(term, effect).withColumn("log_odds", F.col("log_odds") + F.col(term))
+
+
+def _pair_penalty(cells: DataFrame) -> float:
+    """The penalty that fits how much further pairs are off their expected failures than chance."""
+    pairs = cells.groupBy(*TERMS["pair"]).agg(
+        F.expr(f"sum(failures - orders * {_RISK}) AS excess"),
+        F.expr(f"sum(orders * {_RISK} * (1 - {_RISK})) AS by_chance"),
     )
+    estimate = "try_divide(sum(pow(excess, 2) - by_chance), sum(pow(by_chance, 2)))"
+    variance = pairs.selectExpr(estimate).first()[0] or 0
+    return max(LEAST_PAIR_PENALTY, 1 / max(variance, 1 / MOST_PAIR_PENALTY))
 
 
 def _hour_effects(cells: DataFrame) -> DataFrame:
     """Each hour against its day's typical one, as a median over days that no outage can move."""
     return (
         cells.groupBy("day", "hour")
-        .agg(_effect(HOUR_TERM).alias("effect"))
+        .agg(_effect(HOUR_PENALTY).alias("effect"))
         .withColumn("effect", F.col("effect") - F.median("effect").over(Window.partitionBy("day")))
-        .groupBy(F.lit("hour"), _value(HOUR_TERM))
+        .groupBy(F.lit("hour"), _value("hour"))
         .agg(F.median("effect"))
     )

@@ -15,37 +15,24 @@ FIRST_FORECAST_DAY = date(2024, 3, 3)
 
 
 def days_from(first: date, count: int) -> list[str]:
+    """``count`` consecutive days as yyyyMMdd."""
     return [f"{first + timedelta(days=index):%Y%m%d}" for index in range(count)]
 
 
 def usual_volume(hourly: DataFrame, codes: DataFrame, history: list[str]) -> DataFrame:
     """The ``forecast`` per code and hour of day, from the ``total`` of hours on ``history`` days.
 
-    It is the mean of that hour over the days. A one-off burst is first cut down to twice the hour's
-    median plus three deviations of chance. Where orders are few, the mean leans on the two
-    neighbouring hours as well.
+    It is the mean of that hour over the days, moved halfway towards the two neighbouring hours.
+    The move is limited to the mean's standard error, so chance is smoothed but a daily peak stays.
     """
-    counts = (
-        hourly.where(F.col("day").isin(history))
-        .groupBy("province_code", "hour")
-        .agg(F.collect_list("total").alias("seen"))
-    )
-    days = len(history)
-    means = (
-        codes.withColumn("hour_no", F.expr("explode(sequence(0, 23))"))
-        .withColumn("hour", two_digits(F.col("hour_no")))
-        .join(counts, ["province_code", "hour"], "left")
-        .withColumn("seen", F.expr("sort_array(coalesce(seen, array()), false)"))
-        .withColumn("median", F.expr(f"coalesce(get(seen, {(days - 1) // 2}), 0)"))
-        .withColumn("ceiling", F.expr("2 * median + 3 * sqrt(median + 1)"))
-        .withColumn("orders", F.expr("aggregate(seen, 0D, (sum, n) -> sum + least(n, ceiling))"))
-        .withColumn("mean", F.col("orders") / days)
-    )
     in_order = Window.partitionBy("province_code").orderBy("hour_no")
     whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbours = "(curve[pmod(hour_no - 1, 24)] + curve[pmod(hour_no + 1, 24)]) / 2"
-    return means.withColumn("curve", F.collect_list("mean").over(whole_day)).selectExpr(
-        "province_code", "hour", f"mean + ({neighbours} - mean) / (2 + mean / 2) AS forecast"
+    move = f"greatest(-error, least(error, ({neighbours} - mean) / 2))"
+    return (
+        _hourly_means(hourly, codes, history)
+        .withColumn("curve", F.collect_list("mean").over(whole_day))
+        .selectExpr("province_code", "hour", f"mean + {move} AS forecast")
     )
 
 
@@ -73,3 +60,30 @@ def hourly_volume_forecast(
         .join(hourly, ["province_code", "day", "hour"], "left")
         .selectExpr("province_code", "day", "hour", "coalesce(total, 0) AS total", "forecast")
     )
+
+
+def _hourly_means(hourly: DataFrame, codes: DataFrame, history: list[str]) -> DataFrame:
+    """The ``mean`` and its standard ``error`` for all 24 hours of every code.
+
+    A one-off burst is first cut down to twice the hour's median plus three deviations of chance.
+    """
+    counts = (
+        hourly.where(F.col("day").isin(history))
+        .groupBy("province_code", "hour")
+        .agg(F.collect_list("total").alias("seen"))
+    )
+    days = len(history)
+    return (
+        codes.withColumn("hour_no", F.expr("explode(sequence(0, 23))"))
+        .withColumn("hour", two_digits(F.col("hour_no")))
+        .join(counts, ["province_code", "hour"], "left")
+        .selectExpr(
+            "*",
+            f"coalesce(get(sort_array(seen, false), {(days - 1) // 2}), 0) AS median",
+            "2 * median + 3 * sqrt(median + 1) AS ceiling",
+        )
+        .withColumn("seen", F.expr("transform(coalesce(seen, array()), n -> least(n, ceiling))"))
+        .withColumn("mean", F.expr("aggregate(seen, 0D, (sum, n) -> sum + n)") / days)
+        .withColumn("square", F.expr("aggregate(seen, 0D, (sum, n) -> sum + n * n)") / days)
+        .withColumn("error", F.sqrt(F.expr("greatest(square - mean * mean, 0)") / days))
+    )
