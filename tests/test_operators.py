@@ -12,7 +12,7 @@ from tests.support.compare import rows_of
 from tests.support.tables import as_arrow, at
 from topupwatch.operators import components, durations, joins
 from topupwatch.operators.batches import batch_ranges, with_batch_numbers, with_waiting
-from topupwatch.operators.ordering import integer_block, with_previous, with_running
+from topupwatch.operators.ordering import integer_block, with_places, with_previous, with_running
 from topupwatch.operators.ranges import cut_ranges, join_covering
 from topupwatch.session import materialize
 
@@ -26,6 +26,7 @@ def nothing_fits_a_broadcast(monkeypatch):
     for module in (joins, components):
         monkeypatch.setattr(module, "fits_broadcast", lambda table: False)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 2)
 
 
 @pytest.fixture(scope="module")
@@ -52,11 +53,9 @@ def test_running_aggregates_carry_across_blocks(spark, series):
     assert rows_of(result.select("place", "total", "least")) == sorted(expected)
 
 
-@pytest.mark.parametrize("order", [["place"], ["place", "tie_break"]])
-def test_previous_row_is_found_across_blocks(spark, series, order):
+def test_previous_row_is_found_across_blocks(spark, series):
     rows = stored(spark, series, "key string, place long, value long")
-    rows = rows.withColumn("tie_break", -F.col("place"))
-    result = with_previous(rows, ["key"], integer_block("place"), order, "value")
+    result = with_previous(rows, ["key"], "place", "value")
     expected = [
         (row[1], *before[1:])
         for group in in_groups(series)
@@ -65,6 +64,16 @@ def test_previous_row_is_found_across_blocks(spark, series, order):
     assert rows_of(result.select("place", "previous.place", "previous.value")) == sorted(expected)
 
 
+def test_a_burst_of_one_key_at_one_time_is_spread_over_blocks_in_its_order(spark):
+    size = 100_000
+    burst = spark.range(size).selectExpr("'hot' AS key", "0 AS time", f"id * 7919 % {size} AS id")
+    placed = with_places(burst, "key", "time", "id")
+    blocks = rows_of(placed.groupBy(integer_block("place")).count())
+    assert max(rows for _, rows in blocks) < size / 5
+    steps = with_previous(placed, ["key"], "place", "id").groupBy(F.expr("id - previous.id"))
+    assert rows_of(steps.count()) == [(1, size - 1), (None, 1)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_without_a_broadcast_equals_a_plain_join(spark, nothing_fits_a_broadcast, how):
     keys = ["hot"] * 50 + [None] * 30 + ["unknown"] * 20 + ["a", "b", "b", "c"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import override
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +76,11 @@ class OrderLoader(StreamJob):
         self.increments = increments
         self.orders = OrderTable(spark, f"{folder}/orders")
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extract_facts(stream).select("request_id", "success", *OUTCOME)
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
             for index, period in enumerate(equal_periods(batch, "arrived_at", self.increments)):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,18 +73,16 @@ def clip_outliers(histogram: DataFrame, key: str, deviations: int = 3) -> DataFr
     always an interval. A pass reduces each unfinished group to its moments and its two tails, from
     which many clipping steps can be taken; another pass is needed only if a limit passes a tail.
     """
-    finished = None
+    passes = []
     remaining = histogram.withColumn("size", F.lit(None).cast("long"))
     while True:
-        state = materialize(_clipping_pass(remaining, key, deviations), "limits")
-        done = state.where("done")
-        finished = finished.unionByName(done) if finished else done
-        limits = state.where("NOT done").select(key, "size", "low", "high")
+        passes.append(materialize(_clipping_pass(remaining, key, deviations), "limits"))
+        limits = passes[-1].where("NOT done").select(key, "size", "low", "high")
         if limits.isEmpty():
-            return finished.selectExpr(
-                key, "kept", "size - kept AS dropped", "mean_ms", "deviation_ms"
-            )
+            break
         remaining = lookup(histogram, limits, [key], "inner").where("cost_ms BETWEEN low AND high")
+    finished = reduce(DataFrame.union, passes).where("done")
+    return finished.selectExpr(key, "kept", "size - kept AS dropped", "mean_ms", "deviation_ms")
 
 
 def _clipping_pass(histogram: DataFrame, key: str, deviations: int) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 TINY_BYTES = 256 << 10
 # Once this many most frequent keys are set aside, no other key holds over 1/1000 of the rows.
 HOT_KEYS = 1000
+# A key with fewer rows than this burdens no task, whatever its share.
+LEAST_HOT_ROWS = 2000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -42,14 +44,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join with a large ``table`` that has at most one row per key.
 
-    Only the entries for the most frequent keys of ``rows`` are broadcast. Rows with those keys stay
-    where they are, and the rest shuffle evenly.
+    Only the entries for the most frequent keys of ``rows``, ``HOT_KEYS`` at most, are broadcast.
+    Rows with those keys stay where they are, and the rest shuffle evenly.
     """
     keys = list(keys)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hottest = counts.orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(hottest.select(*(F.col(key).alias(f"_hot_{key}") for key in keys)))
-    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    hot_entries = F.broadcast(table.join(hot, is_hot, "left_semi"))
-    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, how)
-    return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(table, keys, how))
+    digest = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    crowded = rows.groupBy(digest).count().where(F.col("count") >= LEAST_HOT_ROWS)
+    hottest = [row[0] for row in crowded.orderBy(F.desc("count")).take(HOT_KEYS)]
+    if not hottest:
+        return rows.join(table, keys, how)
+    is_hot = digest.isin(hottest)
+    hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return hot_rows.unionByName(rows.where(~is_hot).join(table, keys, how))

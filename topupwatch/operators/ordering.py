@@ -5,8 +5,9 @@ stretches of its order that are sorted in parallel. Only one summary row per blo
 window over the whole group; it then joins its block as a first row that carries in the result of
 everything before.
 
-``block`` must never decrease along ``order``. The input is read twice, so it should be stored,
-cached or cheap.
+``block`` must never decrease along ``order``, and no block may be crowded. ``integer_block`` does
+that for integers that don't repeat, and ``with_places`` turns any order into such integers. The
+input is read twice, so it should be stored, cached or cheap.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topupwatch.functions.times import micros, micros_between
+from topupwatch.session import materialize
 
 Aggregate = Callable[[str], Column]
 
@@ -30,6 +32,16 @@ def integer_block(number: Column | str) -> Column:
     return F.shiftright(number, _BLOCK_BITS)
 
 
+def with_places(rows: DataFrame, *order: str) -> DataFrame:
+    """Store ``rows`` with a ``place``: an integer that rises along ``order`` and never repeats.
+
+    The sort is by ranges of equal size, so it spreads even a burst of one key at one time. Spark
+    finds the ranges from a random sample, so places are written down rather than computed again.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.withColumn("place", F.monotonically_increasing_id()), "places")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -57,15 +69,11 @@ def with_running(
     return _evaluate_blocks(blocked, carried, running)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], *columns: str
-) -> DataFrame:
-    """Add ``previous``: a struct of the ``order`` and ``columns`` of the group's row before."""
-    blocked = rows.withColumn("_block", block)
-    current = F.struct(*order, *columns)
-    # With a single order column each value is picked on its own, which keeps hash aggregation.
-    picked = (F.max_by(name, order[0]).alias(name) for name in (*order, *columns))
-    last = F.struct(*picked) if len(order) == 1 else F.max(current)
+def with_previous(rows: DataFrame, keys: Sequence[str], place: str, *columns: str) -> DataFrame:
+    """Add ``previous``: a struct of integer ``place`` and ``columns`` of the group's row before."""
+    blocked = rows.withColumn("_block", integer_block(place))
+    # Each value is picked on its own, since the greatest of whole structs would need a sort.
+    last = F.struct(*(F.max_by(name, place).alias(name) for name in (place, *columns)))
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(last.alias("_last"))
@@ -73,7 +81,7 @@ def with_previous(
         .where("_before IS NOT NULL")
         .select(*keys, "_block", "_before.*")
     )
-    previous = F.lag(current).over(_within_block(keys, order))
+    previous = F.lag(F.struct(place, *columns)).over(_within_block(keys, [place]))
     return _evaluate_blocks(blocked, carried, {"previous": previous})
 
 

@@ -27,8 +27,8 @@ def cut_ranges(
     """Cut ``[from_offset, until_offset)`` ranges into pieces that each lie within one block.
 
     ``merge`` says how the values of equal pieces combine; any other column tells pieces apart.
-    Long ranges are cut from coarse to fine, dropping blocks without a record in ``positions``, so
-    a range across a huge hole in the offsets costs no more than the records it covers.
+    Long ranges are cut from coarse to fine, and trimmed each time to the records in ``positions``,
+    so a range across a huge hole in the offsets costs no more than the records it covers.
     """
     labels = [c for c in ranges.columns if c not in (*merge, "from_offset", "until_offset")]
     pieces = ranges.where("from_offset < until_offset").selectExpr(
@@ -53,15 +53,28 @@ def cut_ranges(
             .agg(*(aggregate(name).alias(name) for name, aggregate in merge.items()))
         )
         if level:
-            block = F.shiftright("record_offset", bits).alias("block")
-            pieces = pieces.join(positions.select(*PARTITION, block).distinct(), BLOCK, "left_semi")
+            pieces = _trim_to_records(pieces, positions, bits)
     return pieces
 
 
 def join_covering(records: DataFrame, pieces: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each record with the pieces that cover it. The result is partitioned by ``BLOCK``."""
     records = records.withColumn("block", F.shiftright("record_offset", _FINEST_BITS))
-    pieces = pieces.withColumnsRenamed({name: f"_{name}" for name in BLOCK})
+    pieces = pieces.withColumnsRenamed({name: f"_{name}" for name in BLOCK}).hint("merge")
     covers = [F.col(name) == F.col(f"_{name}") for name in BLOCK]
     covers.append(F.expr("record_offset BETWEEN low AND high"))
     return records.join(pieces, covers, how).drop(*(f"_{name}" for name in BLOCK), "low", "high")
+
+
+def _trim_to_records(pieces: DataFrame, positions: DataFrame, bits: int) -> DataFrame:
+    """Shorten pieces to the first and last record of their block, and drop those left empty."""
+    block = F.shiftright("record_offset", bits).alias("block")
+    extents = positions.groupBy(*PARTITION, block).agg(
+        F.min("record_offset").alias("first"), F.max("record_offset").alias("last")
+    )
+    return (
+        pieces.join(extents, BLOCK)
+        .withColumns({"low": F.greatest("low", "first"), "high": F.least("high", "last")})
+        .where("low <= high")
+        .drop("first", "last")
+    )

@@ -1,5 +1,5 @@
 -- Views of the log: its parsed fields, each record's status, the facts, and each order's trail.
-WITH documents AS (
+WITH json_objects AS (
     -- DuckDB also accepts trailing commas, NaN and Infinity, which standard JSON does not.
     SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^[ \t\r\n]*\{')
                     AND NOT regexp_matches(regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g'),
@@ -11,7 +11,7 @@ members AS (
     -- Reversed, so that the first match of a repeated name is the last one written.
     SELECT *, list_reverse(json_keys(document)) AS names,
            list_reverse(json_extract_string(document, '$.*')) AS texts
-    FROM documents
+    FROM json_objects
 ),
 parsed AS (
     SELECT *, document IS NOT NULL AS is_object,

@@ -10,7 +10,7 @@ from topupwatch.functions.times import HOUR, floor_to, micros, micros_between, s
 from topupwatch.operators import offsets
 from topupwatch.operators.batches import batch_ranges, with_waiting
 from topupwatch.operators.offsets import GROUP_PARTITION
-from topupwatch.operators.ordering import with_previous
+from topupwatch.operators.ordering import with_places, with_previous
 from topupwatch.operators.ranges import BLOCK, cut_ranges, join_covering
 from topupwatch.operators.records import PARTITION, POSITION
 from topupwatch.session import materialize
@@ -88,9 +88,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_commit_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that don't begin where the one before ended, and so replayed or skipped offsets."""
     commits = read_table(spark, data_dir, "offset_commits").distinct()
-    order, block = ["committed_at", "commit_id"], floor_to("committed_at", HOUR)
+    in_order = with_places(commits, *GROUP_PARTITION, "committed_at", "commit_id")
     return (
-        with_previous(commits, GROUP_PARTITION, block, order, "until_offset")
+        with_previous(in_order, GROUP_PARTITION, "place", "until_offset")
         .where("from_offset != previous.until_offset")
         .selectExpr(
             "commit_id",

@@ -9,7 +9,7 @@ from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.functions.payload import field_names_sql, field_types_sql
 from topupwatch.functions.times import DAY, floor_to, utc_day
 from topupwatch.operators import records
-from topupwatch.operators.ordering import integer_block, with_previous
+from topupwatch.operators.ordering import with_previous
 from topupwatch.operators.records import NOTIFICATION_SERVICE, PARTITION, PAYLOAD_FIELDS, POSITION
 from topupwatch.settings import Subscription
 from topupwatch.sources.tables import read_facts, read_log, read_table
@@ -108,9 +108,8 @@ def batch_notification_counts(
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in each partition's offsets, where records may have been lost upstream."""
     log = read_table(spark, data_dir, "recharge_log").select(*POSITION, "arrived_at")
-    block = integer_block("record_offset")
     return (
-        with_previous(log, PARTITION, block, ["record_offset"], "arrived_at")
+        with_previous(log, PARTITION, "record_offset", "arrived_at")
         .where("record_offset - 1 > previous.record_offset")
         .selectExpr(
             *PARTITION,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Lets Spark merge the partitions of a small cached result, and so the tasks and files made from it.
-SMALL_CACHES = ("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+_SMALL_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def build_session(
@@ -21,8 +21,7 @@ def build_session(
 ) -> SparkSession:
     """A session that shows times in UTC. Without ``master``, spark-submit chooses the cluster."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(*SMALL_CACHES)
-    builder = builder.config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -54,7 +53,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SMALL_CACHES)
+    settings.set(_SMALL_CACHES, "true")
     rows.persist()
+    settings.set(_SMALL_CACHES, before)
     try:
         yield rows
     finally:

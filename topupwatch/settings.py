@@ -40,6 +40,7 @@ class Subscription:
 
     @property
     def batch_length(self) -> timedelta:
+        """The batch interval as a duration."""
         return timedelta(seconds=self.batch_interval)
 
     @property

@@ -20,6 +20,8 @@ _ANY_FILE_AGE = "36500d"
 
 
 class Source(Protocol):
+    """Where a streaming job gets its records."""
+
     def stream(
         self, spark: SparkSession, subscription: Subscription, start_offsets: DataFrame | None
     ) -> DataFrame:

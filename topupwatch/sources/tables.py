@@ -33,6 +33,7 @@ _BROADCAST_FILE_BYTES = MEGABYTE
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -17,9 +17,11 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether this is a single file."""
         return self._files.isFile(self._path)
 
     def size(self) -> int:
@@ -38,6 +40,7 @@ class Location:
             raise OSError(f"could not move {self.path} into {folder.path}")
 
     def read_text(self) -> str:
+        """The whole of this small file, read as UTF-8."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import override
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topupwatch.models import minute_anomalies as model
@@ -44,10 +46,12 @@ class MinuteAnomalies(StreamJob):
             "observed double, expected double, score double",
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         log = only_payloads_of(stream, NOTIFICATION_SERVICE)
         return model.minute_contributions(rate_records(log))
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         self.minutes.upsert(batch, change)
         minutes = self.minutes.read()

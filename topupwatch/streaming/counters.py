@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import override
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ class DailySuccessCounter(StreamJob):
             spark, f"{folder}/counters", "counter_key string, amount long", {"amount": F.sum}
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = is_loosely_countable()
         return rate_records(stream).select(
@@ -50,6 +53,7 @@ class DailySuccessCounter(StreamJob):
             "success",
         )
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         sums = batch.groupBy("counter_key", "bad").agg(F.sum("success").alias("amount"))
         with cached(sums):
@@ -85,10 +89,12 @@ class CounterAccumulator(StreamJob):
             {"amount": F.sum, "writes": F.sum, "last_written_at": F.max},
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         minute = slot_number("written_at", MINUTE).alias("minute")
         return stream.select(minute, "write_id", "written_at", *COUNTER, "amount")
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch.distinct()) as writes:
             applied = self.applied.read(lambda rows: rows.where(near_slots(writes, "minute")))

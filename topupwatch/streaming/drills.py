@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class CrashingMonitor(RechargeMonitor):
 
     crash_in = 1
 
+    @override
     def save_progress(self, partitions: DataFrame, change: Change) -> None:
         if change.number == self.crash_in:
             raise DrillCrash(f"batch {change.number} is stored, but its progress is not")

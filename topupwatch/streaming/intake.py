@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import override
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,10 +30,12 @@ class QuarantineSplitter(StreamJob):
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.facts = Table(spark, f"{folder}/facts", FACT_SCHEMA)
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         kept = rate_records(stream).where("status != 'SKIP'")
         return kept.select(*self.facts.schema.names, "bad")
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
             self.quarantine.append(bad_records(batch), change)
@@ -56,6 +60,7 @@ class LogArchive(Stream):
         schema = f"{SCHEMAS['recharge_log']}, arrival_day string, topic string"
         self.source = FileSource(f"{folder}/lines", schema, "json", self.JSON_OPTIONS)
 
+    @override
     def writer(self, source: Source) -> DataStreamWriter:
         # Folder names can't hold every string, so each line keeps its own topic_name as well.
         folders = {"arrival_day": utc_day("arrived_at"), "topic": F.col("topic_name")}

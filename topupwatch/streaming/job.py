@@ -12,13 +12,12 @@ import threading
 import time
 import uuid
 from abc import ABC, abstractmethod
-from typing import Self
+from typing import Self, override
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topupwatch.session import SMALL_CACHES
 from topupwatch.settings import Subscription
 from topupwatch.sources.streams import Source
 from topupwatch.storage.files import Location
@@ -115,6 +114,7 @@ class StreamJob(Stream):
             marker.create_text(f"{self.deployment}-{uuid.uuid4().hex}")
         return marker.read_text()
 
+    @override
     def writer(self, source: Source) -> DataStreamWriter:
         self._stop_asked, self._failure = False, None
         identity = self.identity()
@@ -123,6 +123,7 @@ class StreamJob(Stream):
             lambda batch, number: self._store_guarded(batch, Change(identity, number))
         )
 
+    @override
     def wait(self, seconds: float | None = None) -> bool:
         """Wait until the job ends, and say whether it has. A batch's error is raised as it is."""
         try:
@@ -134,6 +135,7 @@ class StreamJob(Stream):
                 return True
             raise self._failure from None
 
+    @override
     def stop(self) -> None:
         """Let the batch in progress be stored in full, then end."""
         self._stop_asked = True
@@ -148,8 +150,6 @@ class StreamJob(Stream):
             try:
                 if self._stop_asked:
                     raise _Stopping
-                # The batch belongs to the stream's own copy of the session.
-                batch.sparkSession.conf.set(*SMALL_CACHES)
                 self.store(batch, change)
             except Exception as failure:
                 self._failure = failure

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Self
+from typing import Self, override
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,20 +48,24 @@ class LiveMonitor(RechargeMonitor):
         self.offset_database = offset_database
         self.opening_counters = opening_counters
 
+    @override
     def start(self, source: Source, available_now: bool = False) -> Self:
         if self.opening_counters is not None:
             self.ledger.append(opening_ledger(self.opening_counters, self.now()), Change("import"))
         return super().start(source, available_now)
 
+    @override
     def start_offsets(self) -> DataFrame | None:
         if self.offset_database:
             self.import_offsets(self.offset_database.read())
         return super().start_offsets()
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         # On a stream this is the batch's logged time, which a repeat of the batch doesn't move.
         return super().prepare(stream).withColumn("written_at", F.current_timestamp())
 
+    @override
     def store_counters(self, detail: DataFrame, change: Change) -> None:
         super().store_counters(detail, change)
         if self.counter_store:
@@ -70,12 +74,14 @@ class LiveMonitor(RechargeMonitor):
             changed = self.ledger.read(lambda rows: rows.join(touched, "counter_key", "left_semi"))
             self.counter_store.publish(live_counters(changed, self.now()))
 
+    @override
     def save_progress(self, partitions: DataFrame, change: Change) -> None:
         if self.offset_database:
             offsets = partitions.select(*GROUP_PARTITION, "next_offset")
             self.offset_database.upsert(offsets, GROUP_PARTITION)
         super().save_progress(partitions, change)
 
+    @override
     def now(self) -> Column:
         return F.current_timestamp()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import override
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,7 @@ class RechargeMonitor(StreamJob):
         saved = self.progress.read().groupBy(*GROUP_PARTITION)
         return saved.agg(F.max("next_offset").alias("next_offset"))
 
+    @override
     def start_offsets(self) -> DataFrame | None:
         """The group's offsets as they stood when this deployment first started."""
         identity, saved = self.identity(), self.progress.changes()
@@ -90,11 +93,13 @@ class RechargeMonitor(StreamJob):
         pinned.replace(self.offsets(), Change("start", len(saved.keys() - {identity})))
         return group_offsets(pinned.read(), self.subscription.group)
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         return kpis.count_only_facts(rate_records(stream)).selectExpr(
             *POSITION, "arrived_at", "arrived_at AS written_at", "bad", *DETAIL_GRAIN, *MEASURES
         )
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(_digest(batch)) as digest:
             self.quarantine.append(bad_records(digest), change)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,12 +64,14 @@ class NotificationDeduplicator(StreamJob):
             dict.fromkeys(("total", "success", "money", "dropped"), F.sum),
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         copy = f"arrived_at, {', '.join(POSITION)}, cast(money AS {AMOUNT_TYPE}) AS money"
         return records.extract_facts(stream).selectExpr(
             _ID_HOUR, *self.NOTIFICATION[1:], f"struct({copy}) AS copy"
         )
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         keys = self.NOTIFICATION
         firsts = batch.groupBy(*keys).agg(F.min("copy").alias("copy"), F.count("*").alias("copies"))
@@ -123,6 +126,7 @@ class RequestTimeouts(StreamJob):
             sort_by="id_hour",
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_request = records.is_service(REQUEST_SERVICE)
         is_answer = F.expr("status = 'OK'")
@@ -137,6 +141,7 @@ class RequestTimeouts(StreamJob):
         )
         return seen.selectExpr("*", _ID_HOUR)
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         slots = batch.groupBy(*self.sightings.keys).agg(
             F.expr("min(requested_at) AS requested_at"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ class AccountSessions(StreamJob):
             sort_by="last_slot",
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extract_facts(stream.where("account_key IS NOT NULL")).select(
             "account_key",
@@ -61,6 +63,7 @@ class AccountSessions(StreamJob):
             "money",
         )
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch.groupBy("account_key", "slot").agg(*map(F.expr, _SUMMARY))) as slots:
 
@@ -80,6 +83,7 @@ class AccountSessions(StreamJob):
             self.table.upsert(merged, change, delete=stored)
 
     def sessions(self) -> DataFrame:
+        """All sessions so far, those that may still go on included."""
         return self.table.read().drop("first_slot", "last_slot")
 
 

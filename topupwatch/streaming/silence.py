@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ class ProvinceSilence(StreamJob):
             "province_code string, silent_from timestamp, silent_until timestamp",
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         rated = rate_records(only_payloads_of(stream, NOTIFICATION_SERVICE))
         is_fresh = micros_between("started_at", "arrived_at").between(0, micros(self.freshness))
@@ -60,6 +62,7 @@ class ProvinceSilence(StreamJob):
             F.col("arrived_at").alias("last_at"),
         )
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         self.activity.upsert(batch, change)
         activity = self.activity.read()

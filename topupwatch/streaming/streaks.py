@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import override
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.functions.times import MINUTE, micros
 from topupwatch.operators.joins import lookup
-from topupwatch.operators.ordering import with_running
+from topupwatch.operators.ordering import integer_block, with_places, with_running
 from topupwatch.operators.records import POSITION, extract_facts
 from topupwatch.session import cached, new_work_folder
 from topupwatch.settings import CATCH_UP, Subscription
@@ -18,12 +19,11 @@ from topupwatch.streaming.job import StreamJob
 
 ACCOUNT = ["account_key"]
 # An account's order of events. Times are microseconds here, which Parquet statistics cover.
-PLACE = ["arrival", *POSITION]
+ORDER = ["arrival", *POSITION]
 # The closing time of a run that no success has ended yet.
 STILL_OPEN = 2**63 - 1
 
-_PLACE_SCHEMA = f"account_key string, arrival long, {POSITION_SCHEMA}"
-_ARRIVAL_MINUTE = f"arrival div {micros(MINUTE)}"
+_ORDER_SCHEMA = f"account_key string, arrival long, {POSITION_SCHEMA}"
 
 
 def failure_runs(events: DataFrame) -> DataFrame:
@@ -33,12 +33,11 @@ def failure_runs(events: DataFrame) -> DataFrame:
     if that number is 0. ``closed`` is the arrival of the success that ends a run.
     """
     is_success = F.expr("int(failures = 0)")
-    block = F.expr(_ARRIVAL_MINUTE)
     return (
-        with_running(events, ACCOUNT, block, PLACE, successes=(F.sum, is_success))
+        _with_sum_so_far(events, "successes", is_success)
         .groupBy(*ACCOUNT, (F.col("successes") - is_success).alias("successes_before"))
         .agg(
-            F.min(F.struct(*PLACE)).alias("first"),
+            F.min(F.struct(*ORDER)).alias("first"),
             F.expr("sum(failures) AS failures"),
             F.expr("max(last_arrival) FILTER (WHERE failures > 0) AS last_arrival"),
             F.expr(f"min(if(failures = 0, arrival, {STILL_OPEN})) AS closed"),
@@ -65,17 +64,18 @@ class FailureStreaks(StreamJob):
         self.outcomes = Table(
             spark,
             f"{folder}/outcomes",
-            f"{_PLACE_SCHEMA}, failures long, last_arrival long",
+            f"{_ORDER_SCHEMA}, failures long, last_arrival long",
             sort_by="arrival",
         )
         self.runs = KeyedTable(
             spark,
             f"{folder}/runs",
-            f"{_PLACE_SCHEMA}, closed long, failures long, last_arrival long",
-            [*ACCOUNT, *PLACE, "closed"],
+            f"{_ORDER_SCHEMA}, closed long, failures long, last_arrival long",
+            [*ACCOUNT, *ORDER, "closed"],
             sort_by="closed",
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extract_facts(stream.where("account_key IS NOT NULL")).selectExpr(
             *ACCOUNT,
@@ -85,6 +85,7 @@ class FailureStreaks(StreamJob):
             "arrival AS last_arrival",
         )
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
             if not self.outcomes.version():
@@ -96,8 +97,7 @@ class FailureStreaks(StreamJob):
     def alerts(self) -> DataFrame:
         """The long streaks, numbered per account, and whether a success has followed."""
         long = self.runs.read().where(F.col("failures") >= self.least_failures)
-        block = F.expr(_ARRIVAL_MINUTE)
-        return with_running(long, ACCOUNT, block, PLACE, streak_no=(F.sum, F.lit(1))).selectExpr(
+        return _with_sum_so_far(long, "streak_no", F.lit(1)).selectExpr(
             *ACCOUNT,
             "streak_no",
             "failures",
@@ -119,8 +119,7 @@ class FailureStreaks(StreamJob):
         with cached(self.runs.read(lambda rows: of_accounts(rows, "closed"))) as reopened:
             overlap = of_accounts(self.outcomes.read(), "arrival")
             events = batch.unionByName(overlap).unionByName(self._failures_before(since, reopened))
-            with cached(events):
-                self.runs.upsert(failure_runs(events), change, delete=reopened)
+            self.runs.upsert(failure_runs(events), change, delete=reopened)
 
     def _failures_before(self, since: int, runs: DataFrame) -> DataFrame:
         """The part of ``runs`` before ``since``, as events. Only runs across it are taken apart."""
@@ -129,9 +128,9 @@ class FailureStreaks(StreamJob):
         oldest = across.agg(F.min("arrival")).first()[0]
         if oldest is None:
             return whole
-        starts = across.select(*ACCOUNT, F.struct(*PLACE).alias("start"))
+        starts = across.select(*ACCOUNT, F.struct(*ORDER).alias("start"))
         earlier = self.outcomes.read().where(f"arrival >= {oldest} AND arrival < {since}")
-        parts = lookup(earlier, starts, ACCOUNT, "inner").where(F.struct(*PLACE) >= F.col("start"))
+        parts = lookup(earlier, starts, ACCOUNT, "inner").where(F.struct(*ORDER) >= F.col("start"))
         return whole.unionByName(parts.drop("start"))
 
 
@@ -141,3 +140,9 @@ def stream_failure_streaks(
     """Stream the stored log and report every run of three or more failures of one account."""
     job = FailureStreaks(spark, output_dir or new_work_folder(spark, "streaks"), CATCH_UP)
     return job.run(stored_log(spark, data_dir)).alerts()
+
+
+def _with_sum_so_far(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the account's rows through this one."""
+    placed, block = with_places(rows, *ACCOUNT, *ORDER), integer_block("place")
+    return with_running(placed, ACCOUNT, block, ["place"], **{name: (F.sum, value)})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from functools import cached_property
+from typing import override
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class StrictMonitor(RechargeMonitor):
         """The bad records of the interval that stopped the monitor, with position and reason."""
         return Table(self.spark, f"{self.folder}/rejected", QUARANTINE_SCHEMA)
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(bad_records(batch).withColumn("start", F.unix_micros(self._interval()))) as bad:
             first = bad.select("start", *POSITION, "reason").orderBy("start", *POSITION).first()

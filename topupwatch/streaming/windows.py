@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,14 @@ class OnTimeMinutes(StreamJob):
             dict.fromkeys(("success", "money", "late_total", "late_money"), F.sum),
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         closes_at = shifted(floor_to("started_at", MINUTE), MINUTE + self.grace)
         fact = F.struct(*self.late_facts.schema.names)
         late = F.when(F.col("arrived_at") >= closes_at, fact).alias("late")
         return extract_facts(stream).select(*self.minutes.keys, "success", "money", late)
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         # Facts that are on time collapse into their minute; each late one keeps a row of its own.
         sums = batch.groupBy(*self.minutes.keys, "late").agg(
@@ -83,10 +86,12 @@ class SlidingSuccess(StreamJob):
             {"total": F.sum, "success": F.sum},
         )
 
+    @override
     def prepare(self, stream: DataFrame) -> DataFrame:
         step = floor_to("started_at", self.slide).alias("step")
         return as_sums(extract_facts(stream)).select(step, "province_code", "total", "success")
 
+    @override
     def store(self, batch: DataFrame, change: Change) -> None:
         # Only the sums per step, not the facts, are copied into the windows that overlap them.
         steps = batch.groupBy("step", "province_code").agg(
@@ -97,6 +102,7 @@ class SlidingSuccess(StreamJob):
         self.windows.upsert(changed, change)
 
     def success_rates(self) -> DataFrame:
+        """The stored windows, each with the share of its orders that succeeded."""
         return self.windows.read().withColumn("success_rate", F.expr("success / total"))
 
 
