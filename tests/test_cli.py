@@ -14,6 +14,7 @@ from topupwatch.catalog import queries
 from topupwatch.settings import CATCH_UP
 from topupwatch.sources.provinces import configured_provinces
 from topupwatch.sources.replay import stored_log
+from topupwatch.storage.tables import Table
 from topupwatch.streaming.counters import DailySuccessCounter
 from topupwatch.streaming.live import LiveMonitor
 
@@ -29,6 +30,12 @@ def test_list_describes_every_query(capsys):
     assert described.keys() == queries().keys()
 
 
+def test_the_documents_name_every_query():
+    for document in ("README.md", "docs/queries.md"):
+        text = (Path(__file__).parent.parent / document).read_text("utf-8")
+        assert [name for name in queries() if f"`{name}`" not in text] == []
+
+
 def test_run_saves_the_result(spark, awkward_dir, output_dir):
     cli.main(["run", "kpi_hourly", "--data", awkward_dir, "--save", output_dir])
     assert_matches_sql(spark.read.parquet(output_dir), "kpi_hourly", awkward_dir)
@@ -78,6 +85,25 @@ def test_serve_takes_its_options_from_a_file(spark, data_with, output_dir, tmp_p
     assert stored.counters().where("field_name = '北京'").count() == 1
 
 
+def test_a_service_can_replay_the_archive(spark, data_with, output_dir, tmp_path):
+    inbox = Path(data_with(recharge_log=records(line(), "broken", line())), "recharge_log.parquet")
+    archive = tmp_path / "archive"
+    cli.main(["serve", "archive", f"--folder={archive}", f"--inbox={inbox}", "--once"])
+    replay = [f"--folder={output_dir}", f"--archive={archive}", "--once"]
+    cli.main(["serve", "daily-success", *replay, "--key-prefix=ok:"])
+    assert rows_of(DailySuccessCounter(spark, output_dir).counters.read()) == [("ok:20240224", 2)]
+
+
+def test_only_replaced_folders_are_listed_as_unused(spark, output_dir, capsys):
+    table = Table(spark, f"{output_dir}/numbers", "id long")
+    table.append(spark.range(1))
+    (replaced,) = Path(table.path, "data").iterdir()
+    table.replace(spark.range(2))
+    Path(output_dir, "not_a_table/data/precious").mkdir(parents=True)
+    cli.main(["unused", "--folder", output_dir])
+    assert capsys.readouterr().out.split() == [str(replaced)]
+
+
 def test_a_signal_stops_a_service_after_its_batch(spark, data_with, output_dir):
     class Interrupted(DailySuccessCounter):
         def store(self, batch, change):

@@ -95,6 +95,14 @@ def test_a_handover_is_refused_until_it_is_safe(spark, data_with, monitor):
         monitor(deployment="old").run(log)
 
 
+def test_offsets_offered_after_the_first_batch_are_ignored(spark, data_with, monitor):
+    elsewhere = [("topup_app", 0, 9, "monitor")]
+    data_dir = data_with(recharge_log=records(line()), streaming_offset=elsewhere)
+    job = monitor().run(stored_log(spark, data_dir))
+    job.import_offsets(read_table(spark, data_dir, "streaming_offset"))
+    assert saved_offsets(job.run(stored_log(spark, data_dir))) == [(0, 1)]
+
+
 def test_the_strict_monitor_stays_stopped_before_the_bad_batch(spark, data_with, monitor):
     log = records(
         (at(seconds=1), line()),

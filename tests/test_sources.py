@@ -12,6 +12,7 @@ from tests.support.tables import add_file, at, line, records
 from topupwatch.jobs.word_table import maintain_words
 from topupwatch.session import shared_folder
 from topupwatch.settings import Subscription
+from topupwatch.sources import jdbc
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.provinces import configured_provinces, provinces_from_csv
 from topupwatch.sources.replay import deliveries, stored_log
@@ -116,6 +117,12 @@ def words(spark):
     return JdbcTable(spark, url, "wordcount", columns={"words": "WORDS", "word_count": "count"})
 
 
+@pytest.fixture(params=["directly", "staged"])
+def either_way(request, monkeypatch):
+    if request.param == "staged":
+        monkeypatch.setattr(jdbc, "DIRECT_ROWS", 1)
+
+
 def word_rows(spark, values):
     return spark.sql(f"SELECT * FROM VALUES {values} AS (words, word_count)").repartition(2)
 
@@ -128,7 +135,7 @@ def test_a_database_table_is_scanned_in_parallel_with_filters_pushed_down(words,
     assert "*EqualTo(count,50)" in capsys.readouterr().out
 
 
-def test_rows_are_appended_and_then_deleted_by_equality(spark, words):
+def test_rows_are_appended_and_then_deleted_by_equality(spark, words, either_way):
     words.append(word_rows(spark, "('hadoop', '10'), ('php', '10')"))
     assert words.delete_equal("words", "hadoop") == 2
     assert rows_of(words.read()) == [("none", None), ("php", 10), ("spark", 50), (None, 99)]
@@ -139,7 +146,13 @@ def test_the_maintenance_routine_runs_on_a_database_table(words):
     assert rows_of(words.read()) == [("none", None), ("php", 10), ("spark", 50), (None, 99)]
 
 
-def test_an_upsert_that_the_database_refuses_changes_nothing(spark, words):
+def test_an_upsert_replaces_the_rows_with_its_keys(spark, words, either_way):
+    words.upsert(word_rows(spark, "('spark', NULL), ('new', 2)"), ["words"])
+    assert rows_of(words.read().where("words IN ('spark', 'new')")) == [("new", 2), ("spark", None)]
+    assert words.read().count() == 5
+
+
+def test_an_upsert_that_the_database_refuses_changes_nothing(spark, words, either_way):
     before = rows_of(words.read())
     with pytest.raises(Py4JJavaError):
         words.upsert(word_rows(spark, "('spark', 1), ('bad', -1)"), ["words"])

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from topupwatch.catalog import queries
 from topupwatch.jobs.word_table import maintain_words
@@ -21,9 +22,12 @@ from topupwatch.session import build_session
 from topupwatch.settings import Subscription
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.provinces import configured_provinces, provinces_from_csv
-from topupwatch.sources.streams import FileSource, KafkaSource
+from topupwatch.sources.streams import FileSource, KafkaSource, Source
 from topupwatch.sources.tables import SCHEMAS
+from topupwatch.storage.files import Location
 from topupwatch.storage.key_value import KeyValueStore
+from topupwatch.storage.tables import Table
+from topupwatch.streaming.intake import LogArchive
 from topupwatch.streaming.services import SERVICES, serve_until_signalled
 
 # The column names of the tables in the relational database, where they differ from the library's.
@@ -53,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     _declare_run(commands.add_parser("run", help="run a query on stored tables"))
     _declare_serve(commands.add_parser("serve", help="run a streaming job until it is stopped"))
     _declare_maintain(commands.add_parser("maintain-words", help="change a database's word table"))
+    _declare_unused(commands.add_parser("unused", help="list the folders that no table uses"))
     return parser
 
 
@@ -75,6 +80,8 @@ def _declare_serve(serve: argparse.ArgumentParser) -> None:
     origin = serve.add_mutually_exclusive_group(required=True)
     origin.add_argument("--brokers", help="Kafka brokers, as host:port,host:port")
     origin.add_argument("--inbox", help="a folder to which Parquet files of the log are added")
+    origin.add_argument("--archive", help="the --folder of an archive service, to replay it")
+    serve.add_argument("--kafka-options", type=_pairs, help="for the connector: name=value,...")
     serve.add_argument("--partitions", type=_pairs, help="with --brokers: topic=count,topic=count")
     serve.add_argument("--deployment", help="a new name starts from the saved offsets")
     serve.add_argument("--provinces", help="a CSV file of code,name in place of the built-in names")
@@ -95,6 +102,11 @@ def _declare_maintain(maintain: argparse.ArgumentParser) -> None:
     maintain.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
 
 
+def _declare_unused(unused: argparse.ArgumentParser) -> None:
+    unused.set_defaults(command=_unused)
+    unused.add_argument("--folder", required=True, help="the folder of a job that isn't running")
+
+
 def _declare_subscription(parser: argparse.ArgumentParser) -> None:
     consumer = parser.add_argument_group("consumer", "what is left out keeps the job's own default")
     consumer.add_argument("--topics", help="comma-separated topic names")
@@ -123,9 +135,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _serve(options: argparse.Namespace) -> None:
-    if options.brokers and not options.partitions:
-        raise SystemExit("--brokers needs --partitions")
     spark = build_session()
+    source = _source(spark, options)
     service = SERVICES[options.service]
     names_provinces = options.provinces or "provinces" in _defaults(service)
     offsets_at = (options.offsets_url, options.offsets_table, options.offsets_user)
@@ -141,11 +152,6 @@ def _serve(options: argparse.Namespace) -> None:
         offset_database=_database(spark, *offsets_at, OFFSET_COLUMNS) if offsets_at[0] else None,
         opening_counters=_counters(spark, options.import_counters),
     )
-    if options.brokers:
-        partitions = {topic: int(count) for topic, count in options.partitions.items()}
-        source = KafkaSource(options.brokers, partitions)
-    else:
-        source = FileSource(options.inbox)
     if options.once:
         job.run(source)
     else:
@@ -158,6 +164,15 @@ def _maintain(options: argparse.Namespace) -> None:
     table.read().show(truncate=False)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    spark = build_session()
+    for name in Location(spark, options.folder).subfolders():
+        table = Table(spark, f"{options.folder}/{name}", StructType())
+        if table.version():
+            for folder in table.unused_folders():
+                print(folder)
+
+
 def _call[T](function: Callable[..., T], *arguments: object, **settings: object) -> T:
     """Call with the settings that were given, refusing those that ``function`` doesn't take."""
     given = {name: value for name, value in settings.items() if value is not None}
@@ -201,6 +216,17 @@ def _pairs(text: str) -> dict[str, str]:
     return {name.strip(): value for name, value in pairs}
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if options.inbox:
+        return FileSource(options.inbox)
+    if options.archive:
+        return LogArchive(spark, options.archive).source
+    if not options.partitions:
+        raise SystemExit("--brokers needs --partitions")
+    partitions = {topic: int(count) for topic, count in options.partitions.items()}
+    return KafkaSource(options.brokers, partitions, options.kafka_options or {})
+
+
 def _provinces(spark: SparkSession, path: str | None) -> DataFrame:
     return provinces_from_csv(spark, path) if path else configured_provinces(spark)
 

@@ -146,13 +146,13 @@ def replay_kpi_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(deliveries > 1) AS repeated"),
         )
     )
-    # Every group is due every day's figures. Groups are deployments, so their list is short.
-    groups = commits.select("group_id").distinct().agg(F.collect_list("group_id")).scalar()
+    # Every group is due every day's figures. Their list has one entry per calendar day.
+    days = facts.groupBy("day").agg(F.count("*").alias("total"), F.sum("money").alias("money"))
     due = (
-        facts.groupBy("day")
-        .agg(F.count("*").alias("total"), F.sum("money").alias("money"))
-        .withColumn("groups", groups)
-        .withColumn("group_id", F.explode("groups"))
+        commits.select("group_id")
+        .distinct()
+        .withColumn("days", days.agg(F.collect_list(F.struct(*days.columns))).scalar())
+        .select("group_id", F.inline("days"))
     )
     return decimals_as_doubles(
         due.join(delivered, ["group_id", "day"], "left").selectExpr(

@@ -1,7 +1,8 @@
 """A table in a relational database, read and written in parallel but changed in one transaction.
 
 Spark's JDBC writer commits each task on its own. So tasks write to a staging table, and a single
-transaction then moves its rows over.
+transaction then moves its rows over. A few rows, such as the offsets of a batch, are instead sent
+with the statements themselves, so that a stream doesn't create a table every few seconds.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
+
+# Up to this many rows of text and integers are written without a staging table.
+DIRECT_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -52,19 +56,12 @@ class JdbcTable:
         stored = {column.name.lower(): column for column in self._load().schema}
         target = {name: stored[self.columns.get(name, name).lower()] for name in rows.columns}
         typed = rows.select(*(F.col(n).cast(c.dataType).alias(c.name) for n, c in target.items()))
-        text_keys = [target[key].name for key in keys if target[key].dataType == StringType()]
-        expected = typed.count()
-        with self._staged(typed, text_keys) as staging, self._transaction() as connection:
-            quoted = {name: self._quote(connection, column.name) for name, column in target.items()}
-            if keys:
-                same = " AND ".join(f"s.{quoted[key]} = {self.table}.{quoted[key]}" for key in keys)
-                matched = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
-                self._execute(connection, f"DELETE FROM {self.table} WHERE {matched}")
-            names = ", ".join(quoted.values())
-            insert = f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging}"
-            # A task that is lost just after its commit runs again, and stages its rows twice.
-            if self._execute(connection, insert) != expected:
-                raise RuntimeError(f"staged rows were repeated or lost; {self.table} is unchanged")
+        keys = [target[key].name for key in keys]
+        can_bind = all(isinstance(c.dataType, IntegralType | StringType) for c in target.values())
+        if can_bind and len(few := typed.take(DIRECT_ROWS + 1)) <= DIRECT_ROWS:
+            self._upsert_directly(few, typed.columns, keys)
+        else:
+            self._upsert_staged(typed, keys)
 
     def delete_equal(self, column: str, value: str | int) -> int:
         """Delete the rows whose ``column`` equals ``value``, and return their number."""
@@ -77,12 +74,38 @@ class JdbcTable:
         reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table)
         return reader.options(**self.options, **options).load()
 
+    def _upsert_directly(self, rows: list[Row], columns: list[str], keys: list[str]) -> None:
+        with self._transaction() as connection:
+            if keys:
+                same = " AND ".join(f"{self._quote(connection, key)} = ?" for key in keys)
+                for row in rows:
+                    values = (row[key] for key in keys)
+                    self._execute(connection, f"DELETE FROM {self.table} WHERE {same}", *values)
+            names = ", ".join(self._quote(connection, name) for name in columns)
+            insert = f"INSERT INTO {self.table} ({names}) VALUES ({', '.join('?' * len(columns))})"
+            for row in rows:
+                self._execute(connection, insert, *row)
+
+    def _upsert_staged(self, rows: DataFrame, keys: list[str]) -> None:
+        expected = rows.count()
+        with self._staged(rows, keys) as staging, self._transaction() as connection:
+            quoted = {name: self._quote(connection, name) for name in rows.columns}
+            if keys:
+                same = " AND ".join(f"s.{quoted[key]} = {self.table}.{quoted[key]}" for key in keys)
+                matched = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
+                self._execute(connection, f"DELETE FROM {self.table} WHERE {matched}")
+            names = ", ".join(quoted.values())
+            insert = f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging}"
+            # A task that is lost just after its commit runs again, and stages its rows twice.
+            if self._execute(connection, insert) != expected:
+                raise RuntimeError(f"staged rows were repeated or lost; {self.table} is unchanged")
+
     @contextmanager
-    def _staged(self, rows: DataFrame, text_keys: Sequence[str]) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
         """The name of a new table that holds ``rows`` for the length of a block."""
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         writer = rows.write
-        if text_keys:
+        if text_keys := [key for key in keys if rows.schema[key].dataType == StringType()]:
             # Spark would create text columns as large objects, which some databases can't compare.
             types = ", ".join(f"`{name}` VARCHAR(255)" for name in text_keys)
             writer = writer.option("createTableColumnTypes", types)
@@ -114,7 +137,7 @@ class JdbcTable:
         return f"{mark}{name}{mark}"
 
     @staticmethod
-    def _execute(connection: Any, sql: str, *values: str | int) -> int:
+    def _execute(connection: Any, sql: str, *values: str | int | None) -> int:
         with closing(connection.prepareStatement(sql)) as statement:
             for index, value in enumerate(values, start=1):
                 statement.setObject(index, value)

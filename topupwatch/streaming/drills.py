@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topupwatch.functions.money import decimals_as_doubles
 from topupwatch.operators.joins import broadcast_if_small
 from topupwatch.operators.kpis import overview_from_counters
-from topupwatch.operators.records import PARTITION
+from topupwatch.operators.records import PARTITION, POSITION
 from topupwatch.session import materialize, new_work_folder
 from topupwatch.settings import CATCH_UP, Subscription
 from topupwatch.sources.replay import deliveries, stored_log
@@ -32,6 +32,10 @@ class DrillCrash(RuntimeError):
     """The deliberate failure of a crash drill."""
 
 
+class DrillFailed(RuntimeError):
+    """The monitor stored something twice."""
+
+
 class CrashingMonitor(RechargeMonitor):
     """A monitor that fails in batch ``crash_in``, after storing its sums but not its progress."""
 
@@ -70,8 +74,8 @@ def recharge_monitor_restart(spark: SparkSession, data_dir: str, crash_in: int =
         except DrillCrash as crash:
             logger.info("restarting after the crash: %s", crash)
             monitor = RechargeMonitor(spark, folder, provinces, CATCH_UP).run(source)
-    idle = RechargeMonitor(spark, folder, provinces, CATCH_UP).run(source)
-    return decimals_as_doubles(overview_from_counters(idle.ledger.read()))
+    _check_stored_once(RechargeMonitor(spark, folder, provinces, CATCH_UP), source)
+    return decimals_as_doubles(overview_from_counters(monitor.ledger.read()))
 
 
 def recharge_monitor_handover(
@@ -93,3 +97,14 @@ def recharge_monitor_handover(
     return decimals_as_doubles(
         successor.progress.read().selectExpr("int(deployment) AS run_no", *PARTITION, *consumed)
     )
+
+
+def _check_stored_once(monitor: RechargeMonitor, drained: Source) -> None:
+    """Start once more, with nothing new to read, and see that nothing has been stored twice."""
+    tables = (monitor.quarantine, monitor.ledger, monitor.progress)
+    versions = [table.version() for table in tables]
+    monitor.run(drained)
+    if [table.version() for table in tables] != versions:
+        raise DrillFailed("a start without new input changed a table")
+    if repeated := monitor.quarantine.read().groupBy(*POSITION).count().where("count > 1").first():
+        raise DrillFailed(f"a record was quarantined more than once: {repeated.asDict()}")

@@ -29,7 +29,7 @@ class LiveMonitor(RechargeMonitor):
     to ``counter_store`` and then saves its progress in ``offset_database``, where these are given.
 
     Publishing sets values. To take over from another program in the middle of a day, give its
-    counters as ``opening_counters``; they are added to the ledger once.
+    counters as ``opening_counters``; they are added to the ledger once, before the first batch.
     """
 
     def __init__(
@@ -50,7 +50,7 @@ class LiveMonitor(RechargeMonitor):
 
     @override
     def start(self, source: Source, available_now: bool = False) -> Self:
-        if self.opening_counters is not None:
+        if self.opening_counters is not None and not self.has_begun():
             self.ledger.append(opening_ledger(self.opening_counters, self.now()), Change("import"))
         return super().start(source, available_now)
 

@@ -67,8 +67,14 @@ class RechargeMonitor(StreamJob):
         )
         self.progress = MergeTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, PROGRESS_MERGE)
 
+    def has_begun(self) -> bool:
+        """Whether any part of any batch has been stored."""
+        return self.quarantine.version() > 0
+
     def import_offsets(self, stored: DataFrame) -> None:
-        """Adopt the group's progress as saved elsewhere. Only the first import has any effect."""
+        """Adopt the group's progress as saved elsewhere: once, and only before the first batch."""
+        if self.has_begun():
+            return
         own = stored.where(F.col("group_id") == self.subscription.group)
         unknown = set(self.progress.schema.names) - {*GROUP_PARTITION, "next_offset"}
         self.progress.append(own.withColumns(dict.fromkeys(unknown, F.lit(None))), Change("import"))
