@@ -38,6 +38,7 @@ LEDGER_MERGE = {
 
 # A key's fields are dealt into this many shards, so that even a huge key joins over many tasks.
 _FIELD_SHARDS = 64
+_PERIOD = ["counter_key", "write_day", "_shard"]
 
 
 def is_plain() -> Column:
@@ -89,19 +90,15 @@ def opening_ledger(store: DataFrame, now: Column) -> DataFrame:
 
 def with_lives(ledger: DataFrame) -> DataFrame:
     """Add to each ledger row its ``life_no`` and that life's ``born_at`` and ``expires_at``."""
-    ledger = ledger.withColumn("_shard", _field_shard())
-    slot = ["counter_key", "write_day", "_shard"]
-    periods = ledger.groupBy(*slot).agg(
-        F.min("first_written_at").alias("first"), F.max("last_written_at").alias("last")
-    )
+    ledger = _with_shards(ledger)
     life = Window.partitionBy("counter_key", "span_no")
-    lives = with_span_numbers(periods, ["counter_key"], "first", "last", RETENTION).select(
-        *slot,
+    lives = _numbered_periods(ledger).select(
+        *_PERIOD,
         F.col("span_no").cast("int").alias("life_no"),
         F.min("first").over(life).alias("born_at"),
         shifted(F.max("last").over(life), RETENTION).alias("expires_at"),
     )
-    return ledger.join(lives, slot).drop("_shard")
+    return ledger.join(lives, _PERIOD).drop("_shard")
 
 
 def live_counters(ledger: DataFrame, now: Column) -> DataFrame:
@@ -120,31 +117,28 @@ def merge_into_store(store: DataFrame, ledger: DataFrame) -> DataFrame:
     Stored values carry over into a key's first life if its first write meets the stored deadline.
     That write replaces the deadline, even a later one.
     """
-    now = ledger.agg(F.max("last_written_at")).scalar()
-    rows = with_lives(ledger).select(*COUNTER, "amount", "life_no", "born_at", "expires_at")
-    stored = store.select(*COUNTER, "amount", F.col("expires_at").alias("stored_deadline"))
-    rows = rows.unionByName(stored, allowMissingColumns=True).withColumn("_shard", _field_shard())
+    stored = store.withColumn("write_day", F.lit("before"))
+    rows = _with_shards(ledger.unionByName(stored, allowMissingColumns=True))
 
-    extremes = {"life_no": F.max, "born_at": F.min, "expires_at": F.max, "stored_deadline": F.max}
     whole_key = Window.partitionBy("counter_key")
-    keys = (
-        rows.groupBy("counter_key", "_shard")
-        .agg(*(pick(name).alias(name) for name, pick in extremes.items()))
-        .select(
-            "counter_key",
-            "_shard",
-            *(pick(name).over(whole_key).alias(f"key_{name}") for name, pick in extremes.items()),
-        )
+    life = F.when(F.col("first").isNotNull(), F.col("span_no"))
+    first_life, last_life = F.min(life).over(whole_key), F.max(life).over(whole_key)
+    stored_deadline = F.max("stored_deadline").over(whole_key)
+    restarted = (first_life < last_life) | (F.min("first").over(whole_key) > stored_deadline)
+    in_last_life = F.coalesce(life == last_life, ~restarted, F.lit(True))
+    deadline = F.coalesce(shifted(F.max("last").over(whole_key), RETENTION), stored_deadline)
+    periods = _numbered_periods(rows, F.max("expires_at").alias("stored_deadline")).select(
+        *_PERIOD,
+        (is_plain() | in_last_life).alias("counts"),
+        F.when(~is_plain(), deadline).alias("deadline"),
     )
-    restarted = F.expr("coalesce(key_life_no > 1 OR key_born_at > key_stored_deadline, false)")
-    in_last_life = F.coalesce(F.col("life_no") == F.col("key_life_no"), ~restarted)
-    deadline = F.when(~is_plain(), F.coalesce("key_expires_at", "key_stored_deadline"))
+
+    now = ledger.agg(F.max("last_written_at")).scalar()
+    surviving = periods.where(F.col("counts") & F.coalesce(F.col("deadline") >= now, F.lit(True)))
     return (
-        rows.join(keys, ["counter_key", "_shard"])
-        .where(is_plain() | in_last_life)
+        rows.join(surviving, _PERIOD)
         .groupBy(*COUNTER)
-        .agg(F.sum("amount").alias("amount"), F.max(deadline).alias("expires_at"))
-        .where(F.coalesce(F.col("expires_at") >= now, F.lit(True)))
+        .agg(F.sum("amount").alias("amount"), F.max("deadline").alias("expires_at"))
     )
 
 
@@ -204,5 +198,15 @@ def decode_counters(counters: DataFrame) -> DataFrame:
     )
 
 
-def _field_shard() -> Column:
-    return F.pmod(F.hash("field_name"), F.lit(_FIELD_SHARDS))
+def _with_shards(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn("_shard", F.pmod(F.hash("field_name"), F.lit(_FIELD_SHARDS)))
+
+
+def _numbered_periods(ledger: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``first`` and ``last`` write per key, day and shard. A new life raises ``span_no``."""
+    periods = ledger.groupBy(*_PERIOD).agg(
+        F.min("first_written_at").alias("first"),
+        F.max("last_written_at").alias("last"),
+        *aggregates,
+    )
+    return with_span_numbers(periods, ["counter_key"], "first", "last", RETENTION)
