@@ -8,45 +8,48 @@ to the shared folder, so plans stay short and a lost executor repeats one step a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.operators.joins import fits_broadcast, lookup, split_join
-from topupwatch.session import materialize
+from topupwatch.session import Store, materialize
 
 # Pointers that fit in a broadcast are followed this often in one step, as a hop costs no shuffle.
 _BROADCAST_HOPS = 7
+_store_step = partial(materialize, purpose="components")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = _store_step) -> DataFrame:
     """For the nodes of stored ``(source, target)`` links, the least node of their component.
 
     Returns ``node`` and ``root``. Direction is ignored; a node linked only to itself is left out.
     """
     links = links.where("source != target")
-    roots = _roots_of_forest(links)
+    roots = _roots_of_forest(links, store)
     half_mapped = lookup(links.selectExpr("source AS node", "target"), roots, ["node"])
     mapped = lookup(half_mapped.selectExpr("root AS source", "target AS node"), roots, ["node"])
     between_trees = mapped.selectExpr("source", "root AS target").where("source != target")
-    between_trees = materialize(between_trees.distinct(), "links")
+    between_trees = store(between_trees.distinct())
     if between_trees.isEmpty():
         return roots
-    merged = connected_components(between_trees).selectExpr("node AS root", "root AS merged_root")
-    return lookup(roots, materialize(merged, "roots"), ["root"]).selectExpr(
+    merged = connected_components(between_trees, store).toDF("root", "merged_root")
+    return lookup(roots, store(merged), ["root"]).selectExpr(
         "node", "coalesce(merged_root, root) AS root"
     )
 
 
-def _roots_of_forest(links: DataFrame) -> DataFrame:
+def _roots_of_forest(links: DataFrame, store: Store) -> DataFrame:
     forest = (
         links.selectExpr("explode(array(source, target)) AS node", "least(source, target) AS root")
         .groupBy("node")
         .agg(F.min("root").alias("root"))
         .selectExpr("node", "root", "node = root AS settled")
     )
-    forest = materialize(forest, "forest")
+    forest = store(forest)
     while not forest.where("NOT settled").isEmpty():
-        forest = materialize(_jump(forest), "forest")
+        forest = store(_jump(forest))
     return forest.drop("settled")
 
 

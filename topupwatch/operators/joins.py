@@ -41,15 +41,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return split_join(rows, table, keys, how)
 
 
-def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def split_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, counted: str | None = None
+) -> DataFrame:
     """Join with a large ``table`` that has at most one row per key.
 
     Only the entries for the most frequent keys of ``rows``, ``HOT_KEYS`` at most, are broadcast.
-    Rows with those keys stay where they are, and the rest shuffle evenly.
+    Rows with those keys stay where they are, and the rest shuffle evenly. If a column of the table
+    already says how many rows each key has, naming it as ``counted`` saves a pass over them.
     """
     keys = list(keys)
     digest = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-    crowded = rows.groupBy(digest).count().where(F.col("count") >= LEAST_HOT_ROWS)
+    counts = table.select(digest, counted) if counted else rows.groupBy(digest).count()
+    crowded = counts.toDF("digest", "count").where(F.col("count") >= LEAST_HOT_ROWS)
     hottest = [row[0] for row in crowded.orderBy(F.desc("count")).take(HOT_KEYS)]
     if not hottest:
         return rows.join(table, keys, how)

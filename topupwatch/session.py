@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topupwatch.storage.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Lets Spark merge the partitions of a small cached result, and so the tasks and files made from it.
 _SMALL_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes rows once, and returns them as read from a written table.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def build_session(
@@ -31,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="topupwatch-"))
     return context.getCheckpointDir()
@@ -50,14 +57,47 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables last for the length of a block.
+
+    Each step's shuffle files are released as soon as its table is written. The folder that is made
+    for the tables is removed at the end, so nothing that outlives the block may read them.
+    """
+    folder = new_work_folder(spark, purpose)
+    numbers = count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        with setting(spark, _RELEASE_SHUFFLES, "true"):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with Location(spark, folder).as_temporary_folder():
+        yield store
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``. It is good for scans, and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SMALL_CACHES)
-    settings.set(_SMALL_CACHES, "true")
-    rows.persist()
-    settings.set(_SMALL_CACHES, before)
+    with setting(rows.sparkSession, _SMALL_CACHES, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,16 @@ class Location:
         if not self._files.rename(self._path, folder._path.suffix(f"/{self._path.getName()}")):
             raise OSError(f"could not move {self.path} into {folder.path}")
 
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Make this folder, which must not exist yet, and remove it again after the block."""
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise FileExistsError(f"could not make {self.path} as a new folder")
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         """The whole of this small file, read as UTF-8."""
         stream = self._files.open(self._path)
