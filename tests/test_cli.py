@@ -14,6 +14,7 @@ from topupwatch.catalog import queries
 from topupwatch.settings import CATCH_UP
 from topupwatch.sources.provinces import configured_provinces
 from topupwatch.sources.replay import stored_log
+from topupwatch.sources.streams import KafkaSource
 from topupwatch.storage.tables import Table
 from topupwatch.streaming.counters import DailySuccessCounter
 from topupwatch.streaming.live import LiveMonitor
@@ -67,7 +68,6 @@ def test_the_word_table_of_a_database_is_maintained(spark):
         ("run kpi_hourly --data x --output-dir y", "no use for: output_dir"),
         ("run kpi_hourly --data x --group y --set top=1", "no use for: group, top"),
         ("serve archive --folder x --inbox y --deployment z", "no use for: deployment"),
-        ("serve monitor --folder x --brokers y", "needs --partitions"),
     ],
 )
 def test_options_that_make_no_sense_are_refused(arguments, complaint):
@@ -75,6 +75,23 @@ def test_options_that_make_no_sense_are_refused(arguments, complaint):
         cli.main(arguments.split())
 
 
+def test_connector_options_may_hold_equals_signs_and_commas(monkeypatch, output_dir):
+    sources = []
+    monkeypatch.setattr(cli, "serve_until_signalled", lambda job, source: sources.append(source))
+    # The credentials are made up for the test.
+    options = {"kafka.sasl.jaas.config": 'Module required user="a" password="b=,c";', "x": "1"}
+    given = (f"--kafka-option={name}={value}" for name, value in options.items())
+    cli.main(["serve", "monitor", f"--folder={output_dir}", "--brokers=b:9092", *given])
+    assert sources == [KafkaSource("b:9092", {}, options)]
+
+
+def test_offsets_are_reset_to_a_time(spark, data_with, output_dir):
+    data_dir = data_with(recharge_log=records(*((at(hours=hour), line()) for hour in range(3))))
+    cli.main(["reset-offsets", f"--folder={output_dir}", f"--data={data_dir}", "--to=2024-02-24T01"])
+    stored = LiveMonitor(spark, output_dir, configured_provinces(spark))
+    assert rows_of(stored.offsets()) == [("monitor", "topup_app", 0, 1)]
+
+
 def test_serve_takes_its_options_from_a_file(spark, data_with, output_dir, tmp_path):
     inbox = Path(data_with(recharge_log=records(line())), "recharge_log.parquet")
     options = tmp_path / "monitor.options"

@@ -2,22 +2,35 @@
 
 import threading
 import time
+from contextlib import suppress
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.stores import embedded_database, recorded_values, recording_store
 from tests.support.tables import add_file, at, line, records
 from topupwatch.cli import OFFSET_COLUMNS
+from topupwatch.operators.offsets import GROUP_PARTITION
 from topupwatch.settings import CATCH_UP, Subscription
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.provinces import configured_provinces
 from topupwatch.sources.replay import stored_log
-from topupwatch.sources.tables import read_table
+from topupwatch.sources.tables import SCHEMAS, read_table
+from topupwatch.storage.tables import Table
 from topupwatch.streaming.counters import DailySuccessCounter
-from topupwatch.streaming.drills import CrashingMonitor, DrillCrash, recharge_monitor_restart
+from topupwatch.streaming.drills import (
+    CrashingMonitor,
+    DrillCrash,
+    DrillFailed,
+    log_archive_replay,
+    recharge_monitor_restart,
+)
+from topupwatch.streaming.feed import CounterFeed
 from topupwatch.streaming.live import LiveMonitor, recharge_monitor_live
 from topupwatch.streaming.monitor import RechargeMonitor, UnsafeStart
 from topupwatch.streaming.strict import MalformedBatch, StrictMonitor
@@ -95,12 +108,89 @@ def test_a_handover_is_refused_until_it_is_safe(spark, data_with, monitor):
         monitor(deployment="old").run(log)
 
 
-def test_offsets_offered_after_the_first_batch_are_ignored(spark, data_with, monitor):
-    elsewhere = [("topup_app", 0, 9, "monitor")]
-    data_dir = data_with(recharge_log=records(line()), streaming_offset=elsewhere)
-    job = monitor().run(stored_log(spark, data_dir))
-    job.import_offsets(read_table(spark, data_dir, "streaming_offset"))
-    assert saved_offsets(job.run(stored_log(spark, data_dir))) == [(0, 1)]
+@pytest.mark.parametrize("size", [1, 5])
+def test_the_crash_drill_crashes_on_a_log_with_one_arrival_time(spark, data_with, size, caplog):
+    with caplog.at_level("INFO", "topupwatch"):
+        overview = recharge_monitor_restart(spark, data_with(recharge_log=records(*[line()] * size)))
+    assert "restarting after the crash" in caplog.text and overview.first().total == size
+
+
+def test_a_crash_drill_without_a_crash_fails(spark, data_with):
+    with pytest.raises(DrillFailed, match="never crashed"):
+        recharge_monitor_restart(spark, data_with(recharge_log=records(line())), crash_in=-1)
+
+
+def test_corrected_offsets_are_obeyed_and_nothing_counts_twice(spark, data_with, monitor):
+    def table(offset):
+        rows = [("topup_app", 0, offset, "monitor"), ("topup_app", 0, 7, "other")]
+        return spark.createDataFrame(rows, SCHEMAS["streaming_offset"])
+
+    log = stored_log(spark, data_with(recharge_log=records(line(), "broken", line(), "", line())))
+    for offset, total, quarantined in [(99, None, 0), (2, 2, 1), (2, 2, 1), (0, 3, 2)]:
+        job = monitor()
+        job.import_offsets(table(offset))
+        assert amounts(job.run(log)).get("A-20240224 total") == total
+        assert job.quarantine.read().count() == quarantined
+    assert rows_of(job.offsets()) == [("monitor", "topup_app", 0, 5), ("other", "topup_app", 0, 7)]
+    assert job.epoch == 3
+
+
+def test_offsets_are_not_changed_in_the_middle_of_a_batch(spark, data_with, monitor):
+    log = stored_log(spark, data_with(recharge_log=records(line())))
+    crashing = monitor(CrashingMonitor)
+    crashing.crash_in = 0
+    with pytest.raises(DrillCrash):
+        crashing.run(log)
+    with pytest.raises(UnsafeStart, match="finished"):
+        monitor().reset_offsets(log.read(spark), at())
+
+
+def test_a_replay_counts_once_even_if_interrupted_and_out_of_order(
+    spark, data_with, output_dir, monkeypatch
+):
+    days = [1, 7, 4, 4, 8, 8]
+    payloads = [line(), line(), line(), "broken", line(), "broken too"]
+    data_dir = data_with(recharge_log=records(*((at(days=d), p) for d, p in zip(days, payloads))))
+    publish = Table._publish
+
+    def publish_then_crash(table, *version):
+        publish(table, *version)
+        raise DrillCrash(table.path)
+
+    monkeypatch.setattr(Table, "_publish", publish_then_crash)
+    for _ in range(20):
+        with suppress(DrillCrash):
+            overview = log_archive_replay(spark, data_dir, output_dir)
+            break
+    assert rows_of(overview.select("total", "archived", "streamed")) == [(4, 2, 2)]
+    rebuilt = RechargeMonitor(spark, f"{output_dir}/monitor", configured_provinces(spark))
+    assert rows_of(rebuilt.quarantine.read().select("record_offset")) == [(3,), (5,)]
+
+
+def test_the_feed_has_only_touched_fields_and_expired_keys_leave(spark, data_with, monitor):
+    times = [at(seconds=1), at(hours=48, seconds=1), at(hours=96, seconds=1.5)]
+    log = records((at(), line(at(days=-1))), *((time, line()) for time in times))
+    job = monitor(CounterFeed).run(stored_log(spark, data_with(recharge_log=log)))
+    totals = job.feed.read().where("counter_key = 'A-20240224' AND field_name = 'total'")
+    assert rows_of(totals.drop("counter_key", "field_name")) == [
+        (at(), 1, 1, times[1], True),
+        (at(hours=48), 1, 2, at(hours=96, seconds=1), False),
+        (at(hours=96), 1, 1, at(hours=144, seconds=1.5), True),
+    ]
+    assert job.feed.read().count() == 36
+    assert rows_of(job.values.read()) == rows_of(job.counters()) and job.counters().count() == 9
+
+
+def test_the_strict_monitor_holds_back_an_interval_that_may_go_on(spark, data_with, monitor):
+    data_dir = data_with(recharge_log=records((at(seconds=1), line())))
+    source = stored_log(spark, data_dir)
+    assert amounts(monitor(StrictMonitor).run(source)) == {}
+    add_file(data_dir, "recharge_log", records((at(seconds=2), line()), first_offset=1))
+    monitor(StrictMonitor).run(source)
+    add_file(data_dir, "recharge_log", records((at(seconds=3), "broken"), first_offset=2))
+    with pytest.raises(MalformedBatch):
+        monitor(StrictMonitor).run(source)
+    assert amounts(monitor())["A-20240224 total"] == 1 and saved_offsets(monitor()) == [(0, 1)]
 
 
 def test_the_strict_monitor_stays_stopped_before_the_bad_batch(spark, data_with, monitor):
@@ -134,8 +224,8 @@ def test_a_stop_lets_the_batch_in_progress_finish(spark, data_with, monitor):
     data_dir = data_with(recharge_log=records(line()))
     add_file(data_dir, "recharge_log", records(line(), partition=1))
     add_file(data_dir, "recharge_log", records(*[line()] * 7, partition=2))
-    one_at_a_time = Subscription(batch_interval=0.1, rate_cap=1)
-    job = monitor(SlowMonitor, one_at_a_time).start(stored_log(spark, data_dir))
+    one_at_a_time = replace(stored_log(spark, data_dir), files_per_batch=1)
+    job = monitor(SlowMonitor, replace(CATCH_UP, batch_interval=0.1)).start(one_at_a_time)
     assert in_batch.wait(120)
     job.stop()
     assert job.ledger.changes() == job.progress.changes() == {job.identity(): 0}
@@ -170,6 +260,38 @@ def test_the_live_monitor_publishes_counters_and_then_offsets(spark, data_with,
         ("x", 0, 9, "other"),
     ]
 
+    rewound = spark.createDataFrame([("topup_app", 0, 0, "monitor")], SCHEMAS["streaming_offset"])
+    database.upsert(rewound, GROUP_PARTITION)
+    monitor(LiveMonitor, **stores).run(stored_log(spark, data_dir))
+    assert recorded_values(tmp_path / "store")["A-20240224 total"] == "3"
+    assert rows_of(database.read())[0] == ("topup_app", 0, 2, "monitor")
+
+
+def test_a_live_batch_reads_and_sends_only_what_it_touches(spark, data_with, monitor, capsys):
+    sent = []
+    store = SimpleNamespace(publish=lambda fields: (fields.explain(), sent.append(fields.count())))
+    data_dir = data_with(recharge_log=records(*(line(at(minutes=n)) for n in range(100))))
+    job = monitor(LiveMonitor, replace(CATCH_UP, batch_interval=0.1), counter_store=store)
+    job.start(stored_log(spark, data_dir)).query.processAllAvailable()
+    job.stop()
+    add_file(data_dir, "recharge_log", records(line(), first_offset=100))
+    job.run(stored_log(spark, data_dir))
+    assert sent == [209, 209, 9]
+    assert "PushedFilters: [In(counter_key" in capsys.readouterr().out
+
+
+def test_dead_lives_leave_the_live_ledger(spark, data_with, monitor):
+    class ThreeDaysAgo(LiveMonitor):
+        def prepare(self, stream):
+            then = F.expr("written_at - INTERVAL 72 HOURS")
+            return super().prepare(stream).withColumn("written_at", then)
+
+    data_dir = data_with(recharge_log=records(line(), line(at(days=1))))
+    assert monitor(ThreeDaysAgo).run(stored_log(spark, data_dir)).ledger.read().count() == 18
+    add_file(data_dir, "recharge_log", records(line(), first_offset=2))
+    job = monitor(LiveMonitor).run(stored_log(spark, data_dir))
+    assert job.ledger.read().count() == 9 and amounts(job)["A-20240224 total"] == 1
+
 
 def test_the_live_monitor_goes_on_from_opening_counters(spark, data_with, monitor, tmp_path):
     soon = datetime.now(UTC).replace(tzinfo=None) + timedelta(hours=1)

@@ -1,6 +1,8 @@
 """Settings, the file and Kafka sources, province names and relational tables."""
 
 import json
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,12 +12,12 @@ from tests.support.compare import rows_of
 from tests.support.stores import embedded_database
 from tests.support.tables import add_file, at, line, records
 from topupwatch.jobs.word_table import maintain_words
-from topupwatch.session import shared_folder
-from topupwatch.settings import Subscription
+from topupwatch.session import scratch_tables, shared_folder
+from topupwatch.settings import CATCH_UP, Subscription
 from topupwatch.sources import jdbc
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.provinces import configured_provinces, provinces_from_csv
-from topupwatch.sources.replay import deliveries, stored_log
+from topupwatch.sources.replay import Inbox, stored_log
 from topupwatch.sources.streams import KafkaSource
 from topupwatch.streaming.job import StreamJob
 
@@ -52,29 +54,52 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_rate_cap_limits_the_files_of_a_batch(spark, tmp_path, output_dir):
+def test_scratch_tables_last_for_their_block_only(spark):
+    with scratch_tables(spark, "trial") as store:
+        assert store(spark.range(5)).count() == 5
+        (folder,) = Path(shared_folder(spark)).glob("trial-*")
+    assert not folder.exists()
+
+
+def test_files_refuse_a_rate_cap_but_can_be_limited_in_number(spark, tmp_path, output_dir):
     for number in range(5):
         add_file(tmp_path, "recharge_log", records(*[line()] * 100, first_offset=100 * number))
-    job = BatchSizes(spark, output_dir).run(stored_log(spark, tmp_path))
-    assert job.sizes == (200, 200, 100)
+    source = replace(stored_log(spark, tmp_path), files_per_batch=2)
+    with pytest.raises(ValueError, match="100 records per second"):
+        BatchSizes(spark, output_dir).run(source)
+    assert BatchSizes(spark, output_dir, CATCH_UP).run(source).sizes == (200, 200, 100)
 
 
 @pytest.mark.parametrize("files", [1, 7])
-def test_deliveries_make_several_batches_of_any_log(spark, tmp_path, output_dir, files):
+def test_deliveries_go_by_position_whatever_the_files_and_times(spark, tmp_path, output_dir, files):
     for number in range(files):
-        log = records(*((at(days=day), line()) for day in range(6)), partition=number)
-        add_file(tmp_path, "recharge_log", log)
-    job = BatchSizes(spark, output_dir, Subscription(rate_cap=None))
-    for source in deliveries(spark, tmp_path, batches=3):
-        job.run(source)
-    assert len(job.sizes) >= 3 and sum(job.sizes) == 6 * files
+        add_file(tmp_path, "recharge_log", records(*[line()] * 6, partition=number))
+    inbox = Inbox.by_position(stored_log(spark, tmp_path).read(spark), parts=3)
+    job = BatchSizes(spark, output_dir, CATCH_UP)
+    for number in range(3):
+        job.run(inbox.deliver(number))
+    assert job.sizes == (2 * files,) * 3
+
+
+def stored_offsets(spark, values):
+    return spark.sql(f"SELECT * FROM VALUES {values} AS (topic_name, partition_id, next_offset)")
+
+
+def test_kafka_needs_no_partition_counts_while_nothing_is_stored(spark):
+    uncapped = Subscription("app,web", rate_cap=None)
+    for stored in (None, stored_offsets(spark, "('retired', 0, 7), ('app', 0, NULL)")):
+        options = KafkaSource("broker:9092").reader_options(uncapped, stored)
+        assert (options["subscribe"], options["startingOffsets"]) == ("app,web", "earliest")
+
+
+def test_kafka_never_ignores_a_stored_offset_of_a_subscribed_topic(spark):
+    stored = stored_offsets(spark, "('app', 9, 7)")
+    with pytest.raises(ValueError, match="partition 9 of app"):
+        KafkaSource("broker:9092", {"app": 2}).reader_options(Subscription("app"), stored)
 
 
 def test_kafka_starts_from_the_stored_offsets_or_else_the_earliest(spark):
-    stored = spark.sql(
-        "SELECT * FROM VALUES ('app', 1, 5000000000), ('app', 9, 7), ('retired', 0, 7) "
-        "AS (topic_name, partition_id, next_offset)"
-    )
+    stored = stored_offsets(spark, "('app', 1, 5000000000), ('retired', 0, 7)")
     source = KafkaSource("broker:9092", {"app": 2, "web": 1, "shop": 4})
     options = source.reader_options(Subscription("app,web"), stored)
     assert json.loads(options.pop("startingOffsets")) == {

@@ -19,15 +19,16 @@ from pyspark.sql.types import StructType
 from topupwatch.catalog import queries
 from topupwatch.jobs.word_table import maintain_words
 from topupwatch.session import build_session
-from topupwatch.settings import Subscription
+from topupwatch.settings import MONITOR_GROUP, Subscription
 from topupwatch.sources.jdbc import JdbcTable
 from topupwatch.sources.provinces import configured_provinces, provinces_from_csv
 from topupwatch.sources.streams import FileSource, KafkaSource, Source
-from topupwatch.sources.tables import SCHEMAS
+from topupwatch.sources.tables import SCHEMAS, read_log
 from topupwatch.storage.files import Location
 from topupwatch.storage.key_value import KeyValueStore
 from topupwatch.storage.tables import Table
 from topupwatch.streaming.intake import LogArchive
+from topupwatch.streaming.live import LiveMonitor
 from topupwatch.streaming.services import SERVICES, serve_until_signalled
 
 # The column names of the tables in the relational database, where they differ from the library's.
@@ -56,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name and describe the queries").set_defaults(command=_list)
     _declare_run(commands.add_parser("run", help="run a query on stored tables"))
     _declare_serve(commands.add_parser("serve", help="run a streaming job until it is stopped"))
+    _declare_reset(commands.add_parser("reset-offsets", help="rewind or advance a monitor"))
     _declare_maintain(commands.add_parser("maintain-words", help="change a database's word table"))
     _declare_unused(commands.add_parser("unused", help="list the folders that no table uses"))
     return parser
@@ -81,20 +83,36 @@ def _declare_serve(serve: argparse.ArgumentParser) -> None:
     origin.add_argument("--brokers", help="Kafka brokers, as host:port,host:port")
     origin.add_argument("--inbox", help="a folder to which Parquet files of the log are added")
     origin.add_argument("--archive", help="the --folder of an archive service, to replay it")
-    serve.add_argument("--kafka-options", type=_pairs, help="for the connector: name=value,...")
-    serve.add_argument("--partitions", type=_pairs, help="with --brokers: topic=count,topic=count")
+    serve.add_argument(
+        "--kafka-option", type=_pair, action="append", help="for the connector: name=value; repeatable"
+    )
+    serve.add_argument("--partitions", type=_pairs, help="topic=count,... instead of asking brokers")
+    serve.add_argument("--files-per-batch", type=int, help="the most that a batch takes of a folder")
     serve.add_argument("--deployment", help="a new name starts from the saved offsets")
     serve.add_argument("--provinces", help="a CSV file of code,name in place of the built-in names")
     serve.add_argument("--redis", help="publish the counters to this redis:// address")
     serve.add_argument("--key-prefix", help="what precedes the day in a daily success key")
     serve.add_argument("--import-counters", help="a Parquet export of counters to go on from")
-    serve.add_argument("--offsets-url", help="also keep offsets in this JDBC database")
-    serve.add_argument("--offsets-table", default="streaming_offset", help="default: %(default)s")
-    serve.add_argument("--offsets-user", help=f"its password is read from {PASSWORD_VARIABLE}")
     serve.add_argument("--once", action="store_true", help="end when the source is drained")
+    _declare_offset_database(serve)
     _declare_subscription(serve)
 
 
+def _declare_reset(reset: argparse.ArgumentParser) -> None:
+    reset.set_defaults(command=_reset)
+    reset.add_argument("--folder", required=True, help="the folder of a monitor that isn't running")
+    reset.add_argument("--data", required=True, help="the folder of the stored log")
+    reset.add_argument("--to", required=True, type=_time, help="the time of arrival to go on from")
+    reset.add_argument("--group", default=MONITOR_GROUP, help="default: %(default)s")
+    _declare_offset_database(reset)
+
+
+def _declare_offset_database(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--offsets-url", help="also keep offsets in this JDBC database")
+    parser.add_argument("--offsets-table", default="streaming_offset", help="default: %(default)s")
+    parser.add_argument("--offsets-user", help=f"its password is read from {PASSWORD_VARIABLE}")
+
+
 def _declare_maintain(maintain: argparse.ArgumentParser) -> None:
     maintain.set_defaults(command=_maintain)
     maintain.add_argument("--url", required=True, help="the JDBC address of the database")
@@ -139,7 +157,9 @@ def _serve(options: argparse.Namespace) -> None:
     source = _source(spark, options)
     service = SERVICES[options.service]
     names_provinces = options.provinces or "provinces" in _defaults(service)
-    offsets_at = (options.offsets_url, options.offsets_table, options.offsets_user)
+    if not options.brokers and options.rate_cap is None:
+        # The default cap is meant for brokers. One that is asked for is left for files to refuse.
+        options.rate_cap = 0
     job = _call(
         service,
         spark,
@@ -149,7 +169,7 @@ def _serve(options: argparse.Namespace) -> None:
         deployment=options.deployment,
         key_prefix=options.key_prefix,
         counter_store=KeyValueStore.from_url(options.redis) if options.redis else None,
-        offset_database=_database(spark, *offsets_at, OFFSET_COLUMNS) if offsets_at[0] else None,
+        offset_database=_offset_database(spark, options),
         opening_counters=_counters(spark, options.import_counters),
     )
     if options.once:
@@ -158,6 +178,18 @@ def _serve(options: argparse.Namespace) -> None:
         serve_until_signalled(job, source)
 
 
+def _reset(options: argparse.Namespace) -> None:
+    spark = build_session()
+    monitor = LiveMonitor(
+        spark,
+        options.folder,
+        configured_provinces(spark),
+        Subscription(group=options.group),
+        offset_database=_offset_database(spark, options),
+    )
+    monitor.reset_offsets(read_log(spark, options.data), options.to)
+
+
 def _maintain(options: argparse.Namespace) -> None:
     table = _database(build_session(), options.url, options.table, options.user, WORD_COLUMNS)
     maintain_words(table)
@@ -201,8 +233,7 @@ def _read_like(default: object, text: str) -> object:
     """``text`` as a value of the same type as ``default``. A time without a zone means UTC."""
     match default:
         case datetime():
-            time = datetime.fromisoformat(text)
-            return time if time.tzinfo else time.replace(tzinfo=UTC)
+            return _time(text)
         case date():
             return date.fromisoformat(text)
         case int() | float():
@@ -211,20 +242,31 @@ def _read_like(default: object, text: str) -> object:
             return text
 
 
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", maxsplit=1)
+    return name.strip(), value
+
+
 def _pairs(text: str) -> dict[str, str]:
-    pairs = (entry.split("=") for entry in text.split(","))
-    return {name.strip(): value for name, value in pairs}
+    return dict(map(_pair, text.split(",")))
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    if options.inbox:
-        return FileSource(options.inbox)
-    if options.archive:
-        return LogArchive(spark, options.archive).source
-    if not options.partitions:
-        raise SystemExit("--brokers needs --partitions")
-    partitions = {topic: int(count) for topic, count in options.partitions.items()}
-    return KafkaSource(options.brokers, partitions, options.kafka_options or {})
+    if options.brokers:
+        partitions = {topic: int(count) for topic, count in (options.partitions or {}).items()}
+        return KafkaSource(options.brokers, partitions, dict(options.kafka_option or ()))
+    files = FileSource(options.inbox) if options.inbox else LogArchive(spark, options.archive).source
+    return dataclasses.replace(files, files_per_batch=options.files_per_batch)
+
+
+def _offset_database(spark: SparkSession, options: argparse.Namespace) -> JdbcTable | None:
+    address = (options.offsets_url, options.offsets_table, options.offsets_user)
+    return _database(spark, *address, OFFSET_COLUMNS) if options.offsets_url else None
 
 
 def _provinces(spark: SparkSession, path: str | None) -> DataFrame:

@@ -8,21 +8,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topupwatch.session import estimated_bytes
+
 # A table this small is broadcast even in a session that has automatic broadcasts turned off.
 TINY_BYTES = 256 << 10
 # Once this many most frequent keys are set aside, no other key holds over 1/1000 of the rows.
 HOT_KEYS = 1000
 # A key with fewer rows than this burdens no task, whatever its share.
 LEAST_HOT_ROWS = 2000
+# A bitmap of keys has this many bits, and so at most a million words of 64.
+_BITMAP_BITS = 1 << 26
+# No row takes less in a broadcast.
+_LEAST_ROW_BYTES = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table``, written out as JSON, against the session's broadcast threshold."""
+    """Measure ``table``, written out as JSON, against the session's broadcast threshold.
+
+    A table that looks far larger from its statistics is first only counted, which mostly settles it.
+    """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    threshold = int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    threshold = max(int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0), TINY_BYTES)
+    if estimated_bytes(table) > 4 * threshold and table.count() * _LEAST_ROW_BYTES > threshold:
+        return False
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= max(threshold, TINY_BYTES)
+    return (size or 0) <= threshold
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -30,6 +41,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``table``, and a few others, found without moving them.
+
+    What is broadcast is a bitmap of hashed keys, whose size is fixed. The more keys the table has,
+    the more other rows pass.
+    """
+    bit = f"pmod(xxhash64({key}), {_BITMAP_BITS})"
+    bitmap = table.groupBy(F.expr(f"{bit} DIV 64 AS _word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS _bits")
+    )
+    is_set = F.expr(f"{bit} DIV 64 = _word AND getbit(_bits, int({bit} % 64)) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key.
 

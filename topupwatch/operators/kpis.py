@@ -6,6 +6,8 @@ the one asked for. ``as_sums`` turns facts into such rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,12 @@ def counter_increments(detail: DataFrame, provinces: DataFrame, *keep: str) -> D
     return with_province(detail, provinces).selectExpr(f"inline(array({increments}))", *keep)
 
 
+def is_key_of(days: Iterable[str]) -> Column:
+    """Whether ``counter_key`` belongs to one of ``days``, in a form that a scan can push down."""
+    keys = ", ".join(f"'{family}-{day}'" for day in days for family in FAMILIES)
+    return F.expr(f"counter_key IN ({keys})") if keys else F.lit(False)
+
+
 def overview_from_counters(counters: DataFrame) -> DataFrame:
     """Read the daily overview back from its counters."""
 

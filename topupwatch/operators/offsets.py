@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from topupwatch.operators.joins import broadcast_if_small, lookup
 from topupwatch.operators.ordering import integer_block, with_running
 from topupwatch.operators.records import PARTITION
+from topupwatch.session import materialize
 from topupwatch.settings import Subscription
 
 GROUP_PARTITION = ["group_id", *PARTITION]
@@ -42,6 +44,13 @@ def unread_records(log: DataFrame, start_offsets: DataFrame) -> DataFrame:
     return joined.where("next_offset IS NULL OR record_offset >= next_offset").drop("next_offset")
 
 
+def offsets_at(log: DataFrame, time: datetime) -> DataFrame:
+    """As ``next_offset``, each partition's least offset that arrived from ``time`` on, or its end."""
+    first_since = F.min(F.when(F.col("arrived_at") >= F.lit(time), F.col("record_offset")))
+    found = F.coalesce(first_since, F.max("record_offset") + 1)
+    return log.groupBy(*PARTITION).agg(found.alias("next_offset"))
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Where the last commit left each group in each partition, even if it moved backwards."""
     latest = F.max_by("until_offset", F.struct("committed_at", "commit_id"))
@@ -104,7 +113,8 @@ def lag_behind(offsets: DataFrame, log: DataFrame) -> DataFrame:
         )
         .drop("block", "single")
     )
-    ends = log.groupBy(*PARTITION).agg(F.expr("max(record_offset) + 1 AS end_offset"))
+    stretches = materialize(stretches, "stretches")
+    ends = stretches.groupBy(*PARTITION).agg(F.expr("max(place) + 1 AS end_offset"))
     probes = offsets.withColumn("place", F.col("next_offset"))
     from_the_end = with_running(
         stretches.unionByName(probes, allowMissingColumns=True),

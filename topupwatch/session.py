@@ -27,7 +27,12 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session that shows times in UTC. Without ``master``, spark-submit chooses the cluster."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # The least that a scan task reads. Rows are costly to parse, so small splits pay off.
+        "spark.sql.files.openCostInBytes": "512k",
+    }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

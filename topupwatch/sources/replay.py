@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import replace
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.session import new_work_folder
+from topupwatch.operators.joins import lookup
+from topupwatch.operators.records import PARTITION, POSITION
+from topupwatch.session import materialize, new_work_folder
 from topupwatch.sources.streams import FileSource
-from topupwatch.sources.tables import MEGABYTE, SCHEMAS, parse_tasks, read_log, table_path
+from topupwatch.sources.tables import MEGABYTE, SCHEMAS, table_path
 from topupwatch.storage.files import Location
 
+_LOG_COLUMNS = [*POSITION, "arrived_at", "account_key", "payload"]
 # The stored input that one core takes per micro-batch, which bounds what a batch has to cache.
 _BATCH_BYTES_PER_CORE = 256 * MEGABYTE
 # Small files let a batch spread over all cores.
@@ -51,38 +51,39 @@ def stored_table(spark: SparkSession, data_dir: str, table: str) -> FileSource:
 
 
 def stored_log(spark: SparkSession, data_dir: str) -> FileSource:
-    """The stored log as a stream, for jobs that parse payloads."""
-    log = stored_table(spark, data_dir, "recharge_log")
-    return replace(log, spread_over=parse_tasks(spark, log.path))
-
-
-def deliveries(spark: SparkSession, data_dir: str, batches: int) -> Iterator[FileSource]:
-    """The log in at least ``batches`` micro-batches. Run the job on each source that is yielded.
-
-    A log of enough files, as any large one is, is streamed in place. Otherwise it is handed over
-    through an inbox folder, one period of arrivals after another.
-    """
-    log = stored_table(spark, data_dir, "recharge_log")
-    files = len(log.read(spark).inputFiles())
-    slices = [] if files >= batches else _write_slices(spark, data_dir, batches)
-    if not slices:
-        needed = math.ceil(Location(spark, log.path).size() / log.bytes_per_batch)
-        per_batch = max(1, files // max(batches, needed))
-        yield replace(log, bytes_per_batch=None, files_per_batch=per_batch)
-    inbox = new_work_folder(spark, "inbox")
-    for piece in slices:
-        piece.move_into(Location(spark, inbox))
-        yield FileSource(inbox, options={"recursiveFileLookup": "true"})
-
-
-def _write_slices(spark: SparkSession, data_dir: str, count: int) -> list[Location]:
-    """Copy the log into a folder per period, and return those in order of time."""
-    arrivals = stored_table(spark, data_dir, "recharge_log").read(spark)
-    periods = list(enumerate(equal_periods(arrivals, "arrived_at", count)))
-    if not periods:
-        return []
-    name = F.coalesce(*(F.when(period.holds("arrived_at"), f"{n:06d}") for n, period in periods))
-    folder = new_work_folder(spark, "slices")
-    writer = read_log(spark, data_dir).withColumn("slice", name).write
-    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(folder, partitionBy="slice")
-    return [Location(spark, f"{folder}/{sub}") for sub in Location(spark, folder).subfolders()]
+    """The stored log as a stream."""
+    return stored_table(spark, data_dir, "recharge_log")
+
+
+class Inbox:
+    """A folder into which a copy of a log is delivered in numbered parts, one at a time."""
+
+    def __init__(self, log: DataFrame, part: Column) -> None:
+        spark = log.sparkSession
+        folder = new_work_folder(spark, "deliveries")
+        numbered = log.select(*_LOG_COLUMNS, F.format_string("%06d", part).alias("delivery"))
+        writer = numbered.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+        writer.parquet(f"{folder}/waiting", partitionBy="delivery")
+        self.waiting = {
+            int(name.partition("=")[2]): Location(spark, f"{folder}/waiting/{name}")
+            for name in Location(spark, f"{folder}/waiting").subfolders()
+        }
+        self._folder = Location(spark, f"{folder}/inbox")
+        self._folder.make_folder()
+        self.source = FileSource(self._folder.path, options={"recursiveFileLookup": "true"})
+
+    @classmethod
+    def by_position(cls, log: DataFrame, parts: int) -> Self:
+        """Each delivery has the next of so many equal stretches of every partition's offsets."""
+        extents = log.groupBy(*PARTITION).agg(
+            F.expr("min(record_offset) AS lowest"),
+            F.expr(f"(max(record_offset) - min(record_offset)) DIV {parts} + 1 AS stretch"),
+        )
+        placed = lookup(log, materialize(extents, "extents"), PARTITION)
+        return cls(placed, F.expr("(record_offset - lowest) DIV stretch"))
+
+    def deliver(self, number: int) -> FileSource:
+        """Move a part in, if it has any records, and return the source that reads the inbox."""
+        if number in self.waiting:
+            self.waiting.pop(number).move_into(self._folder)
+        return self.source

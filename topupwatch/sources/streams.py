@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from topupwatch.settings import Subscription
 from topupwatch.sources.tables import SCHEMAS
 from topupwatch.storage.files import Location
 
+logger = logging.getLogger(__name__)
+
 _ANY_FILE_AGE = "36500d"
 
 
@@ -33,8 +37,7 @@ class FileSource:
     """The files in ``path``, and those that are added to it later.
 
     A batch takes whole files, up to ``files_per_batch`` or else ``bytes_per_batch``, but at least
-    one. Under a rate cap it takes as many as the cap allows for files of the present average size.
-    ``spread_over`` deals each batch of the log out to that many tasks.
+    one. A file may hold any number of a partition's records, so a rate cap is refused.
     """
 
     path: str
@@ -43,7 +46,6 @@ class FileSource:
     options: Mapping[str, str] = field(default_factory=dict)
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
-    spread_over: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What the files hold now, as a batch."""
@@ -52,72 +54,103 @@ class FileSource:
     def stream(
         self, spark: SparkSession, subscription: Subscription, start_offsets: DataFrame | None
     ) -> DataFrame:
+        if subscription.rate_cap is not None:
+            raise ValueError(
+                f"files are read whole, so a cap of {subscription.rate_cap} records per second and "
+                "partition can't be kept; lift the cap, and limit the files per batch instead"
+            )
         # By default Spark passes over files that are a week older than the newest it has seen.
         options = {"maxFileAge": _ANY_FILE_AGE, **self.options}
         reader = spark.readStream.format(self.format).schema(self.schema).options(**options)
-        limits = [n for n in (self.files_per_batch, self._capped_files(spark, subscription)) if n]
-        if limits:
-            reader = reader.option("maxFilesPerTrigger", min(limits))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         # Spark streams a single file only if it is named by a pattern.
         is_file = Location(spark, self.path).is_file()
         rows = reader.load(f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path)
         rows = rows.where(is_subscribed(subscription))
-        if start_offsets is not None:
-            rows = unread_records(rows, start_offsets)
-        return rows.repartition(self.spread_over, "record_offset") if self.spread_over else rows
-
-    def _capped_files(self, spark: SparkSession, subscription: Subscription) -> int | None:
-        if subscription.rate_cap is None:
-            return None
-        present = self.read(spark)
-        loads = present.groupBy(*(name for name in PARTITION if name in present.columns)).count()
-        partitions, records = loads.selectExpr("count(*)", "sum(count)").first()
-        allowed = subscription.records_per_batch * partitions
-        return max(1, allowed * len(present.inputFiles()) // records) if records else 1
+        return rows if start_offsets is None else unread_records(rows, start_offsets)
 
 
 @dataclass(frozen=True)
 class KafkaSource:
     """Topics on Kafka brokers. Needs the ``spark-sql-kafka`` package.
 
-    ``partitions`` gives each topic's number of partitions: Spark wants a start offset for every one
-    of them, and its rate limit is a total over all of them.
+    Partitions that are added later are read from their start. To resume from stored offsets, Spark
+    wants one for every present partition; the brokers are asked for their number unless
+    ``partitions`` gives it for each topic.
     """
 
     brokers: str
-    partitions: Mapping[str, int]
-    options: Mapping[str, str] = field(default_factory=dict)
+    partitions: Mapping[str, int] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(
         self, spark: SparkSession, subscription: Subscription, start_offsets: DataFrame | None
     ) -> DataFrame:
-        options = self.reader_options(subscription, start_offsets)
+        source = self
+        if not self.partitions and (start_offsets is not None or subscription.rate_cap):
+            source = replace(self, partitions=self._ask_brokers(spark, self._topics(subscription)))
+        options = source.reader_options(subscription, start_offsets)
         return self.as_log(spark.readStream.format("kafka").options(**options).load())
 
     def reader_options(
         self, subscription: Subscription, start_offsets: DataFrame | None
     ) -> dict[str, str]:
         """The connector's options. Start offsets count only until there is a checkpoint."""
-        topics = subscription.topic_names or list(self.partitions)
-        starts = {name: dict.fromkeys(range(self.partitions[name]), EARLIEST) for name in topics}
-        if start_offsets is not None:
-            stored = start_offsets.where(F.col("topic_name").isin(topics))
-            for topic, partition, offset in stored.select(*PARTITION, "next_offset").collect():
-                if partition in starts[topic]:
-                    starts[topic][partition] = offset
+        topics = self._topics(subscription)
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(topics),
             "groupIdPrefix": subscription.group,
-            "startingOffsets": json.dumps(starts),
+            "startingOffsets": self._starting_offsets(topics, start_offsets),
         }
         if subscription.rate_cap is not None:
-            partitions = sum(map(len, starts.values()))
+            partitions = max(1, sum(self.partitions.get(topic, 0) for topic in topics))
             options["maxOffsetsPerTrigger"] = str(subscription.records_per_batch * partitions)
+            logger.warning(
+                "the rate cap is kept as a total of %s records per batch; "
+                "a partition with a longer backlog gets more than its share",
+                options["maxOffsetsPerTrigger"],
+            )
         return {**options, **self.options}
 
+    def _topics(self, subscription: Subscription) -> list[str]:
+        if topics := subscription.topic_names or list(self.partitions):
+            return topics
+        raise ValueError("name the topics to read from the brokers")
+
+    def _starting_offsets(self, topics: list[str], start_offsets: DataFrame | None) -> str:
+        stored = []
+        if start_offsets is not None:
+            subscribed = start_offsets.where(F.col("topic_name").isin(topics))
+            stored = subscribed.select(*PARTITION, "next_offset").dropna().collect()
+        if not stored:
+            return "earliest"
+        if uncounted := set(topics) - self.partitions.keys():
+            raise ValueError(f"resuming needs the number of partitions of {sorted(uncounted)}")
+        starts = {name: dict.fromkeys(range(self.partitions[name]), EARLIEST) for name in topics}
+        for topic, partition, offset in stored:
+            if partition not in starts[topic]:
+                raise ValueError(
+                    f"an offset is stored for partition {partition} of {topic}, "
+                    f"which has only {self.partitions[topic]} partitions"
+                )
+            starts[topic][partition] = offset
+        return json.dumps(starts)
+
+    def _ask_brokers(self, spark: SparkSession, topics: list[str]) -> dict[str, int]:
+        """Each topic's number of partitions, from the client that comes with the connector."""
+        settings = spark._jvm.java.util.Properties()
+        for name, value in {"kafka.bootstrap.servers": self.brokers, **self.options}.items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        admin = getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        with closing(admin.create(settings)) as client:
+            described = client.describeTopics(topics).allTopicNames().get()
+            return {topic: described[topic].partitions().size() for topic in topics}
+
     @staticmethod
     def as_log(messages: DataFrame) -> DataFrame:
         """The connector's columns under the log's names and types."""

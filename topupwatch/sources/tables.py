@@ -26,9 +26,6 @@ SCHEMAS = {
 }
 
 MEGABYTE = 1 << 20
-# Spark gives a scan task at least this much of a file, however costly its rows are to process.
-_SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
-_SMALLEST_PARSE_TASK_BYTES = MEGABYTE // 4
 _BROADCAST_FILE_BYTES = MEGABYTE
 
 
@@ -42,23 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def parse_tasks(spark: SparkSession, path: str) -> int | None:
-    """The tasks to deal a log out to, if its files are too small to keep half the cores busy.
-
-    Anything larger gives ``None``, and is parsed where it is read, without a shuffle.
-    """
-    stored_bytes = Location(spark, path).size()
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _SMALLEST_PARSE_TASK_BYTES)
-    scan_tasks = stored_bytes // _SMALLEST_SPLIT_BYTES + 1
-    return tasks if tasks > 2 * scan_tasks else None
-
-
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log, for work that parses payloads."""
-    log = read_table(spark, data_dir, "recharge_log")
-    tasks = parse_tasks(spark, table_path(data_dir, "recharge_log"))
-    return log.repartition(tasks, "record_offset") if tasks else log
+    """The stored log."""
+    return read_table(spark, data_dir, "recharge_log")
 
 
 def read_facts(spark: SparkSession, data_dir: str, **extra_fields: str) -> DataFrame:

@@ -35,17 +35,20 @@ class Location:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def make_folder(self) -> None:
+        """Make this folder, which must not exist yet."""
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise FileExistsError(f"could not make {self.path} as a new folder")
+
     def move_into(self, folder: Location) -> None:
         """Move this file or folder, under its own name, into ``folder``."""
-        self._files.mkdirs(folder._path)
         if not self._files.rename(self._path, folder._path.suffix(f"/{self._path.getName()}")):
             raise OSError(f"could not move {self.path} into {folder.path}")
 
     @contextmanager
     def as_temporary_folder(self) -> Iterator[None]:
         """Make this folder, which must not exist yet, and remove it again after the block."""
-        if self.exists() or not self._files.mkdirs(self._path):
-            raise FileExistsError(f"could not make {self.path} as a new folder")
+        self.make_folder()
         try:
             yield
         finally:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -121,8 +121,13 @@ class Table:
             check(self._scan([part]))
         self._publish(base, [part], change)
 
-    def replace_partitions(self, rows: DataFrame, change: Change | None = None) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others' files untouched."""
+    def replace_partitions(
+        self, rows: DataFrame, change: Change | None = None, emptied: Iterable[int] = ()
+    ) -> None:
+        """Replace the partitions that occur in ``rows`` and leave the others' files untouched.
+
+        The numbered partitions in ``emptied`` are replaced even if ``rows`` has nothing for them.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         if self.holds(change):
@@ -130,6 +135,7 @@ class Table:
         base = self._current()
         written = self._write(rows).folders
         replaced = {posixpath.basename(folder) for folder in written}
+        replaced |= {f"{self.partition_by}={number}" for number in emptied}
         kept = [f for f in _folders(base.parts) if posixpath.basename(f) not in replaced]
         self._publish(base, [_Part(kept + written)], change)
 

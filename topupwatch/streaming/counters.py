@@ -113,8 +113,8 @@ def daily_success_stream(
 ) -> DataFrame:
     """Stream the stored log from its start into one success counter per day.
 
-    The service takes 100 records per second and partition. Stored history is worked off without
-    that cap, unless ``subscription`` sets one.
+    From brokers the service takes 100 records per second and partition. Files are worked off
+    without a cap, and one is refused.
     """
     folder = output_dir or new_work_folder(spark, "daily-success")
     job = DailySuccessCounter(spark, folder, subscription)

@@ -1,8 +1,12 @@
-"""Rehearsals, on a stored log, of the monitor's two risky moments: a crash and a handover."""
+"""Rehearsals, on a stored log, of the monitor's risky moments.
+
+These are a crash, a handover, a rewind, new partitions, and a recovery from the archive.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import override
@@ -11,21 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
-from topupwatch.operators.joins import broadcast_if_small
+from topupwatch.operators.joins import broadcast_if_small, lookup
 from topupwatch.operators.kpis import overview_from_counters
+from topupwatch.operators.offsets import group_offsets
 from topupwatch.operators.records import PARTITION, POSITION
 from topupwatch.session import materialize, new_work_folder
 from topupwatch.settings import CATCH_UP, Subscription
-from topupwatch.sources.replay import deliveries, stored_log
+from topupwatch.sources.replay import Inbox, stored_log
 from topupwatch.sources.streams import Source
-from topupwatch.sources.tables import read_provinces
+from topupwatch.sources.tables import read_log, read_provinces, read_table
 from topupwatch.storage.tables import Change
+from topupwatch.streaming.intake import LogArchive
 from topupwatch.streaming.monitor import RechargeMonitor
+from topupwatch.streaming.rebuild import rebuild_from_archive
 
 logger = logging.getLogger(__name__)
 
 DRILL_BATCHES = 3
 HANDOVER_AT = datetime(2024, 2, 29, tzinfo=UTC)
+RETAINED_FROM = datetime(2024, 2, 27, tzinfo=UTC)
+ARCHIVED_UNTIL = datetime(2024, 3, 1, tzinfo=UTC)
+NAMED_TOPICS = Subscription("topup_app,topup_web,topup_shop", rate_cap=None)
 
 
 class DrillCrash(RuntimeError):
@@ -33,7 +43,7 @@ class DrillCrash(RuntimeError):
 
 
 class DrillFailed(RuntimeError):
-    """The monitor stored something twice."""
+    """The monitor stored something twice, or was never put to the test."""
 
 
 class CrashingMonitor(RechargeMonitor):
@@ -49,32 +59,38 @@ class CrashingMonitor(RechargeMonitor):
 
 
 @dataclass(frozen=True)
-class BoundedSource:
-    """Another source up to each partition's ``last_offset``, and not at all where it has none."""
+class NarrowedSource:
+    """The records of another source that ``narrow`` lets through."""
 
     source: Source
-    ends: DataFrame
+    narrow: Callable[[DataFrame], DataFrame]
 
     def stream(
         self, spark: SparkSession, subscription: Subscription, start_offsets: DataFrame | None
     ) -> DataFrame:
-        records = self.source.stream(spark, subscription, start_offsets)
-        bounded = records.join(broadcast_if_small(self.ends), PARTITION)
-        return bounded.where("record_offset <= last_offset").drop("last_offset")
+        return self.narrow(self.source.stream(spark, subscription, start_offsets))
 
 
 def recharge_monitor_restart(spark: SparkSession, data_dir: str, crash_in: int = 1) -> DataFrame:
-    """Crash the monitor in mid-batch, restart it, and return the daily overview that it stored."""
+    """Crash the monitor in mid-batch, restart it, and return the daily overview that it stored.
+
+    A copy of the log is delivered in stretches of offsets. The crash comes in batch ``crash_in``,
+    or in the last one if there are fewer.
+    """
     folder, provinces = new_work_folder(spark, "crash-drill"), read_provinces(spark, data_dir)
+    inbox = Inbox.by_position(read_log(spark, data_dir), DRILL_BATCHES)
+    batches = sorted(inbox.waiting)
     monitor = CrashingMonitor(spark, folder, provinces, CATCH_UP)
-    monitor.crash_in = crash_in
-    for source in deliveries(spark, data_dir, DRILL_BATCHES):
+    monitor.crash_in = min(crash_in, len(batches) - 1)
+    for number in batches:
         try:
-            monitor.run(source)
+            monitor.run(inbox.deliver(number))
         except DrillCrash as crash:
             logger.info("restarting after the crash: %s", crash)
-            monitor = RechargeMonitor(spark, folder, provinces, CATCH_UP).run(source)
-    _check_stored_once(RechargeMonitor(spark, folder, provinces, CATCH_UP), source)
+            monitor = RechargeMonitor(spark, folder, provinces, CATCH_UP).run(inbox.source)
+    if batches and isinstance(monitor, CrashingMonitor):
+        raise DrillFailed(f"the monitor never crashed in batch {monitor.crash_in}")
+    _check_stored_once(RechargeMonitor(spark, folder, provinces, CATCH_UP), inbox.source)
     return decimals_as_doubles(overview_from_counters(monitor.ledger.read()))
 
 
@@ -84,14 +100,11 @@ def recharge_monitor_handover(
     """Hand over to a deployment that knows only the saved offsets; return what each consumed."""
     folder, provinces = new_work_folder(spark, "handover"), read_provinces(spark, data_dir)
     log = stored_log(spark, data_dir)
-    ends = (
-        log.read(spark)
-        .where(F.col("arrived_at") < F.lit(handover_at))
-        .groupBy(*PARTITION)
-        .agg(F.max("record_offset").alias("last_offset"))
+    ends = broadcast_if_small(_last_offsets_before(log.read(spark), handover_at))
+    so_far = NarrowedSource(
+        log, lambda rows: rows.join(ends, PARTITION).where("record_offset <= last_offset")
     )
-    predecessor = RechargeMonitor(spark, folder, provinces, CATCH_UP, deployment="1")
-    predecessor.run(BoundedSource(log, materialize(ends, "ends")))
+    RechargeMonitor(spark, folder, provinces, CATCH_UP, deployment="1").run(so_far)
     successor = RechargeMonitor(spark, folder, provinces, CATCH_UP, deployment="2").run(log)
     consumed = ["first_offset", "next_offset", "records", "total", "money"]
     return decimals_as_doubles(
@@ -99,6 +112,92 @@ def recharge_monitor_handover(
     )
 
 
+def recharge_monitor_rewind(
+    spark: SparkSession, data_dir: str, rewind_to: datetime = HANDOVER_AT
+) -> DataFrame:
+    """Run from the stored offsets, reset them to a time, and restart; report on each partition.
+
+    ``reread`` counts the records that both runs read, and ``recovered`` those that only the second
+    did. The sums count each record once.
+    """
+    folder, provinces = new_work_folder(spark, "rewind"), read_provinces(spark, data_dir)
+    log, stored = stored_log(spark, data_dir), read_table(spark, data_dir, "streaming_offset")
+    monitor = RechargeMonitor(spark, folder, provinces, CATCH_UP)
+
+    def saved_as(name: str) -> DataFrame:
+        return group_offsets(monitor.offsets(), CATCH_UP.group).toDF(*PARTITION, name)
+
+    monitor.import_offsets(stored)
+    offsets, first_epoch = [saved_as("start_offset")], monitor.epoch
+    monitor.run(log).reset_offsets(log.read(spark), rewind_to)
+    offsets.append(saved_as("rewound_offset"))
+    _check_stored_once(monitor.run(log), log)
+    offsets.append(saved_as("next_offset"))
+
+    report = log.read(spark).select(*PARTITION).distinct()
+    for saved in offsets:
+        report = report.join(saved, PARTITION, "left")
+    taken = monitor.progress.read().selectExpr(
+        *PARTITION, "reread", f"if(epoch > {first_epoch}, records, 0) AS recovered", "total", "money"
+    )
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in taken.drop(*PARTITION).columns)
+    return decimals_as_doubles(
+        report.join(taken, PARTITION, "left").groupBy(*report.columns).agg(*sums)
+    )
+
+
+def recharge_monitor_subscribe(
+    spark: SparkSession,
+    data_dir: str,
+    subscription: Subscription = NAMED_TOPICS,
+    added_at: datetime = HANDOVER_AT,
+) -> DataFrame:
+    """Start from topic names alone, and restart after each topic has gained its last partition.
+
+    The first run sees the other partitions as far as they went by ``added_at``. Returns what was
+    taken from each partition, and which run first read it.
+    """
+    folder, provinces = new_work_folder(spark, "subscribe"), read_provinces(spark, data_dir)
+    log = read_log(spark, data_dir)
+    newest = log.groupBy("topic_name").agg(F.max("partition_id").alias("partition_id"))
+    ends = materialize(_last_offsets_before(log, added_at).join(newest, PARTITION, "anti"), "ends")
+    inbox = Inbox(lookup(log, ends, PARTITION), F.expr("if(record_offset <= last_offset, 1, 2)"))
+
+    monitor = RechargeMonitor(spark, folder, provinces, subscription)
+    known = monitor.run(inbox.deliver(1)).progress.read().selectExpr(*PARTITION, "1 AS first_run")
+    taken = monitor.run(inbox.deliver(2)).progress.read().join(known, PARTITION, "left")
+    consumed = ["first_offset", "next_offset", "records", "total", "money"]
+    return decimals_as_doubles(
+        taken.selectExpr(*PARTITION, "coalesce(first_run, 2) AS first_run", *consumed)
+    )
+
+
+def log_archive_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archived_until: datetime = ARCHIVED_UNTIL,
+    retained_from: datetime = RETAINED_FROM,
+) -> DataFrame:
+    """Rebuild the daily overview from an archive and from topics that have lost their beginning.
+
+    The log stands for both: it is archived up to one time, and streamed from an earlier one.
+    """
+    folder, log = output_dir or new_work_folder(spark, "replay"), stored_log(spark, data_dir)
+    older = NarrowedSource(log, lambda rows: rows.where(rows.arrived_at < F.lit(archived_until)))
+    retained = NarrowedSource(log, lambda rows: rows.where(rows.arrived_at >= F.lit(retained_from)))
+    archive = LogArchive(spark, f"{folder}/archive", CATCH_UP).run(older).source
+    provinces = read_provinces(spark, data_dir)
+    return decimals_as_doubles(
+        rebuild_from_archive(f"{folder}/monitor", provinces, archive, retained)
+    )
+
+
+def _last_offsets_before(log: DataFrame, time: datetime) -> DataFrame:
+    earlier = log.where(F.col("arrived_at") < F.lit(time)).groupBy(*PARTITION)
+    return materialize(earlier.agg(F.max("record_offset").alias("last_offset")), "ends")
+
+
 def _check_stored_once(monitor: RechargeMonitor, drained: Source) -> None:
     """Start once more, with nothing new to read, and see that nothing has been stored twice."""
     tables = (monitor.quarantine, monitor.ledger, monitor.progress)

@@ -21,7 +21,10 @@ from topupwatch.streaming.job import Stream, StreamJob
 
 
 class QuarantineSplitter(StreamJob):
-    """Writes facts to one table and bad records, untouched and with their reason, to another."""
+    """Writes facts to one table and bad records, untouched and with their reason, to another.
+
+    ``codes`` notes the province that any line names for an order, to recover notifications by.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
@@ -29,17 +32,18 @@ class QuarantineSplitter(StreamJob):
         super().__init__(spark, folder, subscription)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.facts = Table(spark, f"{folder}/facts", FACT_SCHEMA)
+        self.codes = Table(spark, f"{folder}/codes", "request_id string, province_code string")
 
     @override
     def prepare(self, stream: DataFrame) -> DataFrame:
-        kept = rate_records(stream).where("status != 'SKIP'")
-        return kept.select(*self.facts.schema.names, "bad")
+        return rate_records(stream).select(*self.facts.schema.names, "status", "bad")
 
     @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
             self.quarantine.append(bad_records(batch), change)
-            self.facts.append(batch.where("bad IS NULL"), change)
+            self.facts.append(batch.where("status = 'OK'"), change)
+            self.codes.append(batch.dropna(subset=self.codes.schema.names), change)
 
 
 class LogArchive(Stream):

@@ -44,9 +44,13 @@ class Stream(ABC):
         self.folder = folder
         self.subscription = subscription
         self.deployment = deployment
-        self.checkpoint = f"{folder}/checkpoints/{deployment}"
         self.query: StreamingQuery | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder in which Spark records the input of each batch."""
+        return f"{self.folder}/checkpoints/{self.deployment}"
+
     @abstractmethod
     def writer(self, source: Source) -> DataStreamWriter:
         """The query from ``source`` to the job's output."""

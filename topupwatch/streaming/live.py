@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from typing import Self, override
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
-from topupwatch.operators.counters import live_counters, opening_ledger
-from topupwatch.operators.kpis import FAMILIES
-from topupwatch.operators.offsets import GROUP_PARTITION
+from topupwatch.functions.times import micros, shifted
+from topupwatch.operators.counters import COUNTER, RETENTION, opening_ledger, with_lives
+from topupwatch.operators.kpis import is_key_of
+from topupwatch.operators.offsets import GROUP_PARTITION, group_offsets
 from topupwatch.session import new_work_folder
 from topupwatch.settings import MONITOR, MONITOR_CATCH_UP, Subscription
 from topupwatch.sources.jdbc import JdbcTable
@@ -21,12 +23,16 @@ from topupwatch.storage.key_value import KeyValueStore
 from topupwatch.storage.tables import Change
 from topupwatch.streaming.monitor import RechargeMonitor
 
+logger = logging.getLogger(__name__)
+
 
 class LiveMonitor(RechargeMonitor):
     """Keys expire 48 hours after the batch that last wrote them, whenever their records arrived.
 
-    The monitor's own tables remain the record. Each batch also publishes the keys that it changed
+    The monitor's own tables remain the record. Each batch also publishes the fields that it touched
     to ``counter_store`` and then saves its progress in ``offset_database``, where these are given.
+    A start publishes all live fields, and obeys offsets that were corrected in the database.
+    Expired keys leave the ledger, so a batch costs the same however long the history is.
 
     Publishing sets values. To take over from another program in the middle of a day, give its
     counters as ``opening_counters``; they are added to the ledger once, before the first batch.
@@ -47,18 +53,27 @@ class LiveMonitor(RechargeMonitor):
         self.counter_store = counter_store
         self.offset_database = offset_database
         self.opening_counters = opening_counters
+        # No key in the ledger expires before this time, in microseconds.
+        self._next_expiry = 0
 
     @override
     def start(self, source: Source, available_now: bool = False) -> Self:
         if self.opening_counters is not None and not self.has_begun():
             self.ledger.append(opening_ledger(self.opening_counters, self.now()), Change("import"))
+        if self.counter_store and self.ledger.version():
+            self.counter_store.publish(self.counters())
+        if self.offset_database and self.unfinished_writers():
+            logger.warning("a batch is unfinished, so the offsets in the database are not read")
+        elif self.offset_database:
+            super().set_offsets(group_offsets(self.offset_database.read(), self.subscription.group))
         return super().start(source, available_now)
 
     @override
-    def start_offsets(self) -> DataFrame | None:
+    def set_offsets(self, offsets: DataFrame) -> None:
+        super().set_offsets(offsets)
         if self.offset_database:
-            self.import_offsets(self.offset_database.read())
-        return super().start_offsets()
+            own = self.offsets().where(F.col("group_id") == self.subscription.group)
+            self.offset_database.upsert(own, GROUP_PARTITION)
 
     @override
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -67,12 +82,22 @@ class LiveMonitor(RechargeMonitor):
 
     @override
     def store_counters(self, detail: DataFrame, change: Change) -> None:
+        days = dict(detail.select("day", F.unix_micros("last_written_at")).distinct().collect())
+        if not days:
+            return
+        batch_time = max(days.values())
+        if batch_time > self._next_expiry:
+            self._drop_expired(batch_time)
         super().store_counters(detail, change)
         if self.counter_store:
-            keys = F.array(*(F.concat(F.lit(f"{family}-"), "day") for family in FAMILIES))
-            touched = detail.select(F.explode(keys).alias("counter_key")).distinct()
-            changed = self.ledger.read(lambda rows: rows.join(touched, "counter_key", "left_semi"))
-            self.counter_store.publish(live_counters(changed, self.now()))
+            self.counter_store.publish(self.written_since(batch_time, list(days)))
+
+    def written_since(self, time: int, days: list[str]) -> DataFrame:
+        """The fields of ``days`` that were written from ``time`` on, which is in microseconds."""
+        rows = self.ledger.read(lambda stored: stored.where(is_key_of(days)).repartition(*COUNTER))
+        deadline = shifted(F.max("last_written_at"), RETENTION).alias("expires_at")
+        fields = rows.groupBy(*COUNTER).agg(F.sum("amount").alias("amount"), deadline)
+        return fields.where(F.unix_micros("expires_at") >= time + micros(RETENTION))
 
     @override
     def save_progress(self, partitions: DataFrame, change: Change) -> None:
@@ -85,6 +110,19 @@ class LiveMonitor(RechargeMonitor):
     def now(self) -> Column:
         return F.current_timestamp()
 
+    def _drop_expired(self, time: int) -> None:
+        """Leave in the ledger only the lives that last until ``time``, so that its rows add up."""
+        next_expiry = time + micros(RETENTION)
+        if self.ledger.version():
+            lives = with_lives(self.ledger.read()).withColumn("end", F.unix_micros("expires_at"))
+            n_expired, next_expiry = lives.selectExpr(
+                f"count_if(end < {time})",
+                f"least(min(end) FILTER (WHERE end >= {time}), {next_expiry})",
+            ).first()
+            if n_expired:
+                self.ledger.replace(lives.where(f"end >= {time}"))
+        self._next_expiry = next_expiry
+
 
 def recharge_monitor_live(
     spark: SparkSession,

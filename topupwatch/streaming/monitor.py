@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timedelta
 from typing import override
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
 from topupwatch.functions.times import DAY, floor_to, utc_day
 from topupwatch.operators import counters, kpis
+from topupwatch.operators.joins import broadcast_if_small
 from topupwatch.operators.kpis import DETAIL_GRAIN, MEASURES
-from topupwatch.operators.offsets import GROUP_PARTITION, group_offsets
+from topupwatch.operators.offsets import GROUP_PARTITION, group_offsets, offsets_at
 from topupwatch.operators.records import PARTITION, POSITION, bad_records, rate_records
 from topupwatch.session import cached, new_work_folder
 from topupwatch.settings import MONITOR, MONITOR_CATCH_UP, Subscription
@@ -21,17 +24,21 @@ from topupwatch.storage.schemas import QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Change, MergeTable, Table
 from topupwatch.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 PROGRESS_SCHEMA = (
-    "group_id string, topic_name string, partition_id long, deployment string, "
+    "group_id string, topic_name string, partition_id long, epoch long, deployment string, "
     "first_offset long, next_offset long, last_arrived_at timestamp, "
-    f"records long, total long, success long, money {AMOUNT_TYPE}"
+    f"records long, reread long, total long, success long, money {AMOUNT_TYPE}"
 )
 PROGRESS_MERGE = {
     "first_offset": F.min,
     "next_offset": F.max,
     "last_arrived_at": F.max,
-    **dict.fromkeys(("records", "total", "success", "money"), F.sum),
+    **dict.fromkeys(("records", "reread", "total", "success", "money"), F.sum),
 }
+# In place of a deployment, on the progress rows that were set from outside.
+_IMPORTED, _SET = "(imported)", "(set)"
 
 
 class UnsafeStart(RuntimeError):
@@ -48,7 +55,8 @@ class RechargeMonitor(StreamJob):
     * ``progress``: the next offset in each partition, and what each deployment took from it.
 
     A restart continues from the checkpoint. A new ``deployment`` has none, and continues from the
-    saved offsets instead.
+    saved offsets instead. So does any deployment after those offsets have been corrected, which
+    begins a new *epoch*. What an earlier epoch took may then be read again, but isn't counted again.
     """
 
     def __init__(
@@ -63,35 +71,74 @@ class RechargeMonitor(StreamJob):
         self.provinces = provinces
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.ledger = MergeTable(
-            spark, f"{folder}/ledger", counters.LEDGER_SCHEMA, counters.LEDGER_MERGE
+            spark, f"{folder}/ledger", counters.LEDGER_SCHEMA, counters.LEDGER_MERGE, "counter_key"
         )
         self.progress = MergeTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, PROGRESS_MERGE)
 
+    @property
+    def epoch(self) -> int:
+        """How often the offsets have been set from outside."""
+        return self.progress.changes().get("offsets", 0)
+
+    @property
+    @override
+    def checkpoint(self) -> str:
+        return f"{super().checkpoint}@{self.epoch}" if self.epoch else super().checkpoint
+
+    @property
+    def write_period(self) -> timedelta:
+        """The longest stretch of writing that one row of a batch's sums may cover."""
+        return DAY
+
     def has_begun(self) -> bool:
         """Whether any part of any batch has been stored."""
         return self.quarantine.version() > 0
 
-    def import_offsets(self, stored: DataFrame) -> None:
-        """Adopt the group's progress as saved elsewhere: once, and only before the first batch."""
-        if self.has_begun():
-            return
-        own = stored.where(F.col("group_id") == self.subscription.group)
-        unknown = set(self.progress.schema.names) - {*GROUP_PARTITION, "next_offset"}
-        self.progress.append(own.withColumns(dict.fromkeys(unknown, F.lit(None))), Change("import"))
-
     def offsets(self) -> DataFrame:
         """The saved ``next_offset`` per group and partition."""
-        saved = self.progress.read().groupBy(*GROUP_PARTITION)
-        return saved.agg(F.max("next_offset").alias("next_offset"))
+        return _latest_offsets(self.progress.read())
+
+    def import_offsets(self, stored: DataFrame) -> None:
+        """Adopt a table of offsets that is kept elsewhere: at first all, then what changes in it."""
+        if self.progress.version():
+            imported = self.progress.read().where(F.col("deployment") == _IMPORTED)
+            stored = _differing(stored, _latest_offsets(imported))
+            if stored.isEmpty():
+                return
+        if self.unfinished_writers():
+            logger.warning("a batch is unfinished, so changed offsets wait for the next start")
+        else:
+            self._begin_epoch(stored, _IMPORTED)
+
+    def set_offsets(self, offsets: DataFrame) -> None:
+        """Have the stopped monitor go on from each ``next_offset``, or if null from the start.
+
+        The group's offsets change all at once, in either direction. Other groups keep theirs.
+        """
+        if self.unfinished_writers():
+            raise UnsafeStart("the last batch must be finished before offsets are changed")
+        wanted = offsets.withColumn("group_id", F.lit(self.subscription.group))
+        changed = _differing(wanted, self.offsets())
+        with cached(changed):
+            if not changed.isEmpty():
+                self._begin_epoch(changed, _SET)
+
+    def reset_offsets(self, log: DataFrame, time: datetime) -> None:
+        """Set the group's offset in each partition of ``log`` to the first arrival from ``time``."""
+        self.set_offsets(offsets_at(log, time))
+
+    def unfinished_writers(self) -> set[str]:
+        """The identities that have stored part of a batch, but not its progress."""
+        begun = self.quarantine.changes().items() - self.progress.changes().items()
+        return {writer for writer, _ in begun}
 
     @override
     def start_offsets(self) -> DataFrame | None:
-        """The group's offsets as they stood when this deployment first started."""
+        """The group's offsets as they stood when this deployment first started in this epoch."""
         identity, saved = self.identity(), self.progress.changes()
         if identity in list(saved)[:-1]:
             raise UnsafeStart(f"deployment {self.deployment!r} has been succeeded by another")
-        begun = self.quarantine.changes().items() - saved.items()
-        if any(writer != identity for writer, _ in begun):
+        if self.unfinished_writers() - {identity}:
             raise UnsafeStart("the previous deployment must first finish its last batch")
         if not saved.keys() - {identity}:
             return None
@@ -101,21 +148,25 @@ class RechargeMonitor(StreamJob):
 
     @override
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return kpis.count_only_facts(rate_records(stream)).selectExpr(
-            *POSITION, "arrived_at", "arrived_at AS written_at", "bad", *DETAIL_GRAIN, *MEASURES
+        skipped = {"status": "if(reread, 'SKIP', status)", "bad": "if(reread, NULL, bad)"}
+        rated = rate_records(self._mark_reread(stream))
+        rated = rated.withColumns({name: F.expr(value) for name, value in skipped.items()})
+        times = ["arrived_at", "arrived_at AS written_at"]
+        return kpis.count_only_facts(rated).selectExpr(
+            *POSITION, *times, "reread", "bad", *DETAIL_GRAIN, *MEASURES
         )
 
     @override
     def store(self, batch: DataFrame, change: Change) -> None:
-        with cached(_digest(batch)) as digest:
+        with cached(_digest(batch, self.write_period)) as digest:
             self.quarantine.append(bad_records(digest), change)
             self.store_counters(digest.where("day IS NOT NULL"), change)
-            consumer = {"group_id": self.subscription.group, "deployment": self.deployment}
-            partitions = digest.where("topic_name IS NOT NULL")
-            self.save_progress(
-                partitions.withColumns({name: F.lit(text) for name, text in consumer.items()}),
-                change,
-            )
+            consumer = {
+                "group_id": F.lit(self.subscription.group),
+                "epoch": F.lit(self.epoch),
+                "deployment": F.lit(self.deployment),
+            }
+            self.save_progress(digest.where("topic_name IS NOT NULL").withColumns(consumer), change)
 
     def store_counters(self, detail: DataFrame, change: Change) -> None:
         """Add a batch's sums per minute and province to all four counter families."""
@@ -136,18 +187,52 @@ class RechargeMonitor(StreamJob):
         """The fields of all keys that have not expired, with their amounts and deadlines."""
         return counters.live_counters(self.ledger.read(), self.now())
 
+    def _begin_epoch(self, offsets: DataFrame, origin: str) -> None:
+        unknown = set(self.progress.schema.names) - {*GROUP_PARTITION, "next_offset"}
+        known = {"epoch": F.lit(self.epoch + 1), "deployment": F.lit(origin)}
+        rows = offsets.withColumns(dict.fromkeys(unknown, F.lit(None)) | known)
+        self.progress.append(rows, Change("offsets", self.epoch + 1))
+
+    def _mark_reread(self, stream: DataFrame) -> DataFrame:
+        """Add ``reread``: whether the record lies in a stretch that an earlier epoch has taken.
+
+        A stretch reaches as far as both its last offset and its last arrival, which is exact for
+        input that was cut off by either.
+        """
+        if not (self.epoch and self.quarantine.changes().keys() - {self.identity()}):
+            return stream.withColumn("reread", F.lit(False))
+        earlier = self.progress.read().where(f"coalesce(epoch, 0) < {self.epoch} AND records > 0")
+        stretch = F.struct("first_offset", "next_offset", "last_arrived_at")
+        taken = earlier.groupBy(*PARTITION).agg(F.collect_list(stretch).alias("taken"))
+        return stream.join(broadcast_if_small(taken), PARTITION, "left").selectExpr(
+            "* EXCEPT (taken)",
+            """exists(taken, s -> record_offset >= s.first_offset AND record_offset < s.next_offset
+                                  AND arrived_at <= s.last_arrived_at) IS TRUE AS reread""",
+        )
+
+
+def _latest_offsets(progress: DataFrame) -> DataFrame:
+    """Within an epoch offsets only rise, but a later epoch overrules an earlier one."""
+    latest = F.max(F.struct("epoch", "next_offset")).next_offset
+    return progress.groupBy(*GROUP_PARTITION).agg(latest.alias("next_offset"))
+
+
+def _differing(offsets: DataFrame, known: DataFrame) -> DataFrame:
+    return offsets.select(*known.columns).subtract(known)
+
 
-def _digest(batch: DataFrame) -> DataFrame:
+def _digest(batch: DataFrame, period: timedelta) -> DataFrame:
     """All that the monitor stores of a batch, from a single pass over it.
 
-    It has a row per partition, per bad record, and per minute, province and day of writing.
+    It has a row per partition, per bad record, and per minute, province and ``period`` of writing.
     """
-    by_content = ["bad", *DETAIL_GRAIN, "write_day"]
+    by_content = ["bad", *DETAIL_GRAIN, "period"]
     return (
-        batch.withColumn("write_day", floor_to("written_at", DAY))
+        batch.withColumn("period", floor_to("written_at", period))
         .groupingSets([PARTITION, by_content], *PARTITION, *by_content)
         .agg(
-            F.expr("count(*) AS records"),
+            F.expr("count_if(NOT reread) AS records"),
+            F.expr("count_if(reread) AS reread"),
             F.expr("min(record_offset) AS first_offset"),
             F.expr("max(record_offset) + 1 AS next_offset"),
             F.expr("max(arrived_at) AS last_arrived_at"),
@@ -166,9 +251,9 @@ def recharge_monitor_stream(
 ) -> DataFrame:
     """Run the monitor over the stored log from the group's saved offsets; return live counters.
 
-    The service takes 100 records per second and partition. Stored history is worked off without
-    that cap, unless ``subscription`` sets one. Another run with the same ``output_dir`` is a
-    restart, and reads only files added since.
+    From brokers the service takes 100 records per second and partition. Files are worked off
+    without a cap, and one is refused. Another run with the same ``output_dir`` is a restart: it
+    reads the files added since, and obeys offsets that were corrected in ``streaming_offset``.
     """
     folder = output_dir or new_work_folder(spark, "monitor")
     monitor = RechargeMonitor(spark, folder, read_provinces(spark, data_dir), subscription)

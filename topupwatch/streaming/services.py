@@ -9,6 +9,7 @@ from topupwatch.jobs.orders import OrderLoader
 from topupwatch.sources.streams import Source
 from topupwatch.streaming.anomalies import MinuteAnomalies
 from topupwatch.streaming.counters import DailySuccessCounter
+from topupwatch.streaming.feed import CounterFeed
 from topupwatch.streaming.intake import LogArchive, QuarantineSplitter
 from topupwatch.streaming.job import Stream
 from topupwatch.streaming.live import LiveMonitor
@@ -24,6 +25,7 @@ SERVICES: dict[str, type[Stream]] = {
     "monitor": LiveMonitor,
     "replay-monitor": RechargeMonitor,
     "strict-monitor": StrictMonitor,
+    "counter-feed": CounterFeed,
     "daily-success": DailySuccessCounter,
     "quarantine": QuarantineSplitter,
     "archive": LogArchive,

@@ -28,7 +28,8 @@ class MalformedBatch(RuntimeError):
 class StrictMonitor(RechargeMonitor):
     """Stores batch intervals of arrival time up to the first one with a bad record, then fails.
 
-    One call of ``store`` may span many intervals, but calls must come in order of arrival.
+    A micro-batch may span many intervals, or end inside one, but they must come in order of arrival.
+    The newest interval is held back until a record of a later one shows that it is complete.
     """
 
     @cached_property
@@ -38,6 +39,16 @@ class StrictMonitor(RechargeMonitor):
 
     @override
     def store(self, batch: DataFrame, change: Change) -> None:
+        held = Table(self.spark, f"{self.checkpoint}/open_interval", batch.schema)
+        if held.holds(change):
+            return
+        with cached(batch.unionByName(held.read())) as rows:
+            is_open = self._interval() == rows.agg(F.max(self._interval())).scalar()
+            self.store_intervals(rows.where(~is_open | F.col("bad").isNotNull()), change)
+            held.replace(rows.where(is_open), change)
+
+    def store_intervals(self, batch: DataFrame, change: Change) -> None:
+        """Store prepared records whose intervals are complete, as far as those are clean."""
         with cached(bad_records(batch).withColumn("start", F.unix_micros(self._interval()))) as bad:
             first = bad.select("start", *POSITION, "reason").orderBy("start", *POSITION).first()
             if first is not None:
@@ -64,7 +75,7 @@ def recharge_monitor_strict(
     folder = output_dir or new_work_folder(spark, "strict-monitor")
     monitor = StrictMonitor(spark, folder, read_provinces(spark, data_dir), CATCH_UP)
     try:
-        monitor.store(monitor.prepare(read_log(spark, data_dir)), Change("stored-log"))
+        monitor.store_intervals(monitor.prepare(read_log(spark, data_dir)), Change("stored-log"))
     except MalformedBatch as halt:
         logger.warning("monitor halted: %s", halt)
     sizes = read_table(spark, data_dir, "recharge_log").groupBy(*PARTITION).count()
