@@ -52,6 +52,7 @@ def test_a_backfill_that_loses_a_record_is_not_published(spark, data_with, outpu
     with pytest.raises(backfill.UnaccountedRecords):
         backfill.recharge_backfill(spark, data_dir, output_dir)
     assert Table(spark, f"{output_dir}/detail", backfill.DETAIL_SCHEMA).version() == 0
+    assert Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA).version() == 0
 
 
 def test_recovery_moves_a_record_once(spark, data_with, output_dir):
@@ -63,22 +64,34 @@ def test_recovery_moves_a_record_once(spark, data_with, output_dir):
         line(suffix="b", provinceCode="400", serviceName=MISSING),
     )
     data_dir = data_with(recharge_log=log)
-    assert quarantine_recovery(spark, data_dir, output_dir).count() == 2
-    assert quarantine_recovery(spark, data_dir, output_dir).count() == 1
-    facts = Table(spark, f"{output_dir}/facts", FACT_SCHEMA).read()
-    quarantine = Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA).read()
-    assert rows_of(facts.select("record_offset", "province_code")) == [(0, "300")]
-    assert rows_of(quarantine.select("record_offset")) == [(2,), (4,)]
+    facts = Table(spark, f"{output_dir}/facts", FACT_SCHEMA)
+    quarantine = Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
+    for _ in range(2):
+        assert quarantine_recovery(spark, data_dir, output_dir).count() == 2
+    assert rows_of(facts.read().select("record_offset", "province_code")) == [(0, "300")]
+    assert rows_of(quarantine.read().select("record_offset")) == [(2,), (4,)]
+
+    later = records(
+        line(suffix="c", provinceCode=MISSING),
+        line(suffix="c", provinceCode="500", serviceName="payNotifyReq"),
+        line(suffix="a", provinceCode="600", serviceName="payNotifyReq"),
+        first_offset=5,
+    )
+    add_file(data_dir, "recharge_log", later)
+    result = quarantine_recovery(spark, data_dir, output_dir)
+    assert_matches_sql(result, "quarantine_recovery", data_dir)
+    assert rows_of(facts.read().select("record_offset", "province_code")) == [(5, "500")]
+    assert rows_of(quarantine.read().select("record_offset")) == [(0,), (2,), (4,)]
 
 
 def test_a_restatement_rewrites_only_its_days_and_only_once(spark, data_with, output_dir):
     log = records(line(at()), line(at(days=1)), line(at(days=1)), line(at(days=2)))
     sums = as_sums(read_facts(spark, data_with(recharge_log=log)))
     published = DailyProvinceTable(spark, output_dir)
-    published.merge(sums.where("record_offset < 2"), through=0)
+    published.merge(sums.where("record_offset < 2"), Change("log", 0), late=False)
     first_day = {path for path in published.read().inputFiles() if "20240224" in path}
     for _ in range(2):
-        published.merge(sums.where("record_offset >= 2"), through=1)
+        published.merge(sums.where("record_offset >= 2"), Change("log", 1), late=True)
     assert rows_of(published.read().select("day", "total", "added_total", "change_kind")) == [
         ("20240224", 1, 0, "unchanged"),
         ("20240225", 2, 1, "updated"),
@@ -132,22 +145,39 @@ def run_as_table_grows(spark, data_with, output_dir):
     [
         ("order_state_upsert", "recharge_log", lambda record: record.record_offset % 2),
         ("counter_store_merge", "counter_writes", lambda write: write[2] < at(hours=150)),
+        ("late_day_restatement", "recharge_log", lambda record: record.record_offset % 2),
+        ("late_day_restatement", "recharge_log", lambda record: record.arrived_at > at(days=5)),
+        ("quarantine_recovery", "recharge_log", lambda record: record.record_offset % 2),
+        ("wordcount_apply_changes", "wordcount_changes", lambda statement: statement[1] % 2),
     ],
-    ids=["orders", "counters"],
+    ids=["orders", "counters", "equal times", "earlier times", "orphans", "lower change ids"],
 )
 def test_a_rerun_takes_only_what_is_new(run_as_table_grows, awkward_dir, name, table, come_first):
     assert_matches_sql(run_as_table_grows(name, table, come_first), name, awkward_dir)
 
 
-def test_a_rerun_restates_what_has_arrived_since(run_as_table_grows, awkward_dir):
-    table = run_as_table_grows(
-        "late_day_restatement", "recharge_log", lambda record: record.arrived_at < at(days=9)
-    )
-    assert rows_of(table.select("day", "province_code", "total", "added_total")) == ask(
-        awkward_dir,
-        """SELECT day, province_code, count(*), count(*) FILTER (arrived_at >= '2024-03-04')
-           FROM facts GROUP BY ALL""",
-    )
+@pytest.mark.parametrize(
+    "name", ["late_day_restatement", "quarantine_recovery", "wordcount_apply_changes"]
+)
+def test_a_rerun_without_new_input_changes_no_table(spark, awkward_dir, output_dir, name):
+    queries()[name](spark, awkward_dir, output_dir)
+    versions = set(Path(output_dir).glob("*/versions/*"))
+    assert_matches_sql(queries()[name](spark, awkward_dir, output_dir), name, awkward_dir)
+    assert set(Path(output_dir).glob("*/versions/*")) == versions
+
+
+def test_a_late_transaction_takes_its_place_in_the_order(spark, data_with, output_dir):
+    first = [(5, 1, "delete", "a", None), (6, 2, "insert", "b", "2")]
+    data_dir = data_with(wordcount=[("b", 1)], wordcount_changes=first)
+    word_table.wordcount_apply_changes(spark, data_dir, output_dir)
+    late = [(1, 3, "insert", "a", "1"), (2, 4, "delete", "b", None), (3, 5, "insert", "c", "3")]
+    add_file(data_dir, "wordcount_changes", late)
+    result = word_table.wordcount_apply_changes(spark, data_dir, output_dir)
+    assert rows_of(result) == [("b", 2), ("c", 3)]
+
+    add_file(data_dir, "wordcount_changes", [(7, 2, "insert", "d", "4")])
+    with pytest.raises(word_table.SplitTransaction, match="transaction 2"):
+        word_table.wordcount_apply_changes(spark, data_dir, output_dir)
 
 
 def test_a_rerun_applies_only_the_later_transactions(spark, data_with, output_dir):

@@ -2,12 +2,19 @@
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 
 from topupwatch.catalog import queries
+from topupwatch.jobs.counter_store import CounterStore
+from topupwatch.jobs.recovery import agreed_codes
 from topupwatch.operators.records import extract_facts, rate_records
+from topupwatch.session import setting
+from topupwatch.settings import CATCH_UP
+from topupwatch.sources.replay import stored_log
 from topupwatch.sources.tables import read_table
+from topupwatch.streaming.intake import QuarantineSplitter
 
 # The JVM only interprets methods of more bytes than this, which is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -51,6 +58,35 @@ def test_a_kpi_reads_one_column_and_shuffles_only_partial_sums(plan_of, name):
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 
+def test_the_plan_of_a_kpi_does_not_depend_on_the_size_of_the_log(spark, sample_dir, capsys):
+    REPORTS["kpi_hourly"](spark, str(Path(sample_dir).with_name("sf0.1"))).explain("formatted")
+    assert operators(capsys.readouterr().out).count("Exchange") == 1
+
+
+def test_increments_are_shuffled_once_and_compared_with_their_own_hours(
+    spark, awkward_dir, output_dir, capsys
+):
+    store, writes = CounterStore(spark, output_dir), read_table(spark, awkward_dir, "counter_writes")
+    store.merge(writes)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        store.unapplied(writes).explain("formatted")
+    plan = capsys.readouterr().out
+    assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 2
+    assert "GreaterThanOrEqual(hour," in plan
+
+
+def test_donors_are_thinned_out_before_any_shuffle_and_not_parsed_again(
+    spark, awkward_dir, output_dir, capsys
+):
+    splitter = QuarantineSplitter(spark, output_dir, CATCH_UP).run(stored_log(spark, awkward_dir))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        agreed_codes(splitter.facts.read(), splitter.codes.read()).explain()
+    plan = capsys.readouterr().out
+    below_the_join = plan.partition("BroadcastHashJoin")[2].partition("BroadcastExchange")[0]
+    assert "province_code" in below_the_join and "Exchange" not in below_the_join
+    assert "from_json" not in plan
+
+
 def test_province_names_are_broadcast_onto_sums(plan_of):
     steps = operators(plan_of("kpi_province_success"))
     assert steps.index("HashAggregate") < steps.index("BroadcastHashJoin")

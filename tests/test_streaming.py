@@ -12,6 +12,7 @@ from tests.support.parallel import selected_cases, started
 from tests.support.tables import add_file, at, line, records, write_tables
 from topupwatch.catalog import queries
 from topupwatch.operators.records import POSITION
+from topupwatch.settings import CATCH_UP
 from topupwatch.sources.replay import stored_log
 from topupwatch.sources.tables import read_table
 from topupwatch.storage.tables import Table
@@ -22,7 +23,10 @@ from topupwatch.streaming.windows import OnTimeMinutes
 
 STREAMS = [
     "counter_accumulate_stream",
+    "counter_publish_stream",
     "daily_success_stream",
+    "late_day_restatement",
+    "quarantine_recovery",
     "quarantine_stream",
     "recharge_monitor_stream",
     "stream_account_sessions",
@@ -52,7 +56,7 @@ def in_three_deliveries(rows, time_column):
 def run_through_crashes(spark, name, folder, crashing):
     """Restart for each delivery, and crash after every single table write of the second one."""
     query, output_dir, tables = queries()[name], str(folder / "output"), awkward_tables()
-    table, time = ("counter_writes", 2) if name.startswith("counter") else ("recharge_log", 3)
+    table, time = ("counter_writes", 2) if "accumulate" in name else ("recharge_log", 3)
     first, second, third = in_three_deliveries(tables[table], time)
     data_dir = write_tables(folder / "data", **{**tables, table: first})
     query(spark, data_dir, output_dir)
@@ -117,7 +121,7 @@ def test_archive_gives_back_the_log_after_a_repeated_batch(spark, tmp_path, outp
 
 
 def test_facts_are_stored_beside_the_quarantine(spark, awkward_dir, output_dir):
-    job = QuarantineSplitter(spark, output_dir).run(stored_log(spark, awkward_dir))
+    job = QuarantineSplitter(spark, output_dir, CATCH_UP).run(stored_log(spark, awkward_dir))
     columns = ", ".join(job.facts.schema.names)
     assert rows_of(job.facts.read()) == ask(awkward_dir, f"SELECT {columns} FROM facts")
 
@@ -125,7 +129,7 @@ def test_facts_are_stored_beside_the_quarantine(spark, awkward_dir, output_dir):
 def test_late_facts_go_to_the_side_table(spark, data_with, output_dir):
     on_time, late = at(minutes=11, microseconds=-1), at(minutes=11)
     data_dir = data_with(recharge_log=records((on_time, line()), (late, line(chargefee="3"))))
-    job = OnTimeMinutes(spark, output_dir).run(stored_log(spark, data_dir))
+    job = OnTimeMinutes(spark, output_dir, CATCH_UP).run(stored_log(spark, data_dir))
     assert rows_of(job.late_facts.read().select(*POSITION)) == [("topup_app", 0, 1)]
     assert rows_of(job.minutes.read()) == [("20240224", "00", "00", 1, 10, 1, 3)]
 

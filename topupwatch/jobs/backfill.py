@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,8 @@ class UnaccountedRecords(RuntimeError):
 def rebuild_kpi_tables(log: DataFrame, provinces: DataFrame, output_dir: str) -> dict[str, Table]:
     """Replace the quarantine, the detail table and the four KPI tables, and return them by name.
 
-    The log is parsed once. The detail table is published only if every record is accounted for,
-    and the KPI tables are rolled up from it.
+    The log is parsed once. Nothing is published unless the written quarantine and detail account
+    for every record. The KPI tables are then rolled up from the detail, side by side.
     """
     spark = log.sparkSession
     quarantine = Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
@@ -36,31 +39,38 @@ def rebuild_kpi_tables(log: DataFrame, provinces: DataFrame, output_dir: str) ->
         .agg(F.count("*").alias("records"), *(F.sum(name).alias(name) for name in kpis.MEASURES))
     )
 
-    def check_accounted(written: DataFrame) -> None:
+    def check_accounted(written_quarantine: DataFrame, written_detail: DataFrame) -> None:
         balance = (
             log.selectExpr("1L AS records")
-            .union(written.selectExpr("-total"))
+            .union(written_detail.selectExpr("-total"))
             .union(sums.where("status = 'SKIP'").selectExpr("-records"))
-            .union(quarantine.read().selectExpr("-1L"))
+            .union(written_quarantine.selectExpr("-1L"))
         )
         if difference := balance.agg(F.sum("records")).first()[0]:
             raise UnaccountedRecords(f"the log differs by {difference} records")
 
+    def replace_detail(written_quarantine: DataFrame) -> None:
+        check = partial(check_accounted, written_quarantine)
+        detail.replace(sums.where("status = 'OK'"), check=check)
+
+    def replace_rollup(name: str, rows: DataFrame) -> Table:
+        table = Table(spark, f"{output_dir}/{name}", rows.schema)
+        table.replace(rows)
+        return table
+
     with cached(sums):
-        quarantine.replace(bad_records(sums))
-        detail.replace(sums.where("status = 'OK'"), check=check_accounted)
+        quarantine.replace(bad_records(sums), check=replace_detail)
 
     stored = detail.read()
-    tables = {"quarantine": quarantine, "detail": detail}
-    for name, rows in {
+    rollups = {
         "daily": kpis.daily_overview(stored),
         "hourly": kpis.hourly_orders(stored),
         "province": kpis.province_success(stored, provinces),
         "minute": kpis.minute_takings(stored),
-    }.items():
-        tables[name] = Table(spark, f"{output_dir}/{name}", rows.schema)
-        tables[name].replace(rows)
-    return tables
+    }
+    with ThreadPoolExecutor(len(rollups)) as pool:
+        rolled_up = dict(zip(rollups, pool.map(replace_rollup, rollups, rollups.values())))
+    return {"quarantine": quarantine, "detail": detail, **rolled_up}
 
 
 def recharge_backfill(

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
+from topupwatch.functions.times import HOUR, slot_number, utc_day
 from topupwatch.operators import counters
 from topupwatch.operators.counters import COUNTER
 from topupwatch.session import materialize, new_work_folder
-from topupwatch.sources.tables import read_table
+from topupwatch.sources.tables import SCHEMAS, read_table
+from topupwatch.storage.pruning import near_slots
 from topupwatch.storage.schemas import COUNTER_SCHEMA
 from topupwatch.storage.tables import Change, Table
 
 STORE_SCHEMA = f"{COUNTER_SCHEMA}, expires_at timestamp"
+APPLIED_SCHEMA = f"{SCHEMAS['counter_writes']}, hour long, merge_name string"
 
 
 class LedgerMismatch(RuntimeError):
@@ -21,27 +24,34 @@ class LedgerMismatch(RuntimeError):
 
 
 class CounterStore:
-    """Counters with their deadlines, and the ids of the increments that have been added to them.
+    """Counters with their deadlines, and the increments that have been added to them.
 
-    A merge stores its ids first, under its own name. They count only once the counters hold a
-    change of that name, so an interrupted merge neither loses nor repeats an increment.
+    A merge stores its increments first, under its own name. They count only once the counters hold
+    a change of that name, so an interrupted merge neither loses nor repeats one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.counters = Table(spark, f"{folder}/counter_store", STORE_SCHEMA)
-        self.applied = Table(spark, f"{folder}/applied", "write_id long, merge_name string")
+        self.applied = Table(spark, f"{folder}/applied", APPLIED_SCHEMA, sort_by="hour")
+
+    def unapplied(self, writes: DataFrame) -> DataFrame:
+        """Each of ``writes`` once, unless it has been added before.
+
+        A retry repeats the whole row, time included. So only stored rows of the same hours are read,
+        and comparing whole rows lets one shuffle serve for both the copies and the join.
+        """
+        writes = writes.withColumn("hour", slot_number("written_at", HOUR))
+        finished = F.col("merge_name").isin(list(self.counters.changes()))
+        applied = self.applied.read(lambda rows: rows.where(near_slots(writes, "hour") & finished))
+        return writes.distinct().join(applied, writes.columns, "anti")
 
     def merge(self, writes: DataFrame) -> None:
         """Add the ``writes`` not yet applied, renew deadlines and delete expired keys, at once."""
         name = f"merge-{self.applied.version()}"
-        applied = self.applied.read().where(F.col("merge_name").isin(list(self.counters.changes())))
-
-        def new_writes(*columns: str) -> DataFrame:
-            return counters.distinct_writes(writes, *columns).join(applied, "write_id", "left_anti")
-
-        ledger = counters.daily_ledger(new_writes(*COUNTER, "amount", "written_at"))
+        self.applied.append(self.unapplied(writes).withColumn("merge_name", F.lit(name)))
+        new = self.applied.read().where(F.col("merge_name") == name)
+        ledger = counters.sum_writes(new, utc_day("written_at").alias("write_day"))
         merged = counters.merge_into_store(self.counters.read(), materialize(ledger, "increments"))
-        self.applied.append(new_writes().withColumn("merge_name", F.lit(name)))
         self.counters.replace(merged, Change(name))
 
 

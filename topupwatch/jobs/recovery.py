@@ -6,69 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
-from topupwatch.operators.joins import broadcast_if_small, lookup
-from topupwatch.operators.records import (
-    PAYLOAD_FIELDS,
-    POSITION,
-    bad_records,
-    parse_records,
-    rate_records,
-)
+from topupwatch.operators.joins import lookup, possible_matches
+from topupwatch.operators.records import POSITION, rate_records
 from topupwatch.session import materialize, new_work_folder
-from topupwatch.sources.tables import read_log
-from topupwatch.storage.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
-from topupwatch.storage.tables import Table
+from topupwatch.settings import CATCH_UP
+from topupwatch.sources.replay import stored_log
+from topupwatch.storage.schemas import QUARANTINE_SCHEMA
+from topupwatch.storage.tables import Change, Table
+from topupwatch.streaming.intake import QuarantineSplitter
 
-_DONOR_FIELDS = {name: PAYLOAD_FIELDS[name] for name in ("request_id", "province_code")}
+
+def agreed_codes(orphans: DataFrame, codes: DataFrame) -> DataFrame:
+    """For the orders of ``orphans``: ``codes_found``, and the ``province_code`` if there is one."""
+    donors = possible_matches(codes, orphans, "request_id").distinct()
+    return donors.groupBy("request_id").agg(
+        F.expr("count(*) AS codes_found"),
+        F.expr("if(count(*) = 1, min(province_code), NULL) AS province_code"),
+    )
 
 
-def recover_provinces(log: DataFrame, quarantine: Table, facts: Table) -> DataFrame:
-    """Move notifications that lack only a province from ``quarantine`` to ``facts``.
+def recover_provinces(splitter: QuarantineSplitter) -> DataFrame:
+    """Move notifications that lack only a province from a splitter's quarantine to its facts.
 
-    The code is taken from the same order's other lines in ``log``, if they all agree. Facts
-    are stored before the quarantine shrinks, and never at a position already there, so the job can
-    be interrupted or rerun. Returns the notifications examined, with ``codes_found``.
+    The code is taken from the same order's other lines, if they all agree. Should a line that comes
+    later disagree, the notification goes back. Returns every such notification so far, with
+    ``codes_found``. The job can be interrupted, and without new input a rerun changes nothing.
     """
-    orphans = rate_records(quarantine.read().where("reason = 'NO_PROVINCE'"))
-    orphans = materialize(orphans.select(*facts.schema.names).drop("province_code"), "orphans")
-    wanted = broadcast_if_small(orphans.select("request_id").distinct())
-    # Spark applies a broadcast before the distinct. Without one, the distinct evens out the join.
-    codes = (
-        parse_records(log, _DONOR_FIELDS)
-        .select(*_DONOR_FIELDS)
-        .dropna()
-        .distinct()
-        .join(wanted, "request_id", "left_semi")
-        .groupBy("request_id")
-        .agg(
-            F.expr("count(*) AS codes_found"),
-            F.expr("if(count(*) = 1, min(province_code), NULL) AS province_code"),
-        )
-    )
-    examined = lookup(orphans, materialize(codes, "codes"), ["request_id"])
-    examined = examined.fillna({"codes_found": 0})
+    quarantine, facts = splitter.quarantine, splitter.facts
+    orphans = Table(splitter.spark, f"{splitter.folder}/orphans", QUARANTINE_SCHEMA)
+    change = Change("recovery", splitter.codes.version())
+    is_orphan = F.col("reason") == "NO_PROVINCE"
+    orphans.append(quarantine.read().where(is_orphan).join(orphans.read(), POSITION, "anti"), change)
+
+    rated = rate_records(orphans.read()).select(*facts.schema.names, "bad").drop("province_code")
+    rated = materialize(rated, "orphans")
+    codes = materialize(agreed_codes(rated, splitter.codes.read()), "codes")
+    examined = lookup(rated, codes, ["request_id"]).fillna({"codes_found": 0})
+    if quarantine.holds(change):
+        return examined
 
-    recovered = examined.where("codes_found = 1")
-    facts.append(recovered.join(facts.read(), POSITION, "left_anti"))
-    quarantine.replace(quarantine.read().join(recovered, POSITION, "left_anti"))
+    contested = examined.where("codes_found > 1")
+    if change.writer in facts.changes() and not facts.read().join(contested, POSITION).isEmpty():
+        facts.replace(facts.read().join(contested, POSITION, "anti"))
+    stored = possible_matches(facts.read(), rated, "request_id")
+    facts.append(examined.where("codes_found = 1").join(stored, POSITION, "anti"), change)
+    unrecovered = examined.where("codes_found != 1").select("bad.*")
+    quarantine.replace(quarantine.read().where(~is_orphan).unionByName(unrecovered), change)
     return examined
 
 
 def quarantine_recovery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recover the quarantined notifications without a province, and report on each one examined.
+    """Recover the quarantined notifications without a province, and report on each of them.
 
-    Works on the tables that the quarantine stream keeps in ``output_dir``. If there is no
-    quarantine yet, it is first filled from the log.
+    Works on the tables that the quarantine stream keeps in ``output_dir``, after bringing that
+    stream up to date. So each record of the log is parsed once, however often this runs.
     """
-    output_dir = output_dir or new_work_folder(spark, "recovery")
-    quarantine = Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
-    facts = Table(spark, f"{output_dir}/facts", FACT_SCHEMA)
-    log = read_log(spark, data_dir)
-    if not quarantine.version():
-        quarantine.append(bad_records(rate_records(log)))
-    examined = recover_provinces(log, quarantine, facts)
+    splitter = QuarantineSplitter(spark, output_dir or new_work_folder(spark, "recovery"), CATCH_UP)
+    examined = recover_provinces(splitter.run(stored_log(spark, data_dir)))
     return decimals_as_doubles(
         examined.select(*POSITION, "codes_found", "province_code", "day", "success", "money")
     )

@@ -3,73 +3,94 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import AMOUNT_TYPE, decimals_as_doubles
-from topupwatch.functions.times import epoch_micros
 from topupwatch.operators.kpis import as_sums
 from topupwatch.operators.records import extract_facts
 from topupwatch.session import cached, new_work_folder
-from topupwatch.sources.tables import read_log
+from topupwatch.settings import CATCH_UP, Subscription
+from topupwatch.sources.replay import stored_log
 from topupwatch.storage.tables import Change, Table
+from topupwatch.streaming.job import StreamJob
 
 GRAIN = ["day", "province_code"]
 SUMS = ["total", "success", "money"]
 PUBLISHED_UNTIL = datetime(2024, 3, 3, tzinfo=UTC)
 
-_WRITER = "arrivals"
-
 
 class DailyProvinceTable:
     """Sums per day and province code. A merge rewrites only the days that it has facts for."""
 
     SCHEMA = (
         f"day string, province_code string, total long, success long, money {AMOUNT_TYPE}, "
-        "added_total long, merged_in long"
+        "added_total long"
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA, partition_by="day")
 
-    def merged_through(self) -> int | None:
-        """The arrival time, in microseconds, up to which facts are in the sums; None at first."""
-        return self.table.changes().get(_WRITER)
-
-    def merge(self, sums: DataFrame, through: int) -> None:
-        """Add the ``sums`` of the facts that arrived since the last merge, ``through`` that time.
+    def merge(self, sums: DataFrame, change: Change, late: bool) -> None:
+        """Add ``sums`` to the published figures or, if they are ``late``, as a restatement.
 
-        Repeating a merge does nothing. ``sums`` are read twice, and should be cached or cheap.
+        Repeating a change does nothing. ``sums`` are read twice, and should be cached or cheap.
         """
-        change = Change(_WRITER, through)
         if self.table.holds(change):
             return
         days = [row.day for row in sums.select("day").distinct().collect()]
-        stored = self.table.read().where(F.col("day").isin(days))
         restated = (
-            stored.selectExpr(*GRAIN, *SUMS, "0L AS added_total")
-            .unionByName(sums.selectExpr(*GRAIN, *SUMS, "total AS added_total"))
+            self.table.read()
+            .where(F.col("day").isin(days))
+            .unionByName(sums.selectExpr(*GRAIN, *SUMS, f"if({late}, total, 0L) AS added_total"))
             .groupBy(*GRAIN)
             .agg(*(F.sum(name).alias(name) for name in (*SUMS, "added_total")))
-            .withColumn("merged_in", F.lit(self.table.version() + 1))
         )
         self.table.replace_partitions(restated, change)
 
     def read(self) -> DataFrame:
-        """The sums, with what the latest merge added to each row and the kind of that change."""
-        added = F.expr(f"if(merged_in = {self.table.version()}, added_total, 0)")
-        return (
-            self.table.read()
-            .withColumn("added_total", added)
-            .selectExpr(
-                "* EXCEPT (merged_in)",
-                """CASE added_total WHEN 0 THEN 'unchanged' WHEN total THEN 'inserted'
-                                    ELSE 'updated' END AS change_kind""",
-            )
+        """The sums, with the orders that restatements added to each row and what that did to it."""
+        return self.table.read().selectExpr(
+            "*",
+            """CASE added_total WHEN 0 THEN 'unchanged' WHEN total THEN 'inserted'
+                                ELSE 'updated' END AS change_kind""",
         )
 
 
+class Restatement(StreamJob):
+    """Merges what is new in the log into the daily table. The checkpoint knows what is new.
+
+    Facts that arrived before ``published_until`` belong to the published figures, whenever they
+    are read. All others restate them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        subscription: Subscription = Subscription(),
+        published_until: datetime = PUBLISHED_UNTIL,
+    ) -> None:
+        super().__init__(spark, folder, subscription)
+        self.published_until = published_until
+        self.daily = DailyProvinceTable(spark, f"{folder}/daily_province")
+
+    @override
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        late = F.col("arrived_at") >= F.lit(self.published_until)
+        return as_sums(extract_facts(stream)).select(*GRAIN, *SUMS, late.alias("late"))
+
+    @override
+    def store(self, batch: DataFrame, change: Change) -> None:
+        sums = batch.groupBy(*GRAIN, "late").agg(*(F.sum(name).alias(name) for name in SUMS))
+        with cached(sums):
+            for step, late in (("published", False), ("restated", True)):
+                part = Change(f"{change.writer}/{step}", change.number)
+                self.daily.merge(sums.where(F.col("late") == late), part, late)
+
+
 def late_day_restatement(
     spark: SparkSession,
     data_dir: str,
@@ -78,21 +99,8 @@ def late_day_restatement(
 ) -> DataFrame:
     """Publish what had arrived by ``published_until``, then merge in the rest and mark changes.
 
-    Another run with the same ``output_dir`` merges what arrived after this run's last fact.
+    Another run with the same ``output_dir`` merges the files added since, whatever their times.
     """
-    output_dir = output_dir or new_work_folder(spark, "restatement")
-    table = DailyProvinceTable(spark, f"{output_dir}/daily_province")
-    log = read_log(spark, data_dir).withColumn("arrival", F.unix_micros("arrived_at"))
-    if (merged := table.merged_through()) is not None:
-        log = log.where(F.col("arrival") > merged)
-    cutoff = epoch_micros(published_until)
-    sums = (
-        as_sums(extract_facts(log))
-        .groupBy(*GRAIN, (F.col("arrival") < cutoff).alias("is_early"))
-        .agg(*(F.sum(name).alias(name) for name in SUMS), F.max("arrival").alias("arrival"))
-    )
-    with cached(sums):
-        later = sums.where("NOT is_early")
-        table.merge(sums.where("is_early"), through=cutoff - 1)
-        table.merge(later, through=later.agg(F.max("arrival")).first()[0] or cutoff)
-    return decimals_as_doubles(table.read())
+    folder = output_dir or new_work_folder(spark, "restatement")
+    job = Restatement(spark, folder, CATCH_UP, published_until)
+    return decimals_as_doubles(job.run(stored_log(spark, data_dir)).daily.read())

@@ -17,7 +17,11 @@ from topupwatch.storage.tables import Change, Table
 ROUTINE_ROWS = (("hadoop", "10"), ("php", "10"))
 ROUTINE_DELETE = "hadoop"
 
-_BACKLOG = "backlog"
+JOURNAL_SCHEMA = (
+    f"{SCHEMAS['wordcount_changes']}, committed_as long, is_valid boolean, delivery long"
+)
+
+_BACKLOG = "deliveries"
 _IS_VALID = r"""
     CASE change_kind
         WHEN 'delete' THEN true
@@ -25,6 +29,17 @@ _IS_VALID = r"""
             OR (count_text RLIKE r'^[+-]?[0-9]+\z' AND try_cast(count_text AS int) IS NOT NULL)
         ELSE false
     END"""
+# A new last delete removes all stored rows of its words, so earlier deliveries' inserts that come
+# after it in the order are made again.
+_SURVIVES = """
+    CASE WHEN turn IS NULL THEN deleted_in.is_new IS NOT TRUE
+         WHEN deleted_in IS NULL THEN turn.is_new
+         ELSE turn > deleted_in AND (turn.is_new OR deleted_in.is_new)
+    END"""
+
+
+class SplitTransaction(RuntimeError):
+    """A transaction has gained statements after it was applied or rolled back."""
 
 
 def append_words(table: Table | JdbcTable, rows: Sequence[tuple[str, str]]) -> None:
@@ -40,37 +55,35 @@ def maintain_words(table: Table | JdbcTable) -> None:
     table.delete_equal("words", ROUTINE_DELETE)
 
 
-def apply_changes(table: Table, statements: DataFrame, rejects: Table) -> None:
+def apply_changes(table: Table, statements: DataFrame, journal: Table, rejects: Table) -> None:
     """Apply a backlog of transactions as if one by one, rolling back invalid ones to ``rejects``.
 
     A transaction takes effect at its last statement. A row survives unless its words are deleted
-    after it was inserted, so the last delete per words is all that the order decides. Both tables
-    remember their last transaction, so a backlog that has grown can be applied again.
+    after it was inserted, so the last delete per words is all that the order decides.
+
+    ``journal`` keeps every statement under the number of its delivery, and the other two tables
+    remember the last delivery that they have taken. So a backlog can be applied again after it has
+    grown, and a transaction that comes late still takes its proper place in the order.
     """
-    transactions = statements.groupBy("txn_id").agg(
-        F.max("change_id").alias("committed_as"), F.expr(f"bool_and({_IS_VALID}) AS is_valid")
-    )
-    transactions = materialize(transactions, "transactions")
-    last = transactions.agg(F.max("committed_as")).first()[0]
-    if last is None:
+    _take_delivery(statements, journal)
+    change = Change(_BACKLOG, journal.version())
+    rejects.append(journal.read().where(_is_new_to(rejects) & ~F.col("is_valid")), change)
+    if table.holds(change):
         return
-    change = Change(_BACKLOG, last)
-    judged = lookup(statements, transactions, ["txn_id"], "inner")
-    rejects.append(judged.where(_is_new_to(rejects)).where("NOT is_valid"), change)
 
-    applied = judged.where(_is_new_to(table)).where("is_valid")
-    applied = applied.withColumn("turn", F.struct("committed_as", "change_id"))
+    valid = journal.read().where("is_valid").withColumn("is_new", _is_new_to(table))
+    valid = valid.withColumn("turn", F.struct("committed_as", "change_id", "is_new"))
     last_deletes = (
-        applied.where("change_kind = 'delete' AND words IS NOT NULL")
+        valid.where("change_kind = 'delete' AND words IS NOT NULL")
         .groupBy("words")
         .agg(F.max("turn").alias("deleted_in"))
     )
-    inserts = applied.where("change_kind = 'insert'").selectExpr(
+    inserts = valid.where("change_kind = 'insert'").selectExpr(
         "words", "try_cast(count_text AS int) AS word_count", "turn"
     )
     rows = table.read().unionByName(inserts, allowMissingColumns=True)
     rows = lookup(rows, materialize(last_deletes, "deletes"), ["words"])
-    table.replace(rows.where("deleted_in IS NULL OR turn > deleted_in"), change)
+    table.replace(rows.where(_SURVIVES), change)
 
 
 def wordcount_maintenance(
@@ -92,7 +105,8 @@ def wordcount_apply_changes(
     output_dir = output_dir or new_work_folder(spark, "words")
     table = _load(spark, data_dir, output_dir)
     rejects = Table(spark, f"{output_dir}/rejects", SCHEMAS["wordcount_changes"])
-    apply_changes(table, read_table(spark, data_dir, "wordcount_changes"), rejects)
+    journal = Table(spark, f"{output_dir}/journal", JOURNAL_SCHEMA)
+    apply_changes(table, read_table(spark, data_dir, "wordcount_changes"), journal, rejects)
     return table.read()
 
 
@@ -102,6 +116,19 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
     return table
 
 
+def _take_delivery(statements: DataFrame, journal: Table) -> None:
+    """Add to ``journal`` the statements that it lacks, each with its transaction's verdict."""
+    new = statements.join(journal.read(), "change_id", "anti")
+    transactions = new.groupBy("txn_id").agg(
+        F.max("change_id").alias("committed_as"), F.expr(f"bool_and({_IS_VALID}) AS is_valid")
+    )
+    transactions = materialize(transactions, "transactions")
+    if split := transactions.join(journal.read(), "txn_id", "semi").first():
+        raise SplitTransaction(f"transaction {split.txn_id} came in parts; nothing was applied")
+    if not transactions.isEmpty():
+        judged = lookup(new, transactions, ["txn_id"], "inner")
+        journal.append(judged.withColumn("delivery", F.lit(journal.version() + 1)))
+
+
 def _is_new_to(table: Table) -> Column:
-    applied_through = table.changes().get(_BACKLOG)
-    return F.lit(True) if applied_through is None else F.col("committed_as") > applied_through
+    return F.col("delivery") > table.changes().get(_BACKLOG, 0)

@@ -51,20 +51,21 @@ def distinct_writes(writes: DataFrame, *columns: str) -> DataFrame:
     return writes.select("write_id", *columns).distinct()
 
 
-def summarise_writes(writes: DataFrame, period: Column) -> DataFrame:
-    """Sum distinct writes per ``period`` and counter."""
-    return (
-        distinct_writes(writes, *COUNTER, "amount", "written_at")
-        .groupBy(period, *COUNTER)
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.count("*").alias("writes"),
-            F.min("written_at").alias("first_written_at"),
-            F.max("written_at").alias("last_written_at"),
-        )
+def sum_writes(distinct: DataFrame, period: Column) -> DataFrame:
+    """Sum writes, of which none is repeated, per ``period`` and counter."""
+    return distinct.groupBy(period, *COUNTER).agg(
+        F.sum("amount").alias("amount"),
+        F.count("*").alias("writes"),
+        F.min("written_at").alias("first_written_at"),
+        F.max("written_at").alias("last_written_at"),
     )
 
 
+def summarise_writes(writes: DataFrame, period: Column) -> DataFrame:
+    """Sum raw writes, each once, per ``period`` and counter."""
+    return sum_writes(distinct_writes(writes, *COUNTER, "amount", "written_at"), period)
+
+
 def daily_ledger(writes: DataFrame) -> DataFrame:
     """The ledger of raw, possibly repeated writes."""
     return summarise_writes(writes, utc_day("written_at").alias("write_day"))
