@@ -34,6 +34,7 @@ STATUSES = [
     (line() + "]", "BAD_JSON"),
     (line() + "}", "BAD_JSON"),
     (line() + ",", "BAD_JSON"),
+    (line() + ',{"__end_of_log_line__":""}]', "BAD_JSON"),
     (line().replace('"', "'"), "BAD_JSON"),
     (line()[:-1] + ",}", "BAD_JSON"),
     (with_raw("note", "NaN"), "BAD_JSON"),

@@ -6,9 +6,11 @@ expression is much quicker to hand to Spark than the dozens of column calls it s
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
-_MARKER = "__end_of_log_line__"
+# Drawn anew in each process, so that no log line can hold it.
+_MARKER = f"end_{secrets.token_hex(8)}"
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', '_corrupt')"

@@ -65,17 +65,20 @@ loosely_counted AS (
     SELECT * FROM rated WHERE is_notification AND result_code IS NOT NULL AND length(request_id) >= 8
 ),
 order_steps AS (
-    SELECT request_id, day, channel_code, status = 'OK' AS notified,
+    SELECT request_id, strftime(started_at, '%Y%m%d') AS "day", channel_code,
+           status = 'OK' AS notified, is_notification AND status <> 'OK' AS malformed,
            coalesce(lower(service_name) = 'sendrechargereq', false) AS requested,
-           CASE WHEN lower(service_name) = 'paynotifyreq' AND success = 1 THEN fee END AS paid,
+           coalesce(lower(service_name) = 'paynotifyreq' AND success = 1, false) AS is_paid,
+           CASE WHEN is_paid THEN fee END AS paid,
            CASE WHEN status = 'OK' AND success = 1 THEN fee END AS credited
     FROM rated
     WHERE request_id IS NOT NULL
 ),
 order_trails AS (
     SELECT request_id, day, min(channel_code) AS channel_code, bool_or(s.requested) AS requested,
-           max(s.paid) AS paid, bool_or(s.notified) AS notified, max(credited) AS credited
+           bool_or(s.is_paid) AS is_paid, max(s.paid) AS paid, bool_or(s.notified) AS notified,
+           bool_or(s.malformed) AS malformed, max(credited) AS credited
     FROM order_steps s
-    WHERE s.requested OR s.notified OR s.paid IS NOT NULL
+    WHERE s.requested OR s.is_paid OR s.notified OR s.malformed
     GROUP BY ALL
 )

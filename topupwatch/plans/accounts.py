@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from topupwatch.sources.tables import read_facts
 
-# A frequent-items sketch of this size errs by at most 0.05% of all the items it has seen.
-TRACKED_ACCOUNTS = 6000
+# A frequent-items sketch errs by at most 3 in so many items as it tracks. This many for each
+# account that could have the least share keep the error within a ninth of that share.
+_TRACKED_PER_ACCOUNT = 27
+_MOST_TRACKED = 1_000_000
 # Sketches are merged in two steps, so that no task has to merge one from every input split.
 _SPLITS_PER_MERGE = 256
 
@@ -20,22 +22,26 @@ def approx_heavy_accounts(
 ) -> DataFrame:
     """Accounts with at least ``least_share`` of all orders, such as resellers and runaway clients.
 
-    One pass fills sketches of a fixed size; the accounts themselves are never shuffled.
+    One pass fills sketches whose size follows from the share; the accounts themselves are never
+    shuffled. A share too small for the largest sketch is refused.
     """
-    most_accounts = min(TRACKED_ACCOUNTS, math.ceil(2 / least_share))
+    if not _TRACKED_PER_ACCOUNT / _MOST_TRACKED <= least_share <= 1:
+        raise ValueError(f"least_share must be from {_TRACKED_PER_ACCOUNT / _MOST_TRACKED} to 1")
+    tracked = round(_TRACKED_PER_ACCOUNT / least_share)
+    most_accounts = math.ceil(2 / least_share)
     sketches = (
         read_facts(spark, data_dir)
         .where("account_key IS NOT NULL")
         .selectExpr("account_key", f"spark_partition_id() div {_SPLITS_PER_MERGE} AS merge_group")
         .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(account_key, {TRACKED_ACCOUNTS}) AS sketch"),
+            F.expr(f"approx_top_k_accumulate(account_key, {tracked}) AS sketch"),
             F.count("*").alias("total"),
         )
     )
     # Grouped by a constant, an empty log gives no row; there would be no sketch to estimate from.
     merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.expr("sum(total) AS all_total"),
     )
     return (

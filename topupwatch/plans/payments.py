@@ -6,57 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.money import decimals_as_doubles
+from topupwatch.functions.stamps import leading_stamp_sql
 from topupwatch.operators import records
 from topupwatch.operators.records import NOTIFICATION_SERVICE, PAYMENT_SERVICE, REQUEST_SERVICE
 from topupwatch.sources.tables import read_log
 
+# The first three findings mean that the log doesn't tell what happened to the order.
 _FINDING = """
-    CASE WHEN credited IS NULL AND notified THEN 'paid_but_failed'
+    CASE WHEN day IS NULL THEN 'bad_request_id'
+         WHEN is_paid AND paid IS NULL THEN 'payment_fee_unusable'
+         WHEN credited IS NULL AND malformed THEN 'outcome_malformed'
+         WHEN credited IS NULL AND notified THEN 'paid_but_failed'
          WHEN credited IS NULL THEN 'paid_without_outcome'
          WHEN paid IS NULL THEN 'credited_unpaid'
          WHEN paid != credited THEN 'amounts_differ'
          ELSE 'matched'
     END"""
+_IS_UNCLEAR = "finding IN ('bad_request_id', 'payment_fee_unusable', 'outcome_malformed')"
 
 
 def order_trails(log: DataFrame) -> DataFrame:
-    """One row per order that has a request, a successful payment or a fact.
+    """One row per order that has a request, a successful payment or a notification.
 
-    ``paid`` and ``credited`` are the fees of its successful payment and notification, or null.
-    Where an order's lines disagree, the greatest fee and the least channel code are taken, so
-    neither resent lines nor their order matter.
+    ``is_paid`` tells of a successful payment, ``notified`` of a fact, and ``malformed`` of a
+    notification that is quarantined. ``paid`` and ``credited`` are the usable fees of its successful
+    payment and fact, or null. ``day`` is null unless the order's id begins with a real time. Where
+    an order's lines disagree, the greatest fee and the least channel code are taken, so neither
+    resent lines nor their order matter.
     """
     lines = records.only_payloads_of(log, REQUEST_SERVICE, PAYMENT_SERVICE, NOTIFICATION_SERVICE)
     is_paid = records.is_service(PAYMENT_SERVICE) & F.expr("success = 1")
-    steps = records.rate_records(lines, channel_code="channelCode").select(
-        "request_id",
-        "day",
-        "channel_code",
-        records.is_service(REQUEST_SERVICE).alias("requested"),
-        F.when(is_paid, records.numeric_fee()).alias("paid"),
-        F.expr("status = 'OK' AS notified"),
-        F.expr("if(status = 'OK' AND success = 1, fee, NULL) AS credited"),
-    )
+    steps = {
+        "requested": records.is_service(REQUEST_SERVICE),
+        "is_paid": is_paid,
+        "paid": F.when(is_paid, records.numeric_fee()),
+        "notified": F.expr("status = 'OK'"),
+        "malformed": F.expr("is_notification AND status != 'OK'"),
+        "credited": F.expr("if(status = 'OK' AND success = 1, fee, NULL)"),
+    }
     return (
-        steps.where("request_id IS NOT NULL AND (requested OR notified OR paid IS NOT NULL)")
-        .groupBy("request_id", "day")
-        .agg(
-            F.min("channel_code").alias("channel_code"),
-            *(F.max(step).alias(step) for step in ("requested", "paid", "notified", "credited")),
+        records.rate_records(lines, channel_code="channelCode")
+        .withColumns(steps)
+        .where("request_id IS NOT NULL AND (requested OR is_paid OR is_notification)")
+        .groupBy("request_id")
+        .agg(F.min("channel_code").alias("channel_code"), *(F.max(n).alias(n) for n in steps))
+        .selectExpr(
+            "*", f"if({leading_stamp_sql('request_id')} IS NULL, NULL, left(request_id, 8)) AS day"
         )
     )
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and sales channel, how many orders were requested, paid, answered and credited."""
+    """Per day and sales channel, how many orders were requested, paid, answered and credited.
+
+    ``unreadable`` counts those answered only by malformed notifications. Orders whose id names no
+    real time have a null day.
+    """
     return (
         order_trails(read_log(spark, data_dir))
         .groupBy("day", "channel_code")
         .agg(
             F.expr("count(*) AS orders"),
             F.expr("count_if(requested) AS requested"),
-            F.expr("count(paid) AS paid"),
+            F.expr("count_if(is_paid) AS paid"),
             F.expr("count_if(notified) AS notified"),
+            F.expr("count_if(malformed AND NOT notified) AS unreadable"),
             F.expr("count(credited) AS credited"),
             F.expr("count(credited) / count(*) AS conversion"),
         )
@@ -66,16 +80,18 @@ def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's payments against its credited top-ups: what matches, and what is owed to whom.
 
-    ``owed`` is the money paid minus the money credited, so a positive sum is due to customers.
+    ``owed`` is the money paid minus the money credited, so a positive sum is due to customers. It
+    is 0 for orders with a bad id, an unusable payment fee or a malformed outcome: each kind has a
+    finding of its own, to be looked into.
     """
     return decimals_as_doubles(
         order_trails(read_log(spark, data_dir))
-        .where("paid IS NOT NULL OR credited IS NOT NULL")
+        .where("is_paid OR credited IS NOT NULL")
         .groupBy("day", F.expr(_FINDING).alias("finding"))
         .agg(
             F.expr("count(*) AS orders"),
             F.expr("coalesce(sum(paid), 0) AS paid_money"),
             F.expr("coalesce(sum(credited), 0) AS credited_money"),
         )
-        .withColumn("owed", F.expr("paid_money - credited_money"))
+        .withColumn("owed", F.expr(f"if({_IS_UNCLEAR}, 0, paid_money - credited_money)"))
     )

@@ -91,7 +91,7 @@ def resent_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count(*) - 1 AS copies"),
             F.expr("sum(money) - min(money) AS extra_money"),
-            F.expr("min(topic_name) != max(topic_name) AS across_topics"),
+            F.expr("min(xxhash64(topic_name)) != max(xxhash64(topic_name)) AS across_topics"),
             _band(micros_between(F.min("arrived_at"), F.max("arrived_at"))),
         )
     )
