@@ -3,21 +3,21 @@
 import math
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import product
 from statistics import fmean
 
 import pytest
 
 from tests.support.compare import ask, rows_of
-from tests.support.tables import at, line, records
+from tests.support.tables import add_file, at, line, records
 from topupwatch.jobs.audience import approx_distinct_accounts
 from topupwatch.models.failure_risk import failure_risk_model
 from topupwatch.models.traffic_shapes import province_traffic_clusters
 from topupwatch.models.volume_forecast import hourly_volume_forecast
 from topupwatch.plans.accounts import approx_heavy_accounts
 from topupwatch.plans.timing import approx_duration_percentiles, slow_order_limits
-from topupwatch.streaming.anomalies import minute_anomaly_model
+from topupwatch.streaming.anomalies import MinuteAnomalies, minute_anomaly_model
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -190,19 +190,52 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, data_with, hours, clust
     assert {row[4] for row in result} == {0}
 
 
-def test_planted_anomalies_are_found_and_nothing_else(spark, data_with):
-    outage, failing, slow = (at(days=3, minutes=minute) for minute in (10, 20, 30))
+def test_the_sketch_grows_with_a_smaller_share_or_refuses_it(spark, data_with):
+    (record,) = records(line())
+    log = [record._replace(record_offset=n, account_key=str(n)) for n in range(8000)]
+    data_dir = data_with(recharge_log=log)
+    assert approx_heavy_accounts(spark, data_dir, least_share=0.0001).count() == 8000
+    with pytest.raises(ValueError, match="least_share"):
+        approx_heavy_accounts(spark, data_dir, least_share=1e-7)
+
+
+OUTAGE, FAILING, SLOW = (at(days=3, minutes=minute) for minute in (10, 20, 30))
+PLANTED = [(OUTAGE, "volume"), (FAILING, "success_rate"), (SLOW, "typical_ms")]
+
+
+def log_with_anomalies():
     chance, log = random.Random(10), []
     for minute in (at(days=day, minutes=number) for day in range(4) for number in range(60)):
-        for _ in range(0 if minute == outage else chance.randint(25, 35)):
-            fails = chance.random() < (0.8 if minute == failing else 0.05)
-            took_ms = round(chance.lognormvariate(9 if minute == slow else 7, 0.5))
+        for _ in range(0 if minute == OUTAGE else chance.randint(25, 35)):
+            fails = chance.random() < (0.8 if minute == FAILING else 0.05)
+            took_ms = round(chance.lognormvariate(9 if minute == SLOW else 7, 0.5))
             payload = line(minute, took_ms=took_ms, bussinessRst="1" if fails else "0000")
             log.append((minute + timedelta(seconds=1), payload))
-    log += [(at(), None), (at(days=3, hours=2), None)]
-    alerts = minute_anomaly_model(spark, data_with(recharge_log=records(*log)))
-    assert rows_of(alerts.select("minute_start", "measure")) == [
-        (outage, "volume"),
-        (failing, "success_rate"),
-        (slow, "typical_ms"),
-    ]
+    return records(*log, (at(), None), (at(days=3, hours=2), None))
+
+
+def test_planted_anomalies_are_found_and_nothing_else(spark, data_with):
+    alerts = minute_anomaly_model(spark, data_with(recharge_log=log_with_anomalies()))
+    assert rows_of(alerts.select("minute_start", "measure")) == PLANTED
+
+
+def test_several_batches_give_the_alerts_of_one_and_rewrite_only_their_days(
+    spark, data_with, output_dir
+):
+    log, data_dir = log_with_anomalies(), data_with()
+    norms = MinuteAnomalies(spark, output_dir).norms
+    for first_hour, end_hour in [(24, 48), (72, 72.5), (0, 24), (48, 72), (72.5, 99)]:
+        before = set(norms.read().inputFiles())
+        part = [r for r in log if at(hours=first_hour) <= r.arrived_at < at(hours=end_hour)]
+        add_file(data_dir, "recharge_log", part)
+        alerts = minute_anomaly_model(spark, data_dir, output_dir)
+    assert rows_of(alerts) == rows_of(minute_anomaly_model(spark, data_dir))
+    rewritten = before ^ set(norms.read().inputFiles())
+    assert before - rewritten and {path.split("/")[-2] for path in rewritten} == {"day_no=19780"}
+
+
+def test_arrivals_with_a_wrong_year_add_only_a_few_days(spark, data_with, output_dir):
+    times = [datetime(1970, 1, 1), at(), at(days=1), datetime(2037, 1, 1)]
+    data_dir = data_with(recharge_log=records(*((time, line(time)) for time in times)))
+    minute_anomaly_model(spark, data_dir, output_dir)
+    assert MinuteAnomalies(spark, output_dir).norms.read().count() == 24 * (6 + 7)

@@ -10,19 +10,25 @@ drift is allowed for as well; otherwise every minute of a busy feed would look u
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topupwatch.functions.times import HOUR, MINUTE, ceil_to, floor_to, micros, shifted
+from topupwatch.functions.times import DAY, HOUR, MINUTE, floor_to, micros, slot_number
 
+# ``day_no`` counts UTC days from the epoch, and arrivals are in microseconds from it.
 MINUTE_SCHEMA = (
-    "minute_start timestamp, total long, success long, log_ms decimal(38,9), "
-    "log_ms_squared decimal(38,9), first_arrival timestamp, last_arrival timestamp"
+    "day_no long, minute_start timestamp, total long, success long, log_ms decimal(38,9), "
+    "log_ms_squared decimal(38,9)"
 )
 SUMS = ["total", "success", "log_ms", "log_ms_squared"]
-MINUTE_MERGE = {**dict.fromkeys(SUMS, F.sum), "first_arrival": F.min, "last_arrival": F.max}
+MINUTE_MERGE = dict.fromkeys(SUMS, F.sum)
+DAY_SCHEMA = "day_no long, first_arrival long, last_arrival long"
+DAY_MERGE = {"first_arrival": F.min, "last_arrival": F.max}
 
 HISTORY_DAYS = 7
 LEAST_HISTORY_DAYS = 2
@@ -55,30 +61,72 @@ _CHECKS = {
 }
 
 
+@dataclass(frozen=True)
+class Coverage:
+    """How far the log reaches in arrival time, and the ``days`` within that which are scored.
+
+    Those are the days with orders and the week after each, in which their absence is news. So an
+    arrival with a wrong year adds no more than a few days.
+    """
+
+    first: int
+    last: int
+    days: frozenset[int]
+
+    @classmethod
+    def of(cls, seen: Collection[tuple[int | None, int, int]]) -> Self:
+        """From rows of ``DAY_SCHEMA``, of which there must be some."""
+        days, firsts, lasts = zip(*seen)
+        reach = range(min(firsts) // micros(DAY), max(lasts) // micros(DAY) + 1)
+        busy = (day for day in days if day is not None and day in reach)
+        return cls(min(firsts), max(lasts), frozenset(d for d in _and_week_after(busy) if d in reach))
+
+    def affected_days(self, before: Self | None, with_new_orders: Iterable[int | None]) -> set[int]:
+        """The days whose norms or alerts may differ from what they were at the coverage ``before``."""
+        if before is None:
+            return set(self.days)
+        changed = set(with_new_orders) | (self.days - before.days)
+        if self.first < before.first:
+            changed.add(before.first // micros(DAY))
+        affected = _and_week_after(changed & self.days)
+        if self.last > before.last:
+            unsettled = (before.last - micros(SETTLING_TIME)) // micros(DAY)
+            affected |= {day for day in self.days if day >= unsettled}
+        return affected & self.days
+
+    def with_history(self, days: Iterable[int]) -> set[int]:
+        """``days``, and those from which their norms are learned."""
+        return {day - back for day in days for back in range(HISTORY_DAYS + 1)} & self.days
+
+
+def _and_week_after(days: Iterable[int]) -> set[int]:
+    return {day + ahead for day in days for ahead in range(HISTORY_DAYS + 1)}
+
+
 def minute_contributions(rated: DataFrame) -> DataFrame:
     """What each rated record adds to its minute. Other records than facts only mark the time."""
     is_fact = F.expr("status = 'OK'")
     log_ms = F.when(is_fact & F.expr("success = 1"), F.expr("ln(greatest(cost_ms, 1))"))
     return rated.select(
+        F.when(is_fact, slot_number("started_at", DAY)).alias("day_no"),
         F.when(is_fact, floor_to("started_at", MINUTE)).alias("minute_start"),
         is_fact.cast("long").alias("total"),
         F.when(is_fact, F.col("success")).alias("success"),
         log_ms.cast("decimal(18,9)").alias("log_ms"),
         F.pow(log_ms, 2).cast("decimal(18,9)").alias("log_ms_squared"),
-        F.col("arrived_at").alias("first_arrival"),
-        F.col("arrived_at").alias("last_arrival"),
+        F.unix_micros("arrived_at").alias("first_arrival"),
+        F.unix_micros("arrived_at").alias("last_arrival"),
     )
 
 
-def learn_norms(minutes: DataFrame) -> DataFrame:
-    """The norms of every hour that the log covers and that has enough days before it."""
-    covered = minutes.agg(
-        F.unix_micros(ceil_to(F.min("first_arrival"), HOUR)).alias("first"),
-        F.unix_micros(F.max("last_arrival")).alias("last"),
-    ).where("first <= last")
-    starts = covered.selectExpr(f"explode(sequence(first, last, {micros(HOUR)})) AS start")
-    grid = starts.selectExpr(
-        "timestamp_micros(start) AS hour_start", f"pmod(start div {micros(HOUR)}, 24) AS hour"
+def learn_norms(minutes: DataFrame, coverage: Coverage, days: Collection[int]) -> DataFrame:
+    """The norms of those hours of ``days`` that the log covers and that have enough days before."""
+    numbers = [(day,) for day in sorted(coverage.with_history(days))]
+    grid = (
+        minutes.sparkSession.createDataFrame(numbers, "day_no long")
+        .selectExpr("day_no", "explode(sequence(0, 23)) AS hour")
+        .selectExpr("*", f"timestamp_micros((day_no * 24 + hour) * {micros(HOUR)}) AS hour_start")
+        .where(F.unix_micros("hour_start").between(coverage.first, coverage.last))
     )
     hours = minutes.groupBy(floor_to("minute_start", HOUR).alias("hour_start")).agg(
         *(F.sum(name).cast("double").alias(name) for name in SUMS)
@@ -90,18 +138,21 @@ def learn_norms(minutes: DataFrame) -> DataFrame:
         "usual_log_variance": "try_divide(log_ms_squared - try_divide(pow(log_ms, 2), success), "
         "success - 1)",
     }
-    week_before = Window.partitionBy("hour").orderBy("hour_start").rowsBetween(-HISTORY_DAYS, -1)
+    week_before = Window.partitionBy("hour").orderBy("day_no").rangeBetween(-HISTORY_DAYS, -1)
     norms = (F.percentile(F.expr(v), 0.5).over(week_before).alias(n) for n, v in observed.items())
     return (
         grid.join(hours, "hour_start", "left")
-        .select("hour_start", F.count("*").over(week_before).alias("history_days"), *norms)
-        .where(F.col("history_days") >= LEAST_HISTORY_DAYS)
+        .withColumn("history_days", F.count("*").over(week_before))
+        .select("day_no", "hour_start", "history_days", *norms)
+        .where((F.col("history_days") >= LEAST_HISTORY_DAYS) & F.col("day_no").isin(*days))
     )
 
 
-def find_anomalies(minutes: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
+def find_anomalies(
+    minutes: DataFrame, norms: DataFrame, coverage: Coverage, threshold: float
+) -> DataFrame:
     """The measures of settled minutes, empty ones too, that lie ``threshold`` from their norm."""
-    settled_until = minutes.agg(shifted(F.max("last_arrival"), -SETTLING_TIME)).scalar()
+    settled_until = coverage.last - micros(SETTLING_TIME)
     checks = ", ".join(
         f"'{measure}', double({observed}), double({expected}), double({score})"
         for measure, (observed, expected, score) in _CHECKS.items()
@@ -110,10 +161,11 @@ def find_anomalies(minutes: DataFrame, norms: DataFrame, threshold: float) -> Da
     return (
         norms.withColumn("minute", F.expr("explode(sequence(0, 59))"))
         .withColumn("minute_start", minute_start)
-        .where(F.col("minute_start") <= settled_until)
-        .join(minutes, "minute_start", "left")
+        .where(F.unix_micros("minute_start") <= settled_until)
+        .join(minutes, ["day_no", "minute_start"], "left")
         .fillna({"total": 0, "success": 0})
         .selectExpr(
+            "day_no",
             "minute_start",
             f"stack({len(_CHECKS)}, {checks}) AS (measure, observed, expected, score)",
         )

@@ -66,6 +66,8 @@ def _fit_without_empty_cluster(points: DataFrame, clusters: int) -> KMeansModel:
         model = KMeans(
             k=clusters, seed=seed, tol=1e-9, maxIter=_MOST_ITERATIONS, predictionCol="cluster_no"
         ).fit(points)
+        if model.summary.numIter >= _MOST_ITERATIONS:
+            raise RuntimeError(f"the centres still moved after {_MOST_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"no start gave {clusters} non-empty clusters")

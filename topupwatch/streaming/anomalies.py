@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import override
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from topupwatch.models import minute_anomalies as model
 from topupwatch.operators.records import NOTIFICATION_SERVICE, only_payloads_of, rate_records
-from topupwatch.session import new_work_folder
+from topupwatch.session import cached, new_work_folder
 from topupwatch.settings import CATCH_UP, Subscription
 from topupwatch.sources.replay import stored_log
 from topupwatch.storage.tables import Change, MergeTable, Table
@@ -16,7 +17,7 @@ from topupwatch.streaming.job import StreamJob
 
 
 class MinuteAnomalies(StreamJob):
-    """After each batch, relearns the norms and rescores the minutes from their stored sums.
+    """After each batch, relearns the norms and rescores the minutes of the days that it affects.
 
     That is 1,440 rows per day, whatever the traffic. Late orders can thus withdraw an alert.
     """
@@ -31,20 +32,23 @@ class MinuteAnomalies(StreamJob):
     ) -> None:
         super().__init__(spark, folder, subscription)
         self.minutes = MergeTable(
-            spark, f"{folder}/minutes", model.MINUTE_SCHEMA, model.MINUTE_MERGE
+            spark, f"{folder}/minutes", model.MINUTE_SCHEMA, model.MINUTE_MERGE, sort_by="day_no"
         )
         self.norms = Table(
             spark,
             f"{folder}/norms",
-            "hour_start timestamp, history_days long, usual_volume double, usual_rate double, "
-            "usual_log_ms double, usual_log_variance double",
+            "day_no long, hour_start timestamp, history_days long, usual_volume double, "
+            "usual_rate double, usual_log_ms double, usual_log_variance double",
+            partition_by="day_no",
         )
         self.alerts = Table(
             spark,
             f"{folder}/alerts",
-            "minute_start timestamp, measure string, "
+            "day_no long, minute_start timestamp, measure string, "
             "observed double, expected double, score double",
+            partition_by="day_no",
         )
+        self.days = MergeTable(spark, f"{folder}/days", model.DAY_SCHEMA, model.DAY_MERGE)
 
     @override
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -53,11 +57,29 @@ class MinuteAnomalies(StreamJob):
 
     @override
     def store(self, batch: DataFrame, change: Change) -> None:
-        self.minutes.upsert(batch, change)
-        minutes = self.minutes.read()
-        self.norms.replace(model.learn_norms(minutes), change)
-        anomalies = model.find_anomalies(minutes, self.norms.read(), self.threshold)
-        self.alerts.replace(anomalies, change)
+        if self.days.holds(change):
+            return
+        merged = (how(name).alias(name) for name, how in (model.MINUTE_MERGE | model.DAY_MERGE).items())
+        with cached(batch.groupBy("day_no", "minute_start").agg(*merged)) as sums:
+            self.minutes.append(sums.where("day_no IS NOT NULL"), change)
+            new = sums.groupBy("day_no").agg(F.min("first_arrival"), F.max("last_arrival")).collect()
+            if new:
+                self._rescore(self.days.read().collect(), new, change)
+            # This comes last, so that a repeat of the batch finds the same days affected.
+            self.days.upsert(sums, change)
+
+    def _rescore(self, known: list[Row], new: list[Row], change: Change) -> None:
+        coverage = model.Coverage.of(known + new)
+        before = model.Coverage.of(known) if known else None
+        days = coverage.affected_days(before, (row.day_no for row in new))
+        if not days:
+            return
+        needed = F.col("day_no").isin(*coverage.with_history(days))
+        minutes = self.minutes.read(lambda rows: rows.where(needed))
+        self.norms.replace_partitions(model.learn_norms(minutes, coverage, days), change, days)
+        norms = self.norms.read().where(F.col("day_no").isin(*days))
+        anomalies = model.find_anomalies(minutes, norms, coverage, self.threshold)
+        self.alerts.replace_partitions(anomalies, change, days)
 
 
 def minute_anomaly_model(
@@ -65,4 +87,4 @@ def minute_anomaly_model(
 ) -> DataFrame:
     """Stream the stored log; report minutes of unusual volume, success rate or processing time."""
     job = MinuteAnomalies(spark, output_dir or new_work_folder(spark, "anomalies"), CATCH_UP)
-    return job.run(stored_log(spark, data_dir)).alerts.read()
+    return job.run(stored_log(spark, data_dir)).alerts.read().drop("day_no")
