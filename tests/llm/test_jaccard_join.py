@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,8 +11,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, by_id, documents, prose, with_clashes
 from topupwatch.llm import jaccard_join
+from topupwatch.llm.jaccard_candidates import _count_shared, _postings
 from topupwatch.llm.jaccard_join import Similarity, similar_pairs, similarity_components
 from topupwatch.llm.queries import near_duplicate_groups
+from topupwatch.llm.shingles import set_digests
 from topupwatch.llm.signature_tree import join_sets
 
 
@@ -21,8 +24,11 @@ def shingles(text, width):
 
 
 def links_by_brute_force(sets, threshold):
-    pairs = combinations(enumerate(sets), 2)
-    return {(m, n): len(a & b) for (m, a), (n, b) in pairs if a and len(a & b) >= threshold * len(a | b)}
+    return {
+        (m, n): len(a & b)
+        for (m, a), (n, b) in combinations(enumerate(sets), 2)
+        if a and len(a & b) >= threshold * len(a | b)
+    }
 
 
 def components_by_brute_force(count, links):
@@ -34,7 +40,7 @@ def components_by_brute_force(count, links):
 
 
 def families():
-    """Near copies on both sides of the threshold, a chain, copies, and a passage that many share."""
+    """Near copies on both sides of the threshold, a chain, copies, and a shared passage."""
     rng, texts = random.Random(3), list(ODD_TEXTS) * 2
     for family, size in enumerate([2, 3, 8, 60]):
         for _ in range(size):
@@ -72,7 +78,8 @@ def test_the_traversal_prunes_most_pairs():
 
 
 def test_the_sample_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(near_duplicate_groups(spark, sample_dir), "near_duplicate_groups", sample_dir)
+    groups = near_duplicate_groups(spark, sample_dir)
+    assert_matches_sql(groups, "near_duplicate_groups", sample_dir)
 
 
 def test_components_over_many_small_blocks_are_those_of_brute_force(spark):
@@ -91,11 +98,14 @@ def test_no_link_between_different_sets_is_lost_or_repeated(spark, similarity):
     links = links_by_brute_force(sets, similarity.ratio)
     result = similar_pairs(documents(spark, texts), similarity, block_shingles=3000)
     assert dict(result.members.select("doc_id", "class_id").collect()) == dict(enumerate(classes))
-    expected = [(m, n, size) for (m, n), size in links.items() if (classes[m], classes[n]) == (m, n)]
+    expected = [(*pair, size) for pair, size in links.items() if all(classes[n] == n for n in pair)]
     assert sorted(row[:3] for row in result.links.collect()) == expected
 
 
-def test_a_large_family_takes_work_in_proportion_to_its_size(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "n_components"), [(2, 1), (20, 1000)])
+def test_a_large_family_or_template_takes_work_in_proportion_to_its_size(
+    spark, monkeypatch, own_words, n_components
+):
     seats, traverse = [], jaccard_join._Join.traverse
 
     def counting(join, seated, spanning):
@@ -103,18 +113,32 @@ def test_a_large_family_takes_work_in_proportion_to_its_size(spark, monkeypatch)
         return traverse(join, seated, spanning)
 
     monkeypatch.setattr(jaccard_join._Join, "traverse", counting)
-    docs = documents(spark, [f"{prose('family', 80)} copy {n}" for n in range(1000)])
-    found = similarity_components(docs, block_shingles=5000)
-    assert found.groupBy("component_id").count().collect() == [(0, 1000)]
+    texts = [f"{prose('family', 80)} {n} {prose(n, own_words)}" for n in range(1000)]
+    found = similarity_components(documents(spark, texts), block_shingles=5000)
+    assert found.select("component_id").distinct().count() == n_components
     assert sum(seats) < 1200
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=12), st.integers(1, 4))
+def test_the_screen_sees_enough_of_every_link_however_sets_are_sliced(sets, step):
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 16)
+    hashed = pa.array([np.sort(hashes[list(own)]) for own in sets])
+    slices = (hashed[first : first + step] for first in range(0, len(sets), step))
+    shared = Counter()
+    for counts in _count_shared(_postings(part, Fraction(3, 4), 1) for part in slices):
+        shared.update(dict(zip(*counts.to_pydict().values())))
+    for pair in links_by_brute_force(sets, Fraction(3, 4)):
+        for n in pair if sets[pair[0]] != sets[pair[1]] else ():
+            assert shared[set_digests(hashed)[n, 0]] >= len(sets[n]) * 9 / 80
+
+
 def test_long_texts_null_ids_repeated_ids_and_clashing_columns(spark):
     long, short = prose("long", 150_000), prose("short", 20)
-    rows = [(4, long), (2, f"{long} more"), (7, short), (7, short), (7, "x"), (8, short), (None, short)]
+    rows = [(4, long), (2, f"{long} more"), (7, "x"), *((n, short) for n in (7, 7, 8, None))]
     docs = with_clashes(documents(spark, rows), "component_id", "shingles", "set_key")
-    found = sorted((row.doc_id or 0, row.component_id) for row in similarity_components(docs).collect())
-    assert found == [(0, None), (2, 2), (4, 2), (7, 7), (7, 7), (7, 7), (8, 7)]
+    found = [(row.doc_id or 0, row.component_id) for row in similarity_components(docs).collect()]
+    assert sorted(found) == [(0, None), (2, 2), (4, 2), (7, 7), (7, 7), (7, 7), (8, 7)]
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])

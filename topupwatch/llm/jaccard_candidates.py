@@ -25,11 +25,14 @@ from topupwatch.session import Store
 _SCREENED_OVERLAP = Fraction(1, 5)
 _SHINGLES_PER_BUCKET = 1 << 22
 _LEAST_BUCKETS = 1024
+_POSTINGS = (
+    "bucket long, shingles array<int>, holders array<long>, sharers array<long>, shares array<int>"
+)
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are similar if their sets of ``width``-word shingles have a Jaccard of ``threshold``."""
+    """Texts are similar if the Jaccard of their ``width``-word shingles reaches ``threshold``."""
 
     width: int = 5
     threshold: float = 0.75
@@ -60,7 +63,7 @@ def screen(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> Data
     """Those of the distinct sets in ``classes`` that share enough with all others put together.
 
     The order is that of the hashes. Shingles travel packed in arrays, one per bucket, and a slice
-    of texts sends each at most once, however many of its documents have it.
+    of texts sends each at most twice, however many of its documents have it.
     """
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(_LEAST_BUCKETS, math.ceil(total / _SHINGLES_PER_BUCKET))
@@ -70,11 +73,10 @@ def screen(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> Data
             for _, part in text_slices(batch["text"]):
                 yield _postings(shingle_sets(part, similarity.width), similarity.ratio, n_buckets)
 
-    postings = texts.select("text").mapInArrow(
-        deal, "bucket long, shingles array<int>, holders array<long>, known_sharers array<long>"
-    )
     shared = (
-        postings.groupBy("bucket")
+        texts.select("text")
+        .mapInArrow(deal, _POSTINGS)
+        .groupBy("bucket")
         .applyInArrow(_count_shared, "set_key long, n_shared long")
         .groupBy("set_key")
         .agg(F.sum("n_shared").alias("n_shared"))
@@ -95,15 +97,16 @@ def candidate_sets(texts: DataFrame, candidates: DataFrame, similarity: Similari
     found = batch_function(shingle, "key long, shingles array<long>")("text").alias("found")
     chosen = texts.join(candidates.select("doc_id", "set_key"), "doc_id")
     sets = chosen.select("doc_id", "set_key", found).groupBy("doc_id")
-    return sets.agg(F.expr("first(IF(found.key = set_key, found.shingles, NULL), true) AS shingles"))
+    own = F.expr("if(found.key = set_key, found.shingles, NULL)")
+    return sets.agg(F.first(own, ignorenulls=True).alias("shingles"))
 
 
 def rare_prefixes(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each set's rarest shingles: so many that two similar sets are sure to have one in common.
 
-    Shingles of one set alone are left out. A row has ``doc_id``, ``n_shingles``, ``shingle``,
-    ``n_holders`` and ``anchor``: the first holder of the most widespread of the set's rows, which
-    the members of a family of near copies tend to agree on.
+    Shingles of one set alone are left out. A row has ``doc_id``, ``n_shingles``, ``shingle``, its
+    ``n_holders``, and its ``rank`` from the set's most widespread. ``anchor`` is the first holder
+    of the first of the set's rows, which the members of a family of near copies tend to agree on.
     """
     postings = sets.select("doc_id", F.size("shingles").alias("n_shingles"), "shingles")
     postings = postings.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -118,7 +121,7 @@ def rare_prefixes(sets: DataFrame, similarity: Similarity, store: Store) -> Data
     ratio = similarity.ratio
     rare = ranked.where(f"rank * {ratio.denominator} >= n_shingles * {ratio.numerator}L")
     anchor = F.first("first_holder").over(common_first.rowsBetween(Window.unboundedPreceding, 0))
-    return store(rare.select("doc_id", "n_shingles", "shingle", "n_holders", anchor.alias("anchor")))
+    return store(rare.withColumn("anchor", anchor).drop("first_holder"))
 
 
 def _ceil_times(numbers: np.ndarray, ratio: Fraction) -> np.ndarray:
@@ -126,7 +129,7 @@ def _ceil_times(numbers: np.ndarray, ratio: Fraction) -> np.ndarray:
 
 
 def _postings(sets: pa.ListArray, ratio: Fraction, n_buckets: int) -> pa.RecordBatch:
-    """By bucket, each screened shingle with one holder, and its further holders as known sharers."""
+    """By bucket, the screened shingles with their holders, and the sets known to share some."""
     sizes, keys = list_lengths(sets), set_digests(sets)[:, 0]
     least_overlaps = _ceil_times(sizes, ratio)
     screened = sizes - least_overlaps + _ceil_times(least_overlaps, _SCREENED_OVERLAP)
@@ -137,14 +140,10 @@ def _postings(sets: pa.ListArray, ratio: Fraction, n_buckets: int) -> pa.RecordB
 
     # Within a bucket, 31 bits tell shingles apart. A collision can only let one more set through.
     codes = hashes % n_buckets << 32 | hashes >> 24 & 0x7FFFFFFF
-    order = np.argsort(codes)
-    codes, holders = codes[order], np.repeat(keys[distinct], screened[distinct])[order]
-    again = np.diff(codes, prepend=-1) == 0
-    # Two holders prove that a shingle is shared, so the others needn't go to its bucket.
-    further = again & np.roll(again, 1)
-    sharers = holders[further][np.argsort(holders[further] % n_buckets, kind="stable")]
-    codes, holders = codes[~further], holders[~further]
-
+    codes, holders, further = _two_holders(codes, np.repeat(keys[distinct], screened[distinct]))
+    sharers, shares = np.unique(further, return_counts=True)
+    order = np.argsort(sharers % n_buckets)
+    sharers, shares = sharers[order], shares[order]
     buckets = np.union1d(codes >> 32, sharers % n_buckets)
 
     def by_bucket(own_buckets: np.ndarray, items: np.ndarray) -> pa.ListArray:
@@ -155,21 +154,38 @@ def _postings(sets: pa.ListArray, ratio: Fraction, n_buckets: int) -> pa.RecordB
             "bucket": buckets,
             "shingles": by_bucket(codes >> 32, codes.astype(np.int32)),
             "holders": by_bucket(codes >> 32, holders),
-            "known_sharers": by_bucket(sharers % n_buckets, sharers),
+            "sharers": by_bucket(sharers % n_buckets, sharers),
+            "shares": by_bucket(sharers % n_buckets, shares.astype(np.int32)),
         }
     )
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    """How many of a bucket's shingles each set shares with a different set."""
-    shingles, holders, sharers = (
-        bucket[name].combine_chunks().flatten().to_numpy()
-        for name in ("shingles", "holders", "known_sharers")
-    )
-    keys, holders = np.unique(holders, return_inverse=True)
-    pairs = np.sort(shingles.astype(np.int64) << 32 | holders)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    again = np.diff(pairs >> 32, prepend=-1) == 0
-    shared = pairs[again | np.roll(again, -1)] & 0xFFFFFFFF
-    keys, counts = np.unique(np.concatenate([keys[shared], sharers]), return_counts=True)
-    return pa.table({"set_key": keys, "n_shared": counts})
+def _count_shared(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a bucket's shingles each set shares with a different set, in partial counts.
+
+    Only two holders of a shingle are kept from batch to batch, so a hot one takes no more memory.
+    """
+    codes = holders = np.zeros(0, np.int64)
+    for batch in bucket:
+        lists = batch.select(["shingles", "holders", "sharers", "shares"]).columns
+        shingles, more_holders, sharers, shares = (items.flatten().to_numpy() for items in lists)
+        codes, holders = np.append(codes, shingles), np.append(holders, more_holders)
+        codes, holders, further = _two_holders(codes, holders)
+        yield _tally(np.append(further, np.repeat(sharers, shares)))
+    second = np.diff(codes, prepend=-1) == 0
+    yield _tally(holders[second | np.roll(second, -1)])
+
+
+def _two_holders(codes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted codes with two different holders at most, which prove them shared; and the others."""
+    order = np.argsort(codes)
+    codes, holders = codes[order], holders[order]
+    first = np.diff(codes, prepend=-1) != 0
+    different = first | (holders != holders[first][np.cumsum(first) - 1])
+    codes, holders, first = codes[different], holders[different], first[different]
+    kept = first | np.roll(first, 1)
+    return codes[kept], holders[kept], holders[~kept]
+
+
+def _tally(holders: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*np.unique(holders, return_counts=True)], ["set_key", "n_shared"])

@@ -95,7 +95,7 @@ def similarity_components(
 
 
 class _Join:
-    """The stored steps of one join. A ``cluster`` is an ``anchor``, and whether it is ``connected``."""
+    """The stored steps of one join. A ``cluster`` has an ``anchor``, and may be ``connected``."""
 
     def __init__(
         self, docs: DataFrame, similarity: Similarity, block_shingles: int, store: Store
@@ -126,13 +126,14 @@ class _Join:
         return rows.selectExpr("doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id")
 
     def clusters(self) -> DataFrame:
-        """Each candidate's cluster. A set is ``typical`` if even its rare shingles are widespread."""
+        """Each candidate's cluster. A set is ``typical`` if even its rare shingles are common."""
         cluster = F.struct("anchor", F.lit(False).alias("connected")).alias("cluster")
+        typical = (F.sum("n_holders") / F.col("n_shingles")).alias("typical")
         by_set = self._prefixes.groupBy("doc_id", "n_shingles", cluster)
-        return self._store(by_set.agg((F.sum("n_holders") / F.col("n_shingles")).alias("typical")))
+        return self._store(by_set.agg(F.max("rank").alias("n_shared"), typical))
 
     def connect_crowds(self, clusters: DataFrame) -> DataFrame:
-        """In clusters of several blocks, move what is similar to the most typical set to its own."""
+        """In clusters of several blocks, connect what is similar to the most typical set."""
         while True:
             pivot = F.max(F.struct("typical", "doc_id")).doc_id.alias("pivot")
             sized = clusters.where("NOT cluster.connected").groupBy("cluster")
@@ -153,10 +154,11 @@ class _Join:
 
     def tiles(self, clusters: DataFrame) -> DataFrame:
         """Seat each set in its block's tile with every block of each cluster that it meets."""
-        meetings = self._store(self._meetings(clusters))
+        meetings = self._store(self._within_reach(self._store(self._meetings(clusters))))
         sides = self._store(meetings.groupBy("cluster", "other").agg(self._n_blocks))
         seated = lookup(meetings, sides, ["cluster", "other"])
-        seated = lookup(seated, sides.toDF("other", "cluster", "n_others"), ["cluster", "other"])
+        opposite = sides.toDF("other", "cluster", "n_others")
+        seated = lookup(seated, opposite, ["cluster", "other"], "inner")
         seated = seated.withColumn("other_block", _each_below(F.col("n_others")))
         own = F.struct("cluster", _own_block().alias("block"))
         other = F.struct(F.col("other").alias("cluster"), F.col("other_block").alias("block"))
@@ -183,7 +185,8 @@ class _Join:
             sizes = list_lengths(sets)
             ends = np.sort([ids[left], ids[right]], axis=0)
             jaccard = overlaps / (sizes[left] + sizes[right] - overlaps)
-            return pa.table([*ends, overlaps, jaccard], ["left_id", "right_id", "overlap", "jaccard"])
+            names = ["left_id", "right_id", "overlap", "jaccard"]
+            return pa.table([*ends, overlaps, jaccard], names)
 
         pairs = "left_id long, right_id long, overlap long, jaccard double"
         tiles = seats.join(self._sets, "doc_id").groupBy("tile")
@@ -191,15 +194,27 @@ class _Join:
 
     def _meetings(self, clusters: DataFrame) -> DataFrame:
         """Each set with every ``other`` cluster, or its own, that may hold a link not yet known."""
-        rare = self._prefixes.join(clusters.select("doc_id", "cluster"), "doc_id")
+        rare = self._prefixes.join(clusters.select("doc_id", "n_shared", "cluster"), "doc_id")
         n_clusters = F.count("*").over(Window.partitionBy("shingle")).alias("n_clusters")
         spread = rare.select("shingle", F.col("cluster").alias("other")).distinct()
         bridges = self._store(spread.select("*", n_clusters).where("n_clusters > 1"))
-        columns = ["doc_id", "n_shingles", "cluster", "other"]
+        columns = ["doc_id", "n_shingles", "n_shared", "cluster", "other"]
         abroad = rare.join(bridges, "shingle").where("cluster != other").select(*columns).distinct()
         at_home = clusters.where("NOT cluster.connected").withColumn("other", F.col("cluster"))
         return abroad.union(at_home.select(*columns))
 
+    def _within_reach(self, meetings: DataFrame) -> DataFrame:
+        """Hold each set against the root of the other side: the bound of the trees, before tiling.
+
+        This dissolves a crowd that shares a template, but of which each has too much of its own.
+        """
+        roots = meetings.groupBy("cluster", "other").agg(F.min("n_shingles"))
+        roots = self._store(roots.toDF("other", "cluster", "least_size"))
+        least_union = F.col("n_shingles") + F.greatest("least_size", "n_shared") - F.col("n_shared")
+        numerator, denominator = self._similarity.ratio.as_integer_ratio()
+        possible = F.col("n_shared") * denominator >= least_union * numerator
+        return lookup(meetings, roots, ["cluster", "other"]).where(possible).drop("least_size")
+
     @staticmethod
     def _pivot_tiles(clusters: DataFrame, crowds: DataFrame) -> DataFrame:
         """A tile for each block of a crowded cluster, with the cluster's pivot on the left."""

@@ -47,7 +47,7 @@ class Matches(NamedTuple):
 
 
 def join_sets(sets: pa.ListArray, on_right: np.ndarray | None, threshold: Fraction) -> Matches:
-    """The similar pairs with one set on either side; without sides, all similar pairs, once each."""
+    """The similar pairs with one set on either side; without sides, all of them, once each."""
     leaves, order = _leaves(sets, on_right)
     within = on_right is None
     left, right = (order, order) if within else (order[~on_right[order]], order[on_right[order]])
@@ -101,7 +101,7 @@ def _leaves(sets: pa.ListArray, on_right: np.ndarray | None) -> tuple[Level, np.
 
     n_words = int(shared.sum()) // 64 + 1
     bitmaps = np.zeros(len(sets) * n_words, np.uint64)
-    np.add.at(bitmaps, owners * n_words + (bits >> 6), np.uint64(1) << (bits & 63).astype(np.uint64))
+    np.add.at(bitmaps, owners * n_words + (bits >> 6), 1 << (bits & 63).astype(np.uint64))
     # Tokens are hashes, so a set's least is a MinHash. Those that most sets have tell none apart.
     telling = 2 * holders[tokens] <= len(sets)
     least_bits = np.full(len(sets), 64 * n_words)
