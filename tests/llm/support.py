@@ -18,9 +18,10 @@ ODD_TEXTS = [
     "\n\n\t \r\x0b\x0c",
     "one",
     "  Two  WORDS ",
-    "a\x00b\x1c c d e\x85f",
-    "İstanbul STRASSE Straße ΟΔΟΣ é ́x",
-    "汉字没有空格。第二句！🙂🙂 \U0010ffff � ▁marked▁ <s> </s> <unk> <0x41> <|endoftext|>",
+    "a\x00b\x1c c\u00a0d\u2028e\x85f",
+    "İstanbul STRASSE Straße ΟΔΟΣ e\u0301 \u0301x",
+    "汉字没有空格。第二句！🙂🙂 \U0010ffff �",
+    "▁marked▁ <s> </s> <unk> <0x41> <|endoftext|>",
     "x" * 3000,
     "la " * 400,
     "same line\nsame line\r\nsame line\n \n \nother",

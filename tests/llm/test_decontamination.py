@@ -55,7 +55,8 @@ def test_a_window_is_thirteen_whole_words_and_a_twentieth_contaminates(spark):
 
 
 def test_questions_and_answers_have_windows_of_their_own(spark):
-    items = spark.createDataFrame([("q1", QUESTION, "forty two")], ["item_id", "question", "answer"])
+    columns = ["item_id", "question", "answer"]
+    items = spark.createDataFrame([("q1", QUESTION, "forty two")], columns)
     docs = documents(spark, ["It is Forty-Two.", "It is forty."])
     found = by_id(find_contamination(docs, items, fields=["question", "answer"]))
     assert (found[0].item_ids, found[1].item_ids) == (["q1"], [])

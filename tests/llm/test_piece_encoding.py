@@ -44,7 +44,8 @@ def test_the_sample_has_the_checksums_of_the_library(spark, sample_dir, library)
     for doc_id, text in sample_column(sample_dir, "documents", "text").items():
         ids = library.encode(text, add_eos=True)
         written = (" ".join(map(str, ids)), library.decode(ids))
-        assert found.pop(doc_id)[1:] == (len(ids), *(sha256(w.encode()).hexdigest() for w in written))
+        checksums = (sha256(form.encode()).hexdigest() for form in written)
+        assert found.pop(doc_id)[1:] == (len(ids), *checksums)
     assert not found
 
 

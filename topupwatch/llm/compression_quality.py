@@ -26,7 +26,7 @@ DICTIONARY_BYTES = 64 << 10
 # A dictionary helps most at the start of a text. Compressing in pieces lets it judge all of it.
 PIECE_BYTES = 1024
 _LEVEL = 3
-# A text of this many bytes is judged half by its compression and half by what short texts tend to be.
+# A text of this many bytes is judged half by its compression, and half as short texts are.
 _PRIOR_BYTES = 100
 _FOLDS = 5
 
@@ -96,7 +96,7 @@ def _sample(
     )
     with scratch_tables(docs.sparkSession, "classifier-sample") as store:
         chosen = docs.where("text IS NOT NULL").join(F.broadcast(bad.union(good)), "id")
-        chosen = store(chosen.select("label", F.xxhash64("id", "label", "text").alias("key"), "text"))
+        chosen = store(chosen.selectExpr("label", "xxhash64(id, label, text) AS key", "text"))
         sizes = chosen.select("key", "label", F.octet_length("text")).distinct()
         room, keys = {BAD: most_bytes, GOOD: most_bytes}, []
         for key, kind, size in sizes.orderBy("key").take(2 * most_rows):

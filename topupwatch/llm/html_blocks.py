@@ -48,10 +48,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# Classes such as "has-sidebar" and "tag-social" tell what an element has or is about, not what it is.
+# Classes such as "has-sidebar" and "tag-social" don't tell what the element itself is.
 _INCIDENTAL_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with)[-_]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _DIGITS = re.compile(r"\d\w*")
 
 _PATH_STEPS = 8
@@ -118,7 +119,7 @@ class Page:
         return max(reversed(self.containers), key=lambda found: found.prose * found.bonus)
 
     def text_at(self, path: str) -> str | None:
-        """The blocks in the containers with this path, or None if the page has no such container."""
+        """The blocks in the containers with this path, or None if the page has none."""
         found = [container for container in self.containers if container.path == path]
         blocks, reached = [], 0
         for container in found:
@@ -129,7 +130,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._stack[-1].furniture:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(_decode_references(text) if "&" in text else text)
             self._link_length += len(text) if self._open["a"] else 0
 
     def _end_block(self) -> None:
@@ -173,7 +174,7 @@ class Page:
                 return
 
     def _furniture(self, tag: str, names: list[str], hidden: bool) -> str | None:
-        """What keeps the text of an element that opens now from being the article's, if anything."""
+        """What keeps an element that opens now from being part of the article, if anything."""
         outer = self._stack[-1].furniture
         is_title = outer == "header" and tag in _HEADINGS and self._open["article"]
         # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
@@ -197,6 +198,11 @@ class Page:
         return container
 
 
+def _decode_references(text: str) -> str:
+    """Python refuses numbers of thousands of digits, and eight are already beyond Unicode."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+
+
 def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     """An element's classes, id and role, and whether it is hidden."""
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

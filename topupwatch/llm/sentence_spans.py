@@ -80,8 +80,8 @@ def remove_repeated_spans(
     """Cut every repeat of a span out of ``text``, and add the cut stretches as ``removed``.
 
     Spans are compared without regard to case and white space. The first occurrence is the earliest
-    in the document with the least integer id; null ids come last, and rows that tie for the least id
-    each keep theirs. ``removed`` has ``start`` and ``stop`` in code points of the original text.
+    in the document with the least integer id; null ids come last, and rows that tie for it each
+    keep theirs. ``removed`` has ``start`` and ``stop`` in code points of the original text.
 
     Every row stays, repeated ones too. A text that is null, empty or shorter than a span is
     unchanged, and one that is all repeats becomes empty. Other columns are kept, except one named

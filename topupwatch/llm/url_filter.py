@@ -8,7 +8,7 @@ An entry has these columns:
 
 ``list_name``   the list; each list has a history of its own.
 ``pattern``     a domain, which covers its subdomains, with or without leading path segments.
-``action``      ``block`` or ``allow`` lists the pattern; anything else, such as ``remove``, ends that.
+``action``      ``block`` or ``allow`` lists the pattern; any other, such as ``remove``, ends that.
 ``listed_on``   the date from whose start, in UTC, the entry holds.
 ``expires_on``  the first date on which it no longer holds, or null.
 """
