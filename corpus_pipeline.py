@@ -18,7 +18,7 @@ from topupwatch.llm.quality_rules import apply_rules
 from topupwatch.llm.queries import PIECE_MODEL, piece_checksums, read_corpus_table
 from topupwatch.llm.sentence_spans import remove_repeated_spans
 from topupwatch.llm.word_cache import tokenizer_file
-from topupwatch.session import materialize
+from topupwatch.session import materialize, scratch_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +81,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in the folder ``sf_dir``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (name, encode) = STAGES
+    with scratch_tables(spark, "corpus-stages") as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(encode(spark, docs, sf_dir), name)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
