@@ -75,7 +75,7 @@ case(
     "replay_kpi_impact",
     [("idle", DAY, 3, 111, 0, 0, 3, 0), ("monitor", DAY, 3, 111, 3, 21, 1, 1)],
     recharge_log=records(*(line(chargefee=fee) for fee in (1, 10, 100))),
-    offset_commits=[commit(1, 0, 2), commit(1, 0, 2), commit(2, 1, 2), commit(3, 1, 1, at(), "idle")],
+    offset_commits=[commit(1, 0, 2)] * 2 + [commit(2, 1, 2), commit(3, 1, 1, group="idle")],
 )
 case(
     "offset_commit_breaks",
@@ -83,7 +83,8 @@ case(
         (1, "monitor", TOPIC, 0, at(seconds=1), 9, 8, "replay", 1),
         (4, "monitor", TOPIC, 0, at(), 5, 6, "skip", 1),
     ],
-    offset_commits=[commit(4, 6, 9), commit(3, 5, 5), commit(2, 3, 5), commit(1, 8, 9, at(seconds=1))],
+    offset_commits=[commit(4, 6, 9), commit(3, 5, 5), commit(2, 3, 5)]
+    + [commit(1, 8, 9, at(seconds=1))],
 )
 case(
     "orders_in_flight",
@@ -268,8 +269,9 @@ def results(request, spark, tmp_path_factory):
         return rows_of(queries()[name](spark, write_tables(folder, **tables)).where(where))
 
     names = (chosen["name"] for chosen in selected_cases(request, test_case_worked_out_by_hand))
-    with started({name: partial(run, name, tmp_path_factory.mktemp(name)) for name in names}) as work:
-        yield work
+    work = {name: partial(run, name, tmp_path_factory.mktemp(name)) for name in names}
+    with started(work) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -87,7 +87,7 @@ def test_connector_options_may_hold_equals_signs_and_commas(monkeypatch, output_
 
 def test_offsets_are_reset_to_a_time(spark, data_with, output_dir):
     data_dir = data_with(recharge_log=records(*((at(hours=hour), line()) for hour in range(3))))
-    cli.main(["reset-offsets", f"--folder={output_dir}", f"--data={data_dir}", "--to=2024-02-24T01"])
+    cli.main(["reset-offsets", "--folder", output_dir, "--data", data_dir, "--to", "2024-02-24T01"])
     stored = LiveMonitor(spark, output_dir, configured_provinces(spark))
     assert rows_of(stored.offsets()) == [("monitor", "topup_app", 0, 1)]
 

@@ -110,8 +110,9 @@ def test_a_handover_is_refused_until_it_is_safe(spark, data_with, monitor):
 
 @pytest.mark.parametrize("size", [1, 5])
 def test_the_crash_drill_crashes_on_a_log_with_one_arrival_time(spark, data_with, size, caplog):
+    data_dir = data_with(recharge_log=records(*[line()] * size))
     with caplog.at_level("INFO", "topupwatch"):
-        overview = recharge_monitor_restart(spark, data_with(recharge_log=records(*[line()] * size)))
+        overview = recharge_monitor_restart(spark, data_dir)
     assert "restarting after the crash" in caplog.text and overview.first().total == size
 
 

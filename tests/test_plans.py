@@ -66,7 +66,8 @@ def test_the_plan_of_a_kpi_does_not_depend_on_the_size_of_the_log(spark, sample_
 def test_increments_are_shuffled_once_and_compared_with_their_own_hours(
     spark, awkward_dir, output_dir, capsys
 ):
-    store, writes = CounterStore(spark, output_dir), read_table(spark, awkward_dir, "counter_writes")
+    store = CounterStore(spark, output_dir)
+    writes = read_table(spark, awkward_dir, "counter_writes")
     store.merge(writes)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         store.unapplied(writes).explain("formatted")

@@ -84,10 +84,10 @@ def _declare_serve(serve: argparse.ArgumentParser) -> None:
     origin.add_argument("--inbox", help="a folder to which Parquet files of the log are added")
     origin.add_argument("--archive", help="the --folder of an archive service, to replay it")
     serve.add_argument(
-        "--kafka-option", type=_pair, action="append", help="for the connector: name=value; repeatable"
+        "--kafka-option", type=_pair, action="append", help="name=value; may be repeated"
     )
-    serve.add_argument("--partitions", type=_pairs, help="topic=count,... instead of asking brokers")
-    serve.add_argument("--files-per-batch", type=int, help="the most that a batch takes of a folder")
+    serve.add_argument("--partitions", type=_pairs, help="topic=count,...; or brokers are asked")
+    serve.add_argument("--files-per-batch", type=int, help="with --inbox or --archive")
     serve.add_argument("--deployment", help="a new name starts from the saved offsets")
     serve.add_argument("--provinces", help="a CSV file of code,name in place of the built-in names")
     serve.add_argument("--redis", help="publish the counters to this redis:// address")
@@ -260,8 +260,10 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.brokers:
         partitions = {topic: int(count) for topic, count in (options.partitions or {}).items()}
         return KafkaSource(options.brokers, partitions, dict(options.kafka_option or ()))
-    files = FileSource(options.inbox) if options.inbox else LogArchive(spark, options.archive).source
-    return dataclasses.replace(files, files_per_batch=options.files_per_batch)
+    if options.inbox:
+        return FileSource(options.inbox, files_per_batch=options.files_per_batch)
+    archive = LogArchive(spark, options.archive).source
+    return dataclasses.replace(archive, files_per_batch=options.files_per_batch)
 
 
 def _offset_database(spark: SparkSession, options: argparse.Namespace) -> JdbcTable | None:

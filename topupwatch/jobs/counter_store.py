@@ -37,8 +37,8 @@ class CounterStore:
     def unapplied(self, writes: DataFrame) -> DataFrame:
         """Each of ``writes`` once, unless it has been added before.
 
-        A retry repeats the whole row, time included. So only stored rows of the same hours are read,
-        and comparing whole rows lets one shuffle serve for both the copies and the join.
+        A retry repeats the whole row, time included. So only stored rows of the same hours are
+        read, and comparing whole rows lets one shuffle serve for both the copies and the join.
         """
         writes = writes.withColumn("hour", slot_number("written_at", HOUR))
         finished = F.col("merge_name").isin(list(self.counters.changes()))

@@ -36,7 +36,8 @@ def recover_provinces(splitter: QuarantineSplitter) -> DataFrame:
     orphans = Table(splitter.spark, f"{splitter.folder}/orphans", QUARANTINE_SCHEMA)
     change = Change("recovery", splitter.codes.version())
     is_orphan = F.col("reason") == "NO_PROVINCE"
-    orphans.append(quarantine.read().where(is_orphan).join(orphans.read(), POSITION, "anti"), change)
+    waiting = quarantine.read().where(is_orphan)
+    orphans.append(waiting.join(orphans.read(), POSITION, "anti"), change)
 
     rated = rate_records(orphans.read()).select(*facts.schema.names, "bad").drop("province_code")
     rated = materialize(rated, "orphans")

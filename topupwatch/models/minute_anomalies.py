@@ -79,10 +79,11 @@ class Coverage:
         days, firsts, lasts = zip(*seen)
         reach = range(min(firsts) // micros(DAY), max(lasts) // micros(DAY) + 1)
         busy = (day for day in days if day is not None and day in reach)
-        return cls(min(firsts), max(lasts), frozenset(d for d in _and_week_after(busy) if d in reach))
+        scored = frozenset(day for day in _and_week_after(busy) if day in reach)
+        return cls(min(firsts), max(lasts), scored)
 
     def affected_days(self, before: Self | None, with_new_orders: Iterable[int | None]) -> set[int]:
-        """The days whose norms or alerts may differ from what they were at the coverage ``before``."""
+        """The days whose norms or alerts may have changed since the coverage ``before``."""
         if before is None:
             return set(self.days)
         changed = set(with_new_orders) | (self.days - before.days)

@@ -25,7 +25,7 @@ _LEAST_ROW_BYTES = 16
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table``, written out as JSON, against the session's broadcast threshold.
 
-    A table that looks far larger from its statistics is first only counted, which mostly settles it.
+    A table whose statistics look far too large is first only counted, which mostly settles it.
     """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()

@@ -45,7 +45,7 @@ def unread_records(log: DataFrame, start_offsets: DataFrame) -> DataFrame:
 
 
 def offsets_at(log: DataFrame, time: datetime) -> DataFrame:
-    """As ``next_offset``, each partition's least offset that arrived from ``time`` on, or its end."""
+    """As ``next_offset``, each partition's least offset to arrive from ``time`` on, or its end."""
     first_since = F.min(F.when(F.col("arrived_at") >= F.lit(time), F.col("record_offset")))
     found = F.coalesce(first_since, F.max("record_offset") + 1)
     return log.groupBy(*PARTITION).agg(found.alias("next_offset"))

@@ -29,10 +29,10 @@ def order_trails(log: DataFrame) -> DataFrame:
     """One row per order that has a request, a successful payment or a notification.
 
     ``is_paid`` tells of a successful payment, ``notified`` of a fact, and ``malformed`` of a
-    notification that is quarantined. ``paid`` and ``credited`` are the usable fees of its successful
-    payment and fact, or null. ``day`` is null unless the order's id begins with a real time. Where
-    an order's lines disagree, the greatest fee and the least channel code are taken, so neither
-    resent lines nor their order matter.
+    notification that is quarantined. ``paid`` and ``credited`` are the usable fees of its
+    successful payment and fact, or null. ``day`` is null unless the order's id begins with a real
+    time. Where an order's lines disagree, the greatest fee and the least channel code are taken, so
+    neither resent lines nor their order matter.
     """
     lines = records.only_payloads_of(log, REQUEST_SERVICE, PAYMENT_SERVICE, NOTIFICATION_SERVICE)
     is_paid = records.is_service(PAYMENT_SERVICE) & F.expr("success = 1")

@@ -59,10 +59,11 @@ class MinuteAnomalies(StreamJob):
     def store(self, batch: DataFrame, change: Change) -> None:
         if self.days.holds(change):
             return
-        merged = (how(name).alias(name) for name, how in (model.MINUTE_MERGE | model.DAY_MERGE).items())
-        with cached(batch.groupBy("day_no", "minute_start").agg(*merged)) as sums:
+        arrivals = [merge(name).alias(name) for name, merge in model.DAY_MERGE.items()]
+        totals = (F.sum(name).alias(name) for name in model.SUMS)
+        with cached(batch.groupBy("day_no", "minute_start").agg(*totals, *arrivals)) as sums:
             self.minutes.append(sums.where("day_no IS NOT NULL"), change)
-            new = sums.groupBy("day_no").agg(F.min("first_arrival"), F.max("last_arrival")).collect()
+            new = sums.groupBy("day_no").agg(*arrivals).collect()
             if new:
                 self._rescore(self.days.read().collect(), new, change)
             # This comes last, so that a repeat of the batch finds the same days affected.

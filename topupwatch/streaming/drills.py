@@ -137,10 +137,10 @@ def recharge_monitor_rewind(
     report = log.read(spark).select(*PARTITION).distinct()
     for saved in offsets:
         report = report.join(saved, PARTITION, "left")
-    taken = monitor.progress.read().selectExpr(
-        *PARTITION, "reread", f"if(epoch > {first_epoch}, records, 0) AS recovered", "total", "money"
-    )
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in taken.drop(*PARTITION).columns)
+    recovered = F.expr(f"if(epoch > {first_epoch}, records, 0)")
+    taken = monitor.progress.read().withColumn("recovered", recovered).drop("next_offset")
+    names = ("reread", "recovered", "total", "money")
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names)
     return decimals_as_doubles(
         report.join(taken, PARTITION, "left").groupBy(*report.columns).agg(*sums)
     )

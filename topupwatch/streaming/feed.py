@@ -31,9 +31,9 @@ class CounterFeed(RechargeMonitor):
     """A monitor that also keeps the live ``values``, and a ``feed`` of the changes to them.
 
     The feed has a row for each batch interval of arrival time and each field that it touches: what
-    was ``added``, the new ``amount`` and deadline, and whether the key is ``fresh``, so that readers
-    must drop its older fields. Records that are read out of order correct the rows from their own
-    interval on; earlier rows are never read.
+    was ``added``, the new ``amount`` and deadline, and whether the key is ``fresh``, so that
+    readers must drop its older fields. Records that are read out of order correct the rows from
+    their own interval on; earlier rows are never read.
     """
 
     def __init__(
@@ -65,8 +65,8 @@ class CounterFeed(RechargeMonitor):
             return
         affected = self._touched & F.expr(f"batch_start >= timestamp_micros({min(days.values())}L)")
         published = self.feed.read(lambda rows: rows.where(affected))
-        increments = kpis.counter_increments(detail, self.provinces, "batch_start", "last_written_at")
-        new = increments.select(*FEED_KEY, "amount", shifted("last_written_at", RETENTION))
+        new = kpis.counter_increments(detail, self.provinces, "batch_start", "last_written_at")
+        new = new.select(*FEED_KEY, "amount", shifted("last_written_at", RETENTION))
         additions = published.select(*FEED_KEY, "added", "expires_at").union(new)
         self.feed.upsert(self._with_values(additions), change)
 

@@ -56,7 +56,7 @@ class RechargeMonitor(StreamJob):
 
     A restart continues from the checkpoint. A new ``deployment`` has none, and continues from the
     saved offsets instead. So does any deployment after those offsets have been corrected, which
-    begins a new *epoch*. What an earlier epoch took may then be read again, but isn't counted again.
+    begins a new *epoch*. What an earlier epoch took may then be read again, but counts only once.
     """
 
     def __init__(
@@ -99,7 +99,7 @@ class RechargeMonitor(StreamJob):
         return _latest_offsets(self.progress.read())
 
     def import_offsets(self, stored: DataFrame) -> None:
-        """Adopt a table of offsets that is kept elsewhere: at first all, then what changes in it."""
+        """Adopt a table of offsets that is kept elsewhere: at first all, then its changes."""
         if self.progress.version():
             imported = self.progress.read().where(F.col("deployment") == _IMPORTED)
             stored = _differing(stored, _latest_offsets(imported))
@@ -124,7 +124,7 @@ class RechargeMonitor(StreamJob):
                 self._begin_epoch(changed, _SET)
 
     def reset_offsets(self, log: DataFrame, time: datetime) -> None:
-        """Set the group's offset in each partition of ``log`` to the first arrival from ``time``."""
+        """Have the group go on in each partition of ``log`` with what arrived from ``time``."""
         self.set_offsets(offsets_at(log, time))
 
     def unfinished_writers(self) -> set[str]:

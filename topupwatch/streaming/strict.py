@@ -28,7 +28,7 @@ class MalformedBatch(RuntimeError):
 class StrictMonitor(RechargeMonitor):
     """Stores batch intervals of arrival time up to the first one with a bad record, then fails.
 
-    A micro-batch may span many intervals, or end inside one, but they must come in order of arrival.
+    A micro-batch may span many intervals, or end inside one, but must come in order of arrival.
     The newest interval is held back until a record of a later one shows that it is complete.
     """
 
