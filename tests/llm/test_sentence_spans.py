@@ -1,9 +1,11 @@
+import random
+import re
 from itertools import pairwise
 
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_column, with_clashes
-from topupwatch.llm.queries import deduplicated_passages
+from topupwatch.llm.queries import deduplicated_passages, read_corpus_table
 from topupwatch.llm.sentence_spans import SpanShape, remove_repeated_spans, sentence_bounds
 from topupwatch.operators import joins
 
@@ -31,17 +33,52 @@ def cleaned(spark, texts):
     return [found[doc_id].text for doc_id in sorted(found)]
 
 
-def test_the_sample_is_cut_as_by_brute_force(spark, sample_dir):
+def removed_places(row):
+    return {at for cut in row.removed for at in range(*cut)}
+
+
+def test_whole_sentences_are_cut_as_by_brute_force(spark, sample_dir):
     texts = sample_column(sample_dir, "documents", "text")
     expected = cut_by_brute_force(texts)
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    found = by_id(remove_repeated_spans(docs, SpanShape(edge_words=None)))
+    assert {doc_id: removed_places(row) for doc_id, row in found.items()} == expected
+    assert any(expected.values())
+
+
+def test_the_sample_loses_repeats_only_and_keeps_no_long_one_whole(spark, sample_dir):
+    texts = sample_column(sample_dir, "documents", "text")
+    whole_sentences, seen = cut_by_brute_force(texts), set()
     found = by_id(deduplicated_passages(spark, sample_dir))
-    assert found.keys() == texts.keys() and any(expected.values())
-    for doc_id, row in found.items():
-        assert {at for cut in row.removed for at in range(*cut)} == expected[doc_id]
-        assert row.n_removed_chars == len(expected[doc_id])
-        rest = "".join(c for at, c in enumerate(texts[doc_id]) if at not in expected[doc_id])
+    assert found.keys() == texts.keys()
+    for doc_id, text in sorted(texts.items()):
+        row, removed = found[doc_id], removed_places(found[doc_id])
+        assert removed >= whole_sentences[doc_id] and row.n_removed_chars == len(removed)
+        rest = "".join(character for at, character in enumerate(text) if at not in removed)
         assert row.text.split() == rest.split()
 
+        words, repeated = text.lower().split(), set()
+        cut = {n for n, word in enumerate(re.finditer(r"\S+", text)) if word.start() in removed}
+        for size in (20, 51):
+            for first in range(len(words) - size + 1):
+                if (run := hash(tuple(words[first : first + size]))) in seen:
+                    repeated.update(range(first, first + size))
+                    assert size == 20 or cut.intersection(range(first, first + size))
+                seen.add(run)
+        assert cut <= repeated
+
+
+def test_a_passage_of_over_fifty_words_is_found_wherever_it_is_pasted(spark):
+    rng, texts = random.Random(5), []
+    for number in range(200):
+        source = prose(number, 200, sentence_words=rng.randint(1, 120)).split()
+        passage = " ".join(source[rng.randrange(140) :][:51])
+        for copy in range(2):
+            before, after = (prose(f"{number}{copy}{side}", rng.randint(1, 40)) for side in "ab")
+            texts.append(f"{before.rstrip('.')} {passage} {after}")
+    lost = [len(a.split()) - len(b.split()) for a, b in zip(texts, cleaned(spark, texts))]
+    assert set(lost[0::2]) == {0} and all(20 <= count <= 51 for count in lost[1::2])
+
 
 def test_a_passage_stays_only_where_it_came_first(spark):
     a, b, c, d = (prose(seed, 27) for seed in "abcd")
@@ -67,8 +104,9 @@ def test_a_passage_in_most_documents_is_split_off_the_join(spark, monkeypatch):
     assert cleaned(spark, [f"{text} {PASSAGE}" for text in own])[1:] == own[1:]
 
 
-def test_odd_texts_are_unchanged(spark):
-    assert cleaned(spark, ODD_TEXTS) == ODD_TEXTS
+def test_odd_texts_are_unchanged_unless_they_repeat_themselves(spark):
+    expected = ["la" if text == "la " * 400 else text for text in ODD_TEXTS]
+    assert cleaned(spark, ODD_TEXTS) == expected
 
 
 def test_ties_null_ids_and_clashing_columns(spark):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.llm.tasks import WorkerResource, row_function, with_fields
-from topupwatch.llm.words import folded_words, spaced, word_offsets
+from topupwatch.llm.words import folded_words, spaced, union_of, word_offsets
 from topupwatch.session import materialize
 
 # An automaton takes about 700 times the size of its items, in every Python worker.
@@ -114,15 +114,5 @@ class _Scanner:
         windows = {number for _, (number, _) in found}
         item_ids = set(known_items).union(*(self._owners[number] for number in windows))
         offsets = word_offsets(text)
-        hits = [(first, end, offsets[first][0], offsets[end - 1][1]) for first, end in _union(runs)]
+        hits = [(a, b, offsets[a][0], offsets[b - 1][1]) for a, b in union_of(runs)]
         return len(words), sum(end - first for first, end, _, _ in hits), sorted(item_ids), hits
-
-
-def _union(runs: list[tuple[int, int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
-    for first, end in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged

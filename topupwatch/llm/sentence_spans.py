@@ -2,7 +2,7 @@
 
 A span starts at every sentence. The spans of all documents are hashed and joined with the first
 occurrence of each hash, and every sentence inside a later occurrence is cut out. Only hashes and
-offsets take part in that join; the texts move once at most, to meet their cuts.
+word numbers take part in that join; the texts move once at most, to meet their cuts.
 """
 
 from __future__ import annotations
@@ -11,19 +11,25 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from topupwatch.llm.tasks import batch_function, row_function
+from topupwatch.llm.words import union_of
 from topupwatch.operators.joins import split_join
 from topupwatch.session import materialize, scratch_tables
 
 # A sentence ends at a line break, at a full-width stop, or at a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？\n]\s*""")
+_WORD = re.compile(r"\S+")
+_DIGEST_BYTES = 12
 _SPANS = "array<struct<digest: binary, start: int, stop: int, seen_in_text: boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct(
@@ -40,32 +46,54 @@ class SpanShape:
 
     It takes in more until it has ``min_words``, since very short sentences recur by chance. It ends
     early once it has ``enough_words``, so a passage of one or two long sentences is found too.
+
+    A passage that was pasted into the middle of a sentence may hold no whole span. So a span that
+    is longer than ``edge_words`` is also compared by that many words of its beginning, and a longer
+    sentence by those of its end and from within. Then every repeated passage of more than twice
+    ``edge_words`` is found. With ``None``, only whole sentences are compared and cut.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    edge_words: int | None = 25
 
     def __post_init__(self) -> None:
-        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
-            raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        longest_minimum = min(self.enough_words, self.edge_words or self.enough_words)
+        if self.sentences < 1 or not 1 <= self.min_words <= longest_minimum:
+            raise ValueError("a span needs a sentence, and min_words must be its least size")
 
     def spans(self, text: str) -> Iterator[tuple[bytes, int, int, bool]]:
-        """Each span's hash, its offsets, and whether the text has had the same span before."""
-        bounds = sentence_bounds(text)
-        sentences = [text[start:stop].lower().split() for start, stop in pairwise(bounds)]
-        words_before = list(accumulate(map(len, sentences), initial=0))
-        wording = [" ".join(words).encode() for words in sentences]
+        """Each span's hash, its range of words, and whether the text has had the same before."""
+        sentences = [text[a:b].lower().split() for a, b in pairwise(sentence_bounds(text))]
+        words = list(chain.from_iterable(sentences))
         seen = set()
-        for first, before in enumerate(words_before):
-            end = max(first + self.sentences, bisect_left(words_before, before + self.min_words))
-            end = min(end, bisect_left(words_before, before + self.enough_words))
-            if end > len(sentences):
-                return
-            digest = xxh3_128_digest(b" ".join(wording[first:end]))
-            yield digest, bounds[first], bounds[end], digest in seen
+        for start, stop in sorted(set(self._ranges(words, [0, *accumulate(map(len, sentences))]))):
+            digest = xxh3_128_digest(" ".join(words[start:stop]).encode())[:_DIGEST_BYTES]
+            yield digest, start, stop, digest in seen
             seen.add(digest)
 
+    def _ranges(self, words: list[str], starts: list[int]) -> Iterator[tuple[int, int]]:
+        edge = self.edge_words or len(words) + 1
+        for first, (start, stop) in enumerate(pairwise(starts)):
+            end = max(first + self.sentences, bisect_left(starts, start + self.min_words))
+            end = min(end, bisect_left(starts, start + self.enough_words))
+            if end < len(starts):
+                yield start, starts[end]
+            if start + edge <= starts[min(end, len(starts) - 1)]:
+                yield start, start + edge
+            if stop - start > edge:
+                yield stop - edge, stop
+            if stop - start > 2 * edge:
+                inner = (start + place for place in _landmarks(words[start : stop - edge], edge))
+                yield from ((place, place + edge) for place in inner)
+
+
+def _landmarks(words: list[str], reach: int) -> list[int]:
+    """Of every ``reach`` words in a row, the place of that with the least hash, as in winnowing."""
+    runs = sliding_window_view(np.array([crc32(word.encode()) for word in words], np.uint32), reach)
+    return np.unique(runs.argmin(axis=1) + np.arange(len(runs))).tolist()
+
 
 def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and the last one stops. White space goes with the one before."""
@@ -104,7 +132,7 @@ def remove_repeated_spans(
 
 
 def _find_cuts(texts: DataFrame, shape: SpanShape) -> DataFrame:
-    """For each ``owner`` that repeats any span, the offsets of those spans."""
+    """For each ``owner`` that repeats any span, the word ranges of those spans."""
     spans_of = batch_function(
         lambda batch: pa.array([list(shape.spans(t)) for t in batch.to_pylist()], _ARROW_SPANS),
         _SPANS,
@@ -124,11 +152,11 @@ def _find_cuts(texts: DataFrame, shape: SpanShape) -> DataFrame:
 def _cut(text: str | None, cuts: list[dict[str, int]] | None) -> tuple[str | None, list[tuple]]:
     if not cuts:
         return None, []
-    stretches: list[tuple[int, int]] = []
-    for start, stop in sorted((cut["start"], cut["stop"]) for cut in cuts):
-        if stretches and start <= stretches[-1][1]:
-            start = stretches.pop()[0]
-        stretches.append((start, stop))
+    sentences = pairwise(sentence_bounds(text))
+    offsets = [word.start() for bounds in sentences for word in _WORD.finditer(text, *bounds)]
+    offsets.append(len(text))
+    merged = union_of((cut["start"], cut["stop"]) for cut in cuts)
+    stretches = [(offsets[start], offsets[stop]) for start, stop in merged]
 
     kept, position = [], 0
     for start, stop in stretches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 # A word is a run of ASCII letters, digits and any characters outside ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -23,3 +24,14 @@ def spaced(words: list[bytes]) -> bytes:
 def word_offsets(text: str) -> list[tuple[int, int]]:
     """For each of ``folded_words``, the code points at which it starts and stops in ``text``."""
     return [word.span() for word in _WORD.finditer(text)]
+
+
+def union_of(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Ranges of words in order, with those that touch or overlap merged."""
+    merged: list[list[int]] = []
+    for first, end in sorted(ranges):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([first, end])
+    return merged
