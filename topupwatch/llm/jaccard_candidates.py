@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from topupwatch.llm.shingles import set_digests, shingle_sets
 from topupwatch.llm.tasks import batch_function, list_array, list_lengths, text_slices
-from topupwatch.operators.joins import split_join
+from topupwatch.operators.joins import possible_matches, split_join
 from topupwatch.session import Store
 
 # The screen looks at enough of each set to be sure of seeing this part of the overlap it needs.
@@ -95,7 +95,7 @@ def candidate_sets(texts: DataFrame, candidates: DataFrame, similarity: Similari
         return pa.StructArray.from_arrays([set_digests(sets)[:, 0], sets], ["key", "shingles"])
 
     found = batch_function(shingle, "key long, shingles array<long>")("text").alias("found")
-    chosen = texts.join(candidates.select("doc_id", "set_key"), "doc_id")
+    chosen = possible_matches(texts, candidates, "doc_id").join(candidates, "doc_id")
     sets = chosen.select("doc_id", "set_key", found).groupBy("doc_id")
     own = F.expr("if(found.key = set_key, found.shingles, NULL)")
     return sets.agg(F.first(own, ignorenulls=True).alias("shingles"))
