@@ -86,7 +86,8 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000
     """
     if not rules:
         return []
-    sample = docs.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    # Unlike ``sample``, a filter is applied before any columns that ``docs`` computes.
+    sample = docs.where(F.rand(seed=0) * docs.count() < sample_rows)
     trials = sample.select(F.array(*(_timed(rule) for rule in rules)).alias("trials"))
     times = (F.sum(F.col("trials")[number].nanoseconds) for number in range(len(rules)))
     outcomes = trials.groupBy(F.col("trials.rejected")).agg(F.count("*"), F.array(*times)).collect()
