@@ -31,6 +31,8 @@ _NO_PAIR = 2**31 - 1
 _LOW_HALF = 2**32 - 1
 # A round merges one pair per word, so a longer run of mergeable symbols is finished with a heap.
 _LONGEST_VECTORISED = 256
+# Merging a word anew costs little more than finding it, so only the frequent ones are kept.
+_CACHE_BYTES = 8 << 20
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 _ROUND_TRIP = "ids array<int>, decoded string"
 
@@ -110,7 +112,7 @@ class PieceModel:
         surfaces |= {int(number): bytes([b]) for b, number in enumerate(self._byte_ids)}
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         self._surfaces = pa.array([surfaces.get(n, b"") for n in range(self._size)], pa.binary())
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
     def verify(self) -> None:
         """Raise unless the text of every piece, and all of them in a row, encode as they should."""

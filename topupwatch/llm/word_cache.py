@@ -33,6 +33,8 @@ class WordCache:
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of each text, which is given as the list of its words."""
+        # Arrow's allocator would otherwise hold on to the hash tables of earlier calls.
+        pa.default_memory_pool().release_unused()
         n_known = len(self._words)
         # Known words come first, so they keep their numbers and the new ones follow.
         coded = pa.concat_arrays([self._words, texts.flatten()]).dictionary_encode()
