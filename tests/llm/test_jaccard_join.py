@@ -102,10 +102,25 @@ def test_no_link_between_different_sets_is_lost_or_repeated(spark, similarity):
     assert sorted(row[:3] for row in result.links.collect()) == expected
 
 
-@pytest.mark.parametrize(("own_words", "n_components"), [(2, 1), (20, 1000)])
-def test_a_large_family_or_template_takes_work_in_proportion_to_its_size(
-    spark, monkeypatch, own_words, n_components
-):
+def with_own_ending(n_words):
+    return [f"{prose('family', 80)} {n} {prose(n, n_words)}" for n in range(1000)]
+
+
+def with_edits():
+    """Copies with a word changed in each. The first are fragments, so the rest differ in anchor."""
+    rng, words = random.Random(8), prose("family", 120).split()
+    fragments = [" ".join(words[first : first + 30]) for first in range(0, 120, 20)]
+    places = (rng.randrange(len(words)) for _ in range(1000))
+    edited = ([*words[:at], f"own{n}", *words[at + n % 5 :]] for n, at in enumerate(places))
+    return [*fragments, *map(" ".join, edited)]
+
+
+@pytest.mark.parametrize(
+    ("texts", "n_components"),
+    [(with_own_ending(2), 1), (with_edits(), 7), (with_own_ending(20), 1000)],
+    ids=["family", "family with several anchors", "template"],
+)
+def test_a_crowd_takes_work_in_proportion_to_its_size(spark, monkeypatch, texts, n_components):
     seats, traverse = [], jaccard_join._Join.traverse
 
     def counting(join, seated, spanning):
@@ -113,7 +128,6 @@ def test_a_large_family_or_template_takes_work_in_proportion_to_its_size(
         return traverse(join, seated, spanning)
 
     monkeypatch.setattr(jaccard_join._Join, "traverse", counting)
-    texts = [f"{prose('family', 80)} {n} {prose(n, own_words)}" for n in range(1000)]
     found = similarity_components(documents(spark, texts), block_shingles=5000)
     assert found.select("component_id").distinct().count() == n_components
     assert sum(seats) < 1200

@@ -43,6 +43,7 @@ BLOCK_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 256
 # Pivots are tried for as long as a round of them connects this share of the crowded clusters' sets.
 _WORTHWHILE_SHARE = 0.1
+_SIZE_CLASS_RATIO = 1.1
 
 
 class SimilarPairs(NamedTuple):
@@ -85,7 +86,7 @@ def similarity_components(
     """
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
         join = _Join(docs.select(doc_id, text), similarity, block_shingles, store)
-        clusters = join.connect_crowds(join.clusters())
+        clusters = join.merge_connected(join.connect_crowds(join.clusters()))
         to_pivots = clusters.where("cluster.connected").selectExpr("cluster.anchor", "doc_id")
         links = join.traverse(join.tiles(clusters), spanning=True).union(to_pivots)
         roots = store(connected_components(store(links), store)).toDF("class_id", "root")
@@ -101,8 +102,7 @@ class _Join:
         self, docs: DataFrame, similarity: Similarity, block_shingles: int, store: Store
     ) -> None:
         self._similarity, self._store = similarity, store
-        weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-        self._n_blocks = F.ceil(F.sum(weight) / block_shingles).alias("n_blocks")
+        self._n_blocks = F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
 
         texts = docs.toDF("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
         self._described = store(describe_sets(texts, similarity))
@@ -129,29 +129,37 @@ class _Join:
         """Each candidate's cluster. A set is ``typical`` if even its rare shingles are common."""
         cluster = F.struct("anchor", F.lit(False).alias("connected")).alias("cluster")
         typical = (F.sum("n_holders") / F.col("n_shingles")).alias("typical")
-        by_set = self._prefixes.groupBy("doc_id", "n_shingles", cluster)
+        weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+        by_set = self._prefixes.groupBy("doc_id", "n_shingles", weight, cluster)
         return self._store(by_set.agg(F.max("rank").alias("n_shared"), typical))
 
     def connect_crowds(self, clusters: DataFrame) -> DataFrame:
-        """In clusters of several blocks, connect what is similar to the most typical set."""
+        """In clusters of several blocks, connect the sets that are similar to a pivot."""
         while True:
-            pivot = F.max(F.struct("typical", "doc_id")).doc_id.alias("pivot")
-            sized = clusters.where("NOT cluster.connected").groupBy("cluster")
-            sized = sized.agg(self._n_blocks, F.count("*").alias("n_sets"), pivot)
-            crowds = self._store(sized.where("n_blocks > 1 AND n_sets > 2"))
+            crowds = self._store(self._crowds(clusters))
             n_crowded = crowds.agg(F.sum("n_sets")).first()[0]
             if not n_crowded:
                 return clusters
             near = self._store(self.traverse(self._pivot_tiles(clusters, crowds), spanning=True))
             moves = near.selectExpr("target AS doc_id", "source AS pivot")
             moves = moves.union(crowds.selectExpr("pivot", "pivot"))
-            connected = F.struct(F.col("pivot").alias("anchor"), F.lit(True).alias("connected"))
-            moved = F.when(F.col("pivot").isNull(), F.col("cluster")).otherwise(connected)
-            clusters = clusters.join(moves, "doc_id", "left").withColumn("cluster", moved)
-            clusters = self._store(clusters.drop("pivot"))
+            clusters = self._store(_moved_to_pivot(clusters.join(moves, "doc_id", "left")))
             if near.count() < _WORTHWHILE_SHARE * n_crowded:
                 return clusters
 
+    def merge_connected(self, clusters: DataFrame) -> DataFrame:
+        """Unite connected clusters whose pivots are linked, as a family may have several."""
+        pivots = clusters.where("cluster.connected AND doc_id = cluster.anchor")
+        if pivots.count() < 2:
+            return clusters
+        links = self._store(self.traverse(self.tiles(pivots), spanning=True))
+        if links.isEmpty():
+            return clusters
+        moves = connected_components(links, self._store).selectExpr(
+            "struct(node AS anchor, true AS connected) AS cluster", "root AS pivot"
+        )
+        return self._store(_moved_to_pivot(lookup(clusters, self._store(moves), ["cluster"])))
+
     def tiles(self, clusters: DataFrame) -> DataFrame:
         """Seat each set in its block's tile with every block of each cluster that it meets."""
         meetings = self._store(self._within_reach(self._store(self._meetings(clusters))))
@@ -192,13 +200,29 @@ class _Join:
         tiles = seats.join(self._sets, "doc_id").groupBy("tile")
         return tiles.applyInArrow(join_tile, "source long, target long" if spanning else pairs)
 
+    def _crowds(self, clusters: DataFrame) -> DataFrame:
+        """The crowded clusters. A ``pivot`` is the most typical set of about the usual size."""
+        size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "n_shingles"))
+        by_size = clusters.where("NOT cluster.connected").groupBy("cluster", size_class)
+        by_size = by_size.agg(
+            F.expr("count(*) AS n_sets"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("max(struct(typical, doc_id)).doc_id AS pivot"),
+        )
+        sized = by_size.groupBy("cluster").agg(
+            self._n_blocks,
+            F.expr("max(struct(n_sets, pivot)).pivot AS pivot"),
+            F.expr("sum(n_sets) AS n_sets"),
+        )
+        return sized.where("n_blocks > 1 AND n_sets > 2")
+
     def _meetings(self, clusters: DataFrame) -> DataFrame:
         """Each set with every ``other`` cluster, or its own, that may hold a link not yet known."""
-        rare = self._prefixes.join(clusters.select("doc_id", "n_shared", "cluster"), "doc_id")
+        rare = self._prefixes.join(clusters.drop("n_shingles"), "doc_id")
         n_clusters = F.count("*").over(Window.partitionBy("shingle")).alias("n_clusters")
         spread = rare.select("shingle", F.col("cluster").alias("other")).distinct()
         bridges = self._store(spread.select("*", n_clusters).where("n_clusters > 1"))
-        columns = ["doc_id", "n_shingles", "n_shared", "cluster", "other"]
+        columns = ["doc_id", "n_shingles", "n_shared", "weight", "cluster", "other"]
         abroad = rare.join(bridges, "shingle").where("cluster != other").select(*columns).distinct()
         at_home = clusters.where("NOT cluster.connected").withColumn("other", F.col("cluster"))
         return abroad.union(at_home.select(*columns))
@@ -226,6 +250,12 @@ class _Join:
         )
 
 
+def _moved_to_pivot(clusters: DataFrame) -> DataFrame:
+    """Put each set that has a ``pivot`` into that pivot's connected cluster."""
+    cluster = F.expr("if(pivot IS NULL, cluster, struct(pivot AS anchor, true AS connected))")
+    return clusters.withColumn("cluster", cluster).drop("pivot")
+
+
 def _own_block() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
 
