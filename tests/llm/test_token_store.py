@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_column, with_clashes
 from topupwatch.llm.queries import WORD_TOKENIZER, stored_tokens
+from topupwatch.llm.text_encoder import TextEncoder
 from topupwatch.llm.token_store import TokenStore
 from topupwatch.llm.wavelet_matrix import WaveletMatrix
 from topupwatch.llm.word_cache import TOKEN_IDS, WordCache, tokenizer_file
@@ -48,6 +49,20 @@ def test_a_matrix_answers_as_the_plain_sequence_does(length, n_bits, seed):
         assert matrix.locate(token).tolist() == np.flatnonzero(ids == token).tolist()
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    file = tokenizer_file(WORD_TOKENIZER)
+    return TextEncoder(file.read_text("utf-8")), Tokenizer.from_file(str(file))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text() | st.text("aAstÉéßµªİΣ\u0301 \n\x0b\x1c\xa0.,!'1"))
+def test_shortcuts_never_change_the_ids(encoders, text):
+    own, library = encoders
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert own.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_the_sample_is_read_back_as_the_library_encodes_it(spark, sample_dir):
     doc_ids, texts = zip(*sorted(sample_column(sample_dir, "documents", "text").items()))
     ids = library_ids(texts)

@@ -33,10 +33,10 @@ class WorkerResource:
         return slot["built"]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of about ``SLICE_BYTES``, each with its rows. Nulls become empty."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts of about ``size`` bytes, each with its rows. Nulls become empty."""
     texts = texts.fill_null("")
-    reached = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+    reached = np.cumsum(pc.binary_length(texts).to_numpy()) // size
     cuts = (np.flatnonzero(np.diff(reached)) + 1).tolist()
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield slice(start, stop), texts[start:stop]

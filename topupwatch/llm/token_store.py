@@ -12,29 +12,29 @@ written last, and Spark's commit protocol covers both, so a lost executor leaves
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from topupwatch.llm.tasks import WorkerResource, list_array, list_lengths, text_slices
+from topupwatch.llm.text_encoder import TextEncoder
 from topupwatch.llm.wavelet_matrix import WaveletMatrix
-from topupwatch.llm.word_cache import TOKEN_IDS, WordCache, with_end_id
+from topupwatch.llm.word_cache import TOKEN_IDS, with_end_id
 from topupwatch.operators.joins import broadcast_if_small
 from topupwatch.operators.ordering import integer_block, with_running
 from topupwatch.session import estimated_bytes
 
 SHARD_TOKENS = 1 << 21
 _TASK_INPUT_BYTES = 128 << 20
+# Each slice of text costs a pass over the cached words, so they are larger than elsewhere.
+_SLICE_BYTES = 16 << 20
 _SHARD_SCHEMA = "n_tokens long, doc_ids array<long>, doc_ends array<long>, planes array<binary>"
 _MANIFEST_SCHEMA = "shard long, shard_start long, shard_tokens long"
 _SHARD_FILE_OPTIONS = {
@@ -43,7 +43,6 @@ _SHARD_FILE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled#planes.list.element": "false",
 }
-_SPACING_PROBE = " It's 42,  naïve\tWords!\n\nAnd more\r\n"
 
 
 class _Shard(NamedTuple):
@@ -80,13 +79,13 @@ class TokenStore:
         text. No documents make an empty store. Other columns are ignored.
         """
         spark = docs.sparkSession
-        encoder = WorkerResource(spark, _Encoder, Path(tokenizer_file).read_text("utf-8"))
+        encoder = WorkerResource(spark, TextEncoder, Path(tokenizer_file).read_text("utf-8"))
 
         def build_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoded = (
                 (batch["doc_id"][rows], with_end_id(encoder.get().encode(texts), end_id))
                 for batch in batches
-                for rows, texts in text_slices(batch["text"])
+                for rows, texts in text_slices(batch["text"], _SLICE_BYTES)
             )
             return (_shard_row(*shard) for shard in _in_shards(encoded, shard_tokens))
 
@@ -174,34 +173,6 @@ class TokenStore:
         return rows.join(starts, "shard").withColumn(position, in_corpus).drop("shard", "shard_start")
 
 
-class _Encoder:
-    """A tokenizer. If it drops white space, it is asked only for words that it hasn't yet seen."""
-
-    def __init__(self, definition: str) -> None:
-        # Spark has already given each core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_whole)
-        probe = pa.array([_SPACING_PROBE, *map(str, self._added_tokens())])
-        by_word = self._encode_by_word(probe) == self._encode_whole(probe)
-        self.encode = self._encode_by_word if by_word else self._encode_whole
-
-    def _added_tokens(self) -> Iterable:
-        return self._tokenizer.get_added_tokens_decoder().values()
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
-
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        # The library's results take far more room than their ids, so it gets a few texts at a time.
-        chunks = (texts[first : first + 256].to_pylist() for first in range(0, len(texts), 256))
-        encode = self._tokenizer.encode_batch_fast
-        ids = [found.ids for chunk in chunks for found in encode(chunk, add_special_tokens=False)]
-        return pa.array(ids, TOKEN_IDS)
-
-
 def _in_shards(
     encoded: Iterable[tuple[pa.Array, pa.ListArray]], shard_tokens: int
 ) -> Iterator[tuple[pa.Array, pa.ListArray]]:
