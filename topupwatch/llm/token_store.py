@@ -4,9 +4,9 @@ The same files serve training, which reads documents in order, and inspection, w
 token at a position, how often a token occurs, or where. Spark sorts the documents into ranges of
 ids; each task tokenizes its range and cuts it into shards of whole documents.
 
-``shards/`` has one zstd-compressed Parquet file per shard, holding a single row: the bit-planes, and
-the ids and ends of its documents. ``manifest/`` says where in the corpus each shard starts. It is
-written last, and Spark's commit protocol covers both, so a lost executor leaves no half shard.
+``shards/`` has one zstd-compressed Parquet file per shard, holding a single row: the bit-planes,
+and the ids and ends of its documents. ``manifest/`` says where in the corpus each shard starts. It
+is written last, and Spark's commit protocol covers both, so a lost executor leaves no half shard.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ class _Shard(NamedTuple):
 
 
 class TokenStore:
-    """The corpus in ``folder``: all documents' ids in one sequence, in rising order of ``doc_id``."""
+    """The corpus in ``folder``: all tokens in one sequence, in rising order of ``doc_id``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._shards = spark.read.schema(f"shard long, {_SHARD_SCHEMA}").parquet(f"{folder}/shards")
@@ -120,8 +120,9 @@ class TokenStore:
             )
             return [shard.doc_ids, shard.bounds[:-1], np.diff(shard.bounds), ids]
 
-        rows = _map_shards(self._shards, unpack, "doc_id long, start long, n_tokens long, ids binary")
-        return self._in_corpus(rows.select("shard", "doc_id", "start", "n_tokens", content), "start")
+        schema = "doc_id long, start long, n_tokens long, ids binary"
+        rows = _map_shards(self._shards, unpack, schema)
+        return self._in_corpus(rows.select(*rows.drop("ids").columns, content), "start")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """Each ``token`` with its number of ``occurrences``; of an empty store, no rows."""
@@ -134,7 +135,7 @@ class TokenStore:
         return by_shard.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of ``token`` in the corpus, with its ``doc_id`` and ``doc_position``."""
+        """Every corpus ``position`` of ``token``, with its ``doc_id`` and ``doc_position``."""
 
         def locate(shard: _Shard) -> list:
             positions = shard.matrix.locate(token)
@@ -170,7 +171,8 @@ class TokenStore:
         """Turn a position within a shard into one in the corpus."""
         starts = broadcast_if_small(self._manifest.select("shard", "shard_start"))
         in_corpus = F.col("shard_start") + F.col(position)
-        return rows.join(starts, "shard").withColumn(position, in_corpus).drop("shard", "shard_start")
+        placed = rows.join(starts, "shard").withColumn(position, in_corpus)
+        return placed.drop("shard", "shard_start")
 
 
 def _in_shards(
