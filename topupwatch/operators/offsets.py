@@ -53,7 +53,9 @@ def offsets_at(log: DataFrame, time: datetime) -> DataFrame:
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Where the last commit left each group in each partition, even if it moved backwards."""
-    latest = F.max_by("until_offset", F.struct("committed_at", "commit_id"))
+    # Time and id as one exact number: unlike a struct, it can be aggregated without a sort.
+    turn = F.expr(f"cast(unix_micros(committed_at) AS decimal(18, 0)) * {2**64} + commit_id")
+    latest = F.max_by("until_offset", turn)
     return commits.groupBy(*GROUP_PARTITION).agg(latest.alias("next_offset"))
 
 

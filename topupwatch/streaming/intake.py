@@ -36,13 +36,16 @@ class QuarantineSplitter(StreamJob):
 
     @override
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rate_records(stream).select(*self.facts.schema.names, "status", "bad")
+        # Other lines are cached too, for their codes, but with nulls in a fact's further columns.
+        further = (name for name in self.facts.schema.names if name not in self.codes.schema.names)
+        of_facts = (f"if(status = 'OK', {name}, NULL) AS {name}" for name in further)
+        return rate_records(stream).selectExpr(*self.codes.schema.names, *of_facts, "bad")
 
     @override
     def store(self, batch: DataFrame, change: Change) -> None:
         with cached(batch):
             self.quarantine.append(bad_records(batch), change)
-            self.facts.append(batch.where("status = 'OK'"), change)
+            self.facts.append(batch.where("day IS NOT NULL"), change)
             self.codes.append(batch.dropna(subset=self.codes.schema.names), change)
 
 
