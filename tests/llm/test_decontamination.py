@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from tests.llm.support import (
     ODD_TEXTS,
     assert_matches_sql,
@@ -9,6 +13,7 @@ from tests.llm.support import (
 )
 from topupwatch.llm.decontamination import find_contamination
 from topupwatch.llm.queries import benchmark_overlap
+from topupwatch.operators import joins
 
 QUESTION = prose("question", 15, sentence_words=15)
 
@@ -62,11 +67,36 @@ def test_questions_and_answers_have_windows_of_their_own(spark):
     assert (found[0].item_ids, found[1].item_ids) == (["q1"], [])
 
 
-def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
+def test_short_items_from_a_large_vocabulary_hit_only_their_own_words(spark):
+    words = [f"w{n}" for n in range(20_000)]
+    singles = dict(enumerate(words[::7]))
+    items = benchmark(spark, (-1, " ".join(words)), *singles.items())
+    shuffled = random.Random(0).sample(words, len(words))
+    (row,) = find_contamination(documents(spark, [" and ".join(shuffled)]), items).collect()
+    assert {shuffled[hit.first_word // 2] for hit in row.hits} == set(singles.values())
+    assert (row.n_hit, row.item_ids) == (len(singles), sorted(map(str, singles)))
+
+
+@pytest.mark.parametrize("hits_fit", [True, False])
+def test_a_benchmark_in_several_automata_gives_the_same_result(spark, monkeypatch, hits_fit):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda _: hits_fit)
+    items = benchmark(spark, *((n, prose(n, 20)) for n in range(9)), (9, prose(3, 16)))
+    texts = [f"{prose(n, 20)} {prose(n + 1, 16)} and so on" for n in range(12)]
+    docs = documents(spark, [*texts, *texts, *ODD_TEXTS])
+    docs = with_clashes(docs, "hits", "item_ids", "digest", "doc")
+    in_parts = by_id(find_contamination(docs, items, automaton_text_bytes=500))
+    at_once = by_id(find_contamination(docs, items))
+    assert [in_parts[n].asDict() for n in sorted(in_parts)] == [
+        at_once[n].asDict() for n in sorted(at_once)
+    ]
+
+
+def test_passes_store_their_hits_and_no_copy_of_the_corpus(spark):
     items = benchmark(spark, *((n, prose(n, 20)) for n in range(9)))
-    docs = documents(spark, [f"{prose(n, 20)} {prose(n + 1, 16)} and so on" for n in range(12)])
-    in_parts = find_contamination(docs, items, automaton_text_bytes=500)
-    assert by_id(in_parts) == by_id(find_contamination(docs, items))
+    docs = documents(spark, [prose(n, 20) for n in range(200)])
+    found = find_contamination(docs, items, automaton_text_bytes=500)
+    stored = spark.read.parquet(*found.inputFiles())
+    assert stored.columns == ["digest", "item_ids", "hits"] and 0 < stored.count() <= 9
 
 
 def test_null_ids_repeats_and_clashing_columns(spark):

@@ -9,21 +9,27 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, repeat
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.llm.tasks import WorkerResource, row_function, with_fields
-from topupwatch.llm.words import folded_words, spaced, union_of, word_offsets
-from topupwatch.session import materialize
+from topupwatch.llm.words import folded_words, union_of, word_offsets
+from topupwatch.operators.joins import lookup
+from topupwatch.session import materialize, scratch_tables
 
-# An automaton takes about 700 times the size of its items, in every Python worker.
-AUTOMATON_TEXT_BYTES = 512 << 10
+# An automaton takes about 150 times the size of its items, in every Python worker.
+AUTOMATON_TEXT_BYTES = 2 << 20
+
+# A word's code is its rank in digits of seven bits, with a flag on the first and one on the last.
+_DIGIT_BITS, _FIRST_DIGIT, _LAST_DIGIT = 7, 0x80, 0x100
+_UNKNOWN_WORD = chr(0x200)
 
 _HITS = "array<struct<first_word: long, end_word: long, start: long, stop: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, hits {_HITS}"
@@ -53,7 +59,8 @@ def find_contamination(
     have the name of a result.
 
     The benchmark is measured before it is broadcast. One of more than ``automaton_text_bytes`` is
-    dealt into parts of about that size, each of which takes a pass; the result is the same.
+    dealt into parts of about that size, with the same result. Each part takes a pass over the texts
+    that stores only its hits, and the documents are shuffled once at most, to meet those.
     """
     spark = docs.sparkSession
     items = benchmark.select(
@@ -61,18 +68,37 @@ def find_contamination(
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(1, math.ceil(size / automaton_text_bytes))
-    for part in range(n_parts):
+
+    def scanner_of(part: int) -> WorkerResource:
         in_part = F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part
         chosen = items.where(in_part & (F.col("text") != "")).distinct().collect()
-        scanner = WorkerResource(spark, _Scanner, [tuple(item) for item in chosen], window)
-        if part:
-            docs = _scan(materialize(docs, "contamination"), scanner, text, "item_ids", "hits")
-        else:
-            docs = _scan(docs, scanner, text)
-    return docs.withColumn("contaminated", _reaches(Fraction(str(least_share))))
-
-
-def _scan(docs: DataFrame, scanner: WorkerResource, *columns: str) -> DataFrame:
+        return WorkerResource(spark, _Scanner, [tuple(item) for item in chosen], window)
+
+    if n_parts == 1:
+        scanned = _scan(docs, scanner_of(0), text)
+    else:
+        digest = F.sha2(text, 256).alias("digest")
+        texts = docs.select(digest, F.col(text).alias("text"))
+        known = _hits_by_text(texts, map(scanner_of, range(1, n_parts)))
+        joined = lookup(docs.select(digest, F.struct("*").alias("doc")), known, ["digest"])
+        found = _scan(joined, scanner_of(0), F.col("doc")[text], "item_ids", "hits")
+        results = found.drop("digest", "doc").columns
+        others = (F.col("doc")[name].alias(name) for name in docs.drop(*results).columns)
+        scanned = found.select(*others, *results)
+    return scanned.withColumn("contaminated", _reaches(Fraction(str(least_share))))
+
+
+def _hits_by_text(texts: DataFrame, scanners: Iterable[WorkerResource]) -> DataFrame:
+    """The ``item_ids`` and ``hits`` of all scanners together, for each ``digest`` that has any."""
+    with scratch_tables(texts.sparkSession, "benchmark-parts") as store:
+        passes = (_scan(texts, scanner, "text").where("n_hit > 0") for scanner in scanners)
+        stored = (store(found.select("digest", "item_ids", "hits").distinct()) for found in passes)
+        together = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "hits"))
+        by_text = reduce(DataFrame.union, stored).groupBy("digest").agg(*together)
+        return materialize(by_text, "benchmark-hits")
+
+
+def _scan(docs: DataFrame, scanner: WorkerResource, *columns: Column | str) -> DataFrame:
     scan = row_function(lambda *values: scanner.get().scan(*values), _FINDINGS)
     return with_fields(docs, scan(*columns), _FINDINGS)
 
@@ -82,37 +108,62 @@ def _reaches(share: Fraction) -> Column:
     return (n_hit > 0) & (n_hit * share.denominator >= F.col("n_words") * share.numerator)
 
 
+def _word_code(rank: int) -> str:
+    """Letters that occur in a row of other codes only where one of them is this code."""
+    shifts = range(0, max(rank.bit_length(), 1), _DIGIT_BITS)
+    digits = [(rank >> shift) % (1 << _DIGIT_BITS) for shift in shifts]
+    digits[0] |= _FIRST_DIGIT
+    digits[-1] |= _LAST_DIGIT
+    return "".join(map(chr, digits))
+
+
 class _Scanner:
-    """The automaton of some items. It reads bytes, so no state has more than 256 successors."""
+    """The automaton of some items.
+
+    It reads words as codes, the shortest for the most frequent. That takes a quarter of the states
+    that their spelling would, and no state has more than 256 successors to search.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int) -> None:
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = folded_words(text)
-            for first in range(max(len(words) - window + 1, 1) if words else 0):
-                owners[spaced(words[first : first + window])].add(item_id)
-        self._owners = [item_ids - {None} for item_ids in owners.values()]
+        counts = Counter(word for _, text in items for word in folded_words(text))
+        self._codes = {word: _word_code(n) for n, (word, _) in enumerate(counts.most_common())}
+        # A match tells the window's length and its first item. Few windows are in any other.
         self._automaton = ahocorasick.Automaton()
-        for number, phrase in enumerate(owners):
-            self._automaton.add_word(phrase.decode("latin-1"), (number, phrase.count(b" ") - 1))
+        self._other_items = defaultdict(set)
+        for item_id, text in items:
+            codes = self._coded(text)
+            match = min(window, len(codes)), item_id
+            for first in range(max(len(codes) - window + 1, 1) if codes else 0):
+                phrase = "".join(codes[first : first + window])
+                if self._automaton.exists(phrase):
+                    self._other_items[phrase].add(item_id)
+                else:
+                    self._automaton.add_word(phrase, match)
         self._automaton.make_automaton()
 
     def scan(
-        self, text: str | None, known_items: Sequence[str] = (), known_hits: Sequence[dict] = ()
+        self,
+        text: str | None,
+        known_items: Sequence[str] | None = None,
+        known_hits: Sequence[dict] | None = None,
     ) -> tuple:
         """The findings in one text, together with those of earlier passes."""
-        words = folded_words(text)
-        runs = [(hit["first_word"], hit["end_word"]) for hit in known_hits]
-        found = list(self._automaton.iter(spaced(words).decode("latin-1"))) if self._owners else []
+        codes = self._coded(text)
+        runs = [(hit["first_word"], hit["end_word"]) for hit in known_hits or ()]
+        found = list(self._automaton.iter("".join(codes))) if self._codes else []
         if not found and not runs:
-            return len(words), 0, [], []
+            return len(codes), 0, [], []
 
-        spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
-        for last_byte, (_, length) in found:
-            end = bisect_left(spaces, last_byte)
+        starts, first_items = list(accumulate(map(len, codes), initial=0)), {}
+        for last_letter, (length, item_id) in found:
+            end = bisect_left(starts, last_letter + 1)
             runs.append((end - length, end))
-        windows = {number for _, (number, _) in found}
-        item_ids = set(known_items).union(*(self._owners[number] for number in windows))
+            first_items["".join(codes[end - length : end])] = item_id
+        others = (self._other_items.get(phrase, ()) for phrase in first_items)
+        item_ids = set(first_items.values()).union(known_items or (), *others) - {None}
         offsets = word_offsets(text)
         hits = [(a, b, offsets[a][0], offsets[b - 1][1]) for a, b in union_of(runs)]
-        return len(words), sum(end - first for first, end, _, _ in hits), sorted(item_ids), hits
+        return len(codes), sum(end - first for first, end, _, _ in hits), sorted(item_ids), hits
+
+    def _coded(self, text: str | None) -> list[str]:
+        return list(map(self._codes.get, folded_words(text), repeat(_UNKNOWN_WORD)))
