@@ -49,6 +49,39 @@ def test_a_host_overrules_a_page_that_misleads(spark):
     assert results == [("Brief news.", True), (STORY, False), (STORY, False)]
 
 
+def test_an_empty_winning_container_gives_way_to_the_next(spark):
+    paths = spark.createDataFrame([("a.test", ["body/div.one", "body/div.two"])], ["host", "paths"])
+    markups = [f'<div class="one"></div><div class="two">{text}</div>{NOISE}' for text in ("2", "")]
+    table = pages(spark, [("a.test", markup) for markup in markups])
+    found = by_id(extract_main_text(table, paths), "page_id")
+    assert [found[n].text for n in range(2)] == ["2", ""]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{article}</article>{furniture}</div>',
+        '<div id="nav-layout"><div class="ad-free"><div>{article}</div>{furniture}</div></div>',
+        '<main><article class="post comments-open">{article}{furniture}</article></main>',
+        "<form>{furniture}<div>{article}</div></form>",
+        "<form><aside><article>Teaser</article></aside><article>{article}</article></form>",
+    ],
+)
+def test_an_article_is_found_inside_what_looks_like_furniture(layout):
+    masthead = '<div class="header"><h1>Site</h1><p>Motto</div>'
+    furniture = f'<div class="sidebar">{NOISE}</div><div id="comments"><p>{STORY * 3}</div>'
+    markup = masthead + layout.format(article=f"<h1>Title</h1><p>{STORY}</p>", furniture=furniture)
+    assert own_text(markup) == f"Title {STORY}"
+
+
+def test_titled_furniture_stays_out():
+    comments = f'<section id="comments"><h1>Comments</h1><p>{STORY * 3}</section>'
+    assert own_text(f"<article>Brief news.</article>{comments}") == "Brief news."
+    assert own_text(f'<div class="modal"><h1>Hello</h1>{STORY}</div><p>{STORY * 2}') == STORY * 2
+    assert own_text('<div class="header"><h1>Site</h1><p>Motto</div>') == ""
+    assert own_text(f'<aside><div class="widget"><h1>About</h1>{STORY}</div></aside>') == ""
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
@@ -62,6 +95,8 @@ def test_a_host_overrules_a_page_that_misleads(spark):
         f"<form><label>{NOISE}<input value='>'><textarea></form></textarea></form>",
         f'<section id="comments"><h2>Comments</h2><article><p>{STORY * 3}</article></section>',
         f'<div role="navigation">{NOISE}</div>',
+        f'<table><tr class="comment"><td>{NOISE}</table>',
+        '<p> <a class="share-link">Share</a> <a class="reply">Reply</a></p>',
         f'<div style="display: none">{NOISE}</div><span hidden>{NOISE}</span>',
         '<script>var end = "</article>";</script><style>p > b {}</style><!-- <p>no</p> -->',
     ],
@@ -81,6 +116,10 @@ def test_furniture_is_left_out_inside_and_around_the_article(furniture):
         ("<form><article><header><h1>Top</h1>By me</header>Text</article></form>", "Top Text"),
         ("<main><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul></main>", "a b c d e"),
         ("<article><p>Cut off <a href='", "Cut off"),
+        ('<pre><span class="comment"># one</span>\nx = 1</pre>', "# one x = 1"),
+        ('<main><table><tr class="header"><th>Year<tr><td>2020</table></main>', "Year 2020"),
+        ('<p>Now <b class="share-price">12</b>.<span class="ad"> Buy!</span>', "Now 12."),
+        ("<main><header><h1>Top</h1><nav><h2>Go</h2></nav></header>Text</main>", "Top Text"),
     ],
     ids=lambda text: text[:20],
 )

@@ -49,9 +49,9 @@ def extract_main_text(
     """Add the article's ``text``, its ``content_path``, and whether that was ``by_consensus``.
 
     ``paths`` defaults to the ``winning_paths`` of these pages. A page takes the first of its host's
-    paths that it has; if it has none, or no host, its own best container counts. Menus, headers,
-    footers, sidebars, notices, adverts, forms, comments and hidden parts are left out. Character
-    references are decoded, and all white space and block boundaries become single spaces.
+    paths at which it has text; if it has none of them, or no host, its own best container counts.
+    Menus, headers, footers, sidebars, notices, adverts, forms, comments and hidden parts are left
+    out. Character references are decoded, and white space and block boundaries become one space.
 
     A null or empty page has an empty text. Repeated rows stay. Other columns are kept, unless they
     have the name of a result.
@@ -73,8 +73,8 @@ def _vote(markup: str | None) -> str | None:
 
 def _extract(markup: str | None, paths: list[str] | None) -> tuple[str, str, bool]:
     page = Page(markup or "")
-    for path in paths or ():
-        if (text := page.text_at(path)) is not None:
-            return text, path, True
+    agreed = [(text, path) for path in paths or () if (text := page.text_at(path)) is not None]
+    if agreed:
+        return *max(agreed, key=lambda found: found[0] != ""), True
     own_path = page.best_container().path
     return page.text_at(own_path), own_path, False

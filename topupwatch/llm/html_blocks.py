@@ -1,7 +1,8 @@
 """A web page as blocks of text in nested containers, without the furniture that its markup marks.
 
 Tags are read in one forgiving pass: unclosed and stray tags do no harm, and the time is linear in
-the length of the page.
+the length of the page. A page whose article turns out to lie inside supposed furniture, such as a
+layout that is named after its sidebar, is read a second time.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -31,13 +33,18 @@ _BLOCKS = _CONTAINERS | _HEADINGS | _names(
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _ENDED_BY_SIBLING = _names("a dd dt li option td th tr")
 _WHOLE_PAGE = _names("body head html")
-# Words that mark furniture in a class, an id or a role.
-_FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply search share sharing sidebar social sponsor "
-    "sponsored subscribe widget"
+_ARTICLES = _names("article main")
+# Elements that are content whatever their class says.
+_NEVER_NAMED_FURNITURE = _HEADINGS | _names("caption main th thead")
+# Words that mark adverts, and furniture of any kind, in a class, an id or a role.
+_ADVERT_WORDS = _names(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored"
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    "alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup related replies reply search share sharing "
+    "sidebar social subscribe widget"
 )
 
 _MARKUP = re.compile(
@@ -60,6 +67,8 @@ _PATH_STEPS = 8
 _INHERITED_SHARE = 0.8
 _ARTICLE_BONUS = 2.0
 _TITLE_BONUS = 1.4
+# Furniture with a title and less prose than this is a masthead or a notice, not an article.
+_LEAST_ARTICLE_PROSE = 200
 
 
 @dataclass(slots=True)
@@ -80,20 +89,55 @@ class Container:
         return "/".join(self.steps)
 
 
+@dataclass(slots=True)
+class _Furniture:
+    """An element that is left out. That is ``certain`` unless only names or forms lead to it."""
+
+    offset: int
+    kind: str
+    outer: _Furniture | None
+    certain: bool
+    prose: int = 0
+    has_title: bool = False
+
+
 class _Open(NamedTuple):
     tag: str
     container: Container
-    # The innermost open block-level element, and the outermost that makes this furniture.
+    # The innermost open block-level element, and the innermost that is furniture.
     block: str
-    furniture: str | None
+    furniture: _Furniture | None
 
 
 class Page:
     """The ``blocks`` of a page's text in order, and its ``containers``, the whole page first."""
 
     def __init__(self, markup: str) -> None:
+        self._read(markup, wrappers=())
+        if not self._shows_article and (wrappers := set(self._mistaken_wrappers())):
+            self._read(markup, wrappers)
+
+    def best_container(self) -> Container:
+        """The container with the most prose, and of equals the last to open."""
+        return max(reversed(self.containers), key=lambda found: found.prose * found.bonus)
+
+    def text_at(self, path: str) -> str | None:
+        """The blocks in the containers with this path, or None if the page has none."""
+        found = [container for container in self.containers if container.path == path]
+        blocks, reached = [], 0
+        for container in found:
+            end = len(self.blocks) if container.end is None else container.end
+            blocks += self.blocks[max(container.first, reached) : end]
+            reached = max(reached, end)
+        return " ".join(blocks) if found else None
+
+    def _read(self, markup: str, wrappers: Collection[int]) -> None:
+        """Read the page anew. The elements at the offsets in ``wrappers`` are no furniture."""
         self.blocks: list[str] = []
         self.containers = [Container(("body",), None, 0)]
+        self._wrappers = wrappers
+        self._left_out: list[_Furniture] = []
+        self._shows_article = False
         self._stack = [_Open("", self.containers[0], "", None)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -108,28 +152,28 @@ class Page:
             if tag and closing:
                 self._end_tag(tag.lower())
             elif tag:
-                self._start_tag(tag.lower(), attributes)
+                self._start_tag(tag.lower(), attributes, match.start())
         self._text(markup[position:])
         self._end_block()
         for container in reversed(self.containers[1:]):
             container.parent.prose += _INHERITED_SHARE * container.prose
 
-    def best_container(self) -> Container:
-        """The container with the most prose, and of equals the last to open."""
-        return max(reversed(self.containers), key=lambda found: found.prose * found.bonus)
-
-    def text_at(self, path: str) -> str | None:
-        """The blocks in the containers with this path, or None if the page has none."""
-        found = [container for container in self.containers if container.path == path]
-        blocks, reached = [], 0
-        for container in found:
-            end = len(self.blocks) if container.end is None else container.end
-            blocks += self.blocks[max(container.first, reached) : end]
-            reached = max(reached, end)
-        return " ".join(blocks) if found else None
+    def _mistaken_wrappers(self) -> Iterator[int]:
+        """The offsets of the doubtful furniture around a title and most of the page's prose."""
+        for furniture in reversed(self._left_out):
+            if furniture.has_title and furniture.outer:
+                furniture.outer.has_title = True
+        doubtful = (found for found in self._left_out if found.has_title and not found.certain)
+        wrapper = max(doubtful, key=lambda found: found.prose, default=None)
+        if wrapper and wrapper.prose >= max(_LEAST_ARTICLE_PROSE, sum(map(len, self.blocks))):
+            while wrapper:
+                yield wrapper.offset
+                wrapper = wrapper.outer
 
     def _text(self, text: str) -> None:
-        if not self._stack[-1].furniture:
+        if furniture := self._stack[-1].furniture:
+            furniture.prose += 0 if self._open["a"] else len(text.strip())
+        elif self._pieces or not text.isspace():
             self._pieces.append(_decode_references(text) if "&" in text else text)
             self._link_length += len(text) if self._open["a"] else 0
 
@@ -139,7 +183,7 @@ class Page:
             self._stack[-1].container.prose += max(len(text) - self._link_length, 0)
         self._pieces, self._link_length = [], 0
 
-    def _start_tag(self, tag: str, attributes: str) -> None:
+    def _start_tag(self, tag: str, attributes: str, offset: int) -> None:
         if tag in _BLOCKS:
             self._end_block()
             if tag != "br" and self._stack[-1].block == "p":
@@ -152,12 +196,15 @@ class Page:
 
         outer = self._stack[-1]
         names, hidden = _read_attributes(attributes) if attributes else ([], False)
-        furniture = self._furniture(tag, names, hidden)
+        furniture = self._furniture(tag, names, hidden, offset)
         container = outer.container
-        if tag in _CONTAINERS and not furniture:
+        if furniture:
+            furniture.has_title |= tag == "h1"
+        elif tag in _CONTAINERS:
             container = self._new_container(tag, names, container)
-        elif tag == "h1" and not furniture:
+        elif tag == "h1":
             container.bonus = max(container.bonus, _TITLE_BONUS)
+        self._shows_article |= tag in ("article", "h1") and not furniture
         self._stack.append(_Open(tag, container, tag if tag in _BLOCKS else outer.block, furniture))
         self._open[tag] += 1
 
@@ -173,19 +220,40 @@ class Page:
             if closed.tag == tag:
                 return
 
-    def _furniture(self, tag: str, names: list[str], hidden: bool) -> str | None:
+    def _furniture(
+        self, tag: str, names: list[str], hidden: bool, offset: int
+    ) -> _Furniture | None:
         """What keeps an element that opens now from being part of the article, if anything."""
         outer = self._stack[-1].furniture
-        is_title = outer == "header" and tag in _HEADINGS and self._open["article"]
-        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        is_wrapped = tag == "main" or (tag == "article" and outer == "form")
-        if outer and not is_title and not is_wrapped:
+        if outer and self._stands_apart(tag, outer):
+            outer = None
+        kind = tag if hidden or tag in _FURNITURE else self._furniture_word(tag, names)
+        if not kind or offset in self._wrappers:
             return outer
-        if hidden or tag in _FURNITURE:
-            return tag
+        certain = hidden or (tag in _FURNITURE and tag != "form") or bool(outer and outer.certain)
+        self._left_out.append(_Furniture(offset, kind, outer, certain))
+        return self._left_out[-1]
+
+    def _stands_apart(self, tag: str, outer: _Furniture) -> bool:
+        """Whether an element is content although it lies in furniture, as an article's title is."""
+        only_kind = None if outer.outer else outer.kind
+        if only_kind == "header" and tag in _HEADINGS:
+            return any(self._open[name] for name in _ARTICLES)
+        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
+        return tag == "main" or (tag == "article" and only_kind == "form")
+
+    def _furniture_word(self, tag: str, names: list[str]) -> str | None:
+        """Classes in code are highlighting, and within running text only adverts are furniture."""
+        if not names or tag in _NEVER_NAMED_FURNITURE:
+            return None
+        inline = tag not in _BLOCKS
+        if inline and (self._open["pre"] or self._open["code"]):
+            return None
+        marks = _ADVERT_WORDS if inline and self._pieces else _FURNITURE_WORDS
         words = (word.lower() for name in names for word in _NAME_PART.findall(name))
-        marks = () if tag in _HEADINGS or tag == "main" else _FURNITURE_WORDS
-        return next((word for word in words if word in marks), None)
+        found = next((word for word in words if word in marks), None)
+        # The header of a table is not that of the page.
+        return None if (tag, found) == ("tr", "header") else found
 
     def _new_container(self, tag: str, names: list[str], parent: Container) -> Container:
         step = ".".join([tag, *sorted({_DIGITS.sub("#", name.lower()) for name in names})])
@@ -193,7 +261,7 @@ class Page:
             parent.unnamed_children[tag] += 1
             step = f"{tag}[{parent.unnamed_children[tag]}]"
         container = Container((*parent.steps, step)[-_PATH_STEPS:], parent, len(self.blocks))
-        container.bonus = _ARTICLE_BONUS if tag in ("article", "main") else 1.0
+        container.bonus = _ARTICLE_BONUS if tag in _ARTICLES else 1.0
         self.containers.append(container)
         return container
 
