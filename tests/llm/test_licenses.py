@@ -74,6 +74,19 @@ def test_mandatory_wording_must_match_exactly(spark):
     assert (BSD[: match.start], BSD[match.stop :], found[0].score) == ("/* ", '" */', 1.0)
 
 
+def test_notices_and_identifier_lines_tell_related_licenses_apart(spark):
+    expected = {
+        "Licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+        "Distributed under the terms of the Creative Commons Attribution Licence": ["cc-by"],
+        "Available under the Creative Commons Attribution-ShareAlike 4.0 License": ["cc-by-sa"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
+        "# SPDX-License-Identifier: LGPL-3.0-only": ["lgpl-3.0"],
+        "SPDX-License-Identifier: BSD-4-Clause": [],
+    }
+    found = scan_licenses(documents(spark, expected))
+    assert dict(found.select("text", "labels").collect()) == expected
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text("abcd", max_size=14))
 def test_an_automaton_accepts_what_the_equal_expression_does(letters):

@@ -31,7 +31,8 @@ def _one_of(*wordings: str) -> str:
 
 
 _ANYONE = '<<var;name="holder";match=".+">>'
-_LICENSE = _one_of("license", "licence")
+_LICENSE_WORDS = ("license", "licence")
+_LICENSE = _one_of(*_LICENSE_WORDS)
 _SOFTWARE = _one_of("software", "materials", "work")
 _UNDER = (
     f"{_one_of('licensed', 'released', 'distributed', 'available', 'published', 'modify it')} "
@@ -81,6 +82,13 @@ _COMMONS_ELEMENTS = {
     "nd": ("ND", "NoDerivatives", "NoDerivs", "No Derivatives"),
     "sa": ("SA", "ShareAlike", "Share Alike"),
 }
+_ATTRIBUTION = f"{_one_of('CC', 'Creative Commons')} {_one_of('BY', 'Attribution')}"
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# The labels that are also short identifiers, as source files state them in a line of their header.
+_IDENTIFIERS = (
+    "agpl-3.0 apache-2.0 bsd-2-clause bsd-3-clause cc0-1.0 gpl-2.0 gpl-3.0 isc lgpl-2.1 lgpl-3.0 "
+    "mit mpl-2.0 unlicense"
+).split()
 
 
 def _notice(label: str, markup: str) -> Template:
@@ -96,8 +104,11 @@ def _gnu_notice(family: str, title: str, version: str) -> Template:
 
 def _commons_notice(elements: str) -> Template:
     spelled = " ".join(_one_of(*_COMMONS_ELEMENTS[element]) for element in elements.split("-"))
-    family = f"{_one_of('CC', 'Creative Commons')} {_one_of('BY', 'Attribution')}"
-    return _notice(f"cc-by-{elements}", f"{_UNDER} {family} {spelled}")
+    return _notice(f"cc-by-{elements}", f"{_UNDER} {_ATTRIBUTION} {spelled}")
+
+
+def _identifier(label: str) -> Template:
+    return Template(f"{label} identifier", label, NOTICE, f"SPDX-License-Identifier: {label}")
 
 
 # The bare names of the most common licenses.
@@ -116,7 +127,10 @@ TEMPLATES = (
     _notice("cc0-1.0", f"{_UNDER} {_optional('Creative Commons')} CC0 {_optional('1.0')}"),
     _notice("all-rights-reserved", f"{_optional(f'Copyright {_ANYONE}')} All rights reserved"),
     *(_gnu_notice(family, title, v) for family, title, versions in _GNU for v in versions),
+    # The word after "Attribution" tells the plain license from the restricted ones.
+    _notice("cc-by", f"{_UNDER} {_ATTRIBUTION} {_one_of(*_COMMONS_VERSIONS, *_LICENSE_WORDS)}"),
     *(_commons_notice(elements) for elements in _RESTRICTED_COMMONS),
+    *(_identifier(label) for label in _IDENTIFIERS),
     Template("mit text", "mit", FULL_TEXT, _MIT),
     Template("isc text", "isc", FULL_TEXT, _ISC),
     Template("unlicense text", "unlicense", FULL_TEXT, _UNLICENSE),
