@@ -111,7 +111,8 @@ def test_furniture_is_left_out_inside_and_around_the_article(furniture):
     ("markup", "expected"),
     [
         ("<p>un<b>brok</b>en<br>line<p>next", "unbroken line next"),
-        (f"&lt;b&gt; &amp;amp; &#x263A; &#{'0' * 5000}65; &#{'9' * 5000};", "<b> &amp; ☺ A \ufffd"),
+        ("&lt;b&gt; &amp;amp; &#x263A;", "<b> &amp; ☺"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
         ("<title>No</title><p> 1 < 2\n\tor  <a href='x>y'>3</a> > 2 </i></div>", "1 < 2 or 3 > 2"),
         ("<form><article><header><h1>Top</h1>By me</header>Text</article></form>", "Top Text"),
         ("<main><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul></main>", "a b c d e"),
