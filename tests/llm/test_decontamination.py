@@ -84,11 +84,10 @@ def test_a_benchmark_in_several_automata_gives_the_same_result(spark, monkeypatc
     texts = [f"{prose(n, 20)} {prose(n + 1, 16)} and so on" for n in range(12)]
     docs = documents(spark, [*texts, *texts, *ODD_TEXTS])
     docs = with_clashes(docs, "hits", "item_ids", "digest", "doc")
-    in_parts = by_id(find_contamination(docs, items, automaton_text_bytes=500))
-    at_once = by_id(find_contamination(docs, items))
-    assert [in_parts[n].asDict() for n in sorted(in_parts)] == [
-        at_once[n].asDict() for n in sorted(at_once)
-    ]
+    in_parts = find_contamination(docs, items, automaton_text_bytes=500)
+    at_once = find_contamination(docs, items)
+    assert in_parts.dtypes == at_once.dtypes
+    assert by_id(in_parts) == by_id(at_once)
 
 
 def test_passes_store_their_hits_and_no_copy_of_the_corpus(spark):

@@ -74,17 +74,18 @@ def find_contamination(
         chosen = items.where(in_part & (F.col("text") != "")).distinct().collect()
         return WorkerResource(spark, _Scanner, [tuple(item) for item in chosen], window)
 
-    if n_parts == 1:
-        scanned = _scan(docs, scanner_of(0), text)
-    else:
+    scanner = scanner_of(0)
+    scanned = _scan(docs, scanner, text)
+    if n_parts > 1:
         digest = F.sha2(text, 256).alias("digest")
         texts = docs.select(digest, F.col(text).alias("text"))
         known = _hits_by_text(texts, map(scanner_of, range(1, n_parts)))
         joined = lookup(docs.select(digest, F.struct("*").alias("doc")), known, ["digest"])
-        found = _scan(joined, scanner_of(0), F.col("doc")[text], "item_ids", "hits")
+        found = _scan(joined, scanner, F.col("doc")[text], "item_ids", "hits")
         results = found.drop("digest", "doc").columns
-        others = (F.col("doc")[name].alias(name) for name in docs.drop(*results).columns)
-        scanned = found.select(*others, *results)
+        scanned = found.select(
+            *(c if c in results else F.col("doc")[c].alias(c) for c in scanned.columns)
+        )
     return scanned.withColumn("contaminated", _reaches(Fraction(str(least_share))))
 
 
