@@ -108,3 +108,11 @@ def test_empty_tables(spark):
     (row,) = find_contamination(documents(spark, [QUESTION]), benchmark(spark)).collect()
     assert (row.n_words, row.contaminated) == (15, False)
     assert find_contamination(documents(spark, []), benchmark(spark, (1, QUESTION))).isEmpty()
+
+
+def test_a_share_that_no_decimal_states_is_held_exactly(spark):
+    question = prose("question", 900)
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = documents(spark, [f"{question} {prose('own', n_words)}" for n_words in (1800, 1801)])
+    found = by_id(find_contamination(docs, benchmark, least_share=1 / 3))
+    assert [found[n].contaminated for n in range(2)] == [True, False]

@@ -86,7 +86,7 @@ def find_contamination(
         scanned = found.select(
             *(c if c in results else F.col("doc")[c].alias(c) for c in scanned.columns)
         )
-    return scanned.withColumn("contaminated", _reaches(Fraction(str(least_share))))
+    return scanned.withColumn("contaminated", _reaches(least_share))
 
 
 def _hits_by_text(texts: DataFrame, scanners: Iterable[WorkerResource]) -> DataFrame:
@@ -104,8 +104,9 @@ def _scan(docs: DataFrame, scanner: WorkerResource, *columns: Column | str) -> D
     return with_fields(docs, scan(*columns), _FINDINGS)
 
 
-def _reaches(share: Fraction) -> Column:
-    n_hit = F.col("n_hit")
+def _reaches(least_share: float) -> Column:
+    """Compares whole numbers, so that a document exactly at the limit reaches it."""
+    share, n_hit = Fraction(least_share).limit_denominator(1_000_000), F.col("n_hit")
     return (n_hit > 0) & (n_hit * share.denominator >= F.col("n_words") * share.numerator)
 
 
