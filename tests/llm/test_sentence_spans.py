@@ -118,6 +118,12 @@ def test_ties_null_ids_and_clashing_columns(spark):
     assert {(row.owner, row.cuts, row.doc, row["a.b c"]) for row in rows} == {("mine",) * 4}
 
 
+def test_the_text_is_replaced_whatever_the_case_of_its_name(spark):
+    result = remove_repeated_spans(documents(spark, [PASSAGE, PASSAGE]).toDF("DOC_ID", "Text"))
+    assert result.columns == ["DOC_ID", "Text", "removed"]
+    assert sorted(row[:2] for row in result.collect()) == [(0, PASSAGE), (1, "")]
+
+
 def test_no_documents(spark):
     assert cleaned(spark, []) == []
 

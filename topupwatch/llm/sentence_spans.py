@@ -127,7 +127,9 @@ def remove_repeated_spans(
     cut = row_function(_cut, f"text string, removed {_STRETCHES}").asNondeterministic()
     joined = joined.withColumn("cut", cut(F.when(F.col("cuts").isNotNull(), original), "cuts"))
     columns: dict[str, Column] = {name: F.col("doc")[name] for name in docs.drop("removed").columns}
-    columns |= {text: F.coalesce("cut.text", original), "removed": F.col("cut.removed")}
+    # Spark finds a column whatever the case of its name, so the one to replace is found alike.
+    (as_spelled,) = set(docs.columns) - set(docs.drop(text).columns)
+    columns |= {as_spelled: F.coalesce("cut.text", original), "removed": F.col("cut.removed")}
     return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
