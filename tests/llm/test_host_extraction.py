@@ -74,6 +74,33 @@ def test_an_article_is_found_inside_what_looks_like_furniture(layout):
     assert own_text(markup) == f"Title {STORY}"
 
 
+@pytest.mark.parametrize(
+    "unmarked",
+    [
+        "<ul><li><a href=/>Home</a><li><div><a href=/about> About us </a></div></ul>",
+        f"<section><h3>3 Comments</h3><div><article><p>{STORY * 3}</article></div></section>",
+        f"<div><h2>Leave a reply</h2>{NOISE}</div>",
+    ],
+    ids=["menu", "comments", "reply box"],
+)
+def test_menus_and_comments_that_no_markup_marks_are_left_out(unmarked):
+    markup = f"<div><h1>Title</h1><p>{STORY}</p>{unmarked}<div>End.</div></div>"
+    assert own_text(markup) == f"Title {STORY} End."
+
+
+@pytest.mark.parametrize(
+    ("markup", "expected"),
+    [
+        ("<article>See:<ul><li><a>One</a><li><a>Two</a></ul></article>", "See: One Two"),
+        ("<div>See:<ul><li><a>One</a> first<li><a>Two</a></ul></div>", "See: One first Two"),
+        ("<div><h1>Top</h1><p>Text<div><h2>Comments in C</h2></div>", "Top Text Comments in C"),
+        ("<p>a<p>b<div><h5>3 comments</h5><h1>Top</h1>Text</div>", "3 comments Top Text"),
+    ],
+)
+def test_what_only_resembles_a_menu_or_comments_stays(markup, expected):
+    assert own_text(markup) == expected
+
+
 def test_titled_furniture_stays_out():
     comments = f'<section id="comments"><h1>Comments</h1><p>{STORY * 3}</section>'
     assert own_text(f"<article>Brief news.</article>{comments}") == "Brief news."
@@ -94,6 +121,7 @@ def test_titled_furniture_stays_out():
         f'<p class="sponsored">{NOISE}',
         f"<form><label>{NOISE}<input value='>'><textarea></form></textarea></form>",
         f'<section id="comments"><h2>Comments</h2><article><p>{STORY * 3}</article></section>',
+        f"<noframes>{NOISE}</noframes><datalist><option>{NOISE}</datalist>",
         f'<div role="navigation">{NOISE}</div>',
         f'<table><tr class="comment"><td>{NOISE}</table>',
         '<p> <a class="share-link">Share</a> <a class="reply">Reply</a></p>',

@@ -2,13 +2,15 @@
 
 Tags are read in one forgiving pass: unclosed and stray tags do no harm, and the time is linear in
 the length of the page. A page whose article turns out to lie inside supposed furniture, such as a
-layout that is named after its sidebar, is read a second time.
+layout that is named after its sidebar, is read a second time. Menus and comment sections that no
+markup marks are known by their content, and taken out again when they close.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
@@ -22,10 +24,11 @@ def _names(text: str) -> frozenset[str]:
 # HTML elements by the part they play here.
 _CONTAINERS = _names("article center div main section table td")
 _FURNITURE = _names(
-    "aside audio button canvas dialog footer form header iframe label menu nav noscript object "
-    "select svg template video"
+    "aside audio button canvas datalist dialog footer form header iframe label menu nav noembed "
+    "noframes noscript object search select svg template video"
 )
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_SUBHEADINGS = _names("h2 h3 h4 h5 h6")
+_HEADINGS = _SUBHEADINGS | {"h1"}
 _BLOCKS = _CONTAINERS | _HEADINGS | _names(
     "address aside blockquote body br caption dd details dialog dl dt fieldset figcaption figure "
     "footer form header hr li menu nav ol p pre summary th tr ul"
@@ -58,6 +61,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Classes such as "has-sidebar" and "tag-social" don't tell what the element itself is.
 _INCIDENTAL_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with)[-_]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|one|reader) (?:comments?|repl(?:y|ies))|comments \(\d+\)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _DIGITS = re.compile(r"\d\w*")
@@ -107,6 +114,9 @@ class _Open(NamedTuple):
     # The innermost open block-level element, and the innermost that is furniture.
     block: str
     furniture: _Furniture | None
+    # How many of each the page had when the element opened.
+    n_blocks: int = 0
+    n_containers: int = 0
 
 
 class Page:
@@ -142,6 +152,9 @@ class Page:
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
+        # The numbers of the blocks that aren't all links, and of those that announce comments.
+        self._prose_blocks: list[int] = []
+        self._comment_headings: set[int] = set()
 
         position = 0
         for match in _MARKUP.finditer(markup):
@@ -179,8 +192,14 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            # Comments follow a title and a paragraph at least.
+            may_announce = self._stack[-1].block in _SUBHEADINGS and len(self._prose_blocks) > 1
+            if may_announce and _COMMENTS_HEADING.fullmatch(text):
+                self._comment_headings.add(len(self.blocks))
+            if len(text) > self._link_length:
+                self._prose_blocks.append(len(self.blocks))
+                self._stack[-1].container.prose += len(text) - self._link_length
             self.blocks.append(text)
-            self._stack[-1].container.prose += max(len(text) - self._link_length, 0)
         self._pieces, self._link_length = [], 0
 
     def _start_tag(self, tag: str, attributes: str, offset: int) -> None:
@@ -197,15 +216,18 @@ class Page:
         outer = self._stack[-1]
         names, hidden = _read_attributes(attributes) if attributes else ([], False)
         furniture = self._furniture(tag, names, hidden, offset)
-        container = outer.container
+        container, before = outer.container, (len(self.blocks), len(self.containers))
         if furniture:
             furniture.has_title |= tag == "h1"
         elif tag in _CONTAINERS:
             container = self._new_container(tag, names, container)
         elif tag == "h1":
             container.bonus = max(container.bonus, _TITLE_BONUS)
+            # A count of comments above the title is a badge, and doesn't announce them.
+            self._comment_headings.clear()
         self._shows_article |= tag in ("article", "h1") and not furniture
-        self._stack.append(_Open(tag, container, tag if tag in _BLOCKS else outer.block, furniture))
+        block = tag if tag in _BLOCKS else outer.block
+        self._stack.append(_Open(tag, container, block, furniture, *before))
         self._open[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
@@ -217,9 +239,27 @@ class Page:
             if closed.container is not self._stack[-1].container:
                 self._end_block()
                 closed.container.end = len(self.blocks)
+            if self._is_menu(closed) or self._is_comment_section(closed):
+                self._take_back(closed)
             if closed.tag == tag:
                 return
 
+    def _is_menu(self, closed: _Open) -> bool:
+        """Whether this is a list of nothing but links. Within an article, that is its own list."""
+        if closed.tag != "ul" or self._open["article"] or len(self.blocks) < closed.n_blocks + 2:
+            return False
+        return not self._prose_blocks or self._prose_blocks[-1] < closed.n_blocks
+
+    def _is_comment_section(self, closed: _Open) -> bool:
+        return closed.tag in ("div", "section") and closed.n_blocks in self._comment_headings
+
+    def _take_back(self, closed: _Open) -> None:
+        """Forget the blocks and containers of the element that has just closed."""
+        self._comment_headings.difference_update(range(closed.n_blocks, len(self.blocks)))
+        del self._prose_blocks[bisect_left(self._prose_blocks, closed.n_blocks) :]
+        del self.blocks[closed.n_blocks :]
+        del self.containers[closed.n_containers :]
+
     def _furniture(
         self, tag: str, names: list[str], hidden: bool, offset: int
     ) -> _Furniture | None:
