@@ -4,10 +4,17 @@ Each stage takes what the one before it kept, and is written to the shared folde
 begins. Cheap filters come first, so that the joins see less. All stages but the last return the
 columns that they were given. Null and empty texts go in the first stage, repeated rows and rows
 without an id in the second, and no documents give an empty result.
+
+As a script, it keeps every stage's table and can be started again after a failure:
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +25,8 @@ from topupwatch.llm.quality_rules import apply_rules
 from topupwatch.llm.queries import PIECE_MODEL, piece_checksums, read_corpus_table
 from topupwatch.llm.sentence_spans import remove_repeated_spans
 from topupwatch.llm.word_cache import tokenizer_file
-from topupwatch.session import materialize, scratch_tables
+from topupwatch.session import build_session, materialize, scratch_tables
+from topupwatch.storage.files import Location
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,6 +96,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(encode(spark, docs, sf_dir), name)
 
 
+def run_resumably(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Apply the stages that ``output_dir`` lacks, and return the path of each stage's table.
+
+    A stage counts as done once a small file names its table, so half a table is never read. Those
+    files belong to one state of the input: after any change to its files, all stages run anew.
+    Nothing in ``output_dir`` is overwritten or removed. Take a new one after changing a stage.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    inputs = (docs, read_corpus_table(spark, data_dir, "benchmark"))
+    folder = f"{output_dir}/{'-'.join(map(_files_digest, inputs))}"
+    paths = {}
+    for name, stage in STAGES:
+        done = Location(spark, f"{folder}/{name}.done")
+        if not done.exists():
+            table = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{table}")
+            done.create_text(table)
+        paths[name] = f"{folder}/{done.read_text()}"
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept, and where."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the tables of the stages")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for name, path in run_resumably(spark, options.data, options.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+def _files_digest(table: DataFrame) -> str:
+    """A hash of the paths, sizes and times of the files that hold the rows of ``table``."""
+    files = table.selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS h"
+    )
+    return files.distinct().selectExpr("hex(coalesce(bit_xor(h), 0))").first()[0]
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole ``row``, whose columns no result can then replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
