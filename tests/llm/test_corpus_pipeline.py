@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, main, run, run_resumably
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from topupwatch.llm.queries import PIECE_MODEL
 from topupwatch.llm.word_cache import tokenizer_file
@@ -69,3 +70,35 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, data_dir, name, n_ke
 def test_no_documents(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert run(spark, data_dir).collect() == []
+
+
+def test_a_failed_run_resumes_and_new_input_starts_over(spark, data_dir, output_dir, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        def stage(spark, docs, data_dir):
+            calls.append(doc_id)
+            fails = len(calls) == 2
+            return docs.where(F.raise_error("lost").isNull() if fails else docs.doc_id != doc_id)
+
+        return stage
+
+    def kept():
+        table = spark.read.parquet(run_resumably(spark, data_dir, output_dir)["second"])
+        return sorted(row.doc_id for row in table.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(0)), ("second", without(1))])
+    documents(spark, ["a", "b", "c"]).write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(Exception, match="lost"):
+        kept()
+    assert kept() == kept() == [2] and calls == [0, 1, 1]
+    documents(spark, [(3, "d")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert kept() == [2, 3] and calls == [0, 1, 1, 0, 1]
+
+
+def test_the_script_reports_what_each_stage_kept(spark, data_dir, output_dir, capsys):
+    texts = [f"{prose(1, 90)} {PASSAGE}"] * 2 + [None, PASSAGE, f"{prose(2, 90)} {QUESTION}"]
+    documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
+    main([data_dir, output_dir])
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [[name, n_kept] for (name, _), n_kept in zip(STAGES, "43211")]
