@@ -25,6 +25,8 @@ from topupwatch.session import Store
 _SCREENED_OVERLAP = Fraction(1, 5)
 _SHINGLES_PER_BUCKET = 1 << 22
 _LEAST_BUCKETS = 1024
+# A slice of text sends one row to each bucket, so larger slices than elsewhere pack better.
+_SLICE_BYTES = 4 << 20
 _POSTINGS = (
     "bucket long, shingles array<int>, holders array<long>, sharers array<long>, shares array<int>"
 )
@@ -70,7 +72,7 @@ def screen(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> Data
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in text_slices(batch["text"]):
+            for _, part in text_slices(batch["text"], _SLICE_BYTES):
                 yield _postings(shingle_sets(part, similarity.width), similarity.ratio, n_buckets)
 
     shared = (

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Vectorised steps need some tens of times their input, so they get this much text at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class WorkerResource:
@@ -35,11 +35,10 @@ class WorkerResource:
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about ``size`` bytes, each with its rows. Nulls become empty."""
-    texts = texts.fill_null("")
-    reached = np.cumsum(pc.binary_length(texts).to_numpy()) // size
+    reached = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size
     cuts = (np.flatnonzero(np.diff(reached)) + 1).tolist()
     for start, stop in pairwise([0, *cuts, len(texts)]):
-        yield slice(start, stop), texts[start:stop]
+        yield slice(start, stop), texts[start:stop].fill_null("")
 
 
 def batch_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
