@@ -12,6 +12,7 @@ from tests.support.parallel import selected_cases, started
 from tests.support.tables import add_file, at, line, records, write_tables
 from topupwatch.catalog import queries
 from topupwatch.operators.records import POSITION
+from topupwatch.session import setting
 from topupwatch.settings import CATCH_UP
 from topupwatch.sources.replay import stored_log
 from topupwatch.sources.tables import read_table
@@ -120,6 +121,43 @@ def test_archive_gives_back_the_log_after_a_repeated_batch(spark, tmp_path, outp
     assert (tmp_path / "output/lines/arrival_day=20240224/topic=topup_app").is_dir()
 
 
+def execution_memory(spark, query):
+    """The bytes that each stage of a finished stream took for sorting and aggregating."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = (stage for job in jobs for stage in job.stageIds)
+    return [context.statusStore().lastStageAttempt(stage).peakExecutionMemory() for stage in stages]
+
+
+def test_the_archive_holds_no_lines_in_memory(spark, data_with, output_dir):
+    data_dir = data_with(recharge_log=records(*((at(days=n % 30), line()) for n in range(300))))
+    settings = spark.conf.getAll
+
+    archive = LogArchive(spark, output_dir, CATCH_UP).run(stored_log(spark, data_dir))
+
+    assert execution_memory(spark, archive.query) == [0]
+    assert spark.conf.getAll == settings
+    assert_matches_sql(archive.manifest(), "log_archive_stream", data_dir)
+
+
+def test_the_archive_takes_more_folders_than_it_keeps_files_open(spark, data_with, output_dir):
+    days = [*range(LogArchive.OPEN_FILES + 10)] * 2
+    data_dir = data_with(recharge_log=records(*((at(days=day), line()) for day in days)))
+
+    archive = LogArchive(spark, output_dir, CATCH_UP).run(stored_log(spark, data_dir))
+
+    log = read_table(spark, data_dir, "recharge_log")
+    assert rows_of(archive.source.read(spark).select(*log.columns)) == rows_of(log)
+
+
+def test_the_archive_follows_the_settings_of_the_session(spark, data_with, tmp_path, output_dir):
+    data_dir = data_with(recharge_log=records(*[line()] * 6))
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "2"):
+        log_archive_stream(spark, data_dir, output_dir)
+    assert len(list(tmp_path.glob("output/lines/*/*/*.json.gz"))) == 3
+
+
 def test_facts_are_stored_beside_the_quarantine(spark, awkward_dir, output_dir):
     job = QuarantineSplitter(spark, output_dir, CATCH_UP).run(stored_log(spark, awkward_dir))
     columns = ", ".join(job.facts.schema.names)

@@ -98,6 +98,13 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def session_with(spark: SparkSession, name: str, value: str) -> SparkSession:
+    """A copy of the session with one setting changed, for a stream that outlives any block."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""

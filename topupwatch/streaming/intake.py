@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from topupwatch.functions.times import utc_day
 from topupwatch.operators.records import PARTITION, bad_records, rate_records
-from topupwatch.session import cached, new_work_folder
+from topupwatch.session import cached, new_work_folder, session_with
 from topupwatch.settings import CATCH_UP, Subscription
 from topupwatch.sources.replay import stored_log, stored_table
 from topupwatch.sources.streams import FileSource, Source
@@ -19,6 +19,8 @@ from topupwatch.storage.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA
 from topupwatch.storage.tables import Change, Table
 from topupwatch.streaming.job import Stream, StreamJob
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class QuarantineSplitter(StreamJob):
     """Writes facts to one table and bad records, untouched and with their reason, to another.
@@ -54,11 +56,16 @@ class LogArchive(Stream):
 
     Spark's file sink records the files of each finished batch and its readers see only those, so a
     repeated batch archives nothing twice. ``source`` replays the archive into any other job.
+
+    A task keeps a file open for each folder, so lines pass straight through it; by default Spark
+    would hold them all to sort them by folder. Only a task that meets ``OPEN_FILES`` folders sorts
+    the rest of its lines. Open Parquet files are costly, so the stream has a session of its own.
     """
 
     # The default format would cut times to milliseconds.
     JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    OPEN_FILES = 100
 
     def __init__(
         self, spark: SparkSession, folder: str, subscription: Subscription = Subscription()
@@ -71,8 +78,9 @@ class LogArchive(Stream):
     def writer(self, source: Source) -> DataStreamWriter:
         # Folder names can't hold every string, so each line keeps its own topic_name as well.
         folders = {"arrival_day": utc_day("arrived_at"), "topic": F.col("topic_name")}
+        spark = session_with(self.spark, _OPEN_FILES_SETTING, str(self.OPEN_FILES))
         return (
-            source.stream(self.spark, self.subscription, None)
+            source.stream(spark, self.subscription, None)
             .withColumns(folders)
             .writeStream.format("json")
             .partitionBy(*folders)
