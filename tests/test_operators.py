@@ -104,6 +104,22 @@ def test_records_meet_exactly_the_ranges_that_cover_them(spark):
     ]
 
 
+def test_more_pairs_of_records_and_ranges_make_more_tasks_not_larger_ones(spark):
+    offsets, groups = 200_000, 100
+    partition = "'t' AS topic_name", "0L AS partition_id"
+    log = materialize(spark.range(offsets).selectExpr(*partition, "id AS record_offset"), "input")
+    ranges = stored(
+        spark,
+        [(group, "t", 0, 0, offsets, 1) for group in range(groups)],
+        "group_id long, topic_name string, partition_id long, "
+        "from_offset long, until_offset long, times long",
+    )
+    covered = join_covering(log, cut_ranges(ranges, log, {"times": F.sum}))
+    sizes = [size for _, size in rows_of(covered.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == offsets * groups
+    assert max(sizes) < 1_500_000
+
+
 @pytest.mark.parametrize("size", [1, 7, None])
 def test_batches_take_the_next_records_whatever_the_holes(spark, size):
     chance = random.Random(3)

@@ -19,6 +19,8 @@ from topupwatch.operators.records import PARTITION
 _FINEST_BITS = 7
 _LEVEL_BITS = 8
 BLOCK = [*PARTITION, "block"]
+# A task holds its records to join them, and the pairs to merge them: some 500 bytes for each.
+_ROWS_PER_TASK = 1_000_000
 
 
 def cut_ranges(
@@ -58,14 +60,28 @@ def cut_ranges(
 
 
 def join_covering(records: DataFrame, pieces: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each record with the pieces that cover it. The result is partitioned by ``BLOCK``."""
+    """Pair each record with the pieces that cover it.
+
+    The result is partitioned by ``BLOCK``, into as many tasks as its size calls for. Spark would go
+    by the shuffled bytes, which say little of the pairs that a few pieces make. Both sides are read
+    twice, and should be stored or cheap.
+    """
+    tasks = _tasks_to_pair(records, pieces)
     records = records.withColumn("block", F.shiftright("record_offset", _FINEST_BITS))
+    records, pieces = records.repartition(tasks, *BLOCK), pieces.repartition(tasks, *BLOCK)
     pieces = pieces.withColumnsRenamed({name: f"_{name}" for name in BLOCK}).hint("merge")
     covers = [F.col(name) == F.col(f"_{name}") for name in BLOCK]
     covers.append(F.expr("record_offset BETWEEN low AND high"))
     return records.join(pieces, covers, how).drop(*(f"_{name}" for name in BLOCK), "low", "high")
 
 
+def _tasks_to_pair(records: DataFrame, pieces: DataFrame) -> int:
+    """Enough tasks for all records and a pair per offset of each piece, and for all cores."""
+    pairs = pieces.selectExpr("sum(high - low + 1)").first()[0] or 0
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return max((records.count() + pairs) // _ROWS_PER_TASK + 1, cores)
+
+
 def _trim_to_records(pieces: DataFrame, positions: DataFrame, bits: int) -> DataFrame:
     """Shorten pieces to the first and last record of their block, and drop those left empty."""
     block = F.shiftright("record_offset", bits).alias("block")

@@ -135,7 +135,7 @@ def replay_kpi_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         ranges.selectExpr("group_id", *RANGE, "1L AS deliveries"), facts, {"deliveries": F.sum}
     )
     delivered = (
-        join_covering(facts, pieces)
+        join_covering(facts, materialize(pieces, "pieces"))
         .groupBy(*BLOCK, "record_offset", "day", "money", "group_id")
         .agg(F.sum("deliveries").alias("deliveries"))
         .groupBy("group_id", "day")
